@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import math
+from contextlib import contextmanager
 from datetime import datetime, timezone
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from tillhouse import sql_definitions
 from tillhouse.feeds import FEEDS, Kind, Need
@@ -89,6 +93,24 @@ def data_files(location):
     return {str(path.relative_to(root)) for path in root.rglob("part-*")}
 
 
+class Stop(Exception):
+    """Stands for the process being killed."""
+
+
+@contextmanager
+def stop_at_call(owner, name, calls_allowed=0):
+    """Expect the block to be cut short at a call of ``owner.name``, after letting some through."""
+    original, calls = getattr(owner, name), count()
+
+    def stopping(*args, **kwargs):
+        if next(calls) >= calls_allowed:
+            raise Stop("stopped by the test")
+        return original(*args, **kwargs)
+
+    with patch.object(owner, name, stopping), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
 def stated(name, data_dir, query="FROM stated"):
     """What DuckDB makes of a result's SQL definition, or of a query that selects from it."""
     with duckdb.connect() as database:

@@ -165,6 +165,8 @@ def approx_heavy_pages(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr(f"approx_top_k_accumulate(page_url, {_TRACKED_URLS})").alias("sketch"),
             F.count("*").alias("events"),
         )
+        # Ungrouped, a task without rows would produce a blank sketch, which Spark cannot write.
+        .groupBy(F.lit("all"))
         .agg(
             F.expr(f"approx_top_k_combine(sketch, {_TRACKED_URLS})").alias("sketch"),
             F.sum("events").alias("total_events"),
