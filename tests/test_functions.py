@@ -72,14 +72,29 @@ def test_seconds_and_slots_are_rounded_down_also_below_zero(spark):
     assert slots == [at("1969-12-31T23:45"), at("1970-01-01"), at("1970-01-01")]
 
 
-def test_only_one_complete_json_object_is_parsed(spark):
-    sound = {' {"b": [1], "a": "x"}\n': "x", "{}": None, '{"a": 1.5}': "1.5", '{"A": "x"}': None}
-    # Corrupted on purpose for this test.
-    spoilt = ['{"a": "x", "b"', '{"a": "x"} y', '{"a": 1},{"a": 2}', '{"a": 1},{}]}', "{'a': 1}"]
-    spoilt += ['[{"a": 1}]', '{"a": NaN}', '{"a": "\\q", "b": 1}', "null", '"a"', '""', "7", "", None]
+def parse_objects(spark, texts):
     schema = StructType().add("a", "string")
-    parsed = evaluate(spark, lambda text: json_text.parse_object(text, schema), [*sound, *spoilt])
-    assert parsed == [{"a": value} for value in sound.values()] + [None] * len(spoilt)
+    return evaluate(spark, lambda text: json_text.parse_object(text, schema), texts)
+
+
+def test_json_values_are_found_by_exact_name_and_kept_as_written(spark):
+    values = {
+        ' {"b": [1, {"c": -2}], "a": "x \\" 3"}\n': 'x " 3',
+        '{"b": "\\\\", "a": 12345678.50}': "12345678.50",
+        '{"a":-1E+3}': "-1E+3",
+        '{"a": true}': "true",
+        '{"A": "x"}': None,
+        "{}": None,
+    }
+    assert parse_objects(spark, values) == [{"a": value} for value in values.values()]
+
+
+def test_anything_but_one_complete_json_object_is_null(spark):
+    # Corrupted on purpose for this test.
+    texts = ['{"a": "x", "b"', '{"a": "x"} y', '{"a": 1},{"a": 2}', '{"a": 1},{}]}', "{'a': 1}"]
+    texts += ['{"a": NaN}', '{"a": 01}', '{"a": 1.}', "{12: 3}", '{"a": "\\q", "b": 1}']
+    texts += ['[{"a": 1}]', "null", '"a"', '""', "7", "", None]
+    assert parse_objects(spark, texts) == [None] * len(texts)
 
 
 def test_csv_text_gives_back_what_a_csv_writer_wrote(spark):

@@ -11,6 +11,16 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _END_MARK = "_end_of_text"
+_UP_TO_A_NUMBER = r'(?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+
+
+def quote_numbers(text: Column) -> Column:
+    """JSON with its numbers turned into strings, and valid exactly if it was before.
+
+    Read as text by ``from_json``, a bare ``12345678.50`` would come back as ``1.23456785E7``.
+    """
+    return F.regexp_replace(text, rf"\G({_UP_TO_A_NUMBER})({_NUMBER})(?!\s*:)", '$1"$2"')
 
 
 def parse_object(text: Column, schema: StructType) -> Column:
@@ -23,7 +33,7 @@ def parse_object(text: Column, schema: StructType) -> Column:
     element = StructType([*schema.fields, StructField(_END_MARK, StringType())])
     frame = StructType().add("items", ArrayType(element)).add("fault", StringType())
     parsed = F.from_json(
-        F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END_MARK}":"end"}}]}}')),
+        F.concat(F.lit('{"items":['), quote_numbers(text), F.lit(f',{{"{_END_MARK}":"end"}}]}}')),
         frame,
         {**STRICT_JSON, "columnNameOfCorruptRecord": "fault"},
     )

@@ -29,7 +29,6 @@ from tillhouse.sources.location import Location
 log = logging.getLogger(__name__)
 
 LOAD_ID = "_load_id"
-LOAD_LOG_SCHEMA = "load_id string, offered_rows bigint, inserted_rows bigint, landed_until timestamp"
 
 # What a broadcast hash table spends on a key besides its text.
 _KEY_OVERHEAD_BYTES = 64
@@ -42,6 +41,7 @@ class Load:
     load_id: str
     offered_rows: int
     inserted_rows: int
+    stored_rows: int
     landed_until: str | None
 
 
@@ -56,7 +56,9 @@ def key_parts(feed: Feed) -> dict[str, Column]:
     parts = {name: F.col(name) for name in feed.key}
     for name, text in parts.items():
         if feed.field(name).kind is Kind.DATE:
-            parts[name] = F.coalesce(read_date(text).cast("string"), text)
+            # Text as short as a plain date is its own key, readable or not, and needs no parsing.
+            spelled_out = F.when(F.length(text) > len("yyyy-MM-dd"), read_date(text))
+            parts[name] = F.coalesce(spelled_out.cast("string"), text)
     return parts
 
 
@@ -89,39 +91,40 @@ def merge_deliveries(
     a load under the same id, also after a stop in mid-write, adds no keyless row twice either.
     With ``dedupe`` off, all copies of a new key are inserted, not only the first.
     """
-    load_id = load_id or uuid.uuid4().hex
-    table = lake.bronze(feed)
-    # Parsing raw files is the costly part, and the batch is read up to four times.
+    # Parsing raw files is the costly part, and the merge reads its batch several times.
     batch = deliveries.persist()
     try:
-        key_size = F.octet_length(F.concat_ws("", *feed.key)) + _KEY_OVERHEAD_BYTES
-        offered, key_bytes, first_day, landed_until = batch.agg(
-            F.count("*"),
-            F.sum(key_size),
-            F.to_date(F.min(LANDED_AT)),
-            F.max(LANDED_AT).cast("string"),
-        ).first()
-        has_key = all_present(*feed.key)
-        keyed = with_audit_columns(first_copies(batch, feed) if dedupe else batch.where(has_key), feed)
-        keyless = with_audit_columns(batch.where(~has_key), feed)
-        inserted = 0
-        if table.has_files():
-            stored = table.read()
-            earlier_attempt = stored.where(
-                (F.col(INGESTION_DATE) >= first_day) & (F.col(LOAD_ID) == load_id)
-            )
-            keyed = _unseen_keys(keyed, stored, feed, key_bytes)
-            if inserted := earlier_attempt.count():
-                keyless = keyless.exceptAll(earlier_attempt.where(~has_key).drop(LOAD_ID))
-        inserted += table.append(keyed.unionByName(keyless).withColumn(LOAD_ID, F.lit(load_id)))
+        load = _merge(lake.bronze(feed), feed, batch, load_id or uuid.uuid4().hex, dedupe)
     finally:
         batch.unpersist()
-    load = Load(load_id, offered, inserted, landed_until)
     (load_log(lake, feed) / f"{uuid.uuid4().hex}.json").write_note(asdict(load))
-    log.info("Offered %d rows of %s to bronze and inserted %d", offered, feed.name, inserted)
+    log.info("Loaded %s: %s", feed.name, load)
     return load
 
 
+def _merge(table: Table, feed: Feed, batch: DataFrame, load_id: str, dedupe: bool) -> Load:
+    offered, key_bytes, first_day, landed_until = batch.agg(
+        F.count("*"),
+        F.sum(F.octet_length(F.concat_ws("", *feed.key)) + _KEY_OVERHEAD_BYTES),
+        F.to_date(F.min(LANDED_AT)),
+        F.max(LANDED_AT).cast("string"),
+    ).first()
+    has_key = all_present(*feed.key)
+    keyed = with_audit_columns(first_copies(batch, feed) if dedupe else batch.where(has_key), feed)
+    keyless = with_audit_columns(batch.where(~has_key), feed)
+    size_before = inserted_before = 0
+    if table.has_files():
+        stored = table.read()
+        is_of_this_load = (F.col(INGESTION_DATE) >= first_day) & (F.col(LOAD_ID) == load_id)
+        earlier_attempt = stored.where(is_of_this_load).drop(LOAD_ID)
+        size_before, inserted_before = stored.count(), earlier_attempt.count()
+        keyed = _unseen_keys(keyed, stored, feed, key_bytes)
+        if inserted_before:
+            keyless = keyless.exceptAll(earlier_attempt.where(~has_key))
+    written = table.append(keyed.unionByName(keyless).withColumn(LOAD_ID, F.lit(load_id)))
+    return Load(load_id, offered, inserted_before + written, size_before + written, landed_until)
+
+
 def _unseen_keys(rows: DataFrame, stored: DataFrame, feed: Feed, key_bytes: int) -> DataFrame:
     key = {f"_key_{name}": part for name, part in key_parts(feed).items()}
     return new_rows(rows.withColumns(key), stored.withColumns(key), list(key), key_bytes).drop(*key)

@@ -106,14 +106,12 @@ class _Run:
         return [bronze, silver, [*dimensions, _Step(DATE_DIMENSION, self.calendar)], facts]
 
     def bronze(self, feed: Feed) -> Counts:
-        table = self.lake.bronze(feed)
-        was_empty = not table.has_files()
         deliveries = self.raw.read(feed, self.first_day, self.last_day)
         load = merge_deliveries(self.lake, feed, deliveries, f"run-{self.lake.run_name}")
         return {
             "offered_rows": load.offered_rows,
             "inserted_rows": load.inserted_rows,
-            "stored_rows": load.inserted_rows if was_empty else table.read().count(),
+            "stored_rows": load.stored_rows,
         }
 
     def silver(self, feed: Feed) -> Counts:

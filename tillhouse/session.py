@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
@@ -25,6 +26,7 @@ _DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 _SINGLE_MACHINE_DEFAULTS = {
+    "spark.sql.shuffle.partitions": str(os.cpu_count()),
     # Small tables still have a folder per day, so their writes are worth spreading over all cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k",
     # A local disk lists years of day folders faster than Spark can start a job to do it.
@@ -33,7 +35,6 @@ _SINGLE_MACHINE_DEFAULTS = {
 # Launch settings for tests and trials on one machine. Without Hadoop's native library, each local
 # file costs a chmod process and another for its checksum file, which dwarfs the work on small data.
 SINGLE_MACHINE_LAUNCH = {
-    "spark.sql.shuffle.partitions": "8",
     "spark.driver.memory": "6g",
     "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -Djdk.lang.Process.launchMechanism=VFORK",
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tillhouse.feeds import LANDED_AT, Feed, Route
-from tillhouse.functions.json_text import STRICT_JSON
+from tillhouse.functions.json_text import STRICT_JSON, quote_numbers
 from tillhouse.operators.frames import union_all
 
 _OWN_FILE_PREFIX = "landed-"
@@ -98,10 +98,11 @@ def _json_deliveries(lines: DataFrame, pulls: DataFrame, feed: Feed) -> DataFram
     text = F.col("value")
     documents = F.when(text.rlike(r"\A\s*\["), F.array(text)).otherwise(F.split(text, r"\r?\n"))
     records = ArrayType(feed.record_schema.add(LANDED_AT, "string"))
+    parsed = F.from_json(quote_numbers(F.col("document")), records, _JSON_READING)
     pulled = (
         pulls.select("_metadata", F.explode(documents).alias("document"))
         .where(F.col("document").rlike(r"\S"))
-        .select("_metadata", F.inline(F.from_json("document", records, _JSON_READING)))
+        .select("_metadata", F.inline(parsed))
     )
     return _as_deliveries(lines, feed).unionByName(_as_deliveries(pulled, feed))
 

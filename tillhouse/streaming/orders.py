@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse import labels
 from tillhouse.feeds import ORDER_EVENTS
 from tillhouse.operators.frames import union_all
-from tillhouse.plans.bronze import LOAD_LOG_SCHEMA, load_log
+from tillhouse.plans.bronze import load_log
 from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.lake import INGESTED_AT, Lake
 from tillhouse.streaming.ingest import clean_events, replay_feed
@@ -88,7 +88,7 @@ def start_shipping_alerts(
         F.when(step.isin(*SETTLING_STEPS), occurred_at).alias("settled_at"),
         F.col(INGESTED_AT).alias("landed_until"),
     )
-    loads = lake.spark.readStream.schema(LOAD_LOG_SCHEMA)
+    loads = lake.spark.readStream.schema("landed_until timestamp")
     ticks = loads.json(f"{load_log(lake, ORDER_EVENTS)}/*.json").select("landed_until")
     progress = (
         union_all([events, ticks])
