@@ -35,8 +35,12 @@ DELAYS = [
 ]
 ODD_TEXT = ["", " ", "a,b", 'say "hi"', "two\nlines", "cr\r\nlf", "lone\rcr", "back\\", "Ünï😀", "#"]
 ODD_VALUES = {
-    Kind.INT: ["2.0", "2.7", "-2.7", " 4 ", "1e1", "2147483647", "2147483648", "n/a", "", "0x1", "1d"],
-    Kind.DOUBLE: ["1.005", "-0.005", "1e2", ".5", "5.", " 7 ", "NaN", "Infinity", "1e999", "12,50", ""],
+    Kind.INT: [
+        "2.0", "2.7", "-2.7", " 4 ", "1e1", "2147483647", "2147483648", "n/a", "", "0x1", "1d"
+    ],
+    Kind.DOUBLE: [
+        "1.005", "-0.005", "1e2", ".5", "5.", " 7 ", "NaN", "Infinity", "1e999", "12,50", ""
+    ],
     Kind.BOOLEAN: ["TRUE", " False ", "?", ""],
     Kind.DATE: ["2026-02-30", "31/12/2025", "", " ", "2000-01-01", "2026", "2026-01-01\t"],
     Kind.TIMESTAMP: ["2026-02-30T10:00:00Z", "unknown", "", "2000-01-01T00:00:05", "10:00:00"],

@@ -37,7 +37,7 @@ def lake(spark, tmp_path):
 
 @pytest.fixture(scope="session")
 def archives(tmp_path_factory):
-    """Data folders by name: realistic samples, a tiny one full of ties and dirt, and an empty one."""
+    """Data folders by name: realistic samples, one full of ties and dirt, and an empty one."""
     samples = Path(os.environ["TEST_DATA_DIR"])
     return {
         "sample": str(samples / "sf0.01"),

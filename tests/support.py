@@ -20,7 +20,9 @@ from tillhouse.feeds import FEEDS, Kind, Need
 MOMENT = pa.timestamp("us", "UTC")
 SCHEMAS = {
     **{
-        feed.name: pa.schema([*((name, pa.string()) for name in feed.columns), ("landed_at", MOMENT)])
+        feed.name: pa.schema(
+            [*((name, pa.string()) for name in feed.columns), ("landed_at", MOMENT)]
+        )
         for feed in FEEDS
     },
     "api_responses": pa.schema(
@@ -79,7 +81,9 @@ def write_archive(folder, **tables):
     """Write an archive in which all tables that are not given are empty."""
     Path(folder).mkdir(exist_ok=True)
     for name, schema in SCHEMAS.items():
-        pq.write_table(pa.Table.from_pylist(tables.get(name, []), schema), f"{folder}/{name}.parquet")
+        pq.write_table(
+            pa.Table.from_pylist(tables.get(name, []), schema), f"{folder}/{name}.parquet"
+        )
     return str(folder)
 
 
@@ -134,7 +138,9 @@ def in_order(rows):
 
 def assert_same_rows(actual, expected):
     """Equal as multisets; floats may differ in their last digits, but not by a cent."""
-    actual, expected = (in_order(r) if isinstance(r, list) else rows_of(r) for r in (actual, expected))
+    actual, expected = (
+        in_order(r) if isinstance(r, list) else rows_of(r) for r in (actual, expected)
+    )
     for found, wanted in zip(actual, expected):
         assert len(found) == len(wanted) and all(map(_same, found, wanted)), f"{found} != {wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"

@@ -24,7 +24,9 @@ READINGS = {
         " -1.5e2 ": -150.0,
         ".5": 0.5,
         "+5.": 5.0,
-        **dict.fromkeys(["NaN", "Infinity", "1e999", "1d", "0x1p3", "12,50", "", "1\n", "\t1", None]),
+        **dict.fromkeys(
+            ["NaN", "Infinity", "1e999", "1d", "0x1p3", "12,50", "", "1\n", "\t1", None]
+        ),
     },
     parsing.read_int: {
         "12.0": 12,
@@ -109,7 +111,7 @@ def test_csv_text_gives_back_what_a_csv_writer_wrote(spark):
     for records in files:
         text = io.StringIO()
         csv.writer(text, lineterminator=rng.choice(["\n", "\r\n"])).writerows(records)
-        contents.append(rng.choice(["", "﻿", "\r\n"]) + text.getvalue())
+        contents.append(rng.choice(["", "\ufeff", "\r\n"]) + text.getvalue())
 
     def parse(content):
         return F.transform(csv_text.split_records(content), csv_text.split_fields)

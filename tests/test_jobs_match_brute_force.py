@@ -77,7 +77,8 @@ def test_messages_parse_back_to_their_rows(job, data_dir, result):
 @pytest.mark.parametrize("job", ["customer_identity_clusters"])
 def test_accounts_cluster_by_shared_contacts(job, data_dir, result):
     holders = defaultdict(list)
-    for account, email, phone in archived(data_dir, CUSTOMERS.name, *CUSTOMERS.key, "email", "phone_number"):
+    accounts = archived(data_dir, CUSTOMERS.name, "customer_id", "email", "phone_number")
+    for account, email, phone in accounts:
         email, digits = (email or "").strip(" ").lower(), re.sub("[^0-9]", "", phone or "")
         if account is not None:
             holders["self", account] += [account, account]

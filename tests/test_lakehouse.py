@@ -71,7 +71,9 @@ def test_a_run_may_not_precede_an_earlier_one(spark, built):
         command(spark, built[0], "build", "--run-at", FIRST_RUN)
 
 
-@pytest.mark.parametrize("job", ["sales_by_channel", "gold_sql_month_report", "customer_history_scd2"])
+@pytest.mark.parametrize(
+    "job", ["sales_by_channel", "gold_sql_month_report", "customer_history_scd2"]
+)
 def test_jobs_also_read_a_built_lake(spark, built, archives, tmp_path, job):
     output = str(tmp_path / "result")
     main(["run", job, "--data", str(built[0].root), "--output", output], spark)
@@ -80,7 +82,9 @@ def test_jobs_also_read_a_built_lake(spark, built, archives, tmp_path, job):
 
 def test_the_month_report_reads_one_partition(built, capsys):
     serving.month_report(built[0], 2026, 2).explain("formatted")
-    (filters,) = [line for line in capsys.readouterr().out.splitlines() if "PartitionFilters" in line]
+    (filters,) = [
+        line for line in capsys.readouterr().out.splitlines() if "PartitionFilters" in line
+    ]
     assert "= 2026)" in filters and "= 2)" in filters
 
 

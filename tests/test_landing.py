@@ -45,7 +45,9 @@ def test_csv_files_of_any_layout_are_read_by_header_name(spark, lake):
     own = record(CUSTOMERS, "2026-01-01T06:00", customer_id="own", phone_number="")
     lake.raw.land(CUSTOMERS, frame(spark, CUSTOMERS, [own]))
     files = {
-        "a b+[1].csv": '\ufeffphone_number,note,customer_id\r\n+0012,x,c1\r\n\r\n"a,\n""b""\\",x,c2\r\n',
+        "a b+[1].csv": (
+            '\ufeffphone_number,note,customer_id\r\n+0012,x,c1\r\n\r\n"a,\n""b""\\",x,c2\r\n'
+        ),
         "part-0.csv": "customer_id,country\n c3 ,Norvesk\n",
         "header.csv": "customer_id,email\n",
         "empty.csv": "",
@@ -114,7 +116,9 @@ def test_nothing_lands_if_the_written_count_is_off(spark, lake, monkeypatch):
 
 def test_uploads_land_once_in_declared_column_order(spark, lake):
     content = "country,customer_id\nNorvesk,c1\ntoo,many,fields\n"
-    upload = {"file_id": 7, "feed": CUSTOMERS.name, "landed_at": at("2026-01-01"), "content": content}
+    upload = {
+        "file_id": 7, "feed": CUSTOMERS.name, "landed_at": at("2026-01-01"), "content": content
+    }
     for _ in range(2):
         uploads.land_uploads(lake, CUSTOMERS, frame(spark, "batch_files", [upload]))
     (file,) = local_path(lake.root).glob("raw/batch/customer_master/2026-01-01/*.csv")

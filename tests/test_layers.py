@@ -38,7 +38,9 @@ def statuses(table):
 
 def test_the_first_write_of_a_key_wins_and_keyless_rows_always_land(spark, lake):
     bronze.merge_deliveries(lake, ORDERS, orders(spark, (2, "a", "old"), (2, None, "x")))
-    second = orders(spark, (1, "a", "new"), (3, "b", "z"), (3, "b", None), (4, "b", ""), (2, None, "x"))
+    second = orders(
+        spark, (1, "a", "new"), (3, "b", "z"), (3, "b", None), (4, "b", ""), (2, None, "x")
+    )
     load = bronze.merge_deliveries(lake, ORDERS, second)
     assert (load.offered_rows, load.inserted_rows) == (5, 2)
     assert statuses(lake.bronze(ORDERS)) == [(None, "x"), (None, "x"), ("a", "old"), ("b", None)]
@@ -71,7 +73,9 @@ def test_a_half_committed_load_is_completed_without_doubling(spark, lake):
 
 
 def test_a_missed_day_reaches_silver_without_touching_other_days(spark, lake):
-    lake.raw.land(ORDERS, orders(spark, (1, "a", "x"), (2, "b", "x"), (2, "c", "early"), (3, "c", "x")))
+    lake.raw.land(
+        ORDERS, orders(spark, (1, "a", "x"), (2, "b", "x"), (2, "c", "early"), (3, "c", "x"))
+    )
     for day in (1, 3):
         bronze.load_day(lake, ORDERS, date(2026, 1, day))
     assert silver.refresh_silver(lake, ORDERS) == 2
@@ -83,21 +87,34 @@ def test_a_missed_day_reaches_silver_without_touching_other_days(spark, lake):
 
 
 def test_the_star_schema_on_hand_computed_rows(spark, tmp_path):
-    stock = [("STORE_1", "60", "40.0", "50"), ("STORE_2", "50", None, "50"), ("STORE_10", "0", None, None)]
+    stock = [
+        ("STORE_1", "60", "40.0", "50"),
+        ("STORE_2", "50", None, "50"),
+        ("STORE_10", "0", None, None),
+    ]
     amounts = [("a", "149.99", "10", "5.99"), ("b", "10", "50", "5"), ("c", "20", None, None)]
     data_dir = write_archive(
         tmp_path,
         product_catalog=[record(PRODUCTS, price="999.99", cost="700")],
         inventory_snapshot=[
-            record(INVENTORY, store_id=store, stock_on_hand=n, stock_reserved=held, reorder_level=level)
+            record(
+                INVENTORY, store_id=store, stock_on_hand=n, stock_reserved=held, reorder_level=level
+            )
             for store, n, held, level in stock
         ],
         sales_transactions=[
             record(SALES, transaction_id="t1", quantity="2", unit_price="50", store_id="STORE_2"),
-            record(SALES, transaction_id="t2", product_id="X", transaction_date="2026-03-31T23:30:00-02:00"),
+            record(
+                SALES,
+                transaction_id="t2",
+                product_id="X",
+                transaction_date="2026-03-31T23:30:00-02:00",
+            ),
         ],
         ecommerce_orders=[
-            record(ORDERS, order_id=order, total_amount=total, discount_amount=off, shipping_cost=fee)
+            record(
+                ORDERS, order_id=order, total_amount=total, discount_amount=off, shipping_cost=fee
+            )
             for order, total, off, fee in amounts
         ],
     )
@@ -107,7 +124,9 @@ def test_the_star_schema_on_hand_computed_rows(spark, tmp_path):
     assert rows_of(
         facts.fact_inventory(spark, data_dir), "store_key", "stock_available", "needs_reorder"
     ) == [(1, 20, False), (2, 0, False), (3, 50, True)]
-    assert rows_of(facts.fact_orders(spark, data_dir), "net_revenue") == [(-45.0,), (20.0,), (134.0,)]
+    assert rows_of(
+        facts.fact_orders(spark, data_dir), "net_revenue"
+    ) == [(-45.0,), (20.0,), (134.0,)]
 
 
 def test_the_calendar_matches_its_sql(spark, archives):
@@ -135,15 +154,23 @@ def test_a_refresh_rewrites_only_stale_months_and_can_be_rerun(spark, lake):
     def order(name, customer, day):
         return record(ORDERS, order_id=name, customer_id=customer, order_date=day)
 
-    dimensions.CUSTOMER.extend(lake, cleaned(spark, CUSTOMERS, record(CUSTOMERS, customer_id="old")))
-    first = [order("jan", "old", "2026-01-05"), order("feb", "old", "2026-02-05"), order("n/a", "late", "?")]
+    dimensions.CUSTOMER.extend(
+        lake, cleaned(spark, CUSTOMERS, record(CUSTOMERS, customer_id="old"))
+    )
+    first = [
+        order("jan", "old", "2026-01-05"),
+        order("feb", "old", "2026-02-05"),
+        order("n/a", "late", "?"),
+    ]
     stored = lake.stamped(cleaned(spark, ORDERS, *first))
     refresh.refresh_fact(lake, facts.ORDERS, stored)
     table = facts.ORDERS.table(lake)
     before = data_files(table.location)
 
     later = Lake(spark, str(lake.root), lake.run_at + timedelta(days=1))
-    dimensions.CUSTOMER.extend(later, cleaned(spark, CUSTOMERS, record(CUSTOMERS, customer_id="late")))
+    dimensions.CUSTOMER.extend(
+        later, cleaned(spark, CUSTOMERS, record(CUSTOMERS, customer_id="late"))
+    )
     grown = stored.union(later.stamped(cleaned(spark, ORDERS, order("jan 2", "x", "2026-01-01"))))
     with stop_at_call(Table, "replace_partitions"):
         refresh.refresh_fact(later, facts.ORDERS, grown)
@@ -154,7 +181,9 @@ def test_a_refresh_rewrites_only_stale_months_and_can_be_rerun(spark, lake):
 
 
 def test_order_upserts_give_one_result_in_any_order_and_number(spark, lake):
-    early, late = orders(spark, (1, "a", "pending")), orders(spark, (3, "a", "z"), (3, "a", "shipped"))
+    early, late = orders(spark, (1, "a", "pending")), orders(
+        spark, (3, "a", "z"), (3, "a", "shipped")
+    )
     for deliveries in (late, early, early, orders(spark, (4, "a", None))):
         changes.upsert_orders(lake, deliveries)
     ((status, first, last),) = rows_of(
@@ -164,7 +193,9 @@ def test_order_upserts_give_one_result_in_any_order_and_number(spark, lake):
 
 
 def test_merging_product_history_again_changes_nothing(spark, lake):
-    prices = [record(PRODUCTS, f"2026-01-0{d}", price=p) for d, p in enumerate(["5", "5.0", "6", "5"], 1)]
+    prices = [
+        record(PRODUCTS, f"2026-01-0{d}", price=p) for d, p in enumerate(["5", "5.0", "6", "5"], 1)
+    ]
     for deliveries in (prices[:1], prices[1:], prices):
         changes.merge_product_history(lake, frame(spark, PRODUCTS, deliveries))
     history = changes.product_history(lake).read()

@@ -23,7 +23,9 @@ def area_under_roc(outcomes, chances):
 
 
 def purchases(data_dir):
-    query = "FROM stated WHERE customer_id IS NOT NULL AND transaction_date IS NOT NULL AND quantity > 0"
+    query = """
+        FROM stated WHERE customer_id IS NOT NULL AND transaction_date IS NOT NULL AND quantity > 0
+    """
     lines = stated("silver_sales_transactions", data_dir, query)
     return rows_of(lines, "customer_id", "product_id", "transaction_date")
 
@@ -81,8 +83,12 @@ def test_repeat_model_ignores_later_lines_and_can_be_loaded(spark, lake, tmp_pat
 def test_cancellations_are_predicted(job, archive, archives, result):
     events = stated("silver_order_events", archives[archive])
     steps = set(rows_of(events, "order_id", "event_type"))
-    orders = stated("silver_orders", archives[archive], f"FROM stated WHERE order_date >= '{CUTOFF}'")
-    expected = [(order, (order, "ORDER_CANCELLED") in steps) for (order,) in rows_of(orders, "order_id")]
+    orders = stated(
+        "silver_orders", archives[archive], f"FROM stated WHERE order_date >= '{CUTOFF}'"
+    )
+    expected = [
+        (order, (order, "ORDER_CANCELLED") in steps) for (order,) in rows_of(orders, "order_id")
+    ]
     assert rows_of(result, "order_id", "cancelled") == expected
     assert all(0 <= chance <= 1 for chance in result["probability"].to_pylist())
     if archive == "large":
@@ -93,10 +99,13 @@ def test_cancellations_are_predicted(job, archive, archives, result):
 @pytest.mark.parametrize("archive", ["awkward", "large"])
 def test_forecast_beats_repeating_the_last_week(job, archive, archives, result):
     query = """
-        SELECT category, transaction_date::DATE - DATE '2026-03-01', sum(quantity)::BIGINT FROM stated
+        SELECT category, transaction_date::DATE - DATE '2026-03-01', sum(quantity)::BIGINT
+        FROM stated
         WHERE category IS NOT NULL AND transaction_date IS NOT NULL AND quantity > 0 GROUP BY ALL
     """
-    sold = Counter({row[:2]: row[2] for row in rows_of(stated("priced_lines", archives[archive], query))})
+    sold = Counter(
+        {row[:2]: row[2] for row in rows_of(stated("priced_lines", archives[archive], query))}
+    )
     expected = [
         (category, CUTOFF.date() + timedelta(day), sold[category, day], sold[category, day % 7 - 7])
         for category in sorted({category for category, day in sold if day < 0})
@@ -111,7 +120,11 @@ def test_forecast_beats_repeating_the_last_week(job, archive, archives, result):
 
 def test_forecast_recovers_a_weekly_pattern_despite_a_spike(spark):
     week = [10, 10, 10, 10, 20, 40, 0]
-    sold = {(name, day): size * week[day % 7] for name, size in (("a", 1), ("b", 3)) for day in range(-56, 0)}
+    sold = {
+        (name, day): size * week[day % 7]
+        for name, size in (("a", 1), ("b", 3))
+        for day in range(-56, 0)
+    }
     sold["a", -2] = 10**9
     sold["a", 3] = 10**9
     daily = columns(
@@ -145,17 +158,27 @@ def test_buyers_get_ten_new_products_that_hit(job, archive, archives, result):
 
 
 def test_recommendations_skip_owned_products_however_many(spark):
-    rankings = columns(spark, group=[0] * 30, place=range(1, 31), product_id=range(1, 31), share=[0.01] * 30)
-    has = {"light": [2, 30], "heavy": [n for n in range(1, 28) if n != 9], "all": list(range(1, 31))}
-    owned = columns(spark, customer_id=[c for c in has for _ in has[c]], product_id=sum(has.values(), []))
-    members = columns(spark, customer_id=list(has), products=[len(p) for p in has.values()], group=[0] * 3)
+    rankings = columns(
+        spark, group=[0] * 30, place=range(1, 31), product_id=range(1, 31), share=[0.01] * 30
+    )
+    has = {
+        "light": [2, 30], "heavy": [n for n in range(1, 28) if n != 9], "all": list(range(1, 31))
+    }
+    owned = columns(
+        spark, customer_id=[c for c in has for _ in has[c]], product_id=sum(has.values(), [])
+    )
+    members = columns(
+        spark, customer_id=list(has), products=[len(p) for p in has.values()], group=[0] * 3
+    )
     advice = recommendations.recommend(owned, members, rankings, count=3)
     assert [row[2] for row in rows_of(advice)] == [9, 28, 29, 1, 3, 4]
 
 
 def test_attribution_recovers_planted_lifts_of_overlapping_campaigns(spark, tmp_path):
     rng, start = np.random.default_rng(0), date(2026, 1, 1)
-    planted = {"strong": (20, 59, 300), "weak": (45, 84, 100), "idle": (70, 99, 0), "draft": (5, 30, 0)}
+    planted = {
+        "strong": (20, 59, 300), "weak": (45, 84, 100), "idle": (70, 99, 0), "draft": (5, 30, 0)
+    }
     campaigns = [
         record(
             CAMPAIGNS,
@@ -172,12 +195,19 @@ def test_attribution_recovers_planted_lifts_of_overlapping_campaigns(spark, tmp_
         return 1000 + 2 * day + 200 * (day % 7 == 2) + lifts + rng.normal(0, 10)
 
     orders = [
-        record(ORDERS, order_id=f"{n}", order_date=f"{start + timedelta(n)}", total_amount=f"{revenue(n)}")
+        record(
+            ORDERS,
+            order_id=f"{n}",
+            order_date=f"{start + timedelta(n)}",
+            total_amount=f"{revenue(n)}",
+        )
         for n in range(120)
     ]
     data_dir = write_archive(tmp_path, campaigns=campaigns, ecommerce_orders=orders)
     estimates = attribution.campaign_attribution(spark, data_dir)
-    draft, *others = rows_of(estimates, "campaign_id", "active_days", "extra_revenue", "standard_error")
+    draft, *others = rows_of(
+        estimates, "campaign_id", "active_days", "extra_revenue", "standard_error"
+    )
     assert draft == ("draft", 0, 0.0, None)
     for name, days, extra, error in others:
         first, last, lift = planted[name]

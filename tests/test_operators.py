@@ -50,7 +50,9 @@ def test_previous_values_equal_those_of_a_plain_window(skewed, value):
 
 
 def test_as_of_join_takes_a_version_from_its_own_instant_on(spark):
-    rows = columns(spark, id=[1, 2, 3, 4, 5], key=["a", "a", "a", "a", "b"], time=[4, 5, 9, None, 9])
+    rows = columns(
+        spark, id=[1, 2, 3, 4, 5], key=["a", "a", "a", "a", "b"], time=[4, 5, 9, None, 9]
+    )
     versions = columns(spark, key=["a", "a", "c"], since=[5, 8, 1], price=[1.5, None, 7.0])
     joined = ordering.join_as_of(rows, versions, "key", "time", "id", "since")
     assert rows_of(joined, "id", "since", "price") == [
@@ -99,21 +101,27 @@ def test_components_span_long_chains_and_large_stars(spark):
     edges = [*pairwise(rng.sample(range(150), 150)), *pairwise(range(200, 260)), (7, 7), (900, 900)]
     edges += [(599, leaf) for leaf in range(300, 599)]
     edges += [(rng.randrange(600, 800), rng.randrange(600, 800)) for _ in range(150)]
-    found = graphs.connected_components(columns(spark, a=[a for a, _ in edges], b=[b for _, b in edges]))
+    found = graphs.connected_components(
+        columns(spark, a=[a for a, _ in edges], b=[b for _, b in edges])
+    )
     expected = [pair for pair in brute_force.components(edges).items() if pair[0] != pair[1]]
     assert_same_rows(found, expected)
 
 
 def test_page_rank_handles_dead_ends_and_lone_nodes(spark):
     edges = columns(
-        spark, source=["a", "a", "b", "d", None], target=["b", "c", "a", "c", "e"], weight=[3, 1, 1, 2, 9]
+        spark, source=[
+            "a", "a", "b", "d", None
+        ], target=["b", "c", "a", "c", "e"], weight=[3, 1, 1, 2, 9]
     )
     moves = [*[("a", "b")] * 3, ("a", "c"), ("b", "a"), *[("d", "c")] * 2]
     assert_same_rows(graphs.page_rank(edges, 6), brute_force.page_ranks("abcde", moves, 6))
 
 
 @pytest.mark.parametrize("min_baskets", [1, 3])
-def test_frequent_sets_are_exact_with_set_aside_and_chunked_baskets(spark, monkeypatch, min_baskets):
+def test_frequent_sets_are_exact_with_set_aside_and_chunked_baskets(
+    spark, monkeypatch, min_baskets
+):
     monkeypatch.setattr(itemsets, "_ITEMS_PER_CHUNK", 4)
     rng = random.Random(0)
     baskets = [rng.sample(range(14), size) for size in (14, 12, 11, 9, 6, 4, 3, 3, 2, 1, 1)]

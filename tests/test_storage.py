@@ -12,7 +12,9 @@ from tillhouse.sources.lake import Lake
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "orc"])
-def test_a_table_keeps_its_schema_without_rows_and_with_null_partitions(spark, tmp_path, file_format):
+def test_a_table_keeps_its_schema_without_rows_and_with_null_partitions(
+    spark, tmp_path, file_format
+):
     lake = Lake(spark, str(tmp_path / "a lake"), file_format=file_format)
     table = lake.gold("things", ["part"])
     rows = columns(spark, part=["01", None], n=[1, 2])
@@ -35,7 +37,9 @@ def test_upserts_and_deletes_survive_snapshots(spark, lake):
     table = KeyedTable(lake.root / "things", ("k",), "k string, v bigint", snapshot_every=2)
     assert rows_of(table.read()) == []
     table.upsert(columns(spark, k=["a", "b", "c"], v=[1, 2, 3]))
-    table.upsert(columns(spark, k=["a", "d"], v=[None, 4]), delete=table.read(where=F.col("k") == "b"))
+    table.upsert(
+        columns(spark, k=["a", "d"], v=[None, 4]), delete=table.read(where=F.col("k") == "b")
+    )
     table.upsert(columns(spark, k=["c"], v=[30]))
     table.upsert(columns(spark, k=["e"], v=[5]))
     current = table.read()

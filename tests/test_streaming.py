@@ -59,11 +59,19 @@ def test_a_running_ingest_takes_late_events_once_also_when_replayed(spark, lake)
 
 def test_a_late_entry_corrects_the_rest_of_its_day_once(lake):
     table = stores.store_occupancy(lake)
-    leaving = [("a", "STORE_EXIT", "2026-01-01T12:20", {}), ("b", "STORE_EXIT", "2026-01-02T00:00", {})]
+    leaving = [
+        ("a", "STORE_EXIT", "2026-01-01T12:20", {}), ("b", "STORE_EXIT", "2026-01-02T00:00", {})
+    ]
     deliver(lake, FOOTFALL, "store_occupancy", "2026-01-02", *leaving)
     assert rows_of(table.read(), "occupancy") == [(-1,), (-1,)]
     forget_last_commit(table)
-    deliver(lake, FOOTFALL, "store_occupancy", "2026-05-01", ("c", "STORE_ENTRY", "2026-01-01T09:14", {}))
+    deliver(
+        lake,
+        FOOTFALL,
+        "store_occupancy",
+        "2026-05-01",
+        ("c", "STORE_ENTRY", "2026-01-01T09:14", {}),
+    )
     assert rows_of(table.read(), "window_start", "occupancy") == [
         (at("2026-01-01T09:00"), 1),
         (at("2026-01-01T12:15"), 0),
@@ -76,7 +84,9 @@ def test_a_late_click_joins_two_visits(lake):
         return time, "PAGE_VIEW", f"2026-01-01T{time}", {"user_id": "u"}
 
     table = web.user_visits(lake)
-    deliver(lake, CLICKS, "user_visits", "2026-01-01T12:00", *map(click, ["10:00", "11:00", "11:30:01"]))
+    deliver(
+        lake, CLICKS, "user_visits", "2026-01-01T12:00", *map(click, ["10:00", "11:00", "11:30:01"])
+    )
     assert table.read().count() == 3
     deliver(lake, CLICKS, "user_visits", "2026-01-02T10:30", click("10:30"), click("10:29:59"))
     assert rows_of(table.read(), "started_at", "ended_at", "event_count") == [
@@ -92,10 +102,14 @@ def test_a_late_click_lifts_a_product_from_outside_the_ranking(lake):
     table = web.trending_products(lake)
     deliver(lake, CLICKS, "trending_products", "2026-01-01T10:00", *(click(p, p) for p in "abcd"))
     forget_last_commit(table)
-    deliver(lake, CLICKS, "trending_products", "2026-01-02T09:45", click("e", "e", "2026-01-02T09:45"))
+    deliver(
+        lake, CLICKS, "trending_products", "2026-01-02T09:45", click("e", "e", "2026-01-02T09:45")
+    )
     deliver(lake, CLICKS, "trending_products", "2026-01-02T10:00", click("late", "d"))
     ranking = rows_of(table.read(), "window_start", "trend_rank", "product_id", "event_count")
-    assert [row[1:] for row in ranking] == [(1, "d", 2), (2, "a", 1), (3, "b", 1)] * 4 + [(1, "e", 1)] * 4
+    assert [row[1:] for row in ranking] == [
+        (1, "d", 2), (2, "a", 1), (3, "b", 1)
+    ] * 4 + [(1, "e", 1)] * 4
 
 
 def test_alerts_are_raised_by_the_clock_then_withdrawn_or_resolved(lake):
@@ -104,7 +118,9 @@ def test_alerts_are_raised_by_the_clock_then_withdrawn_or_resolved(lake):
 
     def alerts_after(landed, *events):
         deliver(lake, ORDER_EVENTS, "shipping_alerts", landed, *events)
-        return rows_of(orders.shipping_watchlist(lake).read().where("is_alert"), "order_id", "resolved_at")
+        return rows_of(
+            orders.shipping_watchlist(lake).read().where("is_alert"), "order_id", "resolved_at"
+        )
 
     placed = [step(order, "PLACED", 1) for order in "abc"]
     assert alerts_after("2026-01-03", *placed) == []
@@ -117,9 +133,16 @@ def test_alerts_are_raised_by_the_clock_then_withdrawn_or_resolved(lake):
 
 def test_the_dashboard_counts_a_redelivery_once_and_explains_what_it_skips(spark, lake):
     def push(*arrivals):
-        body = json.dumps({"event_id": "a", "event_type": " search", "occurred_at": "2026-01-01 10:14:00"})
+        body = json.dumps(
+            {"event_id": "a", "event_type": " search", "occurred_at": "2026-01-01 10:14:00"}
+        )
         rows = [
-            {"message_id": 1, "feed": "clickstream", "enqueued_at": at(f"2026-01-01T{time}"), "body": body}
+            {
+                "message_id": 1,
+                "feed": "clickstream",
+                "enqueued_at": at(f"2026-01-01T{time}"),
+                "body": body,
+            }
             for time in arrivals
         ]
         dashboard.message_inbox(lake).append(frame(spark, "event_messages", rows))

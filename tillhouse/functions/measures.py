@@ -10,7 +10,7 @@ from tillhouse.functions.money import round_money
 
 
 def gross_profit(price: str = "price", cost: str = "cost") -> Column:
-    """A sale line's quantity times price less cost; by default at the catalog price, not as paid."""
+    """A sale line's quantity times price less cost; by default at list price, not as paid."""
     return round_money(F.col("quantity") * (F.col(price) - F.col(cost)))
 
 

@@ -48,6 +48,7 @@ def attribute_revenue(campaigns: DataFrame, orders: DataFrame) -> DataFrame:
         .collect()
     )
     days = np.array([day for day, _ in daily], dtype=int)
+    revenue = np.array([total for _, total in daily])
     first, last = (int(days[0]), int(days[-1])) if len(days) >= MIN_DAYS else (0, -1)
     start = F.unix_date("start_date")
     clipped = materialize(
@@ -60,7 +61,7 @@ def attribute_revenue(campaigns: DataFrame, orders: DataFrame) -> DataFrame:
     )
     running = clipped.where(F.col("first_day") <= F.col("last_day"))
     periods = np.array(running.groupBy("first_day", "last_day").count().collect(), dtype=int)
-    lifts = _fit_lifts(days, np.array([total for _, total in daily]), periods) if len(periods) else []
+    lifts = _fit_lifts(days, revenue, periods) if len(periods) else []
 
     extra = round_money(or_zero(F.col("daily_lift") * F.col("active_days")))
     estimates = constant_rows(campaigns.sparkSession, _LIFT_SCHEMA, lifts)
@@ -82,8 +83,8 @@ def _fit_lifts(days: np.ndarray, revenue: np.ndarray, periods: np.ndarray) -> li
 
     # together[i, j] is the number of campaigns that ran on both day i and day j.
     corners = np.zeros((len(days) + 1, len(days) + 1))
-    for rows, columns, sign in ((begin, begin, 1), (begin, end, -1), (end, begin, -1), (end, end, 1)):
-        np.add.at(corners, (rows, columns), sign * campaigns)
+    for i, j, sign in ((begin, begin, 1), (begin, end, -1), (end, begin, -1), (end, end, 1)):
+        np.add.at(corners, (i, j), sign * campaigns)
     together = corners.cumsum(0).cumsum(1)[:-1, :-1]
 
     precision, variance_ratio, noise = _most_likely_precision(days, revenue, together)
@@ -113,7 +114,7 @@ def _most_likely_precision(
 
 
 def campaign_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate every campaign's extra revenue. One that never left draft is taken not to have run."""
+    """Estimate every campaign's extra revenue. One that never left draft did not run."""
     launched = (
         read_deliveries(spark, data_dir, CAMPAIGNS)
         .groupBy("campaign_id")

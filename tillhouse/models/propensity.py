@@ -40,12 +40,12 @@ def predict(model: PipelineModel, cases: DataFrame) -> DataFrame:
 
 
 def buyer_features(purchases: DataFrame, as_of: date) -> DataFrame:
-    """Each buyer's habits before a day, and whether they ``bought_again`` in the next four weeks."""
-    days = purchases.groupBy("customer_id", F.datediff(F.lit(as_of), "transaction_date").alias("age"))
+    """Each buyer's habits before a day, and whether they ``bought_again`` within four weeks."""
     age, horizon = F.col("age"), REPEAT_HORIZON.days
     past_age = F.when(age > 0, age)
     return (
-        days.count()
+        purchases.groupBy("customer_id", F.datediff(F.lit(as_of), "transaction_date").alias("age"))
+        .count()
         .groupBy("customer_id")
         .agg(
             F.sum(F.when(age > 0, F.col("count"))).alias("prior_lines"),

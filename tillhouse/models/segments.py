@@ -21,9 +21,11 @@ MEASURES = ("recency_days", "frequency", "monetary")
 
 
 def fit_segments(buyers: DataFrame, segments: int = SEGMENTS) -> PipelineModel:
-    """Standardise the buyers' measures on a log scale, which tames big spenders, and cluster them."""
+    """Cluster buyers by their standardised measures, on a log scale that tames big spenders."""
     scaler = StandardScaler(inputCol="logs", outputCol="features", withMean=True)
-    clusters = KMeans(k=segments, predictionCol="segment", initSteps=3, maxIter=60, tol=1e-2, seed=7)
+    clusters = KMeans(
+        k=segments, predictionCol="segment", initSteps=3, maxIter=60, tol=1e-2, seed=7
+    )
     return Pipeline(stages=[scaler, clusters]).fit(_with_logs(buyers))
 
 
@@ -37,8 +39,10 @@ def _with_logs(buyers: DataFrame) -> DataFrame:
     return buyers.withColumn("logs", array_to_vector(F.array(*logs)))
 
 
-def customer_segments(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Put every buyer in one of five segments; store the model and each segment's size and centre."""
+def customer_segments(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None
+) -> DataFrame:
+    """Put every buyer in one of five segments; store the model, segment sizes and centres."""
     lake = Lake(spark, lake_root)
     buyers = recency_frequency_spend(read_silver(spark, data_dir, SALES))
     if buyers.isEmpty():
@@ -49,5 +53,6 @@ def customer_segments(spark: SparkSession, data_dir: str, lake_root: str | None
     centres = segmented.groupBy("segment").agg(
         F.count("*").alias("customers"), *(F.avg(name).alias(name) for name in MEASURES)
     )
-    report_quality(lake, MODEL_NAME, {"segments": [row.asDict() for row in sorted(centres.collect())]})
+    profiles = [row.asDict() for row in sorted(centres.collect())]
+    report_quality(lake, MODEL_NAME, {"segments": profiles})
     return segmented

@@ -22,7 +22,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     "Simple Concurrent Labeling Algorithms for Connected Components", 2019). Chains halve in every
     pass, and the number of edges never grows.
     """
-    links = materialize(_downward_links(edges.toDF("one", "other").withColumn("moved", F.lit(True))))
+    unsettled = edges.toDF("one", "other").withColumn("moved", F.lit(True))
+    links = materialize(_downward_links(unsettled))
     while not links.where("moved").isEmpty():
         hooks = links.groupBy("high").agg(F.min("low"))
         hooked = join_summary(links, hooks.toDF("high", "high_hook"), ["high"], "left")

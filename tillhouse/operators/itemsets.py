@@ -13,8 +13,6 @@ their number down without losing a result:
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -75,8 +73,10 @@ def _coded_items(contents: DataFrame, largest: list, min_baskets: int) -> DataFr
 
 def _flagged(members: list[str]) -> Column:
     """In how many of the largest baskets all of the coded items are."""
-    all_flags = F.lit((1 << _FLAG_BITS) - 1)
-    return F.bit_count(reduce(lambda flags, name: flags.bitwiseAND(F.col(name)), members, all_flags))
+    shared = F.lit((1 << _FLAG_BITS) - 1)
+    for name in members:
+        shared = shared.bitwiseAND(F.col(name))
+    return F.bit_count(shared)
 
 
 def _grow(occurrences: DataFrame, members: list[str]) -> DataFrame:
@@ -107,6 +107,8 @@ def _describe(sets: DataFrame, items: DataFrame, all_baskets: int) -> DataFrame:
             F.product(F.col("item_baskets") / all_baskets).alias("by_chance"),
         )
         .select(
-            "items", "baskets", support.alias("support"), (support / F.col("by_chance")).alias("lift")
+            "items", "baskets", support.alias("support"), (
+                support / F.col("by_chance")
+            ).alias("lift")
         )
     )

@@ -17,7 +17,7 @@ BROADCAST_KEY_BYTES = 32 << 20
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str, columns: Sequence[str]) -> DataFrame:
-    """Add columns of a table with one row per id. A null or unknown id keeps its row, with nulls."""
+    """Add columns of a table with one row per id. Rows with a null or unknown id get nulls."""
     return rows.join(table.select(on, *columns), on, "left")
 
 

@@ -69,9 +69,8 @@ def with_previous(
     Rows that tie in ``order`` stay in one slice, so it should end in a unique column.
     """
     sliced = materialize(_slices(rows, [*group, *order])).withColumn(_GROUP, F.struct(*group))
-    earlier_rows = (
-        Window.partitionBy(_SLICE, *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    )
+    in_order = Window.partitionBy(_SLICE, *group).orderBy(*order)
+    earlier_rows = in_order.rowsBetween(Window.unboundedPreceding, -1)
     within_slice = sliced.drop(_GROUP).withColumns(
         {name: F.last(value, ignorenulls=True).over(earlier_rows), _GROUP: F.struct(*group)}
     )
@@ -118,9 +117,9 @@ def exact_quantiles(
     spans = ranked.groupBy(_GROUP).agg(
         F.min(F.col("_reached") - F.col("_copies")).alias("_before"), F.sum("_copies").alias("_n")
     )
-    position = F.col("_reached") - F.col("_before")
+    position, size = F.col("_reached") - F.col("_before"), F.col("_n")
     picks = [
-        F.min(F.when(position * q.denominator >= F.col("_n") * q.numerator, F.col(value))).alias(name)
+        F.min(F.when(position * q.denominator >= size * q.numerator, F.col(value))).alias(name)
         for name, q in quantiles.items()
     ]
     placed = join_summary(ranked, spans, [_GROUP])

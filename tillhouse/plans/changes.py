@@ -107,7 +107,7 @@ def upsert_orders(lake: Lake, deliveries: DataFrame) -> None:
 def customer_history_scd2(
     spark: SparkSession, data_dir: str, lake_root: str | None = None
 ) -> DataFrame:
-    """Rebuild the type 2 history of customers' names, contacts, country and tier as a gold table."""
+    """Store and return the type 2 history of customers' names, contacts, country and tier."""
     lake = Lake(spark, lake_root)
     deliveries = read_deliveries(spark, data_dir, CUSTOMERS)
     states = snapshots(deliveries, CUSTOMERS, TRACKED_CUSTOMER_FIELDS)
@@ -118,7 +118,7 @@ def customer_history_scd2(
 def product_history_merge(
     spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """The type 2 history of prices, costs and activity, merged in two stages split at the cutoff."""
+    """The type 2 history of prices, costs and activity, merged before and after the cutoff."""
     lake = Lake(spark)
     for deliveries in split_at(read_deliveries(spark, data_dir, PRODUCTS), cutoff):
         merge_product_history(lake, deliveries)

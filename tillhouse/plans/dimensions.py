@@ -133,7 +133,8 @@ def calendar(
     """
     day = F.col("full_date")
     offsets = spark.range((end - start).days + 1, numPartitions=1)
-    return offsets.select(F.date_add(F.lit(start), offsets.id.cast("int")).alias("full_date")).select(
+    days = offsets.select(F.date_add(F.lit(start), offsets.id.cast("int")).alias("full_date"))
+    return days.select(
         date_key(day).alias("date_key"),
         day,
         F.year(day).alias("year"),

@@ -70,7 +70,8 @@ def route_messages(lake: Lake, messages: DataFrame) -> DataFrame:
     routes = {dead_letters(lake): decoded.where(~is_decoded).select(*messages.columns, "outcome")}
     for feed in EVENT_FEEDS:
         events = decoded.where(is_decoded & (F.col("feed") == feed.name))
-        routes[pushed_events(lake, feed)] = events.select("message_id", "enqueued_at", *feed.columns)
+        columns = ["message_id", "enqueued_at", *feed.columns]
+        routes[pushed_events(lake, feed)] = events.select(*columns)
     in_parallel(lake.spark, lambda table: table.insert_new(routes[table], ["message_id"]), routes)
     return decoded.drop("body")
 

@@ -93,7 +93,9 @@ def refresh_sales_partitions(
     first_run = Lake(spark, run_at=cutoff_at - timedelta(microseconds=1))
     second_run = Lake(spark, str(first_run.root), run_at=cutoff_at)
     sources = [fact.feed, *(dimension.feed for dimension in fact.dimensions)]
-    cleaned = in_parallel(spark, lambda feed: materialize(read_silver(spark, data_dir, feed)), sources)
+    cleaned = in_parallel(
+        spark, lambda feed: materialize(read_silver(spark, data_dir, feed)), sources
+    )
     silver = dict(zip(sources, cleaned, strict=True))
 
     def catch_up(lake: Lake, has_arrived: Column) -> DataFrame:

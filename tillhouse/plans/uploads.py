@@ -12,7 +12,7 @@ from tillhouse.operators.frames import union_all
 from tillhouse.session import in_parallel, materialize
 from tillhouse.sources.archive import read_uploads
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.location import Location
+from tillhouse.sources.location import NO_SIDE_FILES, Location
 from tillhouse.sources.table import Table
 
 
@@ -69,7 +69,7 @@ def store_upload_files(uploads: DataFrame, folder: Location) -> None:
     """Keep uploads unchanged, as a file each under ``landing_date=<date>/file_id=<id>/``."""
     dated = uploads.select(F.to_date(LANDED_AT).alias("landing_date"), "file_id", "content")
     writer = dated.hint("rebalance", "file_id").write.partitionBy("landing_date", "file_id")
-    writer.text(str(folder))
+    writer.options(**NO_SIDE_FILES).text(str(folder))
 
 
 def read_upload_files(folder: Location) -> DataFrame:
@@ -91,7 +91,8 @@ def _set_aside_malformed(lake: Lake, feed: Feed, records: DataFrame) -> DataFram
 def land_batch_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the uploads of the four batch feeds in a new lake and report what landed each day."""
     lake, uploads = Lake(spark), read_uploads(spark, data_dir)
-    return union_all(in_parallel(spark, lambda feed: land_uploads(lake, feed, uploads), BATCH_FEEDS))
+    reports = in_parallel(spark, lambda feed: land_uploads(lake, feed, uploads), BATCH_FEEDS)
+    return union_all(reports)
 
 
 def read_csv_by_header(spark: SparkSession, data_dir: str, feed: Feed = CUSTOMERS) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Audits of ids: keys that were sent again, what bronze made of them, and ids that match nothing."""
+"""Audits of ids: keys sent again, what bronze made of them, and ids that match nothing."""
 
 from __future__ import annotations
 

@@ -49,11 +49,8 @@ def infer_types(tables: Mapping[str, DataFrame]) -> DataFrame:
     fields = [(name, field) for name, table in tables.items() for field in table.columns]
     every_field = constant_rows(values.sparkSession, "feed string, field string", fields)
     classified = values.select("feed", "field", value_class(F.col("text")).alias("class"))
-    counts = (
-        union_all([classified, every_field])
-        .groupBy("feed", "field")
-        .agg(*(F.count_if(F.col("class") == name).alias(f"{name}_values") for name in VALUE_CLASSES))
-    )
+    tallies = [F.count_if(F.col("class") == name).alias(f"{name}_values") for name in VALUE_CLASSES]
+    counts = union_all([classified, every_field]).groupBy("feed", "field").agg(*tallies)
     present = sum(F.col(f"{name}_values") for name in VALUE_CLASSES if name != "null")
     return counts.withColumn(
         "inferred_type",

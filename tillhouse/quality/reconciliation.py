@@ -88,4 +88,6 @@ def realtime_batch_reconciliation(spark: SparkSession, data_dir: str) -> DataFra
 
 def order_sales_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Online orders from the API against the sale lines of the batch feed."""
-    return reconcile_orders(read_silver(spark, data_dir, ORDERS), read_silver(spark, data_dir, SALES))
+    return reconcile_orders(
+        read_silver(spark, data_dir, ORDERS), read_silver(spark, data_dir, SALES)
+    )

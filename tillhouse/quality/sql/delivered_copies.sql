@@ -17,8 +17,8 @@ SELECT * FROM (
     UNION ALL
     SELECT 'inventory_snapshot', product_id, store_id,
         coalesce(CAST(read_date(snapshot_date) AS VARCHAR), snapshot_date),
-        product_id IS NOT NULL AND store_id IS NOT NULL AND snapshot_date IS NOT NULL, read_utc(landed_at),
-        list_value(*COLUMNS(* EXCLUDE (landed_at)))
+        product_id IS NOT NULL AND store_id IS NOT NULL AND snapshot_date IS NOT NULL,
+        read_utc(landed_at), list_value(*COLUMNS(* EXCLUDE (landed_at)))
     FROM inventory_snapshot
     UNION ALL
     SELECT 'ecommerce_orders', order_id, NULL, NULL,

@@ -66,7 +66,11 @@ def campaign_period_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("orders"), F.sum(to_cents(net_revenue())).alias("cents"))
         .withColumn("previous_day", F.lag("day").over(per_customer))
         .groupBy("day", "previous_day")
-        .agg(F.count("*").alias("buyers"), *(F.sum(name).alias(name) for name in ("orders", "cents")))
+        .agg(
+            F.count("*").alias("buyers"),
+            F.sum("orders").alias("orders"),
+            F.sum("cents").alias("cents"),
+        )
     )
     campaigns = read_silver(spark, data_dir, CAMPAIGNS)
     periods = campaigns.select("campaign_id", "start_date", "end_date")
@@ -91,7 +95,7 @@ def campaign_period_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_fulfilment_timeline(
     spark: SparkSession, data_dir: str, lake_root: str | None = None
 ) -> DataFrame:
-    """Store and return a row per order with the first time of each step, and its sequence faults."""
+    """Store and return each order's first time of every step, and its sequence faults."""
     milestones = [
         F.min(F.when(F.col("event_type") == step, F.col("occurred_at"))).alias(name)
         for name, step in MILESTONES.items()

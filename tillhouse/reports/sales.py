@@ -143,7 +143,7 @@ def sales_profit_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_sale_value_quantiles(
     spark: SparkSession, data_dir: str, accuracy: int = 10_000
 ) -> DataFrame:
-    """The median and upper percentiles of line value per month and channel, from mergeable sketches.
+    """The median and upper percentiles of line value per month and channel, from sketches.
 
     Each estimate is a real value whose rank is off by at most ``1 / accuracy`` of the group.
     """

@@ -95,7 +95,7 @@ def click_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shop's pages, without query and fragment, by PageRank over the moves that visitors make."""
+    """The shop's pages, without query and fragment, by PageRank over visitors' moves."""
     page = F.substring_index(F.substring_index("page_url", "?", 1), "#", 1)
     views = _dated_clicks(spark, data_dir).select("session_id", *_EVENT_ORDER, page.alias("page"))
     moves = (

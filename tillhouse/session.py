@@ -16,7 +16,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-CONCURRENT_JOBS = 9
+CONCURRENT_JOBS = 4
 
 # Applied only where the session has no value of its own.
 _DEFAULTS = {
@@ -27,19 +27,19 @@ _DEFAULTS = {
 }
 _SINGLE_MACHINE_DEFAULTS = {
     "spark.sql.shuffle.partitions": str(os.cpu_count()),
-    # Small tables still have a folder per day, so their writes are worth spreading over all cores.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k",
+    # Small tables still have a folder per day, so their writes are worth more than one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # A local disk lists years of day folders faster than Spark can start a job to do it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
 }
-# Launch settings for tests and trials on one machine. Without Hadoop's native library, each local
-# file costs a chmod process and another for its checksum file, which dwarfs the work on small data.
+# Settings for launching tests and trials on one machine, where fixed costs outweigh the data.
 SINGLE_MACHINE_LAUNCH = {
     "spark.driver.memory": "6g",
-    "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -Djdk.lang.Process.launchMechanism=VFORK",
+    "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
     ),
     "spark.sql.artifact.isolation.enabled": "false",
 }

@@ -14,6 +14,12 @@ from pyspark.sql import SparkSession
 from tillhouse.session import configure
 
 STAGING_PREFIX = "_staging-"
+# Writer options that leave out the hidden checksum file which Hadoop puts beside each file on a
+# local disk, where creating a file is slow. They mean nothing to any other file system.
+NO_SIDE_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 
 @dataclass(frozen=True)

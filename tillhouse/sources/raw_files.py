@@ -12,6 +12,7 @@ from pyspark.sql.types import ArrayType
 from tillhouse.feeds import LANDED_AT, Feed, Route
 from tillhouse.functions.json_text import STRICT_JSON, quote_numbers
 from tillhouse.operators.frames import union_all
+from tillhouse.sources.location import NO_SIDE_FILES
 
 _OWN_FILE_PREFIX = "landed-"
 
@@ -38,7 +39,7 @@ def write_by_day(records: DataFrame, feed: Feed, path: str) -> None:
     dated = records.select(
         *feed.columns, landed_at.alias(LANDED_AT), F.to_date(LANDED_AT).alias("day")
     )
-    writer = dated.hint("rebalance", "day").write.partitionBy("day")
+    writer = dated.hint("rebalance", "day").write.options(**NO_SIDE_FILES).partitionBy("day")
     if feed.route is Route.BATCH:
         writer.options(**_CSV_FORMAT).csv(path)
     else:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from tillhouse.sources.location import Location
+from tillhouse.sources.location import NO_SIDE_FILES, Location
 
 log = logging.getLogger(__name__)
 
@@ -73,7 +73,7 @@ class Table:
         return self._write(rows, self.location, "append")
 
     def append_stream(self, rows: DataFrame) -> DataStreamWriter:
-        """A writer that adds each row of a stream exactly once. Nothing else may write the table."""
+        """A writer that adds each row of a stream exactly once, as the table's only writer."""
         self.create(rows.schema)
         writer = rows.writeStream.format(self.file_format).option("path", str(self.location))
         return writer.partitionBy(*self.partition_by)
@@ -89,7 +89,7 @@ class Table:
         return written
 
     def insert_new(self, rows: DataFrame, key: Sequence[str]) -> int:
-        """Add the rows whose key is not stored yet, so that a rerun only fills in what is missing."""
+        """Add the rows whose key is not stored yet, so a rerun only fills in what is missing."""
         if self.has_files():
             unseen = rows.join(self.read().select(*key), list(key), "left_anti")
             rows = unseen.select(*rows.columns)
@@ -104,9 +104,8 @@ class Table:
             # Gathers small partitions into one file each and splits large ones over many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
         counter = Observation()
-        rows.observe(counter, F.count("*").alias("rows")).write.save(
-            str(target), self.file_format, mode, list(self.partition_by) or None, **options
-        )
+        writer = rows.observe(counter, F.count("*").alias("rows")).write.options(**NO_SIDE_FILES)
+        writer.save(str(target), self.file_format, mode, list(self.partition_by) or None, **options)
         written = counter.get["rows"]
         log.info("Wrote %d rows to %s", written, self.location)
         return written

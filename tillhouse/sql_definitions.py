@@ -21,7 +21,8 @@ _DOUBLE = (
 )
 _TIMESTAMP = (
     f"CASE WHEN NOT regexp_full_match(@, '{_MOMENT}') THEN NULL "
-    "WHEN regexp_matches(@, ':.*[Z+-]') THEN timezone('UTC', TRY_CAST(trim(@, ' ') AS TIMESTAMPTZ)) "
+    "WHEN regexp_matches(@, ':.*[Z+-]') "
+    "THEN timezone('UTC', TRY_CAST(trim(@, ' ') AS TIMESTAMPTZ)) "
     "ELSE TRY_CAST(trim(@, ' ') AS TIMESTAMP) END"
 )
 _SHORTHANDS = {

@@ -116,7 +116,8 @@ def _update_watchlist(table: KeyedTable, progress: DataFrame, revision: int) ->
     )
     in_time = F.coalesce(F.col("resolved_at") <= F.col("deadline"), F.lit(False))
     watched = table.read()
-    timed_out = watched.where(~F.col("is_alert") & is_overdue).join(changed, "order_id", "left_anti")
+    waiting = watched.where(~F.col("is_alert"))
+    timed_out = waiting.where(is_overdue).join(changed, "order_id", "left_anti")
     table.upsert(
         union_all([changed.where(~in_time), timed_out]).withColumn("is_alert", is_overdue),
         delete=watched.join(changed.where(in_time), "order_id", "left_semi"),

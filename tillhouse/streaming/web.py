@@ -64,7 +64,9 @@ def start_trending_products(
             .agg(F.max("event_count").alias("event_count"))
         )
         best_first = [F.desc("event_count"), "product_id"]
-        ranking = top_per_group(contenders, ["window_start"], best_first, TREND_PLACES, "trend_rank")
+        ranking = top_per_group(
+            contenders, ["window_start"], best_first, TREND_PLACES, "trend_rank"
+        )
         table.upsert(ranking, revision=number)
 
     return start_batches(counts, rerank, table.location, interval)
