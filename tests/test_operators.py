@@ -76,10 +76,16 @@ def test_exact_quantiles_are_the_values_at_rounded_up_positions(skewed):
     assert_same_rows(ordering.exact_quantiles(skewed, ["group"], "time", wanted), expected)
 
 
-@pytest.mark.parametrize("key_bytes", [None, 100], ids=["shuffled", "broadcast"])
-def test_new_rows_keep_unseen_and_null_keys(spark, key_bytes):
+def test_new_rows_keep_unseen_and_null_keys(spark):
     batch, stored = columns(spark, k=["a", "b", "b", None]), columns(spark, k=["a", "a", None, "c"])
-    assert rows_of(joins.new_rows(batch, stored, ["k"], key_bytes)) == [(None,), ("b",), ("b",)]
+    assert rows_of(joins.new_rows(batch, stored, ["k"])) == [(None,), ("b",), ("b",)]
+
+
+@pytest.mark.parametrize("words", [2, 2**21], ids=["saturated filter", "sparse filter"])
+def test_new_rows_are_exact_however_full_the_filter(spark, monkeypatch, words):
+    monkeypatch.setattr(joins, "_FILTER_WORDS", words)
+    unseen = joins.new_rows(spark.range(5000), spark.range(0, 50_000, 2), ["id"])
+    assert rows_of(unseen) == [(number,) for number in range(1, 5000, 2)]
 
 
 def test_periods_cover_both_ends_and_may_be_open(spark):

@@ -70,13 +70,9 @@ def test_top_rows_are_limited_before_the_shuffle(lines):
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
 
 
-def test_stored_keys_are_shuffled_only_for_a_load_too_large_to_broadcast(spark, lines):
-    def plan_for(key_bytes):
-        return plan_of(joins.new_rows(lines.limit(9), lines, ["payload"], key_bytes))
-
-    with as_if_large(spark):
-        assert "SortMergeJoin" not in plan_for(joins.BROADCAST_KEY_BYTES)
-        assert "Broadcast" not in plan_for(joins.BROADCAST_KEY_BYTES + 1)
+def test_hardly_any_stored_keys_reach_the_shuffle_of_a_merge(spark):
+    passed = joins._possibly_among(spark.range(2_000_000), spark.range(100_000), ["id"]).count()
+    assert 100_000 <= passed < 100_100
 
 
 @pytest.mark.parametrize(

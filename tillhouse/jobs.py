@@ -20,7 +20,7 @@ from tillhouse.plans import (
     silver,
     uploads,
 )
-from tillhouse.quality import keys, profiles, reconciliation, validation
+from tillhouse.quality import coverage, deliveries, keys, profiles, reconciliation, validation
 from tillhouse.reports import customers, inventory, orders, products, sales, stores, web
 from tillhouse.streaming import dashboard, ingest
 from tillhouse.streaming import facts as live_facts
@@ -89,7 +89,10 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         keys.audit_orphan_references,
         keys.merge_outcomes_by_day,
         profiles.infer_column_types,
-        profiles.feed_latency_report,
+        deliveries.feed_latency_report,
+        deliveries.feed_delivery_gaps,
+        deliveries.pull_health_report,
+        coverage.calendar_coverage,
         reconciliation.realtime_batch_reconciliation,
         reconciliation.order_sales_reconciliation,
         products.top_products_by_category,

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_start
 
-BROADCAST_KEY_BYTES = 32 << 20
+_FILTER_WORDS = 1 << 21
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str, columns: Sequence[str]) -> DataFrame:
@@ -33,19 +33,35 @@ def join_summary(
     return rows.join(restated, list(on), how)
 
 
-def new_rows(
-    batch: DataFrame, stored: DataFrame, key: Sequence[str], key_bytes: int | None = None
-) -> DataFrame:
+def new_rows(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows of a batch whose key is not among the stored ones; a null key matches nothing.
 
-    If the batch's keys are known to take at most ``BROADCAST_KEY_BYTES``, they are sent to the scan
-    of the stored keys, so that a small load never shuffles a large table.
+    A table soon dwarfs the batches added to it, so its keys pass a filter before they are shuffled.
+    The batch is read twice.
     """
-    known = stored.select(*key)
-    if key_bytes is not None and key_bytes <= BROADCAST_KEY_BYTES:
-        offered = F.broadcast(batch.select(*key))
-        known = F.broadcast(known.join(offered, list(key), "left_semi").distinct())
-    return batch.join(known, list(key), "left_anti").select(*batch.columns)
+    suspects = _possibly_among(stored.select(*key), batch, key)
+    return batch.join(suspects, list(key), "left_anti").select(*batch.columns)
+
+
+def _possibly_among(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """All rows whose key is among the others', and a few more: a blocked Bloom filter as a join.
+
+    Each key sets four bits in one of ``_FILTER_WORDS`` words, which bounds the broadcast whatever
+    the data. About one stranger in a hundred passes a filter of ten million keys.
+    """
+    digest = F.xxhash64(*key)
+    word = F.pmod(digest, F.lit(_FILTER_WORDS))
+    bits = F.lit(0).cast("long")
+    for offset in (32, 38, 44, 50):
+        position = F.shiftright(digest, offset).bitwiseAND(63).cast("int")
+        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), position))
+    words = others.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_set_bits"))
+    return (
+        rows.withColumn("_word", word)
+        .join(F.broadcast(words), "_word")
+        .where(F.col("_set_bits").bitwiseAND(bits) == bits)
+        .select(*rows.columns)
+    )
 
 
 def join_periods(days: DataFrame, periods: DataFrame, day: str, first: str, last: str) -> DataFrame:

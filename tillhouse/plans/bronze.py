@@ -25,14 +25,12 @@ from tillhouse.operators.joins import new_rows
 from tillhouse.sources.archive import read_deliveries
 from tillhouse.sources.lake import INGESTED_AT, INGESTION_DATE, Lake
 from tillhouse.sources.location import Location
+from tillhouse.sources.table import Table
 
 log = logging.getLogger(__name__)
 
 LOAD_ID = "_load_id"
 
-# What a broadcast hash table spends on a key besides its text.
-_KEY_OVERHEAD_BYTES = 64
-
 
 @dataclass(frozen=True)
 class Load:
@@ -103,11 +101,8 @@ def merge_deliveries(
 
 
 def _merge(table: Table, feed: Feed, batch: DataFrame, load_id: str, dedupe: bool) -> Load:
-    offered, key_bytes, first_day, landed_until = batch.agg(
-        F.count("*"),
-        F.sum(F.octet_length(F.concat_ws("", *feed.key)) + _KEY_OVERHEAD_BYTES),
-        F.to_date(F.min(LANDED_AT)),
-        F.max(LANDED_AT).cast("string"),
+    offered, first_day, landed_until = batch.agg(
+        F.count("*"), F.to_date(F.min(LANDED_AT)), F.max(LANDED_AT).cast("string")
     ).first()
     has_key = all_present(*feed.key)
     keyed = with_audit_columns(first_copies(batch, feed) if dedupe else batch.where(has_key), feed)
@@ -118,16 +113,16 @@ def _merge(table: Table, feed: Feed, batch: DataFrame, load_id: str, dedupe: boo
         is_of_this_load = (F.col(INGESTION_DATE) >= first_day) & (F.col(LOAD_ID) == load_id)
         earlier_attempt = stored.where(is_of_this_load).drop(LOAD_ID)
         size_before, inserted_before = stored.count(), earlier_attempt.count()
-        keyed = _unseen_keys(keyed, stored, feed, key_bytes)
+        keyed = _unseen_keys(keyed, stored, feed)
         if inserted_before:
             keyless = keyless.exceptAll(earlier_attempt.where(~has_key))
     written = table.append(keyed.unionByName(keyless).withColumn(LOAD_ID, F.lit(load_id)))
     return Load(load_id, offered, inserted_before + written, size_before + written, landed_until)
 
 
-def _unseen_keys(rows: DataFrame, stored: DataFrame, feed: Feed, key_bytes: int) -> DataFrame:
+def _unseen_keys(rows: DataFrame, stored: DataFrame, feed: Feed) -> DataFrame:
     key = {f"_key_{name}": part for name, part in key_parts(feed).items()}
-    return new_rows(rows.withColumns(key), stored.withColumns(key), list(key), key_bytes).drop(*key)
+    return new_rows(rows.withColumns(key), stored.withColumns(key), list(key)).drop(*key)
 
 
 def load_day(lake: Lake, feed: Feed, day: date) -> DataFrame:

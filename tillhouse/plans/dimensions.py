@@ -18,7 +18,6 @@ from tillhouse import feeds
 from tillhouse.feeds import Feed
 from tillhouse.functions.dates import date_key
 from tillhouse.functions.money import round_money
-from tillhouse.operators.joins import new_rows
 from tillhouse.operators.ordering import number_rows
 from tillhouse.plans.silver import read_silver
 from tillhouse.sources.archive import DEFAULT_CUTOFF, split_at
@@ -66,7 +65,7 @@ class Dimension:
         if table.has_files():
             stored = table.read()
             highest = stored.agg(F.max(self.key)).first()[0] or 0
-            members = new_rows(members, stored, [self.id])
+            members = members.join(stored, self.id, "left_anti")
         newcomers = number_rows(members, [self.id], self.key, start=highest + 1)
         tagged = newcomers.withColumns({name: F.lit(value) for name, value in tags.items()})
         return highest + table.append_in_order(lake.stamped(tagged))

@@ -48,18 +48,21 @@ class Fact:
         """The lake's tables of this fact's dimensions."""
         return [lake.gold(dimension.name).read() for dimension in self.dimensions]
 
+    def with_measures(self, rows: DataFrame) -> DataFrame:
+        """The rows with this fact's measures added."""
+        return rows.withColumns({name: measure() for name, measure in self.measures.items()})
+
     def build(self, silver: DataFrame, *dimension_tables: DataFrame) -> DataFrame:
         """The fact rows of a silver table or stream, given a table for each of ``dimensions``."""
         rows = silver
         for dimension, members in zip(self.dimensions, dimension_tables, strict=True):
             rows = lookup(rows, members, dimension.id, [dimension.key, *dimension.measures])
         year, month = self.partition_by
-        derived = {name: measure() for name, measure in self.measures.items()} | {
-            "date_key": date_key(self.time),
-            year: F.year(self.time),
-            month: F.month(self.time),
-        }
-        return rows.withColumns(derived).select(*self.columns, year, month)
+        return (
+            self.with_measures(rows)
+            .withColumn("date_key", date_key(self.time))
+            .select(*self.columns, F.year(self.time).alias(year), F.month(self.time).alias(month))
+        )
 
 
 SALES = Fact(

@@ -40,6 +40,11 @@ def read_silver(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     return clean(with_audit_columns(firsts, feed), feed)
 
 
+def read_silvers(spark: SparkSession, data_dir: str, *sources: Feed) -> list[DataFrame]:
+    """``read_silver`` for each of several feeds."""
+    return [read_silver(spark, data_dir, feed) for feed in sources]
+
+
 def rebuild_silver(lake: Lake, feed: Feed) -> int:
     """Replace the feed's silver table from its bronze table, and return its size."""
     return lake.silver(feed).replace(lake.stamped(clean(lake.bronze(feed).read(), feed)))

@@ -1,32 +1,19 @@
-"""Profiles of the feeds: what their text looks like, and how long their records take to land."""
+"""Profiling delivered text: which types its values look like."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import feeds
-from tillhouse.feeds import Feed, Route
-from tillhouse.functions.dates import seconds_between, slot_start
 from tillhouse.functions.parsing import is_whole_number, read_boolean, read_double, read_timestamp
 from tillhouse.operators.frames import constant_rows, union_all
-from tillhouse.plans.silver import read_silver
 from tillhouse.sources.archive import read_deliveries
-from tillhouse.sources.lake import INGESTED_AT, INGESTION_DATE
 
 VALUE_CLASSES = ("null", "boolean", "integer", "double", "timestamp", "text")
 
-# The field that says when a record came about, for the feeds that have one.
-RECORD_TIMES = {
-    feeds.SALES: "transaction_date",
-    feeds.INVENTORY: "snapshot_date",
-    feeds.ORDERS: "order_date",
-    **dict.fromkeys(feeds.EVENT_FEEDS, "occurred_at"),
-}
-
 
 def value_class(text: Column) -> Column:
     """The first of ``VALUE_CLASSES`` that fits the text."""
@@ -63,30 +50,21 @@ def infer_types(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def landing_deadline(moment: Column, route: Route) -> Column:
-    """The lateness targets: 06:30 the next day, 15 minutes past the next hour, or 20 minutes on."""
-    day, hour = timedelta(days=1), timedelta(hours=1)
-    if route is Route.BATCH:
-        return slot_start(moment, day) + (day + timedelta(hours=6, minutes=30))
-    if route is Route.API:
-        return slot_start(moment, hour) + (hour + timedelta(minutes=15))
-    return moment + timedelta(minutes=20)
-
+def with_inferred_types(table: DataFrame) -> DataFrame:
+    """A table of text with each column read as its inferred type, for a feed without a contract.
 
-def landing_delays(silver: DataFrame, feed: Feed) -> DataFrame:
-    """Per landing day, the feed's dated records that were late or landed before their own time."""
-    moment, landed = F.col("moment"), F.col(INGESTED_AT)
-    return (
-        silver.withColumn("moment", F.col(RECORD_TIMES[feed]).cast("timestamp"))
-        .groupBy(F.lit(feed.name).alias("feed"), F.col(INGESTION_DATE).alias("landing_date"))
-        .agg(
-            F.count(moment).alias("records"),
-            F.count_if(landed > landing_deadline(moment, feed.route)).alias("late_records"),
-            F.count_if(landed < moment).alias("early_records"),
-            F.max(seconds_between(moment, landed)).alias("max_delay_seconds"),
-        )
-        .where(F.col("records") > 0)
-    )
+    One stray value keeps a column text, and phone numbers turn into integers: declared feeds
+    therefore never use this.
+    """
+    readers = {
+        "boolean": read_boolean,
+        "integer": lambda text: text.try_cast("long"),
+        "double": read_double,
+        "timestamp": read_timestamp,
+    }
+    types = infer_types({"table": table}).select("field", "inferred_type").collect()
+    typed = {name: readers[kind](F.col(name)) for name, kind in types if kind in readers}
+    return table.withColumns(typed)
 
 
 def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,10 +75,3 @@ def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
             for feed in feeds.BATCH_FEEDS
         }
     )
-
-
-def feed_latency_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long records took to land, per feed and day, against the lateness targets."""
-    return union_all(
-        landing_delays(read_silver(spark, data_dir, feed), feed) for feed in RECORD_TIMES
-    )

@@ -12,7 +12,7 @@ from tillhouse.functions.parsing import read_date
 from tillhouse.labels import IN_STORE
 from tillhouse.operators.frames import union_all
 from tillhouse.plans.messages import decode_messages
-from tillhouse.plans.silver import read_silver
+from tillhouse.plans.silver import read_silvers
 from tillhouse.sources.archive import read_deliveries, read_messages
 
 
@@ -88,6 +88,4 @@ def realtime_batch_reconciliation(spark: SparkSession, data_dir: str) -> DataFra
 
 def order_sales_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Online orders from the API against the sale lines of the batch feed."""
-    return reconcile_orders(
-        read_silver(spark, data_dir, ORDERS), read_silver(spark, data_dir, SALES)
-    )
+    return reconcile_orders(*read_silvers(spark, data_dir, ORDERS, SALES))

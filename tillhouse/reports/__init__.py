@@ -1 +1,5 @@
-"""Business reports on sales, customers, stock, fulfilment, stores and the web shop."""
+"""Business reports on sales, customers, stock, fulfilment, stores and the web shop.
+
+Each module first defines its reports as functions of silver DataFrames, then the jobs that run them
+on an archive or a lake.
+"""

@@ -16,7 +16,7 @@ from tillhouse.labels import STORE_ENTRY
 from tillhouse.operators.graphs import connected_components
 from tillhouse.operators.joins import join_summary
 from tillhouse.operators.ordering import exact_quantiles
-from tillhouse.plans.silver import read_silver
+from tillhouse.plans.silver import read_silver, read_silvers
 from tillhouse.reports.sales import read_priced_lines
 from tillhouse.session import materialize
 from tillhouse.sources.archive import read_deliveries
@@ -26,13 +26,14 @@ SCORE_LEVELS = 5
 MIN_PHONE_DIGITS = 7
 
 
-def customer_360(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Store and return a row per customer with their purchases, online orders and store visits.
+def unified_view(
+    customers: DataFrame, lines: DataFrame, orders: DataFrame, footfall: DataFrame
+) -> DataFrame:
+    """A row per customer with their priced sale lines, online orders and store visits.
 
     Each source is reduced to one row per customer before the joins, so none multiplies another.
     ``top_category`` is the one with most of the customer's lines, ties to the first by name.
     """
-    lines = read_priced_lines(spark, data_dir)
     purchases = lines.groupBy("customer_id").agg(
         F.count("*").alias("line_count"),
         F.count_distinct("channel").alias("channel_count"),
@@ -47,23 +48,17 @@ def customer_360(spark: SparkSession, data_dir: str, lake_root: str | None = Non
         .groupBy("customer_id")
         .agg(F.min(F.struct(-F.col("count"), "category"))["category"].alias("top_category"))
     )
-    orders = (
-        read_silver(spark, data_dir, ORDERS)
-        .groupBy("customer_id")
-        .agg(F.count("*").alias("online_orders"))
-    )
+    online = orders.groupBy("customer_id").agg(F.count("*").alias("online_orders"))
     visits = (
-        read_silver(spark, data_dir, FOOTFALL)
-        .where(F.col("event_type") == STORE_ENTRY)
+        footfall.where(F.col("event_type") == STORE_ENTRY)
         .groupBy("customer_id")
         .agg(F.count("*").alias("store_entries"))
     )
-    view = read_silver(spark, data_dir, CUSTOMERS).select("customer_id", "loyalty_tier", "country")
-    for activity in (purchases, favourites, orders, visits):
+    view = customers.select("customer_id", "loyalty_tier", "country")
+    for activity in (purchases, favourites, online, visits):
         view = view.join(activity, "customer_id", "left")
     figures = ["line_count", "channel_count", "spend", "online_orders", "store_entries"]
-    lake = Lake(spark, lake_root)
-    return lake.publish(lake.gold("customer_360"), view.withColumns(zero_filled(figures)))
+    return view.withColumns(zero_filled(figures))
 
 
 def recency_frequency_spend(sales: DataFrame) -> DataFrame:
@@ -82,13 +77,13 @@ def recency_frequency_spend(sales: DataFrame) -> DataFrame:
     return buyers.select("customer_id", recency.alias("recency_days"), "frequency", "monetary")
 
 
-def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def rfm_scores(sales: DataFrame) -> DataFrame:
     """Every buyer's scores from 1 to 5 on recency, frequency and spend; equal values score alike.
 
     A buyer gains a point for each fifth of all buyers that is strictly worse, that is, for each
     exact quintile that they beat. So twelve numbers decide all scores, and nobody is ranked.
     """
-    buyers = recency_frequency_spend(read_silver(spark, data_dir, SALES))
+    buyers = recency_frequency_spend(sales)
     merits = {
         "recency_score": -F.col("recency_days"),
         "frequency_score": F.col("frequency"),
@@ -105,14 +100,13 @@ def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return buyers.withColumns({score: points(score) for score in merits})
 
 
-def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def retention_by_cohort(sales: DataFrame) -> DataFrame:
     """For each month's first-time buyers, how many buy again in later months and for how much.
 
     Both windows run over monthly totals, so they hold at most one row per calendar month.
     """
     monthly = (
-        read_silver(spark, data_dir, SALES)
-        .where(all_present("customer_id", "transaction_date"))
+        sales.where(all_present("customer_id", "transaction_date"))
         .groupBy("customer_id", month_start("transaction_date").alias("month"))
         .agg(F.sum(to_cents("total_price")).alias("cents"))
         .withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
@@ -148,13 +142,12 @@ def customer_contacts(deliveries: DataFrame) -> DataFrame:
     return given.where(all_present("customer_id", "contact"))
 
 
-def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def linked_accounts(deliveries: DataFrame) -> DataFrame:
     """Accounts linked through shared contacts, past or present, by chains of any length.
 
     A cluster is named after its smallest id. Each account is linked only to the smallest one with
     the same contact, so a mailbox that millions share costs one link each, not all their pairs.
     """
-    deliveries = read_deliveries(spark, data_dir, CUSTOMERS)
     contacts = customer_contacts(deliveries)
     holders = contacts.groupBy("contact").agg(F.min("customer_id").alias("first_holder"))
     links = join_summary(contacts, holders, ["contact"]).select("customer_id", "first_holder")
@@ -170,3 +163,26 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_summary(accounts, other_members, ["cluster_id"], "left").select(
         "customer_id", "cluster_id", (or_zero("count") + 1).alias("cluster_size")
     )
+
+
+def customer_360(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Store and return the unified view of every customer, active or not."""
+    customers, orders, footfall = read_silvers(spark, data_dir, CUSTOMERS, ORDERS, FOOTFALL)
+    view = unified_view(customers, read_priced_lines(spark, data_dir), orders, footfall)
+    lake = Lake(spark, lake_root)
+    return lake.publish(lake.gold("customer_360"), view)
+
+
+def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recency, frequency and spend scores of all buyers, for campaign targeting."""
+    return rfm_scores(read_silver(spark, data_dir, SALES))
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How monthly cohorts of first-time buyers keep buying."""
+    return retention_by_cohort(read_silver(spark, data_dir, SALES))
+
+
+def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer accounts unified by shared email addresses and phone numbers."""
+    return linked_accounts(read_deliveries(spark, data_dir, CUSTOMERS))

@@ -11,24 +11,26 @@ from tillhouse.functions.dates import month_start
 from tillhouse.functions.measures import needs_reorder, stock_available
 from tillhouse.functions.money import sum_money
 from tillhouse.operators.joins import lookup
-from tillhouse.plans.silver import read_silver
+from tillhouse.plans import facts
+from tillhouse.plans.silver import read_silver, read_silvers
+from tillhouse.sources.lake import Lake
 
 COVER_DAYS = 28
 
 _SHELF = ["store_id", "product_id"]
 
 
-def inventory_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row over the snapshots of all days: their stock, available stock and reorder flags."""
-    return read_silver(spark, data_dir, INVENTORY).agg(
+def stock_totals(fact: DataFrame) -> DataFrame:
+    """One row over the inventory fact of all days: its stock, available stock and reorder flags."""
+    return fact.agg(
         F.count("*").alias("total_snapshots"),
         F.sum("stock_on_hand").alias("total_stock"),
-        F.sum(stock_available()).alias("total_available"),
-        F.sum(needs_reorder().cast("int")).alias("items_needing_reorder"),
+        F.sum("stock_available").alias("total_available"),
+        F.sum(F.col("needs_reorder").cast("int")).alias("items_needing_reorder"),
     )
 
 
-def reorder_list(spark: SparkSession, data_dir: str) -> DataFrame:
+def shelves_to_restock(inventory: DataFrame, sales: DataFrame) -> DataFrame:
     """What each store must reorder by its latest snapshot, and how long the rest will last.
 
     ``units_28d`` is what the store sold in the four weeks up to the snapshot, and ``days_of_cover``
@@ -36,8 +38,7 @@ def reorder_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     figures = F.struct("snapshot_date", "stock_on_hand", "stock_reserved", "reorder_level")
     low = (
-        read_silver(spark, data_dir, INVENTORY)
-        .groupBy(*_SHELF)
+        inventory.groupBy(*_SHELF)
         .agg(F.max_by(figures, "snapshot_date").alias("latest"))
         .select(*_SHELF, "latest.*")
         .where(needs_reorder())
@@ -45,8 +46,7 @@ def reorder_list(spark: SparkSession, data_dir: str) -> DataFrame:
         .drop("stock_reserved")
     )
     daily_units = (
-        read_silver(spark, data_dir, SALES)
-        .groupBy(*_SHELF, F.to_date("transaction_date").alias("sale_date"))
+        sales.groupBy(*_SHELF, F.to_date("transaction_date").alias("sale_date"))
         .agg(F.sum("quantity").alias("units"))
     )
     is_recent = F.datediff("snapshot_date", "sale_date").between(0, COVER_DAYS - 1)
@@ -59,7 +59,7 @@ def reorder_list(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stockout_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+def empty_shelf_spells(inventory: DataFrame) -> DataFrame:
     """Each unbroken run of snapshots in which a store had none of a product, and what ended it.
 
     Days without a snapshot neither break a spell nor count toward it.
@@ -68,7 +68,7 @@ def stockout_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     earlier = Window.partitionBy(*_SHELF).orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
     # A spell and the snapshot that ends it have the same number of stocked days before them.
     return (
-        _counted_snapshots(spark, data_dir)
+        inventory.where(all_present("snapshot_date", "stock_on_hand"))
         .withColumn("stocked_days_before", F.count(F.when(~is_out, 1)).over(earlier))
         .groupBy(*_SHELF, "stocked_days_before")
         .agg(
@@ -82,17 +82,16 @@ def stockout_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def inventory_month_end_value(spark: SparkSession, data_dir: str) -> DataFrame:
+def closing_stock_value(inventory: DataFrame, catalog: DataFrame) -> DataFrame:
     """Closing stock per month, store and category, at cost and at list price.
 
     Stock cannot be added across days, so only a product's last snapshot of the month counts.
     """
     closing = (
-        _counted_snapshots(spark, data_dir)
+        inventory.where(all_present("snapshot_date", "stock_on_hand"))
         .groupBy(month_start("snapshot_date").alias("snapshot_month"), *_SHELF)
         .agg(F.max_by("stock_on_hand", "snapshot_date").alias("units"))
     )
-    catalog = read_silver(spark, data_dir, PRODUCTS)
     return (
         lookup(closing, catalog, "product_id", ["category", "price", "cost"])
         .groupBy("snapshot_month", "store_id", "category")
@@ -106,6 +105,24 @@ def inventory_month_end_value(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _counted_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    snapshots = read_silver(spark, data_dir, INVENTORY)
-    return snapshots.where(all_present("snapshot_date", "stock_on_hand"))
+def inventory_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The inventory report: totals over all snapshots, from the stored fact if there is one."""
+    fact = facts.INVENTORY.table(Lake(spark, data_dir))
+    if fact.exists():
+        return stock_totals(fact.read())
+    return stock_totals(facts.INVENTORY.with_measures(read_silver(spark, data_dir, INVENTORY)))
+
+
+def reorder_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products that are at or below their reorder level in each store."""
+    return shelves_to_restock(*read_silvers(spark, data_dir, INVENTORY, SALES))
+
+
+def stockout_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which stores had run out of products, and when they were restocked."""
+    return empty_shelf_spells(read_silver(spark, data_dir, INVENTORY))
+
+
+def inventory_month_end_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each store's stock was worth at the end of each month."""
+    return closing_stock_value(*read_silvers(spark, data_dir, INVENTORY, PRODUCTS))

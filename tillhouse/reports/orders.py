@@ -16,7 +16,7 @@ from tillhouse.functions.money import from_cents, sum_money, to_cents
 from tillhouse.operators.dedupe import first_per_key
 from tillhouse.operators.joins import join_periods
 from tillhouse.operators.ordering import exact_quantiles
-from tillhouse.plans.silver import read_silver
+from tillhouse.plans.silver import read_silver, read_silvers
 from tillhouse.session import materialize
 from tillhouse.sources.lake import Lake
 
@@ -30,11 +30,10 @@ MILESTONES = {
 TRANSIT_QUANTILES = {"median_seconds": Fraction(1, 2), "p90_seconds": Fraction(9, 10)}
 
 
-def order_revenue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_order_revenue(orders: DataFrame) -> DataFrame:
     """Orders of every status per month, channel and currency, from gross amount to net revenue."""
     return (
-        read_silver(spark, data_dir, ORDERS)
-        .groupBy(
+        orders.groupBy(
             F.year("order_date").alias("order_year"),
             F.month("order_date").alias("order_month"),
             "channel",
@@ -52,7 +51,7 @@ def order_revenue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def campaign_period_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_during_campaigns(campaigns: DataFrame, orders: DataFrame) -> DataFrame:
     """Each campaign's budget beside all online orders placed while it ran; no cause is claimed.
 
     Orders are never paired with campaigns. A customer counts once in a period: on the one day in
@@ -61,8 +60,7 @@ def campaign_period_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     per_customer = Window.partitionBy("customer_id").orderBy("day")
     days = materialize(
-        read_silver(spark, data_dir, ORDERS)
-        .groupBy("customer_id", F.to_date("order_date").alias("day"))
+        orders.groupBy("customer_id", F.to_date("order_date").alias("day"))
         .agg(F.count("*").alias("orders"), F.sum(to_cents(net_revenue())).alias("cents"))
         .withColumn("previous_day", F.lag("day").over(per_customer))
         .groupBy("day", "previous_day")
@@ -72,7 +70,6 @@ def campaign_period_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sum("cents").alias("cents"),
         )
     )
-    campaigns = read_silver(spark, data_dir, CAMPAIGNS)
     periods = campaigns.select("campaign_id", "start_date", "end_date")
     is_repeat = F.col("previous_day") >= F.col("start_date")
     totals = (
@@ -92,17 +89,14 @@ def campaign_period_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def order_fulfilment_timeline(
-    spark: SparkSession, data_dir: str, lake_root: str | None = None
-) -> DataFrame:
-    """Store and return each order's first time of every step, and its sequence faults."""
+def order_milestones(events: DataFrame) -> DataFrame:
+    """Each order's first time of every step, and its sequence faults."""
     milestones = [
         F.min(F.when(F.col("event_type") == step, F.col("occurred_at"))).alias(name)
         for name, step in MILESTONES.items()
     ]
-    timeline = (
-        read_silver(spark, data_dir, ORDER_EVENTS)
-        .groupBy("order_id")
+    return (
+        events.groupBy("order_id")
         .agg(F.count("occurred_at").alias("event_count"), *milestones)
         .where(F.col("event_count") > 0)
         .withColumns(
@@ -113,8 +107,6 @@ def order_fulfilment_timeline(
             }
         )
     )
-    lake = Lake(spark, lake_root)
-    return lake.publish(lake.gold("order_fulfilment"), timeline)
 
 
 def _any_before_its_predecessors(times: list[str]) -> Column:
@@ -144,12 +136,10 @@ def shipments(events: DataFrame) -> DataFrame:
     )
 
 
-def carrier_delivery_times(spark: SparkSession, data_dir: str) -> DataFrame:
+def transit_times(events: DataFrame) -> DataFrame:
     """The exact median and 90th percentile of transit time per carrier and month of shipping."""
     lane = F.struct("carrier", month_start("shipped_at").alias("ship_month")).alias("lane")
-    transits = materialize(
-        shipments(read_silver(spark, data_dir, ORDER_EVENTS)).select(lane, "transit_seconds")
-    )
+    transits = materialize(shipments(events).select(lane, "transit_seconds"))
     quantiles = exact_quantiles(transits, ["lane"], "transit_seconds", TRANSIT_QUANTILES)
     return (
         transits.groupBy("lane")
@@ -157,3 +147,27 @@ def carrier_delivery_times(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(quantiles, "lane", "left")
         .select("lane.*", "shipments", "delivered", *TRANSIT_QUANTILES)
     )
+
+
+def order_revenue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly online order report. Currencies are listed apart, never converted."""
+    return monthly_order_revenue(read_silver(spark, data_dir, ORDERS))
+
+
+def campaign_period_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders, customers and net revenue within each campaign's period."""
+    return revenue_during_campaigns(*read_silvers(spark, data_dir, CAMPAIGNS, ORDERS))
+
+
+def order_fulfilment_timeline(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None
+) -> DataFrame:
+    """Store and return a row per order with its way from being placed to being delivered."""
+    timeline = order_milestones(read_silver(spark, data_dir, ORDER_EVENTS))
+    lake = Lake(spark, lake_root)
+    return lake.publish(lake.gold("order_fulfilment"), timeline)
+
+
+def carrier_delivery_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carriers compared month by month on how long their deliveries take."""
+    return transit_times(read_silver(spark, data_dir, ORDER_EVENTS))

@@ -13,33 +13,31 @@ from tillhouse.labels import ADD_TO_CART, PRODUCT_CLICK
 from tillhouse.operators.dedupe import top_per_group
 from tillhouse.operators.itemsets import frequent_sets
 from tillhouse.operators.ordering import running_totals
-from tillhouse.plans.silver import read_silver
+from tillhouse.plans.silver import read_silver, read_silvers
 
 # A product is in a class if the products ranked before it hold less than this share of revenue.
 CLASS_A_PERCENT = 80
 CLASS_B_PERCENT = 95
 
 
-def top_products_by_category(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+def best_sellers(sales: DataFrame, catalog: DataFrame, count: int = 10) -> DataFrame:
     """The best-selling catalog products of each category and month, by revenue and then id."""
     monthly = (
-        read_silver(spark, data_dir, SALES)
-        .where(all_present("transaction_date", "total_price"))
+        sales.where(all_present("transaction_date", "total_price"))
         .groupBy(month_start("transaction_date").alias("sale_month"), "product_id")
         .agg(F.sum("quantity").alias("units"), sum_money("total_price").alias("revenue"))
     )
-    named = monthly.join(read_silver(spark, data_dir, PRODUCTS), "product_id")
+    named = monthly.join(catalog, "product_id")
     best_first = [F.desc("revenue"), "product_id"]
     return top_per_group(named, ["sale_month", "category"], best_first, count, "sales_rank").select(
         "sale_month", "category", "sales_rank", "product_id", "product_name", "units", "revenue"
     )
 
 
-def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+def abc_classes(sales: DataFrame) -> DataFrame:
     """Products with positive revenue, ranked and classed A, B or C by their cumulative share."""
     revenues = (
-        read_silver(spark, data_dir, SALES)
-        .groupBy("product_id")
+        sales.groupBy("product_id")
         .agg(sum_money("total_price").alias("revenue"))
         .where(F.col("revenue") > 0)
     )
@@ -62,11 +60,10 @@ def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def product_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every catalog product's web attention beside its sales, to spot the viewed but unbought."""
+def attention_and_sales(catalog: DataFrame, clicks: DataFrame, sales: DataFrame) -> DataFrame:
+    """Every catalog product's click events and sales, each totalled before they are joined."""
     attention = (
-        read_silver(spark, data_dir, CLICKS)
-        .groupBy("product_id")
+        clicks.groupBy("product_id")
         .agg(
             F.count("*").alias("web_events"),
             F.count_if(F.col("event_type") == PRODUCT_CLICK).alias("product_clicks"),
@@ -75,13 +72,11 @@ def product_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     sold = (
-        read_silver(spark, data_dir, SALES)
-        .groupBy("product_id")
+        sales.groupBy("product_id")
         .agg(F.sum("quantity").alias("units_sold"), sum_money("total_price").alias("revenue"))
     )
     return (
-        read_silver(spark, data_dir, PRODUCTS)
-        .select("product_id", "category")
+        catalog.select("product_id", "category")
         .join(attention, "product_id", "left")
         .join(sold, "product_id", "left")
         .withColumns(zero_filled(attention.columns[1:] + sold.columns[1:]))
@@ -89,18 +84,13 @@ def product_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def frequent_product_sets(
-    spark: SparkSession, data_dir: str, min_baskets: int = 5, max_size: int = 4
-) -> DataFrame:
+def bought_together(sales: DataFrame, min_baskets: int = 5, max_size: int = 4) -> DataFrame:
     """The sets of products that are often bought in one order; returned lines are not purchases.
 
     ``lift`` says how much more often that happens than if the products sold independently.
     """
-    contents = (
-        read_silver(spark, data_dir, SALES)
-        .where(F.col("order_id").isNotNull() & (F.col("quantity") > 0))
-        .select("order_id", "product_id")
-    )
+    purchases = sales.where(F.col("order_id").isNotNull() & (F.col("quantity") > 0))
+    contents = purchases.select("order_id", "product_id")
     return frequent_sets(contents, min_baskets, max_size).select(
         F.array_join("items", ",").alias("product_ids"),
         F.size("items").alias("set_size"),
@@ -108,3 +98,24 @@ def frequent_product_sets(
         "support",
         "lift",
     )
+
+
+def top_products_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best-selling products of each category in each month."""
+    return best_sellers(read_silver(spark, data_dir, SALES), read_silver(spark, data_dir, PRODUCTS))
+
+
+def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stocking priorities: the products that make the first 80%, the next 15% and the rest."""
+    return abc_classes(read_silver(spark, data_dir, SALES))
+
+
+def product_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's web attention beside its sales, to spot the much viewed but unbought."""
+    catalog, clicks, sales = read_silvers(spark, data_dir, PRODUCTS, CLICKS, SALES)
+    return attention_and_sales(catalog, clicks, sales)
+
+
+def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Market basket analysis: the sets of two to four products that five or more orders hold."""
+    return bought_together(read_silver(spark, data_dir, SALES))

@@ -12,34 +12,34 @@ from tillhouse.functions.measures import gross_profit
 from tillhouse.functions.money import from_cents, sum_money, to_cents
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import join_as_of
+from tillhouse.plans import facts
 from tillhouse.plans.changes import snapshots
 from tillhouse.plans.dimensions import CALENDAR_END, CALENDAR_START
 from tillhouse.plans.silver import read_silver
 from tillhouse.session import materialize
 from tillhouse.sources.archive import read_deliveries
+from tillhouse.sources.lake import Lake
 
 ROLLUP_LEVELS = ("transaction_year", "transaction_month", "category", "channel")
 VALUE_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
-def read_priced_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def priced_lines(sales: DataFrame, catalog: DataFrame) -> DataFrame:
     """Sale lines with their catalog ``category`` and ``gross_profit``, null for unknown products.
 
     These are the sales fact's rows and measure, without the cost of keys that no report shows.
     """
-    sales, catalog = read_silver(spark, data_dir, SALES), read_silver(spark, data_dir, PRODUCTS)
     priced = lookup(sales, catalog, "product_id", ["category", "price", "cost"])
     return priced.withColumn("gross_profit", gross_profit())
 
 
-def sales_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_totals(lines: DataFrame) -> DataFrame:
     """Lines, revenue and gross profit per channel, the greatest revenue first.
 
     Profit needs a catalog price and cost, so it covers fewer lines than revenue does.
     """
     return (
-        read_priced_lines(spark, data_dir)
-        .groupBy("channel")
+        lines.groupBy("channel")
         .agg(
             F.count("*").alias("total_transactions"),
             sum_money("total_price").alias("total_revenue"),
@@ -49,15 +49,14 @@ def sales_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def drill_down_totals(lines: DataFrame) -> DataFrame:
     """Totals and exact customer counts by year, month, category and channel, with all subtotals.
 
     ``level`` is the number of columns grouped by, which tells a subtotal from a real null. Lines
     are reduced per customer first, so only that summary is multiplied by the five levels.
     """
     per_customer = (
-        read_priced_lines(spark, data_dir)
-        .withColumn("transaction_year", F.year("transaction_date"))
+        lines.withColumn("transaction_year", F.year("transaction_date"))
         .withColumn("transaction_month", F.month("transaction_date"))
         .groupBy(*ROLLUP_LEVELS, "customer_id")
         .agg(
@@ -82,7 +81,7 @@ def sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def daily_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_trend(sales: DataFrame) -> DataFrame:
     """Revenue per channel and day, with its trailing week, month to date and value a week before.
 
     Every channel has every day from the first sale to the last. Dates outside the calendar
@@ -90,8 +89,7 @@ def daily_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     sale_date = F.to_date("transaction_date").alias("sale_date")
     daily = materialize(
-        read_silver(spark, data_dir, SALES)
-        .groupBy("channel", sale_date)
+        sales.groupBy("channel", sale_date)
         .agg(F.count("*").alias("transactions"), sum_money("total_price").alias("revenue"))
     ).where(F.col("sale_date").between(CALENDAR_START, CALENDAR_END))
     first, last = daily.agg(F.min("sale_date"), F.max("sale_date")).first()
@@ -116,18 +114,18 @@ def daily_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def sales_profit_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+def profit_as_of(sales: DataFrame, catalog_deliveries: DataFrame) -> DataFrame:
     """Each sale's profit by the catalog version that had landed when it happened.
 
     The sales fact uses a product's first version for all time. ``list_profit`` is at the catalog
     price and ``realised_profit`` at the price paid.
     """
-    sales = read_silver(spark, data_dir, SALES).select(
+    lines = sales.select(
         "transaction_id", "product_id", "transaction_date", "quantity", "unit_price"
     )
-    catalog = snapshots(read_deliveries(spark, data_dir, PRODUCTS), PRODUCTS, ["price", "cost"])
+    catalog = snapshots(catalog_deliveries, PRODUCTS, ["price", "cost"])
     return join_as_of(
-        sales, catalog, "product_id", "transaction_date", "transaction_id", since="valid_from"
+        lines, catalog, "product_id", "transaction_date", "transaction_id", since="valid_from"
     ).select(
         "transaction_id",
         "product_id",
@@ -140,17 +138,14 @@ def sales_profit_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_sale_value_quantiles(
-    spark: SparkSession, data_dir: str, accuracy: int = 10_000
-) -> DataFrame:
+def line_value_quantiles(sales: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """The median and upper percentiles of line value per month and channel, from sketches.
 
     Each estimate is a real value whose rank is off by at most ``1 / accuracy`` of the group.
     """
     estimates = F.percentile_approx("total_price", list(VALUE_QUANTILES.values()), accuracy)
     return (
-        read_silver(spark, data_dir, SALES)
-        .where(all_present("transaction_date", "total_price"))
+        sales.where(all_present("transaction_date", "total_price"))
         .groupBy(month_start("transaction_date").alias("sale_month"), "channel")
         .agg(
             F.count("*").alias("line_count"),
@@ -159,3 +154,35 @@ def approx_sale_value_quantiles(
             *(estimates[index].alias(name) for index, name in enumerate(VALUE_QUANTILES)),
         )
     )
+
+
+def read_priced_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The priced lines of an archive or a lake."""
+    return priced_lines(read_silver(spark, data_dir, SALES), read_silver(spark, data_dir, PRODUCTS))
+
+
+def sales_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flagship report: each channel's totals, from the stored sales fact if there is one."""
+    fact = facts.SALES.table(Lake(spark, data_dir))
+    return channel_totals(fact.read() if fact.exists() else read_priced_lines(spark, data_dir))
+
+
+def sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales totals at every level from the grand total down to month, category and channel."""
+    return drill_down_totals(read_priced_lines(spark, data_dir))
+
+
+def daily_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily revenue per channel on a gap-free calendar, with running figures."""
+    return revenue_trend(read_silver(spark, data_dir, SALES))
+
+
+def sales_profit_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sale priced with the catalog version in force when it happened."""
+    catalog_deliveries = read_deliveries(spark, data_dir, PRODUCTS)
+    return profit_as_of(read_silver(spark, data_dir, SALES), catalog_deliveries)
+
+
+def approx_sale_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated percentiles of sale line value per month and channel."""
+    return line_value_quantiles(read_silver(spark, data_dir, SALES))

@@ -12,25 +12,25 @@ from tillhouse.functions.money import sum_money
 from tillhouse.labels import IN_STORE, STORE_ENTRY, STORE_EXIT
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.ordering import with_previous
-from tillhouse.plans.silver import read_silver
+from tillhouse.plans.silver import read_silvers
 
 # What can happen in a store, in the order that applies within one instant.
 _ENTRY, _SALE, _EXIT = range(3)
 
 
-def _store_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def _store_activity(footfall: DataFrame, sales: DataFrame) -> DataFrame:
     """Dated door events and in-store sale lines as one timeline of ``step`` at ``moment``."""
     door_step = F.when(F.col("event_type") == STORE_ENTRY, _ENTRY).when(
         F.col("event_type") == STORE_EXIT, _EXIT
     )
-    doors = read_silver(spark, data_dir, FOOTFALL).select(
+    doors = footfall.select(
         "store_id",
         "customer_id",
         F.col("occurred_at").alias("moment"),
         door_step.alias("step"),
         F.col("event_id").alias("id"),
     )
-    tills = read_silver(spark, data_dir, SALES).select(
+    tills = sales.select(
         "store_id",
         "customer_id",
         F.col("transaction_date").alias("moment"),
@@ -43,13 +43,13 @@ def _store_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.withColumn("business_date", F.to_date("moment"))
 
 
-def store_daily_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_conversion(footfall: DataFrame, sales: DataFrame) -> DataFrame:
     """Door entries against baskets and revenue per store and day.
 
     Sensors miss people, so ``conversion`` can exceed 1.
     """
     return (
-        _store_activity(spark, data_dir)
+        _store_activity(footfall, sales)
         .where(F.col("step") != _EXIT)
         .groupBy("store_id", "business_date")
         .agg(
@@ -62,7 +62,7 @@ def store_daily_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def store_visit_dwell(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_visits(footfall: DataFrame, sales: DataFrame) -> DataFrame:
     """Each known customer's store visit, with its length and what they spent during it.
 
     A visit ends if the customer's next door event in that store and day is an exit; otherwise its
@@ -71,7 +71,7 @@ def store_visit_dwell(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     step = F.col("step")
     door = F.when(step != _SALE, F.struct("step", "id", "moment"))
-    activity = _store_activity(spark, data_dir).where(F.col("customer_id").isNotNull())
+    activity = _store_activity(footfall, sales).where(F.col("customer_id").isNotNull())
     timeline = with_previous(
         activity.drop("order_id").withColumn("door", door),
         group=["store_id", "customer_id", "business_date"],
@@ -98,3 +98,13 @@ def store_visit_dwell(spark: SparkSession, data_dir: str) -> DataFrame:
             F.when(exited_at.isNotNull(), or_zero("spend")).alias("spend"),
         )
     )
+
+
+def store_daily_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each store turns visitors into buyers, day by day."""
+    return daily_conversion(*read_silvers(spark, data_dir, FOOTFALL, SALES))
+
+
+def store_visit_dwell(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long customers stay in stores, and what they buy meanwhile."""
+    return store_visits(*read_silvers(spark, data_dir, FOOTFALL, SALES))

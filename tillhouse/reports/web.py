@@ -30,20 +30,20 @@ _SKETCHES_PER_MERGE = 256
 _EVENT_ORDER = ["occurred_at", "event_id"]
 
 
-def _dated_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_silver(spark, data_dir, CLICKS).where(F.col("occurred_at").isNotNull())
+def _dated(clicks: DataFrame) -> DataFrame:
+    return clicks.where(F.col("occurred_at").isNotNull())
 
 
 def _is(event_type: str) -> Column:
     return F.col("event_type") == event_type
 
 
-def click_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_summaries(clicks: DataFrame) -> DataFrame:
     """Each session's span, first signed-in user, entry and exit page, and shopping activity."""
     page_event = F.struct(*_EVENT_ORDER, "page_url")
     signed_in_event = F.when(F.col("user_id").isNotNull(), F.struct(*_EVENT_ORDER, "user_id"))
     return (
-        _dated_clicks(spark, data_dir)
+        _dated(clicks)
         .groupBy("session_id")
         .agg(
             F.min(signed_in_event)["user_id"].alias("user_id"),
@@ -59,14 +59,14 @@ def click_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def click_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def cart_funnel(clicks: DataFrame) -> DataFrame:
     """Sessions that viewed a page, then clicked a product, then added to the cart.
 
     A session belongs to the day and device of its first event. It completes the funnel exactly if
     some click lies between its first view and its last cart event, so no ordering pass is needed.
     """
     place = F.col("place")
-    events = _dated_clicks(spark, data_dir).withColumn("place", F.struct(*_EVENT_ORDER))
+    events = _dated(clicks).withColumn("place", F.struct(*_EVENT_ORDER))
     sessions = events.groupBy("session_id").agg(
         F.min(F.struct(place, "device_type")).alias("opening"),
         F.min(F.when(_is(PAGE_VIEW), place)).alias("first_view"),
@@ -94,10 +94,10 @@ def click_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def page_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def ranked_pages(clicks: DataFrame) -> DataFrame:
     """The shop's pages, without query and fragment, by PageRank over visitors' moves."""
     page = F.substring_index(F.substring_index("page_url", "?", 1), "#", 1)
-    views = _dated_clicks(spark, data_dir).select("session_id", *_EVENT_ORDER, page.alias("page"))
+    views = _dated(clicks).select("session_id", *_EVENT_ORDER, page.alias("page"))
     moves = (
         with_previous(views, ["session_id"], _EVENT_ORDER, "page", "previous_page")
         .groupBy(F.nullif("previous_page", "page").alias("source"), F.col("page").alias("target"))
@@ -114,7 +114,8 @@ def daily_visitor_sketches(clicks: DataFrame) -> DataFrame:
         hashed = F.when(F.col(name).isNotNull(), F.xxhash64(name))
         return F.hll_sketch_agg(hashed, _VISITOR_SKETCH_BITS)
 
-    return clicks.groupBy(F.to_date("occurred_at").alias("event_date")).agg(
+    by_day = _dated(clicks).groupBy(F.to_date("occurred_at").alias("event_date"))
+    return by_day.agg(
         F.count("*").alias("event_count"),
         sketch("session_id").alias("sessions"),
         sketch("user_id").alias("users"),
@@ -141,25 +142,16 @@ def rolling_visitors(sketches: DataFrame) -> DataFrame:
     )
 
 
-def approx_rolling_visitors(
-    spark: SparkSession, data_dir: str, lake_root: str | None = None
-) -> DataFrame:
-    """Store daily sketches, and estimate daily, weekly and four-week distinct users from them."""
-    lake = Lake(spark, lake_root)
-    sketches = daily_visitor_sketches(_dated_clicks(spark, data_dir))
-    return rolling_visitors(lake.publish(lake.gold("daily_visitor_sketches"), sketches))
-
-
-def approx_heavy_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def heavy_urls(clicks: DataFrame) -> DataFrame:
     """The URLs with at least 0.5% of all events, found without shuffling the many rare ones.
 
     Each task keeps a frequent-items sketch of fixed size, and these are merged in two tiers. The
     sketch never underestimates, so no heavy URL is missed.
     """
     most_reported = 2 * round(1 / HEAVY_PAGE_SHARE)
+    merge = F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE).alias("merge")
     return (
-        read_silver(spark, data_dir, CLICKS)
-        .select("page_url", F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE).alias("merge"))
+        clicks.select("page_url", merge)
         .groupBy("merge")
         .agg(
             F.expr(f"approx_top_k_accumulate(page_url, {_TRACKED_URLS})").alias("sketch"),
@@ -175,3 +167,32 @@ def approx_heavy_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         .toDF("page_url", "estimated_events", "total_events")
         .where(F.col("estimated_events") / F.col("total_events") >= HEAVY_PAGE_SHARE)
     )
+
+
+def click_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per web session, however long."""
+    return session_summaries(read_silver(spark, data_dir, CLICKS))
+
+
+def click_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ordered funnel from page view through product click to cart, per day and device."""
+    return cart_funnel(read_silver(spark, data_dir, CLICKS))
+
+
+def page_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shop's pages, scored by how visitors' navigation flows toward them."""
+    return ranked_pages(read_silver(spark, data_dir, CLICKS))
+
+
+def approx_rolling_visitors(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None
+) -> DataFrame:
+    """Store daily sketches, and estimate daily, weekly and four-week distinct users from them."""
+    sketches = daily_visitor_sketches(read_silver(spark, data_dir, CLICKS))
+    lake = Lake(spark, lake_root)
+    return rolling_visitors(lake.publish(lake.gold("daily_visitor_sketches"), sketches))
+
+
+def approx_heavy_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The URLs that draw a large share of all web traffic, with estimated counts."""
+    return heavy_urls(read_silver(spark, data_dir, CLICKS))

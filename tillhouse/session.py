@@ -22,8 +22,6 @@ CONCURRENT_JOBS = 4
 _DEFAULTS = {
     # Split a hot join key even where that costs a later aggregation its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Unlike the default encoding, this one has file statistics that let time filters skip data.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 _SINGLE_MACHINE_DEFAULTS = {
     "spark.sql.shuffle.partitions": str(os.cpu_count()),
@@ -55,6 +53,8 @@ def build_session(
             "spark.ui.showConsoleProgress": "false",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.codegen.cache.maxEntries": "2000",
+            # Unlike the default encoding, this one has statistics that let time filters skip data.
+            "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
             **(settings or {}),
         }
     )

@@ -16,6 +16,8 @@ from tillhouse.sources.location import NO_SIDE_FILES
 
 _OWN_FILE_PREFIX = "landed-"
 
+# Landing has set malformed records aside, so one found here means damage and fails the load.
+_READING = {"mode": "FAILFAST", "recursiveFileLookup": "true"}
 _CSV_FORMAT = {
     "header": "true",
     "escape": '"',
@@ -23,8 +25,8 @@ _CSV_FORMAT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 # With a null marker that no feed sends, a bare empty field is null and a quoted one stays empty.
-_CSV_READING = {**_CSV_FORMAT, "multiLine": "true", "nullValue": "\0null\0", "mode": "FAILFAST"}
-_JSON_READING = {**STRICT_JSON, "mode": "FAILFAST"}
+_CSV_READING = {**_CSV_FORMAT, **_READING, "multiLine": "true", "nullValue": "\0null\0"}
+_JSON_READING = {**STRICT_JSON, **_READING}
 
 
 def own_file_name(feed: Feed, written_as: str) -> str:
@@ -80,7 +82,9 @@ def read_json_feed(spark: SparkSession, feed: Feed, folders: Sequence[str]) -> D
     ``.json`` file is one pull, read in one piece: an array, possibly empty, or one object per line.
     """
     lines = spark.read.options(**_JSON_READING, pathGlobFilter="*.jsonl")
-    pulls = spark.read.text(list(folders), wholetext=True, pathGlobFilter="*.json")
+    pulls = spark.read.options(
+        **_READING, pathGlobFilter="*.json"
+    ).text(list(folders), wholetext=True)
     return _json_deliveries(lines.schema(_file_schema(feed)).json(list(folders)), pulls, feed)
 
 
@@ -112,7 +116,8 @@ def _other_files_by_header(
     spark: SparkSession, folders: Sequence[str]
 ) -> dict[tuple[str, ...], list[str]]:
     """The CSV files that landing did not write, by header. Only headers and paths are collected."""
-    lines = spark.read.text(list(folders), pathGlobFilter="*.csv").where(
+    reader = spark.read.options(**_READING, pathGlobFilter="*.csv")
+    lines = reader.text(list(folders)).where(
         ~F.col("_metadata.file_name").startswith(_OWN_FILE_PREFIX)
         & (F.col("_metadata.file_block_start") == 0)
         & (F.col("value") != "")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from tillhouse.operators.joins import new_rows
 from tillhouse.sources.location import NO_SIDE_FILES, Location
 
 log = logging.getLogger(__name__)
@@ -90,10 +91,7 @@ class Table:
 
     def insert_new(self, rows: DataFrame, key: Sequence[str]) -> int:
         """Add the rows whose key is not stored yet, so a rerun only fills in what is missing."""
-        if self.has_files():
-            unseen = rows.join(self.read().select(*key), list(key), "left_anti")
-            rows = unseen.select(*rows.columns)
-        return self.append(rows)
+        return self.append(new_rows(rows, self.read(), key) if self.has_files() else rows)
 
     def _schema(self) -> StructType | None:
         noted = (self.location / _SCHEMA_NOTE).read_note()

@@ -35,6 +35,7 @@ _STREAM_DEFAULTS = {
     # Results are emitted as they change, so a batch without input would have nothing to add.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
+_MAX_BATCH_PARTITIONS = 100_000
 _settings_lock = threading.Lock()
 
 
@@ -75,8 +76,8 @@ def start_batches(
     """
 
     def run(batch: DataFrame, number: int) -> None:
-        # Coalescing also discards the sort order of an aggregation, which Spark fails to cache.
-        rows = batch.coalesce(table.spark.sparkContext.defaultParallelism).persist()
+        # Coalescing discards the sort order of an aggregation, which Spark fails to cache.
+        rows = batch.coalesce(_MAX_BATCH_PARTITIONS).persist()
         try:
             if rows.count():
                 apply(rows, number)
