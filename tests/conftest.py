@@ -10,7 +10,7 @@ from pathlib import Path
 import pytest
 
 from tests.awkward_archive import write_awkward_archive
-from tests.support import write_archive
+from tests.support import settings, write_archive
 from tillhouse.jobs import JOBS
 from tillhouse.session import SINGLE_MACHINE_LAUNCH, build_session
 from tillhouse.sources.lake import Lake
@@ -30,6 +30,13 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def many_slices(spark):
+    """Keeps Spark from merging the partitions of tiny inputs, so that slice borders are crossed."""
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
+
+
 @pytest.fixture
 def lake(spark, tmp_path):
     return Lake(spark, str(tmp_path / "lake"))

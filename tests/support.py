@@ -97,6 +97,19 @@ def data_files(location):
     return {str(path.relative_to(root)) for path in root.rglob("part-*")}
 
 
+@contextmanager
+def settings(spark, values):
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 class Stop(Exception):
     """Stands for the process being killed."""
 

@@ -13,6 +13,7 @@ FIXED_SIZES = {
     "contract_rule_report": 73,
     "audit_orphan_references": 10,
     "infer_column_types": 36,
+    "calendar_coverage": 4018,
 }
 
 

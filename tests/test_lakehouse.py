@@ -1,14 +1,15 @@
 """Whole runs through the command line: failures, restarts, second runs and serving."""
 
 import json
+import shutil
 from datetime import datetime
 from unittest.mock import patch
 
 import pytest
 
-from tests.support import assert_same_rows, data_files, rows_of, stated
+from tests.support import assert_same_rows, data_files, local_path, rows_of, stated
 from tillhouse.cli import main
-from tillhouse.feeds import FEEDS, PRODUCTS
+from tillhouse.feeds import EVENT_FEEDS, FEEDS, PRODUCTS
 from tillhouse.jobs import JOBS
 from tillhouse.plans import lakehouse, serving, silver
 from tillhouse.plans.dimensions import DIMENSIONS
@@ -93,11 +94,12 @@ def test_gold_tables_answer_sql(spark, built, capsys):
     assert "4018" in capsys.readouterr().out
 
 
-def test_incremental_runs_give_the_facts_of_a_full_build(spark, lake, built, archives, capsys):
-    raw = ["--raw", str(built[0].raw.root), "--incremental"]
-    command(spark, lake, "build", *raw, "--last-day", "2026-01-31")
+def test_incremental_runs_and_streams_give_the_facts_of_a_full_build(spark, lake, built, capsys):
+    shutil.copytree(local_path(built[0].raw.root), local_path(lake.raw.root))
+    command(spark, lake, "build", "--incremental", "--last-day", "2026-01-31")
+    command(spark, lake, "stream", "--catch-up", *(f"ingest_{feed.table}" for feed in EVENT_FEEDS))
     capsys.readouterr()
-    command(spark, lake, "build", *raw, "--first-day", "2026-01-01")
+    command(spark, lake, "build", "--incremental", "--events-streamed", "--first-day", "2026-01-01")
     counts = json.loads(capsys.readouterr().out)
 
     def with_natural_ids(lake, fact):

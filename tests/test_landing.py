@@ -4,12 +4,13 @@ The customers, orders and corrupted payloads here are made up for the tests.
 """
 
 import json
+import random
 from datetime import date
 
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from tests.support import at, frame, local_path, record, rows_of, stop_at_call
+from tests.support import assert_same_rows, at, frame, local_path, record, rows_of, stop_at_call
 from tillhouse.feeds import CUSTOMERS, FOOTFALL, ORDERS
 from tillhouse.plans import messages, pulls, uploads
 from tillhouse.sources import raw_files
@@ -41,6 +42,23 @@ def responses(spark, *pages):
     return frame(spark, "api_responses", rows)
 
 
+@pytest.mark.parametrize("feed", [CUSTOMERS, ORDERS], ids=["csv", "json"])
+def test_any_text_survives_the_raw_zone(spark, lake, feed):
+    rng = random.Random(0)
+    characters = 'a,,""\\\\\'# \t\n\n\r\r\0\x1a\x7f\x85\xa0\u2028\ufeff\uffff😀'
+
+    def text():
+        return None if rng.random() < 0.1 else "".join(rng.choices(characters, k=rng.randrange(5)))
+
+    rows = [record(feed, **{name: text() for name in feed.columns}) for _ in range(3000)]
+    rows += [
+        record(feed, **dict.fromkeys(feed.columns, value)) for value in (None, "", "x" * 10**6)
+    ]
+    deliveries = frame(spark, feed, rows)
+    lake.raw.land(feed, deliveries)
+    assert_same_rows(lake.raw.read(feed), deliveries)
+
+
 def test_csv_files_of_any_layout_are_read_by_header_name(spark, lake):
     own = record(CUSTOMERS, "2026-01-01T06:00", customer_id="own", phone_number="")
     lake.raw.land(CUSTOMERS, frame(spark, CUSTOMERS, [own]))

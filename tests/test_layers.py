@@ -1,5 +1,6 @@
 """Bronze, silver and gold on hand-computed rows, and their behaviour across loads and stops."""
 
+from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from tests.support import (
     stop_at_call,
     write_archive,
 )
-from tillhouse.feeds import CUSTOMERS, INVENTORY, ORDERS, PRODUCTS, SALES
+from tillhouse.feeds import CUSTOMERS, INVENTORY, ORDERS, PRODUCTS, SALES, Field, Kind
 from tillhouse.plans import bronze, changes, dimensions, facts, refresh, silver
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.location import Location
@@ -86,6 +87,18 @@ def test_a_missed_day_reaches_silver_without_touching_other_days(spark, lake):
     assert before < data_files(lake.root)
 
 
+def test_a_field_added_to_a_contract_is_null_in_earlier_deliveries(spark, lake):
+    fields = (CUSTOMERS.fields[0], Field("points", Kind.INT), *CUSTOMERS.fields[1:])
+    widened = replace(CUSTOMERS, fields=fields)
+    for feed, day in ((CUSTOMERS, "2026-01-01"), (widened, "2026-01-02")):
+        delivery = frame(spark, CUSTOMERS, [record(feed, day, customer_id=day)])
+        lake.raw.land(feed, delivery.withColumn("points", F.lit("7")))
+        bronze.merge_deliveries(lake, feed, lake.raw.read(feed))
+        silver.refresh_silver(lake, feed)
+    stored = rows_of(lake.silver(widened).read(), "customer_id", "first_name", "points")
+    assert stored == [("2026-01-01", "x", None), ("2026-01-02", "x", 7)]
+
+
 def test_the_star_schema_on_hand_computed_rows(spark, tmp_path):
     stock = [
         ("STORE_1", "60", "40.0", "50"),
@@ -136,7 +149,7 @@ def test_the_calendar_matches_its_sql(spark, archives):
     assert rows_of(new_year, "day_name", "year", "week_of_year") == [("Friday", 2021, 53)]
 
 
-def test_a_stopped_extension_hands_out_the_same_keys_when_rerun(spark, lake):
+def test_a_stopped_extension_hands_out_the_same_keys_when_rerun(spark, lake, many_slices):
     def customers(ids):
         return cleaned(spark, CUSTOMERS, *(record(CUSTOMERS, customer_id=i) for i in ids))
 

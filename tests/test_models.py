@@ -13,6 +13,7 @@ from tillhouse.feeds import CAMPAIGNS, ORDERS, SALES
 from tillhouse.models import attribution, forecast, propensity, recommendations
 from tillhouse.models.purchases import read_purchases
 from tillhouse.models.registry import load_model, read_quality
+from tillhouse.models.segments import assign_segments, fit_segments
 
 CUTOFF = at("2026-03-01")
 
@@ -45,6 +46,12 @@ def test_segments_are_tight(job, archive, archives, result):
     assert ((points - means[segments]) ** 2).sum() <= 0.4 * (points**2).sum()
 
 
+def test_fewer_buyers_than_segments_are_segmented_too(spark):
+    buyers = columns(spark, recency_days=[0, 9], frequency=[1, 1], monetary=[-5.0, 0.0])
+    model = fit_segments(buyers)
+    assert rows_of(assign_segments(model, buyers), "segment") == [(0,), (1,)]
+
+
 @pytest.mark.parametrize("job", ["repeat_purchase_model"])
 @pytest.mark.parametrize("archive", ["sample", "large"])
 def test_repeat_buyers_are_told_from_lapsed_ones(job, archive, archives, result):

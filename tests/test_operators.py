@@ -14,6 +14,8 @@ from tests import brute_force
 from tests.support import assert_same_rows, columns, rows_of
 from tillhouse.operators import graphs, itemsets, joins, ordering
 
+pytestmark = pytest.mark.usefixtures("many_slices")
+
 
 @pytest.fixture
 def skewed(spark):

@@ -1,41 +1,29 @@
 """The physical plans behind the reports: what they read, and how they treat a hot key."""
 
 import re
-from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, record
+from tests.support import frame, record, settings
 from tillhouse.feeds import PRODUCTS
 from tillhouse.jobs import JOBS
 from tillhouse.operators import dedupe, joins
 from tillhouse.plans.bronze import first_copies
 
+# Thresholds so low that nothing is broadcast and a few thousand rows count as a hot key.
+AS_IF_LARGE = {
+    "spark.sql.shuffle.partitions": "32",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+}
+
 
 def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-@contextmanager
-def as_if_large(spark):
-    """Thresholds so low that nothing is broadcast and a few thousand rows count as a hot key."""
-    settings = {
-        "spark.sql.shuffle.partitions": "32",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    }
-    before = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 @pytest.fixture
 def lines(spark):
     """Lines of which one product has a third."""
@@ -52,14 +40,14 @@ def splits_a_hot_partition(rows):
 
 def test_a_lookup_in_freshly_deduplicated_rows_splits_the_hot_key(spark, lines):
     catalog = frame(spark, PRODUCTS, [record(PRODUCTS, product_id=str(n)) for n in range(500)])
-    with as_if_large(spark):
+    with settings(spark, AS_IF_LARGE):
         priced = joins.lookup(lines, first_copies(catalog, PRODUCTS), "product_id", ["price"])
         assert splits_a_hot_partition(priced)
 
 
 def test_a_summary_join_splits_the_hot_key_where_a_plain_join_cannot(spark, lines):
     summary = lines.groupBy("product_id").count()
-    with as_if_large(spark):
+    with settings(spark, AS_IF_LARGE):
         assert not splits_a_hot_partition(lines.join(summary, "product_id"))
         joined = joins.join_summary(lines, summary, ["product_id"])
         assert splits_a_hot_partition(joined.groupBy("product_id", "count").max("payload"))

@@ -24,6 +24,13 @@ def test_a_table_keeps_its_schema_without_rows_and_with_null_partitions(
     assert rows_of(table.read()) == [(None, 2), ("01", 1)]
 
 
+def test_a_column_cannot_change_its_type_by_an_append(spark, lake):
+    table = lake.gold("things")
+    table.declare(columns(spark, n=[1]).schema)
+    with pytest.raises(ValueError, match="n as bigint, not string"):
+        table.append(columns(spark, n=["one"]))
+
+
 def test_replacing_partitions_leaves_the_others_alone(spark, lake):
     table = lake.gold("things", ["part"])
     table.replace(columns(spark, n=[1, 2, 3], part=[1, 2, None]))
@@ -67,7 +74,7 @@ def test_a_cut_off_note_counts_as_missing(lake):
     note = lake.root / "note.json"
     note.write_note({"rows": 1})
     note.write_note({"rows": 2})
-    assert (note.read_note(), lake.root.names("[^.]*")) == ({"rows": 2}, ["note.json"])
+    assert (note.read_note(), lake.root.names()) == ({"rows": 2}, ["note.json"])
     local_path(note).write_text('{"ro')
     assert note.read_note() is None
 

@@ -5,7 +5,7 @@ from datetime import timedelta
 
 import pytest
 
-from tests.support import at, frame, local_path, record, rows_of
+from tests.support import at, frame, local_path, record, rows_of, settings
 from tillhouse.feeds import CLICKS, FOOTFALL, ORDER_EVENTS
 from tillhouse.plans.bronze import merge_deliveries
 from tillhouse.streaming import dashboard, orders, stores, web
@@ -14,10 +14,8 @@ from tillhouse.streaming.catalog import STREAMS
 
 @pytest.fixture(autouse=True)
 def few_state_stores(spark):
-    before = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", "2")
-    yield
-    spark.conf.set("spark.sql.shuffle.partitions", before)
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield
 
 
 def catch_up(lake, stream):

@@ -11,7 +11,7 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.feeds import FEEDS, Feed, Route
+from tillhouse.feeds import EVENT_FEEDS, FEEDS, Feed, Route
 from tillhouse.jobs import JOBS
 from tillhouse.plans.lakehouse import build_lakehouse, land_archive
 from tillhouse.plans.pulls import land_pulls
@@ -53,9 +53,11 @@ def _land(spark: SparkSession, args: argparse.Namespace) -> None:
 
     def land_payloads(feed: Feed) -> None:
         if feed.route is Route.BATCH:
-            land_uploads(lake, feed, read_uploads(spark, args.data))
+            uploads = read_uploads(spark, args.data)
+            land_uploads(lake, feed, lake.raw.not_landed(feed, uploads, "file_id"))
         else:
-            land_pulls(lake, feed, read_responses(spark, args.data))
+            responses = read_responses(spark, args.data)
+            land_pulls(lake, feed, lake.raw.not_landed(feed, responses, "pull_id"))
 
     if args.source == "feeds":
         land_archive(spark, args.data, lake.raw)
@@ -72,6 +74,7 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> None:
         first_day=args.first_day,
         last_day=args.last_day,
         incremental=args.incremental,
+        streamed=EVENT_FEEDS if args.events_streamed else (),
     )
     print(json.dumps(counts, indent=2, sort_keys=True))
 
@@ -132,6 +135,9 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--first-day", type=date.fromisoformat, help="first landing day to load")
     build.add_argument("--last-day", type=date.fromisoformat, help="last landing day to load")
     build.add_argument("--incremental", action="store_true", help="rewrite only what changed")
+    build.add_argument(
+        "--events-streamed", action="store_true", help="streams load the events into bronze"
+    )
     build.set_defaults(command=_build)
 
     stream = commands.add_parser("stream", parents=[in_lake], help="start or resume streams")

@@ -48,7 +48,12 @@ def fit_taste_groups(profiles: DataFrame) -> PipelineModel:
     """A model that adds a ``group`` to profiles, by the cosine between what customers own."""
     vectors = HashingTF(inputCol="slots", outputCol="features", numFeatures=4 * _PROFILE_SLOTS)
     clusters = KMeans(
-        k=TASTE_GROUPS, predictionCol="group", distanceMeasure="cosine", maxIter=10, seed=7
+        k=TASTE_GROUPS,
+        predictionCol="group",
+        distanceMeasure="cosine",
+        solver="row",
+        maxIter=10,
+        seed=7,
     )
     return Pipeline(stages=[vectors, clusters]).fit(profiles)
 

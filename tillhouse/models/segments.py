@@ -23,8 +23,9 @@ MEASURES = ("recency_days", "frequency", "monetary")
 def fit_segments(buyers: DataFrame, segments: int = SEGMENTS) -> PipelineModel:
     """Cluster buyers by their standardised measures, on a log scale that tames big spenders."""
     scaler = StandardScaler(inputCol="logs", outputCol="features", withMean=True)
+    # The block solver fails when there are fewer distinct buyers than segments.
     clusters = KMeans(
-        k=segments, predictionCol="segment", initSteps=3, maxIter=60, tol=1e-2, seed=7
+        k=segments, predictionCol="segment", solver="row", initSteps=3, maxIter=60, tol=1e-2, seed=7
     )
     return Pipeline(stages=[scaler, clusters]).fit(_with_logs(buyers))
 

@@ -108,10 +108,11 @@ def _merge(table: Table, feed: Feed, batch: DataFrame, load_id: str, dedupe: boo
     keyed = with_audit_columns(first_copies(batch, feed) if dedupe else batch.where(has_key), feed)
     keyless = with_audit_columns(batch.where(~has_key), feed)
     size_before = inserted_before = 0
+    table.declare(bronze_schema(feed))
     if table.has_files():
         stored = table.read()
         is_of_this_load = (F.col(INGESTION_DATE) >= first_day) & (F.col(LOAD_ID) == load_id)
-        earlier_attempt = stored.where(is_of_this_load).drop(LOAD_ID)
+        earlier_attempt = stored.where(is_of_this_load).select(*keyless.columns)
         size_before, inserted_before = stored.count(), earlier_attempt.count()
         keyed = _unseen_keys(keyed, stored, feed)
         if inserted_before:

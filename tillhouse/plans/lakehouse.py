@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 from functools import partial
@@ -48,12 +48,14 @@ def build_lakehouse(
     first_day: date | None = None,
     last_day: date | None = None,
     incremental: bool = False,
+    streamed: Collection[Feed] = (),
     max_tables: int | None = None,
 ) -> dict[str, Counts]:
     """Load raw files into bronze and bring silver and gold up to date; return each table's counts.
 
     ``first_day`` and ``last_day`` choose the landing days to load, both included. Ranges of
-    successive runs may overlap: only rows without a key are then inserted again.
+    successive runs may overlap: only rows without a key are then inserted again. The bronze tables
+    of ``streamed`` feeds are left to their ingest streams and only read.
 
     By default silver and gold are replaced. An ``incremental`` run rewrites only the partitions
     that changed, and keeps existing dimension keys.
@@ -63,7 +65,8 @@ def build_lakehouse(
     failure, after a stop, or after ``max_tables`` ended the run early.
     """
     lake = Lake(spark, lake_root, run_at)
-    run = _Run(RawZone(Location.of(spark, raw_root)), lake, first_day, last_day, incremental)
+    raw = RawZone(Location.of(spark, raw_root))
+    run = _Run(raw, lake, first_day, last_day, incremental, streamed)
     return _execute(lake, run.stages(), max_tables)
 
 
@@ -83,6 +86,7 @@ class _Run:
     first_day: date | None
     last_day: date | None
     incremental: bool
+    streamed: Collection[Feed]
 
     def stages(self) -> list[list[_Step]]:
         """All tables, in groups whose members need only tables of earlier groups."""
@@ -106,6 +110,9 @@ class _Run:
         return [bronze, silver, [*dimensions, _Step(DATE_DIMENSION, self.calendar)], facts]
 
     def bronze(self, feed: Feed) -> Counts:
+        if feed in self.streamed:
+            stored = self.lake.bronze(feed).read().count()
+            return {"offered_rows": 0, "inserted_rows": 0, "stored_rows": stored}
         deliveries = self.raw.read(feed, self.first_day, self.last_day)
         load = merge_deliveries(self.lake, feed, deliveries, f"run-{self.lake.run_name}")
         return {

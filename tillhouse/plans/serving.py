@@ -12,6 +12,7 @@ from tillhouse.session import in_parallel
 from tillhouse.sources.lake import Lake
 
 # The filter names the partition columns: one on date_key alone would read every month.
+# Money is summed in cents, as in tillhouse.functions.money.
 MONTH_REPORT_SQL = """
 SELECT
     dim_store.store_name,
@@ -31,7 +32,7 @@ GROUP BY ALL
 
 def register_gold_views(lake: Lake) -> list[str]:
     """Expose every table in the lake's gold folder as a SQL view of its name; return the names."""
-    names = [name for name in (lake.root / "gold").names() if not name.startswith(("_", "."))]
+    names = (lake.root / "gold").names("[^_.]*")
     for name in names:
         lake.gold(name).read().createOrReplaceTempView(name)
     return names

@@ -52,7 +52,7 @@ def shelves_to_restock(inventory: DataFrame, sales: DataFrame) -> DataFrame:
     is_recent = F.datediff("snapshot_date", "sale_date").between(0, COVER_DAYS - 1)
     usable_stock = F.greatest("stock_available", F.lit(0))
     return (
-        low.join(daily_units, _SHELF, "left")
+        low.join(daily_units.hint("merge"), _SHELF, "left")
         .groupBy(*low.columns)
         .agg(or_zero(F.sum(F.when(is_recent, F.col("units")))).alias("units_28d"))
         .withColumn("days_of_cover", ratio(usable_stock * COVER_DAYS, "units_28d"))

@@ -7,13 +7,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tillhouse.sources.location import Location
+from tillhouse.operators.frames import no_rows
+from tillhouse.sources.location import NO_SIDE_FILES, Location
 
 log = logging.getLogger(__name__)
 
 _REVISION = "_revision"
 _DELETED = "_deleted"
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 @dataclass(frozen=True)
@@ -82,12 +85,13 @@ class KeyedTable:
         return live
 
     def _stored_rows(self) -> DataFrame:
-        schema = f"{self.schema}, {_DELETED} boolean, {_REVISION} bigint"
+        spark = self.location.spark
+        schema = StructType.fromDDL(f"{self.schema}, {_DELETED} boolean, {_REVISION} bigint")
         folders = [str(self.location / name) for name in self._live_folders()]
-        return self.location.spark.read.schema(schema).parquet(*folders)
+        return spark.read.schema(schema).parquet(*folders) if folders else no_rows(spark, schema)
 
     def _write(self, rows: DataFrame, revision: int, kind: str) -> None:
         folder = self.location / f"{revision:012d}-{kind}"
         writer = rows.withColumn(_REVISION, F.lit(revision).cast("long")).write.mode("overwrite")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(str(folder))
+        writer.options(**NO_SIDE_FILES, **_MARK_SUCCESS).parquet(str(folder))
         log.info("Stored %s", folder)

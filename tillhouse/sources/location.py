@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 from tillhouse.session import configure
 
 STAGING_PREFIX = "_staging-"
-# Writer options that leave out the hidden checksum file which Hadoop puts beside each file on a
+# Settings that leave out the hidden checksum file which Hadoop puts beside each file on a
 # local disk, where creating a file is slow. They mean nothing to any other file system.
 NO_SIDE_FILES = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
@@ -37,7 +37,10 @@ class Location:
         configure(spark)
         path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         hadoop_path = path_class(str(path))
-        file_system = hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        settings = spark._jsparkSession.sessionState().newHadoopConf()
+        for name, value in NO_SIDE_FILES.items():
+            settings.set(name, value)
+        file_system = hadoop_path.getFileSystem(settings)
         uri = file_system.makeQualified(hadoop_path).toString().rstrip("/")
         return cls(uri, spark, file_system, path_class)
 
@@ -65,7 +68,7 @@ class Location:
         """Whether there is a file or folder here."""
         return self._file_system.exists(self._path)
 
-    def names(self, pattern: str = "*") -> list[str]:
+    def names(self, pattern: str = "[^.]*") -> list[str]:
         """The sorted relative paths below this folder that match a glob; none if it is missing."""
         matches = self._file_system.globStatus((self / pattern)._path)
         if matches is None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import zlib
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,13 +15,13 @@ from tillhouse.functions.json_text import STRICT_JSON, quote_numbers
 from tillhouse.operators.frames import union_all
 from tillhouse.sources.location import NO_SIDE_FILES
 
-_OWN_FILE_PREFIX = "landed-"
-
 # Landing has set malformed records aside, so one found here means damage and fails the load.
 _READING = {"mode": "FAILFAST", "recursiveFileLookup": "true"}
 _CSV_FORMAT = {
     "header": "true",
     "escape": '"',
+    # Left unset this is NUL, which would then be swallowed after a quote.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -31,8 +32,14 @@ _JSON_READING = {**STRICT_JSON, **_READING}
 
 def own_file_name(feed: Feed, written_as: str) -> str:
     """The name that marks a file from ``write_by_day`` as having the declared layout."""
-    stem = written_as.removeprefix("part-").removeprefix(_OWN_FILE_PREFIX).rpartition(".")[0]
-    return f"{_OWN_FILE_PREFIX}{stem}.{'csv' if feed.route is Route.BATCH else 'jsonl'}"
+    prefix = _own_prefix(feed)
+    stem = written_as.removeprefix("part-").removeprefix(prefix).rpartition(".")[0]
+    return f"{prefix}{stem}.{'csv' if feed.route is Route.BATCH else 'jsonl'}"
+
+
+def _own_prefix(feed: Feed) -> str:
+    """It changes with the feed's fields, so files landed before a change are read by header."""
+    return f"landed-{zlib.crc32(','.join(feed.columns).encode()):08x}-"
 
 
 def write_by_day(records: DataFrame, feed: Feed, path: str) -> None:
@@ -62,9 +69,9 @@ def read_csv_feed(spark: SparkSession, feed: Feed, folders: Sequence[str]) -> Da
     Files that landing wrote have the declared header. Those that other systems put here may order
     their columns differently, lack some or add some: they are read in one scan per header.
     """
-    own = spark.read.options(**_CSV_READING, pathGlobFilter=f"{_OWN_FILE_PREFIX}*.csv")
+    own = spark.read.options(**_CSV_READING, pathGlobFilter=f"{_own_prefix(feed)}*.csv")
     scans = [_as_deliveries(own.schema(_file_schema(feed)).csv(list(folders)), feed)]
-    for header, paths in _other_files_by_header(spark, folders).items():
+    for header, paths in _other_files_by_header(spark, feed, folders).items():
         by_position = ", ".join(f"_c{index} string" for index in range(len(header)))
         rows = spark.read.options(**_CSV_READING).schema(by_position).csv(paths)
         by_name = {
@@ -113,12 +120,12 @@ def _json_deliveries(lines: DataFrame, pulls: DataFrame, feed: Feed) -> DataFram
 
 
 def _other_files_by_header(
-    spark: SparkSession, folders: Sequence[str]
+    spark: SparkSession, feed: Feed, folders: Sequence[str]
 ) -> dict[tuple[str, ...], list[str]]:
     """The CSV files that landing did not write, by header. Only headers and paths are collected."""
     reader = spark.read.options(**_READING, pathGlobFilter="*.csv")
     lines = reader.text(list(folders)).where(
-        ~F.col("_metadata.file_name").startswith(_OWN_FILE_PREFIX)
+        ~F.col("_metadata.file_name").startswith(_own_prefix(feed))
         & (F.col("_metadata.file_block_start") == 0)
         & (F.col("value") != "")
     )

@@ -81,10 +81,7 @@ class RawZone:
         spark, folder = self.root.spark, self.folder(feed)
         for accepted in folder.names(f"{STAGING_PREFIX}*/{_ACCEPTED}"):
             self._publish(feed, (folder / accepted).parent)
-        if (folder / _RECEIPTS).names():
-            receipts = spark.read.schema(records.select(source).schema)
-            records = records.join(receipts.parquet(f"{folder / _RECEIPTS}/*"), source, "left_anti")
-
+        records = self.not_landed(feed, records, source)
         expected = records.count()
         if expected:
             with folder.staging() as staging:
@@ -98,6 +95,14 @@ class RawZone:
         log.info("Landed %d records of %s", expected, feed.name)
         return expected
 
+    def not_landed(self, feed: Feed, rows: DataFrame, source: str) -> DataFrame:
+        """The rows whose upload or pull has no receipt. Used on payloads, it saves parsing."""
+        folder = self.folder(feed) / _RECEIPTS
+        if not folder.names():
+            return rows
+        receipts = self.root.spark.read.schema(rows.select(source).schema).parquet(f"{folder}/*")
+        return rows.join(receipts, source, "left_anti")
+
     def _publish(self, feed: Feed, staging: Location) -> None:
         """Move staged files into their day folders, oldest day first, and the receipts last.
 

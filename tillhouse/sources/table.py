@@ -39,10 +39,16 @@ class Table:
         """Whether any data has been committed to the table."""
         return bool(self.location.names("*=*" if self.partition_by else "[^_.]*"))
 
-    def create(self, schema: StructType) -> None:
-        """Create the table without rows, unless it is there already."""
-        if self._schema() is None:
-            (self.location / _SCHEMA_NOTE).write_note(schema.jsonValue())
+    def declare(self, schema: StructType) -> None:
+        """Create the table if need be and add any new columns, which older rows read as null."""
+        stored = self._schema() or StructType()
+        for column in schema:
+            if column.name in stored.names:
+                old, new = (each.dataType.simpleString() for each in (stored[column.name], column))
+                if old != new:
+                    raise ValueError(f"{self.location} holds {column.name} as {old}, not {new}")
+        if added := [column for column in schema if column.name not in stored.names]:
+            (self.location / _SCHEMA_NOTE).write_note(StructType(stored.fields + added).jsonValue())
 
     def read(self) -> DataFrame:
         """The rows stored now; later appends do not show up in the result."""
@@ -60,28 +66,28 @@ class Table:
     def replace(self, rows: DataFrame) -> int:
         """Replace the whole table. ``rows`` must not be read from it."""
         written = self._write(rows, self.location, "overwrite", partitionOverwriteMode="static")
-        self.create(rows.schema)
+        self.declare(rows.schema)
         return written
 
     def replace_partitions(self, rows: DataFrame) -> int:
         """Replace the partitions that ``rows`` fall in, leaving the files of all others alone."""
-        self.create(rows.schema)
+        self.declare(rows.schema)
         return self._write(rows, self.location, "overwrite", partitionOverwriteMode="dynamic")
 
     def append(self, rows: DataFrame) -> int:
         """Add rows."""
-        self.create(rows.schema)
+        self.declare(rows.schema)
         return self._write(rows, self.location, "append")
 
     def append_stream(self, rows: DataFrame) -> DataStreamWriter:
         """A writer that adds each row of a stream exactly once, as the table's only writer."""
-        self.create(rows.schema)
+        self.declare(rows.schema)
         writer = rows.writeStream.format(self.file_format).option("path", str(self.location))
         return writer.partitionBy(*self.partition_by)
 
     def append_in_order(self, rows: DataFrame) -> int:
         """Add sorted rows to an unpartitioned table, such that a stop leaves a prefix of them."""
-        self.create(rows.schema)
+        self.declare(rows.schema)
         with self.location.staging() as staging:
             written = self._write(rows, staging, "append")
             parts = staging.names("part-*") if written else []

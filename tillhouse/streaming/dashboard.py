@@ -25,7 +25,7 @@ MAX_MESSAGE_DELAY = timedelta(minutes=20)
 def message_inbox(lake: Lake) -> Table:
     """The table to which the message bus appends what it receives, in order of arrival."""
     inbox = lake.table("inbox", "event_messages")
-    inbox.create(StructType.fromDDL(MESSAGE_SCHEMA))
+    inbox.declare(StructType.fromDDL(MESSAGE_SCHEMA))
     return inbox
 
 
