@@ -34,16 +34,14 @@ DELAYS = [
     for micros in (0, 0, 0, 1, -1)
 ]
 ODD_TEXT = ["", " ", "a,b", 'say "hi"', "two\nlines", "cr\r\nlf", "lone\rcr", "back\\", "Ünï😀", "#"]
+UNREADABLE = ["", " ", "n/a", "NaN", "Infinity", "12,50", "31/12/2025"]
+FAR_OFF = ["0001-01-03", "1582-10-10", "1969-12-31T23:59:59.5", "9999-11-25T10:00:00+14:00"]
 ODD_VALUES = {
-    Kind.INT: [
-        "2.0", "2.7", "-2.7", " 4 ", "1e1", "2147483647", "2147483648", "n/a", "", "0x1", "1d"
-    ],
-    Kind.DOUBLE: [
-        "1.005", "-0.005", "1e2", ".5", "5.", " 7 ", "NaN", "Infinity", "1e999", "12,50", ""
-    ],
-    Kind.BOOLEAN: ["TRUE", " False ", "?", ""],
-    Kind.DATE: ["2026-02-30", "31/12/2025", "", " ", "2000-01-01", "2026", "2026-01-01\t"],
-    Kind.TIMESTAMP: ["2026-02-30T10:00:00Z", "unknown", "", "2000-01-01T00:00:05", "10:00:00"],
+    Kind.INT: ["2.0", "2.7", "-2.7", " 4 ", "1e1", "2147483647", "-2147483648", "2147483648", "1d"],
+    Kind.DOUBLE: ["1.005", "-0.005", "-0.0", "123456.785", "1e2", ".5", "5.", " 7 ", "1e999"],
+    Kind.BOOLEAN: ["TRUE", " False "],
+    Kind.DATE: [*FAR_OFF, "2026-02-30", "2026", "2026-01-01\t"],
+    Kind.TIMESTAMP: [*FAR_OFF, "2026-02-30T10:00:00Z", "2026-02-28T23:00:00.1234567", "10:00:00"],
 }
 CHOICES = {
     "channel": ["in_store", "in_store", "in_store", "web", "mobile_app"],
@@ -103,7 +101,7 @@ def _text(rng, feed, field, landed):
     if luck < 0.04:
         return None
     if luck < 0.12:
-        return rng.choice(ODD_VALUES.get(field.kind, ODD_TEXT))
+        return rng.choice(ODD_VALUES[field.kind] + UNREADABLE if field.kind.is_typed else ODD_TEXT)
     if field.kind in (Kind.DATE, Kind.TIMESTAMP):
         moment = landed - rng.choice(DELAYS)
         shifted = f"{(moment - timedelta(hours=5)).isoformat()}-05:00"

@@ -99,7 +99,8 @@ def test_incremental_runs_and_streams_give_the_facts_of_a_full_build(spark, lake
     command(spark, lake, "build", "--incremental", "--last-day", "2026-01-31")
     command(spark, lake, "stream", "--catch-up", *(f"ingest_{feed.table}" for feed in EVENT_FEEDS))
     capsys.readouterr()
-    command(spark, lake, "build", "--incremental", "--events-streamed", "--first-day", "2026-01-01")
+    streamed = [f"bronze_{feed.table}" for feed in EVENT_FEEDS]
+    command(spark, lake, "build", "--incremental", "--skip", *streamed, "--first-day", "2026-01-01")
     counts = json.loads(capsys.readouterr().out)
 
     def with_natural_ids(lake, fact):

@@ -51,7 +51,7 @@ def test_upserts_and_deletes_survive_snapshots(spark, lake):
     table.upsert(columns(spark, k=["e"], v=[5]))
     current = table.read()
     assert rows_of(current) == [("a", None), ("c", 30), ("d", 4), ("e", 5)]
-    folders = {path.split("/")[-2].lstrip("0") for path in current.inputFiles()}
+    folders = {path.split("/")[-2].lstrip("0").rpartition("-")[0] for path in current.inputFiles()}
     assert folders == {"2-snapshot", "3-changes"}
     assert rows_of(table.read(matching=columns(spark, k=["b", "c"]))) == [("c", 30)]
 

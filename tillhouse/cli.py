@@ -11,7 +11,7 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.feeds import EVENT_FEEDS, FEEDS, Feed, Route
+from tillhouse.feeds import FEEDS, Feed, Route
 from tillhouse.jobs import JOBS
 from tillhouse.plans.lakehouse import build_lakehouse, land_archive
 from tillhouse.plans.pulls import land_pulls
@@ -74,7 +74,8 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> None:
         first_day=args.first_day,
         last_day=args.last_day,
         incremental=args.incremental,
-        streamed=EVENT_FEEDS if args.events_streamed else (),
+        only=args.only,
+        skip=args.skip,
     )
     print(json.dumps(counts, indent=2, sort_keys=True))
 
@@ -135,9 +136,8 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--first-day", type=date.fromisoformat, help="first landing day to load")
     build.add_argument("--last-day", type=date.fromisoformat, help="last landing day to load")
     build.add_argument("--incremental", action="store_true", help="rewrite only what changed")
-    build.add_argument(
-        "--events-streamed", action="store_true", help="streams load the events into bronze"
-    )
+    build.add_argument("--only", nargs="+", default=["*"], help="tables to build, such as 'fact_*'")
+    build.add_argument("--skip", nargs="+", default=[], help="tables to leave as they are")
     build.set_defaults(command=_build)
 
     stream = commands.add_parser("stream", parents=[in_lake], help="start or resume streams")

@@ -33,13 +33,16 @@ def join_summary(
     return rows.join(restated, list(on), how)
 
 
-def new_rows(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+def new_rows(
+    batch: DataFrame, stored: DataFrame, key: Sequence[str], batch_keys: DataFrame | None = None
+) -> DataFrame:
     """The rows of a batch whose key is not among the stored ones; a null key matches nothing.
 
-    A table soon dwarfs the batches added to it, so its keys pass a filter before they are shuffled.
-    The batch is read twice.
+    A table soon dwarfs the batches added to it, so its keys pass a filter of the batch's before
+    they are shuffled. That reads the batch twice, unless ``batch_keys`` offers them more cheaply.
     """
-    suspects = _possibly_among(stored.select(*key), batch, key)
+    offered = batch if batch_keys is None else batch_keys
+    suspects = _possibly_among(stored.select(*key), offered, key)
     return batch.join(suspects, list(key), "left_anti").select(*batch.columns)
 
 

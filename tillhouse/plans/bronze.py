@@ -114,16 +114,17 @@ def _merge(table: Table, feed: Feed, batch: DataFrame, load_id: str, dedupe: boo
         is_of_this_load = (F.col(INGESTION_DATE) >= first_day) & (F.col(LOAD_ID) == load_id)
         earlier_attempt = stored.where(is_of_this_load).select(*keyless.columns)
         size_before, inserted_before = stored.count(), earlier_attempt.count()
-        keyed = _unseen_keys(keyed, stored, feed)
+        keyed = _unseen_keys(keyed, stored, batch, feed)
         if inserted_before:
             keyless = keyless.exceptAll(earlier_attempt.where(~has_key))
     written = table.append(keyed.unionByName(keyless).withColumn(LOAD_ID, F.lit(load_id)))
     return Load(load_id, offered, inserted_before + written, size_before + written, landed_until)
 
 
-def _unseen_keys(rows: DataFrame, stored: DataFrame, feed: Feed) -> DataFrame:
+def _unseen_keys(rows: DataFrame, stored: DataFrame, offered: DataFrame, feed: Feed) -> DataFrame:
     key = {f"_key_{name}": part for name, part in key_parts(feed).items()}
-    return new_rows(rows.withColumns(key), stored.withColumns(key), list(key)).drop(*key)
+    rows, stored, offered = (each.withColumns(key) for each in (rows, stored, offered))
+    return new_rows(rows, stored, list(key), batch_keys=offered).drop(*key)
 
 
 def load_day(lake: Lake, feed: Feed, day: date) -> DataFrame:

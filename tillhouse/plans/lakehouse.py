@@ -6,11 +6,12 @@ import logging
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
+from fnmatch import fnmatchcase
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.feeds import FEEDS, Feed
+from tillhouse.feeds import BATCH_FEEDS, FEEDS, Feed
 from tillhouse.operators.frames import constant_rows
 from tillhouse.plans.bronze import merge_deliveries
 from tillhouse.plans.dimensions import DATE_DIMENSION, DIMENSIONS, Dimension, calendar
@@ -48,26 +49,35 @@ def build_lakehouse(
     first_day: date | None = None,
     last_day: date | None = None,
     incremental: bool = False,
-    streamed: Collection[Feed] = (),
-    max_tables: int | None = None,
+    only: Collection[str] = ("*",),
+    skip: Collection[str] = (),
 ) -> dict[str, Counts]:
     """Load raw files into bronze and bring silver and gold up to date; return each table's counts.
 
     ``first_day`` and ``last_day`` choose the landing days to load, both included. Ranges of
-    successive runs may overlap: only rows without a key are then inserted again. The bronze tables
-    of ``streamed`` feeds are left to their ingest streams and only read.
+    successive runs may overlap: only rows without a key are then inserted again.
 
     By default silver and gold are replaced. An ``incremental`` run rewrites only the partitions
     that changed, and keeps existing dimension keys.
 
+    ``only`` and ``skip`` choose tables by name or by a pattern such as ``fact_*``. The others are
+    taken as they are stored.
+
     ``run_at`` identifies the run and may not precede an earlier run's. Each finished table is
-    recorded under it, so calling again with the same time builds only what is left: after a
-    failure, after a stop, or after ``max_tables`` ended the run early.
+    recorded under it, so after a failure or a stop, calling again with the same time builds only
+    what is left.
     """
+
+    def is_chosen(table: str) -> bool:
+        matches = partial(fnmatchcase, table)
+        return any(map(matches, only)) and not any(map(matches, skip))
+
     lake = Lake(spark, lake_root, run_at)
-    raw = RawZone(Location.of(spark, raw_root))
-    run = _Run(raw, lake, first_day, last_day, incremental, streamed)
-    return _execute(lake, run.stages(), max_tables)
+    run = _Run(RawZone(Location.of(spark, raw_root)), lake, first_day, last_day, incremental)
+    stages = [[step for step in stage if is_chosen(step.table)] for stage in run.stages()]
+    if not any(stages):
+        raise ValueError(f"No table matches {list(only)} and not {list(skip)}")
+    return _execute(lake, stages)
 
 
 @dataclass(frozen=True)
@@ -86,7 +96,6 @@ class _Run:
     first_day: date | None
     last_day: date | None
     incremental: bool
-    streamed: Collection[Feed]
 
     def stages(self) -> list[list[_Step]]:
         """All tables, in groups whose members need only tables of earlier groups."""
@@ -110,9 +119,6 @@ class _Run:
         return [bronze, silver, [*dimensions, _Step(DATE_DIMENSION, self.calendar)], facts]
 
     def bronze(self, feed: Feed) -> Counts:
-        if feed in self.streamed:
-            stored = self.lake.bronze(feed).read().count()
-            return {"offered_rows": 0, "inserted_rows": 0, "stored_rows": stored}
         deliveries = self.raw.read(feed, self.first_day, self.last_day)
         load = merge_deliveries(self.lake, feed, deliveries, f"run-{self.lake.run_name}")
         return {
@@ -137,29 +143,30 @@ class _Run:
         return {"stored_rows": update(self.lake, fact, self.lake.silver(fact.feed).read())}
 
 
-def _execute(lake: Lake, stages: list[list[_Step]], max_tables: int | None) -> dict[str, Counts]:
+def _execute(lake: Lake, stages: list[list[_Step]]) -> dict[str, Counts]:
     ledger = _open_ledger(lake)
-    noted = {step.table: (ledger / step.table).read_note() for stage in stages for step in stage}
-    finished = {table: counts for table, counts in noted.items() if counts}
-    due = [table for table in noted if table not in finished][:max_tables]
+    counts = {step.table: (ledger / step.table).read_note() for stage in stages for step in stage}
     failed: dict[str, Exception] = {}
 
+    def is_due(table: str) -> bool:
+        return table in counts and counts[table] is None
+
     def attempt(step: _Step) -> None:
         try:
-            counts = step.build()
-            (ledger / step.table).write_note(counts)
-            finished[step.table] = counts
+            built = step.build()
+            (ledger / step.table).write_note(built)
+            counts[step.table] = built
         except Exception as error:
             log.exception("Building %s failed", step.table)
             failed[step.table] = error
 
     for stage in stages:
-        ready = [step for step in stage if step.table in due and finished.keys() >= set(step.needs)]
+        ready = [step for step in stage if is_due(step.table) and not any(map(is_due, step.needs))]
         in_parallel(lake.spark, attempt, ready)
     if failed:
-        blocked = [table for table in due if table not in finished and table not in failed]
+        blocked = [table for table in counts if is_due(table) and table not in failed]
         raise BuildError(failed, blocked) from next(iter(failed.values()))
-    return finished
+    return counts
 
 
 def _open_ledger(lake: Lake) -> Location:
@@ -207,7 +214,7 @@ def lakehouse_incremental_run(
     """Load an archive in two overlapping runs, and account for each feed's rows in each.
 
     The first run takes the days before the cutoff. The second goes back ``overlap_days`` from it,
-    stops partway through silver and is restarted.
+    stops after the batch feeds' bronze and silver tables, and is restarted.
     """
     lake = Lake(spark)
     land_archive(spark, data_dir, lake.raw)
@@ -216,7 +223,7 @@ def lakehouse_incremental_run(
     resume = partial(
         run, lake.run_at + timedelta(seconds=1), first_day=cutoff - timedelta(days=overlap_days)
     )
-    resume(max_tables=len(FEEDS) + len(FEEDS) // 2)
+    resume(only=[name(feed) for feed in BATCH_FEEDS for name in (_bronze_name, _silver_name)])
     second = resume()
     rows = [
         (

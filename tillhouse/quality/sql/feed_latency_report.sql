@@ -19,6 +19,6 @@ WITH timed (feed, landed_at, moment) AS (
 SELECT feed, landed_at::DATE AS landing_date, count(*) AS records,
     count(*) FILTER (landed_at > deadline) AS late_records,
     count(*) FILTER (landed_at < moment) AS early_records,
-    floor(max(epoch(landed_at - moment)))::BIGINT AS max_delay_seconds
+    floor(max(epoch_us(landed_at) - epoch_us(moment)) * 0.000001)::BIGINT AS max_delay_seconds
 FROM due
 GROUP BY ALL

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -80,7 +81,7 @@ class KeyedTable:
         for name in reversed(self.location.names("[0-9]*")):
             if (self.location / name / "_SUCCESS").exists():
                 live.append(name)
-                if name.endswith("snapshot"):
+                if "-snapshot-" in name:
                     break
         return live
 
@@ -91,7 +92,7 @@ class KeyedTable:
         return spark.read.schema(schema).parquet(*folders) if folders else no_rows(spark, schema)
 
     def _write(self, rows: DataFrame, revision: int, kind: str) -> None:
-        folder = self.location / f"{revision:012d}-{kind}"
-        writer = rows.withColumn(_REVISION, F.lit(revision).cast("long")).write.mode("overwrite")
+        folder = self.location / f"{revision:012d}-{kind}-{uuid.uuid4().hex[:8]}"
+        writer = rows.withColumn(_REVISION, F.lit(revision).cast("long")).write
         writer.options(**NO_SIDE_FILES, **_MARK_SUCCESS).parquet(str(folder))
         log.info("Stored %s", folder)

@@ -32,6 +32,8 @@ _STREAM_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting state rows, only for metrics, costs an extra lookup on every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Results are emitted as they change, so a batch without input would have nothing to add.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
