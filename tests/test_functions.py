@@ -52,7 +52,7 @@ READINGS = {
 @pytest.mark.parametrize("reader", READINGS, ids=lambda reader: reader.__name__)
 def test_values_are_read_as_documented(spark, reader):
     cases = READINGS[reader]
-    assert dict(zip(cases, evaluate(spark, reader, cases))) == cases
+    assert dict(zip(cases, evaluate(spark, lambda _: reader("value"), cases))) == cases
 
 
 def test_money_sums_are_exact_in_any_partitioning(spark):

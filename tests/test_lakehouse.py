@@ -67,6 +67,13 @@ def test_a_second_run_changes_only_the_stamp(built, archives):
         assert_same_rows(stored.drop_columns("_updated_at"), stated(name, archives["awkward"]))
 
 
+def test_a_mistyped_raw_zone_or_table_is_an_error(spark, lake):
+    with pytest.raises(lakehouse.BuildError, match="Blocked: silver_orders"):
+        command(spark, lake, "build", "--only", "bronze_orders", "silver_orders")
+    with pytest.raises(ValueError, match="No table matches"):
+        command(spark, lake, "build", "--only", "fact_sale")
+
+
 def test_a_run_may_not_precede_an_earlier_one(spark, built):
     with pytest.raises(ValueError, match="would precede"):
         command(spark, built[0], "build", "--run-at", FIRST_RUN)

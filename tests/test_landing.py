@@ -3,6 +3,7 @@
 The customers, orders and corrupted payloads here are made up for the tests.
 """
 
+import gzip
 import json
 import random
 from datetime import date
@@ -22,7 +23,8 @@ def drop_files(lake, feed, day, files):
     folder = local_path(lake.raw.folder(feed)) / day
     folder.mkdir(parents=True, exist_ok=True)
     for name, content in files.items():
-        (folder / name).write_bytes(content.encode())
+        pack = gzip.compress if name.endswith(".gz") else bytes
+        (folder / name).write_bytes(pack(content.encode()))
 
 
 def responses(spark, *pages):
@@ -66,7 +68,7 @@ def test_csv_files_of_any_layout_are_read_by_header_name(spark, lake):
         "a b+[1].csv": (
             '\ufeffphone_number,note,customer_id\r\n+0012,x,c1\r\n\r\n"a,\n""b""\\",x,c2\r\n'
         ),
-        "part-0.csv": "customer_id,country\n c3 ,Norvesk\n",
+        "part-0.csv.gz": "customer_id,country\n c3 ,Norvesk\n",
         "header.csv": "customer_id,email\n",
         "empty.csv": "",
     }
@@ -82,7 +84,7 @@ def test_csv_files_of_any_layout_are_read_by_header_name(spark, lake):
 def test_json_files_may_hold_an_array_or_lines(lake):
     files = {
         "array.json": json.dumps([{"order_id": "a", "total_amount": 1.5}, {"extra": {}}]),
-        "indented.json": json.dumps([{"total_amount": "n/a", "order_id": "b"}], indent=2),
+        "indented.json.gz": json.dumps([{"total_amount": "n/a", "order_id": "b"}], indent=2),
         "empty.json": "[]",
         "lines.json": '{"order_id": "c"}\r\n\r\n{"order_id": "d"}\r\n',
         "lines.jsonl": '{"order_id": "e"}\n',

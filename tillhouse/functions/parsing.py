@@ -1,4 +1,4 @@
-"""Reading delivered text as values. Unreadable text gives null and never fails a job.
+"""Reading a named text column as values. Unreadable text gives null and never fails a job.
 
 Spark's casts accept more than the feeds may send (``NaN``, ``1d``, ``2026``, a bare time of day),
 so each cast stands behind a pattern. Spaces around a value are ignored; other white space is not.
@@ -6,63 +6,66 @@ so each cast stands behind a pattern. Spaces around a value are ignored; other w
 
 from __future__ import annotations
 
-import math
-from functools import cache
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillhouse.feeds import Field, Kind
 
-_WHOLE_NUMBER = r"\A *[+-]?\d+ *\z"
-_NUMBER = r"\A *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z"
-_TIMESTAMP = r"\A *\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)?)? *\z"
+_WHOLE_NUMBER = r"[+-]?\d+"
+_NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
+_TIMESTAMP = r"\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)?)?"
+
+
+def _matches(name: str, pattern: str) -> str:
+    return rf"`{name}` RLIKE r'\A *{pattern} *\z'"
 
 
-def is_whole_number(text: Column) -> Column:
+def is_whole_number(name: str) -> Column:
     """Whether the text is an optional sign and digits, of any length."""
-    return text.rlike(_WHOLE_NUMBER)
+    return F.expr(_matches(name, _WHOLE_NUMBER))
 
 
-def read_double(text: Column) -> Column:
+def read_double(name: str) -> Column:
     """A finite decimal number with optional sign, point and exponent."""
-    number = text.try_cast("double")
-    return F.when(text.rlike(_NUMBER) & (F.abs(number) < math.inf), number)
+    number = f"try_cast(`{name}` AS DOUBLE)"
+    is_finite = f"abs({number}) < double('Infinity')"
+    return F.expr(f"if({_matches(name, _NUMBER)} AND {is_finite}, {number}, NULL)")
 
 
-def read_int(text: Column) -> Column:
+def read_int(name: str) -> Column:
     """A number cut toward zero, if it fits 32 bits. Exports often spell 12 as ``12.0``."""
-    return F.when(text.rlike(_NUMBER), text.try_cast("double").try_cast("int"))
+    number = f"try_cast(try_cast(`{name}` AS DOUBLE) AS INT)"
+    return F.expr(f"if({_matches(name, _NUMBER)}, {number}, NULL)")
 
 
-def read_boolean(text: Column) -> Column:
+def read_boolean(name: str) -> Column:
     """``true`` or ``false`` in any case."""
-    word = lower_label(text)
+    word = lower_label(name)
     return F.when(word == "true", True).when(word == "false", False)
 
 
-def read_timestamp(text: Column) -> Column:
+def read_timestamp(name: str) -> Column:
     """An ISO 8601 date with optional time and offset; without an offset it is UTC."""
-    return F.when(text.rlike(_TIMESTAMP), text.try_cast("timestamp"))
+    return F.expr(f"if({_matches(name, _TIMESTAMP)}, try_cast(`{name}` AS TIMESTAMP_LTZ), NULL)")
 
 
-def read_date(text: Column) -> Column:
+def read_date(name: str) -> Column:
     """The UTC date of a timestamp. Casting the text straight to a date would ignore its offset."""
-    return read_timestamp(text).cast("date")
+    return read_timestamp(name).cast("date")
 
 
-def lower_label(text: Column) -> Column:
+def lower_label(name: str) -> Column:
     """A label without surrounding spaces, in lower case."""
-    return F.lower(F.trim(text))
+    return F.lower(F.trim(name))
 
 
-def upper_label(text: Column) -> Column:
+def upper_label(name: str) -> Column:
     """A label without surrounding spaces, in upper case."""
-    return F.upper(F.trim(text))
+    return F.upper(F.trim(name))
 
 
 _READERS = {
-    Kind.TEXT: lambda text: text,
+    Kind.TEXT: F.col,
     Kind.LOWER_LABEL: lower_label,
     Kind.UPPER_LABEL: upper_label,
     Kind.INT: read_int,
@@ -73,7 +76,6 @@ _READERS = {
 }
 
 
-@cache
 def read_field(field: Field) -> Column:
     """The value of a feed's field, from the text column of the same name."""
-    return _READERS[field.kind](F.col(field.name))
+    return _READERS[field.kind](field.name)

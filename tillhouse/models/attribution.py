@@ -118,7 +118,7 @@ def campaign_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     launched = (
         read_deliveries(spark, data_dir, CAMPAIGNS)
         .groupBy("campaign_id")
-        .agg(F.bool_or(upper_label(F.col("status")) != DRAFT).alias("was_launched"))
+        .agg(F.bool_or(upper_label("status") != DRAFT).alias("was_launched"))
     )
     campaigns = (
         read_silver(spark, data_dir, CAMPAIGNS)

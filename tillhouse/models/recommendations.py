@@ -20,7 +20,7 @@ from tillhouse.functions.columns import or_zero
 from tillhouse.models.purchases import read_purchases
 from tillhouse.models.registry import report_quality, save_model
 from tillhouse.operators.dedupe import top_per_group
-from tillhouse.operators.frames import union_all
+from tillhouse.operators.frames import in_fixed_order, union_all
 from tillhouse.operators.ordering import number_rows
 from tillhouse.session import in_parallel, materialize
 from tillhouse.sources.archive import DEFAULT_CUTOFF, split_at
@@ -131,7 +131,7 @@ def product_recommendations(
     if owned.isEmpty():
         rank, score = F.lit(1).alias("recommendation_rank"), F.lit(0.0).alias("score")
         return owned.select("customer_id", rank, "product_id", score)
-    profiles = materialize(taste_profiles(owned))
+    profiles = materialize(in_fixed_order(taste_profiles(owned), "customer_id"))
 
     def by_taste() -> DataFrame:
         model = fit_taste_groups(profiles)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.feeds import SALES
 from tillhouse.models.registry import report_quality, save_model
+from tillhouse.operators.frames import in_fixed_order
 from tillhouse.plans.silver import read_silver
 from tillhouse.reports.customers import recency_frequency_spend
 from tillhouse.sources.lake import Lake
@@ -48,7 +49,7 @@ def customer_segments(
     buyers = recency_frequency_spend(read_silver(spark, data_dir, SALES))
     if buyers.isEmpty():
         return buyers.withColumn("segment", F.lit(0))
-    model = fit_segments(buyers)
+    model = fit_segments(in_fixed_order(buyers, "customer_id"))
     save_model(lake, MODEL_NAME, model)
     segmented = assign_segments(model, buyers)
     centres = segmented.groupBy("segment").agg(

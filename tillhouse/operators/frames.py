@@ -28,3 +28,9 @@ def constant_rows(spark: SparkSession, schema: str, rows: Iterable[Sequence[obje
     records = json.dumps([dict(zip(struct.names, row, strict=True)) for row in rows])
     constants = F.from_json(F.lit(records), ArrayType(struct))
     return spark.range(1, numPartitions=1).select(F.inline(constants))
+
+
+def in_fixed_order(rows: DataFrame, key: str) -> DataFrame:
+    """The rows in a layout that depends only on their keys, so that seeded sampling repeats."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(partitions, key).sortWithinPartitions(key)

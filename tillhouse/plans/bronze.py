@@ -55,7 +55,7 @@ def key_parts(feed: Feed) -> dict[str, Column]:
     for name, text in parts.items():
         if feed.field(name).kind is Kind.DATE:
             # Text as short as a plain date is its own key, readable or not, and needs no parsing.
-            spelled_out = F.when(F.length(text) > len("yyyy-MM-dd"), read_date(text))
+            spelled_out = F.when(F.length(text) > len("yyyy-MM-dd"), read_date(name))
             parts[name] = F.coalesce(spelled_out.cast("string"), text)
     return parts
 

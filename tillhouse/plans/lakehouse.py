@@ -119,6 +119,8 @@ class _Run:
         return [bronze, silver, [*dimensions, _Step(DATE_DIMENSION, self.calendar)], facts]
 
     def bronze(self, feed: Feed) -> Counts:
+        if not self.raw.root.exists():
+            raise FileNotFoundError(f"There is no raw zone at {self.raw.root}")
         deliveries = self.raw.read(feed, self.first_day, self.last_day)
         load = merge_deliveries(self.lake, feed, deliveries, f"run-{self.lake.run_name}")
         return {

@@ -15,14 +15,14 @@ from tillhouse.sources.archive import read_deliveries
 VALUE_CLASSES = ("null", "boolean", "integer", "double", "timestamp", "text")
 
 
-def value_class(text: Column) -> Column:
-    """The first of ``VALUE_CLASSES`` that fits the text."""
+def value_class(name: str) -> Column:
+    """The first of ``VALUE_CLASSES`` that fits the text in the named column."""
     return (
-        F.when(text.isNull(), "null")
-        .when(read_boolean(text).isNotNull(), "boolean")
-        .when(is_whole_number(text), "integer")
-        .when(read_double(text).isNotNull(), "double")
-        .when(read_timestamp(text).isNotNull(), "timestamp")
+        F.when(F.col(name).isNull(), "null")
+        .when(read_boolean(name).isNotNull(), "boolean")
+        .when(is_whole_number(name), "integer")
+        .when(read_double(name).isNotNull(), "double")
+        .when(read_timestamp(name).isNotNull(), "timestamp")
         .otherwise("text")
     )
 
@@ -35,7 +35,7 @@ def infer_types(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
     fields = [(name, field) for name, table in tables.items() for field in table.columns]
     every_field = constant_rows(values.sparkSession, "feed string, field string", fields)
-    classified = values.select("feed", "field", value_class(F.col("text")).alias("class"))
+    classified = values.select("feed", "field", value_class("text").alias("class"))
     tallies = [F.count_if(F.col("class") == name).alias(f"{name}_values") for name in VALUE_CLASSES]
     counts = union_all([classified, every_field]).groupBy("feed", "field").agg(*tallies)
     present = sum(F.col(f"{name}_values") for name in VALUE_CLASSES if name != "null")
@@ -58,12 +58,12 @@ def with_inferred_types(table: DataFrame) -> DataFrame:
     """
     readers = {
         "boolean": read_boolean,
-        "integer": lambda text: text.try_cast("long"),
+        "integer": lambda name: F.col(name).try_cast("long"),
         "double": read_double,
         "timestamp": read_timestamp,
     }
     types = infer_types({"table": table}).select("field", "inferred_type").collect()
-    typed = {name: readers[kind](F.col(name)) for name, kind in types if kind in readers}
+    typed = {name: readers[kind](name) for name, kind in types if kind in readers}
     return table.withColumns(typed)
 
 

@@ -26,7 +26,7 @@ def reconcile_paths(polled: DataFrame, pushed: DataFrame) -> DataFrame:
         rows.select(
             "feed",
             "event_id",
-            read_date(F.col("occurred_at")).alias("event_date"),
+            read_date("occurred_at").alias("event_date"),
             F.lit(is_poll).alias("was_polled"),
         )
         for rows, is_poll in ((polled, True), (pushed, False))

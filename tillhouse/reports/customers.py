@@ -133,7 +133,7 @@ def customer_contacts(deliveries: DataFrame) -> DataFrame:
 
     Placeholders have no ``@`` or too few digits and are left out. The two kinds cannot collide.
     """
-    email = lower_label(F.col("email"))
+    email = lower_label("email")
     digits = F.regexp_replace("phone_number", "[^0-9]", "")
     contacts = F.array(
         F.when(email.contains("@"), email), F.when(F.length(digits) >= MIN_PHONE_DIGITS, digits)

@@ -45,9 +45,8 @@ def shelves_to_restock(inventory: DataFrame, sales: DataFrame) -> DataFrame:
         .withColumn("stock_available", stock_available())
         .drop("stock_reserved")
     )
-    daily_units = (
-        sales.groupBy(*_SHELF, F.to_date("transaction_date").alias("sale_date"))
-        .agg(F.sum("quantity").alias("units"))
+    daily_units = sales.groupBy(*_SHELF, F.to_date("transaction_date").alias("sale_date")).agg(
+        F.sum("quantity").alias("units")
     )
     is_recent = F.datediff("snapshot_date", "sale_date").between(0, COVER_DAYS - 1)
     usable_stock = F.greatest("stock_available", F.lit(0))

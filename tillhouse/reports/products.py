@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +19,8 @@ from tillhouse.operators.ordering import running_totals
 from tillhouse.plans.silver import read_silver, read_silvers
 
 # A product is in a class if the products ranked before it hold less than this share of revenue.
-CLASS_A_PERCENT = 80
-CLASS_B_PERCENT = 95
+CLASS_A_SHARE = Fraction(80, 100)
+CLASS_B_SHARE = Fraction(95, 100)
 
 
 def best_sellers(sales: DataFrame, catalog: DataFrame, count: int = 10) -> DataFrame:
@@ -48,13 +51,14 @@ def abc_classes(sales: DataFrame) -> DataFrame:
     )
     all_cents = totals["cents_so_far"]
     cents_before = F.col("cents_so_far") - to_cents("revenue")
+    end_a, end_b = (math.ceil(int(all_cents) * share) for share in (CLASS_A_SHARE, CLASS_B_SHARE))
     return ranked.select(
         "product_id",
         "revenue",
         "sales_rank",
         (F.col("cents_so_far") / all_cents).alias("cumulative_share"),
-        F.when(cents_before * 100 < all_cents * CLASS_A_PERCENT, "A")
-        .when(cents_before * 100 < all_cents * CLASS_B_PERCENT, "B")
+        F.when(cents_before < end_a, "A")
+        .when(cents_before < end_b, "B")
         .otherwise("C")
         .alias("abc_class"),
     )
@@ -71,9 +75,8 @@ def attention_and_sales(catalog: DataFrame, clicks: DataFrame, sales: DataFrame)
             F.count_distinct("session_id").alias("sessions"),
         )
     )
-    sold = (
-        sales.groupBy("product_id")
-        .agg(F.sum("quantity").alias("units_sold"), sum_money("total_price").alias("revenue"))
+    sold = sales.groupBy("product_id").agg(
+        F.sum("quantity").alias("units_sold"), sum_money("total_price").alias("revenue")
     )
     return (
         catalog.select("product_id", "category")

@@ -138,7 +138,7 @@ def profit_as_of(sales: DataFrame, catalog_deliveries: DataFrame) -> DataFrame:
     )
 
 
-def line_value_quantiles(sales: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def line_value_quantiles(sales: DataFrame, accuracy: int = 2000) -> DataFrame:
     """The median and upper percentiles of line value per month and channel, from sketches.
 
     Each estimate is a real value whose rank is off by at most ``1 / accuracy`` of the group.

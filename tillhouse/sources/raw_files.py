@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import csv
 import zlib
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,14 +62,14 @@ def count_records(spark: SparkSession, feed: Feed, path: str) -> int:
     return reader.options(**_JSON_READING).json(path).count()
 
 
-def read_csv_feed(spark: SparkSession, feed: Feed, folders: Sequence[str]) -> DataFrame:
+def read_csv_feed(spark: SparkSession, feed: Feed, folders: list[str]) -> DataFrame:
     """The records of the header CSV files in the folders, with columns bound by name.
 
     Files that landing wrote have the declared header. Those that other systems put here may order
     their columns differently, lack some or add some: they are read in one scan per header.
     """
     own = spark.read.options(**_CSV_READING, pathGlobFilter=f"{_own_prefix(feed)}*.csv")
-    scans = [_as_deliveries(own.schema(_file_schema(feed)).csv(list(folders)), feed)]
+    scans = [_as_deliveries(own.schema(_file_schema(feed)).csv(folders), feed)]
     for header, paths in _other_files_by_header(spark, feed, folders).items():
         by_position = ", ".join(f"_c{index} string" for index in range(len(header)))
         rows = spark.read.options(**_CSV_READING).schema(by_position).csv(paths)
@@ -82,25 +81,23 @@ def read_csv_feed(spark: SparkSession, feed: Feed, folders: Sequence[str]) -> Da
     return union_all(scans)
 
 
-def read_json_feed(spark: SparkSession, feed: Feed, folders: Sequence[str]) -> DataFrame:
+def read_json_feed(spark: SparkSession, feed: Feed, folders: list[str]) -> DataFrame:
     """The records of the JSON files in the folders.
 
     A ``.jsonl`` file holds one object per line and is split over tasks, whatever its size. A
     ``.json`` file is one pull, read in one piece: an array, possibly empty, or one object per line.
     """
-    lines = spark.read.options(**_JSON_READING, pathGlobFilter="*.jsonl")
-    pulls = spark.read.options(
-        **_READING, pathGlobFilter="*.json"
-    ).text(list(folders), wholetext=True)
-    return _json_deliveries(lines.schema(_file_schema(feed)).json(list(folders)), pulls, feed)
+    lines = spark.read.options(**_JSON_READING, **_ending("jsonl")).schema(_file_schema(feed))
+    pulls = spark.read.options(**_READING, **_ending("json"))
+    return _json_deliveries(lines.json(folders), pulls.text(folders, wholetext=True), feed)
 
 
 def stream_json_feed(spark: SparkSession, feed: Feed, folders: str) -> DataFrame:
     """Like ``read_json_feed``, as a stream of the files that appear in the folders of a glob."""
     # By default a file source skips files that are a week older than the newest it has seen.
     any_age = {"maxFileAge": "36500d"}
-    lines = spark.readStream.options(**_JSON_READING, **any_age, pathGlobFilter="*.jsonl")
-    pulls = spark.readStream.options(**any_age, pathGlobFilter="*.json")
+    lines = spark.readStream.options(**_JSON_READING, **any_age, **_ending("jsonl"))
+    pulls = spark.readStream.options(**any_age, **_ending("json"))
     return _json_deliveries(
         lines.schema(_file_schema(feed)).json(folders), pulls.text(folders, wholetext=True), feed
     )
@@ -120,11 +117,11 @@ def _json_deliveries(lines: DataFrame, pulls: DataFrame, feed: Feed) -> DataFram
 
 
 def _other_files_by_header(
-    spark: SparkSession, feed: Feed, folders: Sequence[str]
+    spark: SparkSession, feed: Feed, folders: list[str]
 ) -> dict[tuple[str, ...], list[str]]:
     """The CSV files that landing did not write, by header. Only headers and paths are collected."""
-    reader = spark.read.options(**_READING, pathGlobFilter="*.csv")
-    lines = reader.text(list(folders)).where(
+    reader = spark.read.options(**_READING, **_ending("csv"))
+    lines = reader.text(folders).where(
         ~F.col("_metadata.file_name").startswith(_own_prefix(feed))
         & (F.col("_metadata.file_block_start") == 0)
         & (F.col("value") != "")
@@ -137,6 +134,11 @@ def _other_files_by_header(
     return files
 
 
+def _ending(extension: str) -> dict[str, str]:
+    """The reader option that picks the files with this extension, compressed or not."""
+    return {"pathGlobFilter": f"*.{extension}{{,.gz,.bz2}}"}
+
+
 def _escape_glob(path: str) -> str:
     return "".join(f"\\{char}" if char in "[]{}*?" else char for char in path)
 

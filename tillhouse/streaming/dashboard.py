@@ -56,8 +56,8 @@ def judge_messages(messages: DataFrame) -> DataFrame:
     )
     return (
         decode_messages(messages)
-        .withColumn("event_type", upper_label(F.col("event_type")))
-        .withColumn("occurred_at", read_timestamp(occurred_at))
+        .withColumn("event_type", upper_label("event_type"))
+        .withColumn("occurred_at", read_timestamp("occurred_at"))
         .withColumn("reason", reason)
     )
 
