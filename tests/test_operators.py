@@ -5,6 +5,7 @@ import random
 from datetime import date
 from fractions import Fraction
 from itertools import accumulate, pairwise
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import Window
@@ -116,6 +117,15 @@ def test_components_span_long_chains_and_large_stars(spark):
     assert_same_rows(found, expected)
 
 
+def test_a_chain_of_thousands_takes_few_passes(spark, monkeypatch):
+    passes = Mock(wraps=graphs.materialize_as_table)
+    monkeypatch.setattr(graphs, "materialize_as_table", passes)
+    chain = spark.range(20_000).select(F.xxhash64("id"), F.xxhash64(F.col("id") + 1))
+    sizes = graphs.connected_components(chain).groupBy("root").count()
+    assert rows_of(sizes, "count") == [(20_000,)]
+    assert passes.call_count < 20
+
+
 def test_page_rank_handles_dead_ends_and_lone_nodes(spark):
     edges = columns(
         spark, source=[

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.columns import or_zero
 from tillhouse.operators.frames import constant_rows, union_all
 from tillhouse.operators.joins import join_summary
-from tillhouse.session import materialize
+from tillhouse.session import materialize, materialize_as_table
 
 _POOL = -1
 _ITERATIONS_PER_CHECKPOINT = 5
@@ -23,7 +23,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     pass, and the number of edges never grows.
     """
     unsettled = edges.toDF("one", "other").withColumn("moved", F.lit(True))
-    links = materialize(_downward_links(unsettled))
+    links = materialize_as_table(_downward_links(unsettled))
     while not links.where("moved").isEmpty():
         hooks = links.groupBy("high").agg(F.min("low"))
         hooked = join_summary(links, hooks.toDF("high", "high_hook"), ["high"], "left")
@@ -34,7 +34,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             F.coalesce("low_hook", "low").alias("other"),
             (~is_hook | F.col("low_hook").isNotNull()).alias("moved"),
         )
-        links = materialize(_downward_links(lifted))
+        links = materialize_as_table(_downward_links(lifted))
     return links.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 

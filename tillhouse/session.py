@@ -100,6 +100,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, for a loop that joins its result with itself.
+
+    A checkpoint inherits the size estimate of its plan. Each join squares that estimate, until just
+    computing the number takes minutes; a written table has its true size.
+    """
+    folder = new_folder(rows.sparkSession, "pass")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def in_parallel(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
