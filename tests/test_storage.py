@@ -31,6 +31,15 @@ def test_a_column_cannot_change_its_type_by_an_append(spark, lake):
         table.append(columns(spark, n=["one"]))
 
 
+def test_an_append_does_not_commit_what_a_killed_one_left_behind(spark, lake):
+    table = lake.gold("things")
+    # Where Hadoop keeps the output of a finished task until its job commits.
+    leftover = table.location / "_temporary/0/task_202601010000000000_0001_m_000000"
+    columns(spark, n=[1]).write.parquet(str(leftover))
+    table.append(columns(spark, n=[1]))
+    assert rows_of(table.read()) == [(1,)]
+
+
 def test_replacing_partitions_leaves_the_others_alone(spark, lake):
     table = lake.gold("things", ["part"])
     table.replace(columns(spark, n=[1, 2, 3], part=[1, 2, None]))

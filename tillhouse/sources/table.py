@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -65,6 +66,9 @@ class Table:
 
     def replace(self, rows: DataFrame) -> int:
         """Replace the whole table. ``rows`` must not be read from it."""
+        # Notes describe the old rows, and must not outlive some of them if the job is killed.
+        for name in self.location.names("_*.json"):
+            (self.location / name).write_note(None)
         written = self._write(rows, self.location, "overwrite", partitionOverwriteMode="static")
         self.declare(rows.schema)
         return written
@@ -77,7 +81,10 @@ class Table:
     def append(self, rows: DataFrame) -> int:
         """Add rows."""
         self.declare(rows.schema)
-        return self._write(rows, self.location, "append")
+        # Jobs share a work folder per attempt number, and commit every finished task in it. With
+        # the default number, that would include the tasks of an earlier job that was killed.
+        own_attempt = {"mapreduce.job.application.attempt.id": str(secrets.randbits(31))}
+        return self._write(rows, self.location, "append", **own_attempt)
 
     def append_stream(self, rows: DataFrame) -> DataStreamWriter:
         """A writer that adds each row of a stream exactly once, as the table's only writer."""
