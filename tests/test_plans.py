@@ -59,7 +59,7 @@ def test_top_rows_are_limited_before_the_shuffle(lines):
 
 
 def test_hardly_any_stored_keys_reach_the_shuffle_of_a_merge(spark):
-    passed = joins._possibly_among(spark.range(2_000_000), spark.range(100_000), ["id"]).count()
+    passed = joins.possibly_among(spark.range(2_000_000), spark.range(100_000), ["id"]).count()
     assert 100_000 <= passed < 100_100
 
 

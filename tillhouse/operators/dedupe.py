@@ -15,7 +15,9 @@ def first_per_key(
 
     This is an aggregate, so every task reduces its copies of a key to one before the shuffle.
     """
-    return rows.groupBy(*key).agg(F.min(F.struct(*order)).alias("_first")).select("_first.*")
+    # The aggregate sorts by key, and compares slowly where many keys share their first part.
+    group = [F.xxhash64(*key), *key] if len(key) > 1 else key
+    return rows.groupBy(*group).agg(F.min(F.struct(*order)).alias("_first")).select("_first.*")
 
 
 def top_per_group(

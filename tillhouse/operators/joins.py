@@ -42,11 +42,11 @@ def new_rows(
     they are shuffled. That reads the batch twice, unless ``batch_keys`` offers them more cheaply.
     """
     offered = batch if batch_keys is None else batch_keys
-    suspects = _possibly_among(stored.select(*key), offered, key)
+    suspects = possibly_among(stored.select(*key), offered, key)
     return batch.join(suspects, list(key), "left_anti").select(*batch.columns)
 
 
-def _possibly_among(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+def possibly_among(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """All rows whose key is among the others', and a few more: a blocked Bloom filter as a join.
 
     Each key sets four bits in one of ``_FILTER_WORDS`` words, which bounds the broadcast whatever

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.operators.frames import no_rows
+from tillhouse.operators.joins import possibly_among
 from tillhouse.sources.location import NO_SIDE_FILES, Location
 
 log = logging.getLogger(__name__)
@@ -48,7 +49,8 @@ class KeyedTable:
         if where is not None:
             stored = stored.where(where)
         if matching is not None:
-            stored = stored.join(matching, matching.columns, "left_semi")
+            suspects = possibly_among(stored, matching, matching.columns)
+            stored = suspects.join(matching, matching.columns, "left_semi")
         latest = stored.groupBy(*self.key).agg(F.max_by(F.struct(*values), _REVISION).alias("row"))
         return latest.select(*self.key, "row.*").where(~F.col(_DELETED)).select(*columns)
 
