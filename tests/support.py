@@ -16,6 +16,8 @@ import pytest
 
 from tillhouse import sql_definitions
 from tillhouse.feeds import FEEDS, Kind, Need
+from tillhouse.plans.bronze import with_audit_columns
+from tillhouse.plans.silver import clean
 
 MOMENT = pa.timestamp("us", "UTC")
 SCHEMAS = {
@@ -72,6 +74,11 @@ def frame(spark, table, rows):
     return spark.createDataFrame(pa.Table.from_pylist(rows, SCHEMAS[getattr(table, "name", table)]))
 
 
+def cleaned(spark, feed, *records):
+    """The silver rows of delivered records."""
+    return clean(with_audit_columns(frame(spark, feed, records), feed), feed)
+
+
 def columns(spark, **values):
     """A DataFrame from a list of values per column."""
     return spark.createDataFrame(pa.table(values))

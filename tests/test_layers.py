@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import (
     assert_same_rows,
+    cleaned,
     data_files,
     frame,
     local_path,
@@ -29,10 +30,6 @@ def orders(spark, *rows):
     return frame(spark, ORDERS, records)
 
 
-def cleaned(spark, feed, *records):
-    return silver.clean(bronze.with_audit_columns(frame(spark, feed, records), feed), feed)
-
-
 def statuses(table):
     return rows_of(table.read(), "order_id", "order_status")
 

@@ -47,7 +47,7 @@ def test_segments_are_tight(job, archive, archives, result):
 
 
 def test_fewer_buyers_than_segments_are_segmented_too(spark):
-    buyers = columns(spark, recency_days=[0, 9], frequency=[1, 1], monetary=[-5.0, 0.0])
+    buyers = columns(spark, recency_days=[0, 9], frequency=[1, 1], monetary=[-5.0, math.inf])
     model = fit_segments(buyers)
     assert rows_of(assign_segments(model, buyers), "segment") == [(0,), (1,)]
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler
@@ -37,7 +39,8 @@ def assign_segments(model: PipelineModel, buyers: DataFrame) -> DataFrame:
 
 
 def _with_logs(buyers: DataFrame) -> DataFrame:
-    logs = [F.log1p(F.greatest(name, F.lit(0))) for name in MEASURES]
+    finite = F.lit(sys.float_info.max)
+    logs = [F.log1p(F.least(F.greatest(name, F.lit(0)), finite)) for name in MEASURES]
     return buyers.withColumn("logs", array_to_vector(F.array(*logs)))
 
 

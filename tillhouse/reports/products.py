@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.feeds import CLICKS, PRODUCTS, SALES
@@ -51,16 +50,17 @@ def abc_classes(sales: DataFrame) -> DataFrame:
     )
     all_cents = totals["cents_so_far"]
     cents_before = F.col("cents_so_far") - to_cents("revenue")
-    end_a, end_b = (math.ceil(int(all_cents) * share) for share in (CLASS_A_SHARE, CLASS_B_SHARE))
+
+    def starts_below(share: Fraction) -> Column:
+        return cents_before * share.denominator < all_cents * share.numerator
+
+    abc_class = F.when(starts_below(CLASS_A_SHARE), "A").when(starts_below(CLASS_B_SHARE), "B")
     return ranked.select(
         "product_id",
         "revenue",
         "sales_rank",
         (F.col("cents_so_far") / all_cents).alias("cumulative_share"),
-        F.when(cents_before < end_a, "A")
-        .when(cents_before < end_b, "B")
-        .otherwise("C")
-        .alias("abc_class"),
+        abc_class.otherwise("C").alias("abc_class"),
     )
 
 
