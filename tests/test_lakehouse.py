@@ -9,7 +9,7 @@ import pytest
 
 from tests.support import assert_same_rows, data_files, local_path, rows_of, stated
 from tillhouse.cli import main
-from tillhouse.feeds import EVENT_FEEDS, FEEDS, PRODUCTS
+from tillhouse.feeds import EVENT_FEEDS, FEEDS, ORDERS, PRODUCTS
 from tillhouse.jobs import JOBS
 from tillhouse.plans import lakehouse, serving, silver
 from tillhouse.plans.dimensions import DIMENSIONS
@@ -101,6 +101,25 @@ def test_gold_tables_answer_sql(spark, built, capsys):
     assert "4018" in capsys.readouterr().out
 
 
+def test_tracked_changes_are_served_to_sql_with_one_row_per_key(spark, built, archives, tmp_path):
+    command(spark, built[0], "track", "--last-day", "2026-02-28")
+    command(spark, built[0], "track", "--first-day", "2026-02-22")
+    for view, job in {
+        "current_orders": "orders_latest_upsert",
+        "current_product_history": "product_history_merge",
+    }.items():
+        output = str(tmp_path / view)
+        command(spark, built[0], "sql", f"SELECT * FROM {view}", "--output", output)
+        assert_same_rows(spark.read.parquet(output), stated(job, archives["awkward"]))
+
+
+def test_landing_a_route_twice_lands_its_pulls_once(spark, lake, archives):
+    for _ in range(2):
+        command(spark, lake, "land", "api", "--data", archives["awkward"])
+    pulled = stated("land_order_pages", archives["awkward"])
+    assert rows_of(lake.raw.read(ORDERS), "order_id") == rows_of(pulled, "order_id")
+
+
 def test_incremental_runs_and_streams_give_the_facts_of_a_full_build(spark, lake, built, capsys):
     shutil.copytree(local_path(built[0].raw.root), local_path(lake.raw.root))
     command(spark, lake, "build", "--incremental", "--last-day", "2026-01-31")

@@ -11,11 +11,12 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.feeds import FEEDS, Feed, Route
+from tillhouse.feeds import FEEDS, ORDERS, PRODUCTS, Feed, Route
 from tillhouse.jobs import JOBS
+from tillhouse.plans.changes import merge_product_history, upsert_orders
 from tillhouse.plans.lakehouse import build_lakehouse, land_archive
 from tillhouse.plans.pulls import land_pulls
-from tillhouse.plans.serving import register_gold_views
+from tillhouse.plans.serving import register_current_views, register_gold_views
 from tillhouse.plans.uploads import land_uploads
 from tillhouse.session import SINGLE_MACHINE_LAUNCH, build_session, in_parallel
 from tillhouse.sources.archive import read_responses, read_uploads
@@ -80,6 +81,12 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> None:
     print(json.dumps(counts, indent=2, sort_keys=True))
 
 
+def _track(spark: SparkSession, args: argparse.Namespace) -> None:
+    lake = Lake(spark, args.lake)
+    upsert_orders(lake, lake.raw.read(ORDERS, args.first_day, args.last_day))
+    merge_product_history(lake, lake.raw.read(PRODUCTS, args.first_day, args.last_day))
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     lake = Lake(spark, args.lake)
     for name in args.streams:
@@ -91,7 +98,9 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
-    register_gold_views(Lake(spark, args.lake))
+    lake = Lake(spark, args.lake)
+    register_gold_views(lake)
+    register_current_views(lake)
     _deliver(spark.sql(args.query), args)
 
 
@@ -109,6 +118,9 @@ def _parser() -> argparse.ArgumentParser:
 
     in_lake = argparse.ArgumentParser(add_help=False)
     in_lake.add_argument("--lake", required=True, help="the lake's root folder")
+    by_day = argparse.ArgumentParser(add_help=False, parents=[in_lake])
+    by_day.add_argument("--first-day", type=date.fromisoformat, help="first landing day to load")
+    by_day.add_argument("--last-day", type=date.fromisoformat, help="last landing day to load")
     with_result = argparse.ArgumentParser(add_help=False)
     with_result.add_argument("--output", help="write the whole result to this new Parquet folder")
     with_result.add_argument("--show", type=int, default=20, help="rows to print without --output")
@@ -130,23 +142,24 @@ def _parser() -> argparse.ArgumentParser:
     land.add_argument("--data", required=True, help="the archive")
     land.set_defaults(command=_land)
 
-    build = commands.add_parser("build", parents=[in_lake], help="build bronze, silver and gold")
+    build = commands.add_parser("build", parents=[by_day], help="build bronze, silver and gold")
     build.add_argument("--raw", help="the raw zone; default: <lake>/raw")
     build.add_argument("--run-at", type=datetime.fromisoformat, help="repeat it to resume a run")
-    build.add_argument("--first-day", type=date.fromisoformat, help="first landing day to load")
-    build.add_argument("--last-day", type=date.fromisoformat, help="last landing day to load")
     build.add_argument("--incremental", action="store_true", help="rewrite only what changed")
     build.add_argument("--only", nargs="+", default=["*"], help="tables to build, such as 'fact_*'")
     build.add_argument("--skip", nargs="+", default=[], help="tables to leave as they are")
     build.set_defaults(command=_build)
 
+    track = commands.add_parser("track", parents=[by_day], help="follow order and price changes")
+    track.set_defaults(command=_track)
+
     stream = commands.add_parser("stream", parents=[in_lake], help="start or resume streams")
     stream.add_argument("streams", nargs="+", choices=STREAMS)
     stream.add_argument("--interval", type=float, default=DEFAULT_INTERVAL.seconds, help="seconds")
     stream.add_argument("--catch-up", action="store_true", help="run each until caught up, in turn")
     stream.set_defaults(command=_stream)
 
-    sql = commands.add_parser("sql", parents=[in_lake, with_result], help="query the gold tables")
+    sql = commands.add_parser("sql", parents=[in_lake, with_result], help="query the lake in SQL")
     sql.add_argument("query")
     sql.set_defaults(command=_sql)
     return parser

@@ -26,8 +26,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = materialize_as_table(_downward_links(unsettled))
     while not links.where("moved").isEmpty():
         hooks = links.groupBy("high").agg(F.min("low"))
-        hooked = join_summary(links, hooks.toDF("high", "high_hook"), ["high"], "left")
-        hooked = join_summary(hooked, hooks.toDF("low", "low_hook"), ["low"], "left")
+        hooked = join_summary(links, hooks.toDF("high", "high_hook"), ["high"])
+        hooked = join_summary(hooked, hooks.toDF("low", "low_hook"), ["low"])
         is_hook = F.col("low") == F.col("high_hook")
         lifted = hooked.select(
             F.when(is_hook, F.col("high")).otherwise(F.col("high_hook")).alias("one"),

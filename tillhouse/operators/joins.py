@@ -21,16 +21,14 @@ def lookup(rows: DataFrame, table: DataFrame, on: str, columns: Sequence[str]) -
     return rows.join(table.select(on, *columns), on, "left")
 
 
-def join_summary(
-    rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join rows with a summary that was just grouped by the join key.
+def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Add to each row the columns of a summary that was just grouped by the join key, or nulls.
 
     Spark would reuse the summary's partitioning for the join, but it can split a hot partition
     only if both sides come straight from a shuffle. Restating the key makes it shuffle both.
     """
     restated = summary.withColumns({name: F.coalesce(name, name) for name in on})
-    return rows.join(restated, list(on), how)
+    return rows.join(restated, list(on), "left")
 
 
 def new_rows(

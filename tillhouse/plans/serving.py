@@ -1,4 +1,4 @@
-"""Serving stored gold tables to SQL users."""
+"""Serving stored tables to SQL users."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from tillhouse.plans.dimensions import DATE_DIMENSION, Dimension, calendar
 from tillhouse.plans.refresh import rebuild_fact
 from tillhouse.plans.silver import read_silver
 from tillhouse.session import in_parallel
+from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.lake import Lake
 
 # The filter names the partition columns: one on date_key alone would read every month.
@@ -38,6 +39,18 @@ def register_gold_views(lake: Lake) -> list[str]:
     return names
 
 
+def register_current_views(lake: Lake) -> list[str]:
+    """Expose the tables that upserts and streams maintain, as of now, as ``current_<name>``."""
+    views = []
+    for name in (lake.root / "current").names("[^_.]*"):
+        appended = lake.table("current", name)
+        keyed = KeyedTable.find(appended.location)
+        if keyed or appended.has_files():
+            views.append(f"current_{name}")
+            (keyed or appended).read().createOrReplaceTempView(views[-1])
+    return views
+
+
 def month_report(lake: Lake, year: int, month: int) -> DataFrame:
     """One month's sales by store, loyalty tier and weekend. Only that month's files are read."""
     register_gold_views(lake)

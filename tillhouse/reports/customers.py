@@ -160,7 +160,7 @@ def linked_accounts(deliveries: DataFrame) -> DataFrame:
         .join(roots, "customer_id", "left")
         .withColumn("cluster_id", F.coalesce("root", "customer_id"))
     )
-    return join_summary(accounts, other_members, ["cluster_id"], "left").select(
+    return join_summary(accounts, other_members, ["cluster_id"]).select(
         "customer_id", "cluster_id", (or_zero("count") + 1).alias("cluster_size")
     )
 

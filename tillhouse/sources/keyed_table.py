@@ -18,6 +18,7 @@ log = logging.getLogger(__name__)
 
 _REVISION = "_revision"
 _DELETED = "_deleted"
+_LAYOUT_NOTE = "_layout.json"
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
@@ -36,6 +37,12 @@ class KeyedTable:
     schema: str
     snapshot_every: int = 100
 
+    @classmethod
+    def find(cls, location: Location) -> KeyedTable | None:
+        """The keyed table that is stored in a folder, if it holds one."""
+        layout = (location / _LAYOUT_NOTE).read_note()
+        return cls(location, tuple(layout["key"]), layout["schema"]) if layout else None
+
     def read(self, matching: DataFrame | None = None, where: Column | None = None) -> DataFrame:
         """The current rows; none if nothing has been stored.
 
@@ -70,6 +77,8 @@ class KeyedTable:
             return
         elif revision < newest:
             raise ValueError(f"{self.location} is at revision {newest}, past {revision}")
+        if not folders:
+            (self.location / _LAYOUT_NOTE).write_note({"key": self.key, "schema": self.schema})
         changes = rows.withColumn(_DELETED, F.lit(False))
         if delete is not None:
             changes = changes.unionByName(delete.withColumn(_DELETED, F.lit(True)))
