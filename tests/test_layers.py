@@ -30,6 +30,10 @@ def orders(spark, *rows):
     return frame(spark, ORDERS, records)
 
 
+def customers(spark, *ids):
+    return cleaned(spark, CUSTOMERS, *(record(CUSTOMERS, customer_id=each) for each in ids))
+
+
 def statuses(table):
     return rows_of(table.read(), "order_id", "order_status")
 
@@ -128,15 +132,19 @@ def test_the_star_schema_on_hand_computed_rows(spark, tmp_path):
             for order, total, off, fee in amounts
         ],
     )
-    assert rows_of(
-        facts.fact_sales(spark, data_dir), "product_key", "store_key", "date_key", "gross_profit"
-    ) == [(None, None, 20260401, None), (1, 3, None, 599.98)]
-    assert rows_of(
-        facts.fact_inventory(spark, data_dir), "store_key", "stock_available", "needs_reorder"
-    ) == [(1, 20, False), (2, 0, False), (3, 50, True)]
-    assert rows_of(
-        facts.fact_orders(spark, data_dir), "net_revenue"
-    ) == [(-45.0,), (20.0,), (134.0,)]
+    sold = facts.fact_sales(spark, data_dir)
+    assert rows_of(sold, "product_key", "store_key", "date_key", "gross_profit") == [
+        (None, None, 20260401, None),
+        (1, 3, None, 599.98),
+    ]
+    stocked = facts.fact_inventory(spark, data_dir)
+    assert rows_of(stocked, "store_key", "stock_available", "needs_reorder") == [
+        (1, 20, False),
+        (2, 0, False),
+        (3, 50, True),
+    ]
+    ordered = facts.fact_orders(spark, data_dir)
+    assert rows_of(ordered, "net_revenue") == [(-45.0,), (20.0,), (134.0,)]
 
 
 def test_the_calendar_matches_its_sql(spark, archives):
@@ -147,12 +155,9 @@ def test_the_calendar_matches_its_sql(spark, archives):
 
 
 def test_a_stopped_extension_hands_out_the_same_keys_when_rerun(spark, lake, many_slices):
-    def customers(ids):
-        return cleaned(spark, CUSTOMERS, *(record(CUSTOMERS, customer_id=i) for i in ids))
-
-    dimensions.CUSTOMER.rebuild(lake, customers(["m", "z"]))
+    dimensions.CUSTOMER.rebuild(lake, customers(spark, "m", "z"))
     newcomers = [f"c{number:04}" for number in range(3000)]
-    everyone = customers([*newcomers, "m", "z"])
+    everyone = customers(spark, *newcomers, "m", "z")
     with stop_at_call(Location, "move_to", 1):
         dimensions.CUSTOMER.extend(lake, everyone)
     assert [dimensions.CUSTOMER.extend(lake, everyone) for _ in range(2)] == [3002, 3002]
@@ -164,9 +169,7 @@ def test_a_refresh_rewrites_only_stale_months_and_can_be_rerun(spark, lake):
     def order(name, customer, day):
         return record(ORDERS, order_id=name, customer_id=customer, order_date=day)
 
-    dimensions.CUSTOMER.extend(
-        lake, cleaned(spark, CUSTOMERS, record(CUSTOMERS, customer_id="old"))
-    )
+    dimensions.CUSTOMER.extend(lake, customers(spark, "old"))
     first = [
         order("jan", "old", "2026-01-05"),
         order("feb", "old", "2026-02-05"),
@@ -178,9 +181,7 @@ def test_a_refresh_rewrites_only_stale_months_and_can_be_rerun(spark, lake):
     before = data_files(table.location)
 
     later = Lake(spark, str(lake.root), lake.run_at + timedelta(days=1))
-    dimensions.CUSTOMER.extend(
-        later, cleaned(spark, CUSTOMERS, record(CUSTOMERS, customer_id="late"))
-    )
+    dimensions.CUSTOMER.extend(later, customers(spark, "late"))
     grown = stored.union(later.stamped(cleaned(spark, ORDERS, order("jan 2", "x", "2026-01-01"))))
     with stop_at_call(Table, "replace_partitions"):
         refresh.refresh_fact(later, facts.ORDERS, grown)
@@ -191,9 +192,8 @@ def test_a_refresh_rewrites_only_stale_months_and_can_be_rerun(spark, lake):
 
 
 def test_order_upserts_give_one_result_in_any_order_and_number(spark, lake):
-    early, late = orders(spark, (1, "a", "pending")), orders(
-        spark, (3, "a", "z"), (3, "a", "shipped")
-    )
+    early = orders(spark, (1, "a", "pending"))
+    late = orders(spark, (3, "a", "z"), (3, "a", "shipped"))
     for deliveries in (late, early, early, orders(spark, (4, "a", None))):
         changes.upsert_orders(lake, deliveries)
     ((status, first, last),) = rows_of(

@@ -105,9 +105,8 @@ def test_a_late_click_lifts_a_product_from_outside_the_ranking(lake):
     )
     deliver(lake, CLICKS, "trending_products", "2026-01-02T10:00", click("late", "d"))
     ranking = rows_of(table.read(), "window_start", "trend_rank", "product_id", "event_count")
-    assert [row[1:] for row in ranking] == [
-        (1, "d", 2), (2, "a", 1), (3, "b", 1)
-    ] * 4 + [(1, "e", 1)] * 4
+    revised, next_day = [(1, "d", 2), (2, "a", 1), (3, "b", 1)], [(1, "e", 1)]
+    assert [row[1:] for row in ranking] == revised * 4 + next_day * 4
 
 
 def test_alerts_are_raised_by_the_clock_then_withdrawn_or_resolved(lake):
@@ -116,9 +115,8 @@ def test_alerts_are_raised_by_the_clock_then_withdrawn_or_resolved(lake):
 
     def alerts_after(landed, *events):
         deliver(lake, ORDER_EVENTS, "shipping_alerts", landed, *events)
-        return rows_of(
-            orders.shipping_watchlist(lake).read().where("is_alert"), "order_id", "resolved_at"
-        )
+        alerts = orders.shipping_watchlist(lake).read().where("is_alert")
+        return rows_of(alerts, "order_id", "resolved_at")
 
     placed = [step(order, "PLACED", 1) for order in "abc"]
     assert alerts_after("2026-01-03", *placed) == []

@@ -41,6 +41,7 @@ def attribute_revenue(campaigns: DataFrame, orders: DataFrame) -> DataFrame:
 
     A campaign that covers no such day has no extra revenue and no standard error.
     """
+    # At most one row per day of the calendar dimension is collected.
     daily = sorted(
         orders.where(F.to_date("order_date").between(CALENDAR_START, CALENDAR_END))
         .groupBy(F.unix_date(F.to_date("order_date")))
@@ -49,6 +50,7 @@ def attribute_revenue(campaigns: DataFrame, orders: DataFrame) -> DataFrame:
     )
     days = np.array([day for day, _ in daily], dtype=int)
     revenue = np.array([total for _, total in daily])
+    # With too few days the span is left empty, so that no campaign counts as running.
     first, last = (int(days[0]), int(days[-1])) if len(days) >= MIN_DAYS else (0, -1)
     start = F.unix_date("start_date")
     clipped = materialize(
