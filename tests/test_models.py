@@ -164,6 +164,26 @@ def test_buyers_get_ten_new_products_that_hit(job, archive, archives, result):
         assert hits >= 0.8 * baseline_hits > 0
 
 
+def test_recommendations_do_not_depend_on_later_purchases(spark, tmp_path):
+    rng = np.random.default_rng(0)
+    lines = [
+        record(
+            SALES,
+            transaction_id=f"{number}",
+            customer_id=f"{rng.integers(60)}",
+            product_id=f"{rng.integers(40)}",
+            transaction_date="2026-02-28" if number < 400 else "2026-03-01",
+        )
+        for number in range(700)
+    ]
+
+    def advice(name, known):
+        data_dir = write_archive(tmp_path / name, sales_transactions=known)
+        return rows_of(recommendations.product_recommendations(spark, data_dir))
+
+    assert advice("whole", lines) == advice("cut", lines[:400])
+
+
 def test_recommendations_skip_owned_products_however_many(spark):
     rankings = columns(
         spark, group=[0] * 30, place=range(1, 31), product_id=range(1, 31), share=[0.01] * 30
