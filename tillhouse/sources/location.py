@@ -102,13 +102,17 @@ class Location:
     def write_note(self, value: Any) -> None:
         """Store a small JSON file. A new one appears whole, so that a stream can follow notes."""
         draft = self if self.exists() else self.parent / f".draft-{uuid.uuid4().hex}"
-        stream = self._file_system.create(draft._path, True)
+        draft.write_bytes(json.dumps(value).encode())
+        if draft is not self:
+            draft.move_to(self)
+
+    def write_bytes(self, content: bytes) -> None:
+        """Store a file here, creating its folder if need be."""
+        stream = self._file_system.create(self._path, True)
         try:
-            stream.write(json.dumps(value).encode())
+            stream.write(content)
         finally:
             stream.close()
-        if draft is not self:
-            draft.move_to(self)
 
     @contextmanager
     def staging(self) -> Iterator[Location]:
