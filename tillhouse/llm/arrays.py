@@ -7,6 +7,7 @@ A ragged array is a flat array of values with *bounds*: row ``i`` is
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,11 @@ def hash_columns(columns: Iterable[np.ndarray], shape: int | tuple[int, ...]) ->
     return mix(hashes)
 
 
+def sigmoid(values: np.ndarray) -> np.ndarray:
+    """The logistic function, without overflow."""
+    return 0.5 + 0.5 * np.tanh(values / 2)
+
+
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """The bounds of rows of the given sizes."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
@@ -78,6 +84,17 @@ def factorize(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return positions, numbers
 
 
+def distinct_in_rows(
+    values: np.ndarray, bounds: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted distinct values of each row of a ragged array, their counts and their bounds."""
+    ordered = values.copy()
+    for start, stop in pairwise(bounds.tolist()):
+        ordered[start:stop].sort()
+    starts = run_starts(ordered, owners(np.diff(bounds)))
+    return ordered[starts], np.diff(starts, append=len(ordered)), np.searchsorted(starts, bounds)
+
+
 def find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which wanted values are among the sorted keys, and the position of each one that is."""
     if not len(keys):

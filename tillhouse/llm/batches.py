@@ -33,7 +33,12 @@ def text_of(column: str) -> Column:
 
 
 def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[slice]:
-    """Runs of whole texts or lists that hold about ``size`` bytes or elements, or one long row."""
+    """Runs of whole texts or lists that hold about ``size`` bytes or elements, or one long row.
+
+    Structs are measured by their first field.
+    """
+    if pa.types.is_struct(values.type):
+        values = values.field(0)
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
     filled = np.cumsum(measure(values).fill_null(0).to_numpy().astype(np.int64) + 1)
     cuts = [*arrays.run_starts(filled // size).tolist(), len(values)]

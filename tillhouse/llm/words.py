@@ -72,6 +72,12 @@ class Words:
         starts = np.maximum(self.starts, self.ends - size)
         return self._chunks(starts, self.ends - starts)
 
+    def preceding(self, values: np.ndarray) -> np.ndarray:
+        """Given a value per word, that of the word before it in the same text, or else zero."""
+        shifted = np.roll(values, 1)
+        shifted[self.bounds[:-1][self.counts > 0]] = 0
+        return shifted
+
     def window_hashes(self, width: int) -> np.ndarray:
         """A hash of the ``width`` words from each word on, whether or not one text holds them."""
         count = max(len(self.starts) - width + 1, 0)
