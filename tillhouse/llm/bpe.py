@@ -7,11 +7,9 @@ words that it lacks. The lexicon therefore decides the speed but never the resul
 
 from __future__ import annotations
 
-import hashlib
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -95,6 +93,20 @@ class BpeCodec:
         """
         return with_computed(rows, F.col(ids_column), "decoded string", self._decode)
 
+    def round_trip(self, docs: DataFrame, text_column: str = "text") -> DataFrame:
+        """``encode`` and ``decode`` in one pass: add ``n_tokens``, ``packed_ids`` and ``decoded``.
+
+        The ids are packed as little-endian unsigned 32-bit integers, ready for a training shard.
+        """
+        source, schema = text_of(text_column), "n_tokens long, packed_ids binary, decoded string"
+        return with_computed(docs, source, schema, self._round_trip, _ENCODING_SLICE_BYTES)
+
+    def _round_trip(self, texts: pa.Array) -> Columns:
+        id_lists = self._encode(texts)["token_ids"]
+        ids, bounds = _flat_ids(id_lists)
+        packed = arrays.binaries(ids.astype("<u4").view(np.uint8), 4 * bounds)
+        return {"n_tokens": np.diff(bounds), "packed_ids": packed, **self._decode(id_lists)}
+
     def _encode(self, texts: pa.Array) -> Columns:
         vocabulary = self.vocabulary.value
         words, bounds = split_words(texts, vocabulary.specials)
@@ -135,19 +147,13 @@ def _flat_ids(id_lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return id_lists.flatten().fill_null(-1).to_numpy(), arrays.bounds_of(sizes)
 
 
-def _id_digests(id_lists: pa.Array) -> Columns:
-    ids, bounds = _flat_ids(id_lists)
-    packed = ids.astype("<u4")
-    digests = [hashlib.sha256(packed[start:stop]).hexdigest() for start, stop in pairwise(bounds)]
-    return {"n_tokens": np.diff(bounds), "ids_sha256": digests}
-
-
 def bpe_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text they decode to."""
     docs = read_table(spark, data_dir, "documents")
-    codec = BpeCodec.compile(docs)
-    round_trip = codec.decode(codec.encode(docs))
-    digested = round_trip.withColumn("decoded_sha256", F.sha2("decoded", 256))
-    schema = "n_tokens long, ids_sha256 string"
-    digested = with_computed(digested, F.col("token_ids"), schema, _id_digests)
-    return digested.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
+    encoded = BpeCodec.compile(docs).round_trip(docs)
+    return encoded.select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
