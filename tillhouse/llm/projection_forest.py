@@ -122,11 +122,12 @@ class Forest:
             queue = [np.take_along_axis(part, by_cost, axis=1) for part in (costs, trees, nodes)]
             cost, tree, node = (part[:, :tree_count] for part in queue)
             waiting = [[part[:, tree_count:] for part in queue]]
-            for _ in range(leaf_count.bit_length() - 1):
-                along = np.einsum("qd,qtd->qt", units, self.planes[tree, node, :-1])
-                margin = along - self.cuts[tree, node]
-                node = 2 * node + (margin > 0)
-                waiting.append([cost + margin**2, tree, node ^ 1])
+            while (inner := node < leaf_count).any():
+                split = node % leaf_count
+                along = np.einsum("qd,qtd->qt", units, self.planes[tree, split, :-1])
+                margin = along - self.cuts[tree, split]
+                node = np.where(inner, 2 * node + (margin > 0), node)
+                waiting.append([np.where(inner, cost + margin**2, np.inf), tree, node ^ 1])
             yield np.where(np.isfinite(cost), tree * leaf_count + node - leaf_count, _NO_LEAF)
             costs, trees, nodes = map(np.hstack, zip(*waiting, strict=True))
 
