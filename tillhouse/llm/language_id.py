@@ -34,6 +34,7 @@ UNDETERMINED = "und"
 _LETTER = r"\p{L}"
 _CALIBRATION_FOLDS = 5
 _NEWTON_STEPS = 50
+_RIDGE = 0.01
 _SCHEMA = "lang_pred string, score double, cross_entropy double, rejected boolean"
 
 
@@ -211,16 +212,15 @@ def _trial(models: list[CharacterModel], texts: pa.Array) -> Columns:
 
 
 def _fit_sigmoid(positives: np.ndarray, negatives: np.ndarray) -> tuple[float, float]:
-    """Slope and intercept by Platt scaling, whose softened targets keep separable data finite."""
+    """Slope and intercept of a logistic regression, with a light ridge to keep them finite."""
     values = np.concatenate([np.sort(positives), np.sort(negatives)])
     design = np.column_stack([values, np.ones(len(values))])
-    sizes = [len(positives), len(negatives)]
-    targets = np.repeat([1 - 1 / (sizes[0] + 2), 1 / (sizes[1] + 2)], sizes)
+    targets = np.arange(len(values)) < len(positives)
     weights = np.zeros(2)
     for _ in range(_NEWTON_STEPS):
         chances = arrays.sigmoid(design @ weights)
-        curvature = design.T * (chances * (1 - chances)) @ design + 1e-6 * np.eye(2)
-        weights -= np.linalg.solve(curvature, design.T @ (chances - targets))
+        curvature = design.T * (chances * (1 - chances)) @ design + _RIDGE * np.eye(2)
+        weights -= np.linalg.solve(curvature, design.T @ (chances - targets) + _RIDGE * weights)
     return float(weights[0]), float(weights[1])
 
 
