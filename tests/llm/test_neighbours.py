@@ -54,6 +54,18 @@ def test_clustered_vectors_need_only_a_few_leaves():
     assert forest.steps * 8 * 64 <= 0.1 * 16_000
 
 
+def test_queries_in_clustered_data_are_sent_to_few_cells(spark):
+    rng = np.random.default_rng(0)
+    vectors = rng.normal(size=(300, 16))[rng.integers(300, size=15_000)]
+    vectors += 0.1 * rng.normal(size=vectors.shape)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[1::3] = vectors[0]
+    rows = embeddings(spark, vectors.tolist())
+    index = ForestIndex.build(rows, shard_size=250, routing_sample=5000)
+    assert 4 * index.router.value.steps < 0.25 * 15_000 / 250
+    assert recall_of(index.search(rows.where("vec_id % 20 = 0"), 100), vectors) >= 0.93
+
+
 def test_odd_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0, 0], [1, None], [math.nan, 1], [math.inf, 1], [9, 9]]
     usable = {0: [1, 0], 5: [2, 7], 4: [2, -7], 6: [3], 7: [-1, 0, 4]}

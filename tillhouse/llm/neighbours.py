@@ -1,40 +1,48 @@
-"""Approximate nearest neighbours by inner product, with a random-projection forest per shard.
+"""Approximate nearest neighbours by inner product, with two levels of random-projection forests.
 
-Vectors are dealt into shards by a hash of their id, so no cluster of vectors makes a shard hot.
-Each shard measures against brute force how far its searches must go to reach the wanted recall.
-Queries meet every shard in blocks, and the shards' best candidates are merged.
+The upper forest is grown on a bounded sample. Its leaves, the *cells*, decide where Spark sends
+each vector and each query. A cell is dealt into shards by a hash of the ids, so no cluster of
+vectors makes a task hot, and every shard has a forest of its own. Both levels measure against brute
+force how far a search must go to reach the wanted recall. Where queries would have to visit most
+cells anyway, as in small or structureless data, there is just one cell.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm import arrays
+from tillhouse.llm.batches import Columns, with_computed
 from tillhouse.llm.projection_forest import Forest
 from tillhouse.llm.shipping import ship_library
-from tillhouse.llm.tables import read_table
+from tillhouse.llm.tables import bounded_sample, lookup_table, read_table
 from tillhouse.session import materialize
 
 # Neither a shard nor a block of queries holds many more components than this: 32 MB of doubles.
 _BLOCK_COMPONENTS = 1 << 22
 _QUERIES_AT_ONCE = 1024
+_ROUTED_AT_ONCE = 1 << 16
+_LEAST_SAMPLES_PER_CELL = 16
+_FOUND_SCHEMA = "query_id long, vec_id long, score double"
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
 @dataclass(frozen=True)
 class ForestIndex:
-    """``forests`` has a row of ``shard`` and ``forest`` for each shard that holds any vector."""
+    """``forests`` has each ``cell`` and ``shard``'s ``forest``, and ``cells`` their ``parts``."""
 
+    router: Broadcast[Forest] | None
+    cells: DataFrame
     forests: DataFrame
-    shards: int
     k: int
 
     @classmethod
@@ -46,25 +54,36 @@ class ForestIndex:
         trees: int = 16,
         leaf_size: int = 64,
         shard_size: int = 16_384,
+        routing_trees: int = 4,
+        routing_sample: int = 65_536,
         id_column: str = "vec_id",
         vector_column: str = "embedding",
     ) -> ForestIndex:
         """Index every usable row, for searches of the ``k`` nearest with about this ``recall``.
 
+        The upper forest is grown on at most ``routing_sample`` rows, and each of its trees stores
+        every vector once.
+
         Rows without an id take no part, nor do vectors that are null, empty, zero or have a null
         or non-finite component. Shorter vectors count as padded with zeros. Repeated rows count
         once, other columns are ignored, and an empty table gives an index that finds nothing.
         """
         ship_library(vectors.sparkSession)
         usable = _usable(vectors, id_column, vector_column)
-        shards = _block_count(usable, shard_size)
-        grow = partial(_grow_shard, k=k, recall=recall, trees=trees, leaf_size=max(leaf_size, 2))
-        forests = (
-            usable.withColumn("shard", _block_of("id", shards))
-            .groupBy("shard")
-            .applyInArrow(lambda shard: grow(shard), "shard int, forest binary")
-        )
-        return cls(materialize(forests), shards, k)
+        level_recall = math.sqrt(recall)
+        router = _grow_router(usable, k, level_recall, routing_trees, shard_size, routing_sample)
+        shard_recall = level_recall if router else recall
+
+        def grow(shard: pa.Table) -> pa.Table:
+            random = np.random.default_rng(shard["shard"][0].as_py())
+            forest = Forest.grow(*_distinct_rows(shard), trees, max(leaf_size, 2), random)
+            stored = pa.array([forest.calibrated(k, shard_recall, random).to_bytes()], pa.binary())
+            return shard.select(["cell", "shard"])[:1].append_column("forest", stored)
+
+        placed, cells = _dealt(_routed(usable, router, Forest.leaves_holding), shard_size, "shard")
+        schema = "cell int, shard int, forest binary"
+        forests = placed.groupBy("cell", "shard").applyInArrow(grow, schema)
+        return cls(router, cells, materialize(forests), k)
 
     def search(
         self,
@@ -73,25 +92,30 @@ class ForestIndex:
         id_column: str = "vec_id",
         vector_column: str = "embedding",
     ) -> DataFrame:
-        """The ``k`` nearest found for each usable query: ``query_id``, ``rank``, ``vec_id``, ``score``.
+        """Each usable query's ``k`` nearest found: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
         The score is the inner product in double precision, and ties go to the smaller id. The row
-        with the query's own id is no candidate. Where rows share an id, their best score counts.
+        with the query's own id is no candidate.
         """
         usable = _usable(queries, id_column, vector_column)
-        blocks = _block_count(usable, block_size)
-        asking = usable.withColumn("block", _block_of("id", blocks))
-        asking = asking.withColumn("shard", _every(self.shards)).groupBy("shard", "block")
-        answering = self.forests.withColumn("block", _every(blocks)).groupBy("shard", "block")
-        search = partial(_search_shard, k=self.k + 1)
-        found = asking.cogroup(answering).applyInArrow(
-            lambda block, shard: search(block, shard), "query_id long, vec_id long, score double"
+        routed = _routed(usable, self.router, Forest.leaves_to_search)
+        blocked, busy_cells = _dealt(routed, block_size, "block")
+        asking = _for_every_part(blocked, self.cells, "shard")
+        answering = _for_every_part(self.forests, busy_cells, "block")
+        task, wanted = ["cell", "shard", "block"], self.k + 1
+        found = (
+            asking.groupBy(*task)
+            .cogroup(answering.groupBy(*task))
+            .applyInArrow(lambda block, shard: _search_shard(block, shard, wanted), _FOUND_SCHEMA)
         )
+        # A pair that meets in several cells has one score, and so one dense rank.
         nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        rank = F.dense_rank().over(nearest_first)
         return (
             found.where(F.col("query_id") != F.col("vec_id"))
-            .select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
+            .select("query_id", rank.alias("rank"), "vec_id", "score")
             .where(F.col("rank") <= self.k)
+            .distinct()
         )
 
 
@@ -106,49 +130,83 @@ def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     return typed.where(F.col("id").isNotNull() & finite & nonzero)
 
 
-def _block_count(rows: DataFrame, block_size: int) -> int:
+def _grow_router(
+    rows: DataFrame, k: int, recall: float, trees: int, shard_size: int, sample_size: int
+) -> Broadcast[Forest] | None:
+    """The upper forest, or None if visiting its cells would cost as much as visiting all rows."""
     count, dimensions = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
-    return math.ceil(max(1, count / block_size, count * (dimensions or 0) / _BLOCK_COMPONENTS))
-
-
-def _block_of(id_column: str, blocks: int) -> Column:
-    return F.pmod(F.xxhash64(id_column), F.lit(blocks)).cast("int")
-
-
-def _every(blocks: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-
-
-def _distinct_rows(rows: pa.Table, least_width: int = 0) -> tuple[np.ndarray, np.ndarray]:
-    """The ids and the matrix of zero-padded vectors, without repeated rows."""
-    ids, vectors = rows["id"].to_numpy(), rows["vector"].combine_chunks()
+    if count <= trees * shard_size:
+        return None
+    sample = bounded_sample(rows, min(sample_size, _BLOCK_COMPONENTS // dimensions), ["id"])
+    sample = sample.distinct().toArrow()
+    if len(sample) <= trees * _LEAST_SAMPLES_PER_CELL:
+        return None
+    share, random = len(sample) / count, np.random.default_rng(0)
+    cell_size = max(int(shard_size * share), _LEAST_SAMPLES_PER_CELL)
+    router = Forest.grow(*_distinct_rows(sample), trees, cell_size, random)
+    # In a sample, fewer neighbours span the distance that ``k`` of them span among all rows.
+    router = router.calibrated(math.ceil(k * max(share, 0.25)), recall, random)
+    pays_off = router.steps * trees < router.cuts.shape[1]
+    return rows.sparkSession.sparkContext.broadcast(router) if pays_off else None
+
+
+def _routed(
+    rows: DataFrame,
+    router: Broadcast[Forest] | None,
+    choose: Callable[[Forest, np.ndarray], np.ndarray],
+) -> DataFrame:
+    """A copy of each row for each ``cell`` that the upper forest chooses for it."""
+    if router is None:
+        # A plain constant would be folded into the joins on it, and leave them without a key.
+        return rows.withColumn("cell", F.explode(F.array(F.lit(0))))
+
+    def cells_of(vectors: pa.Array) -> Columns:
+        leaves = choose(router.value, _matrix(vectors, router.value.vectors.shape[1]))
+        chosen = leaves >= 0
+        return {"cell": arrays.lists(leaves[chosen], arrays.bounds_of(chosen.sum(axis=1)))}
+
+    routed = with_computed(rows, F.col("vector"), "cell array<int>", cells_of, _ROUTED_AT_ONCE)
+    return routed.withColumn("cell", F.explode("cell"))
+
+
+def _dealt(rows: DataFrame, size: int, part: str) -> tuple[DataFrame, DataFrame]:
+    """Deal each cell's rows into parts of bounded size; also return each ``cell``'s ``parts``."""
+    needed = F.greatest(1 / F.lit(size), F.max(F.size("vector")) / _BLOCK_COMPONENTS) * F.count("*")
+    cells = lookup_table(rows.groupBy("cell").agg(F.ceil(needed).cast("int").alias("parts")))
+    number = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
+    return rows.join(cells, "cell").withColumn(part, number).drop("parts"), cells
+
+
+def _for_every_part(rows: DataFrame, cells: DataFrame, part: str) -> DataFrame:
+    numbers = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    return rows.join(cells, "cell").withColumn(part, numbers).drop("parts")
+
+
+def _matrix(vectors: pa.Array, width: int | None = None) -> np.ndarray:
+    """The vectors, padded with zeros or cut to a width; by default that of the longest."""
     sizes = pc.list_value_length(vectors).to_numpy()
-    matrix = np.zeros((len(ids), max(sizes.max(), least_width)))
+    matrix = np.zeros((len(vectors), max(sizes.max(), width or 0)))
     matrix[np.arange(matrix.shape[1]) < sizes[:, None]] = vectors.flatten().to_numpy()
+    return matrix[:, :width]
+
+
+def _distinct_rows(rows: pa.Table, width: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and their ``_matrix``, without repeated rows."""
+    ids, matrix = rows["id"].to_numpy(), _matrix(rows["vector"].combine_chunks(), width)
     vector = arrays.packed_rows(matrix).dictionary_encode().indices.to_numpy()
     once = np.unique(np.column_stack([ids, vector]), axis=0, return_index=True)[1]
     return ids[once], matrix[once]
 
 
-def _grow_shard(shard: pa.Table, k: int, recall: float, trees: int, leaf_size: int) -> pa.Table:
-    random = np.random.default_rng(shard["shard"][0].as_py())
-    forest = Forest.grow(*_distinct_rows(shard), trees, leaf_size, random)
-    stored = forest.calibrated(k, recall, random).to_bytes()
-    return pa.table({"shard": shard["shard"][:1], "forest": pa.array([stored], pa.binary())})
-
-
 def _search_shard(block: pa.Table, shard: pa.Table, k: int) -> pa.Table:
     parts = [_FOUND.empty_table()]
     if len(block) and len(shard):
         forest = Forest.from_bytes(shard["forest"][0].as_py())
-        dimensions = forest.vectors.shape[1]
-        ids, queries = _distinct_rows(block, dimensions)
+        ids, queries = _distinct_rows(block, forest.vectors.shape[1])
         for start in range(0, len(ids), _QUERIES_AT_ONCE):
-            asking = queries[start : start + _QUERIES_AT_ONCE, :dimensions]
-            query, found, scores = forest.nearest(asking, k)
+            query, found, scores = forest.nearest(queries[start : start + _QUERIES_AT_ONCE], k)
             parts.append(pa.table([ids[start + query], found, scores], schema=_FOUND))
-    pairs = pa.concat_tables(parts).group_by(["query_id", "vec_id"], use_threads=False)
-    return pairs.aggregate([("score", "max")]).rename_columns({"score_max": "score"})
+    return pa.concat_tables(parts)
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""A forest of random-projection trees over one shard of vectors, for largest inner products.
+"""A forest of random-projection trees over vectors that fit in memory, for largest inner products.
 
 Vectors get one more coordinate that makes them all equally long, so that the largest inner product
 is also the smallest distance (Bachrach et al., RecSys 2014). Every split is at the median, which
@@ -34,6 +34,7 @@ class Forest:
     planes: np.ndarray
     cuts: np.ndarray
     rows: np.ndarray
+    longest: float
     steps: int = 1
 
     @classmethod
@@ -52,12 +53,12 @@ class Forest:
         by_row = np.argsort(row, kind="stable")
         id_bounds = arrays.bounds_of(np.bincount(row))
         distinct = vectors[by_row[id_bounds[:-1]]]
-        lengths = np.linalg.norm(distinct, axis=1)
-        spare = np.sqrt(1 - (lengths / lengths.max()) ** 2)
-        points = np.column_stack([distinct / lengths.max(), spare]).astype(np.float32)
+        longest = np.linalg.norm(distinct, axis=1).max()
+        points = _lifted(distinct, longest)
         depth = ((len(points) - 1) // leaf_size).bit_length()
         grown = [_grow_tree(points, depth, random) for _ in range(trees)]
-        return cls(distinct, ids[by_row], id_bounds, *map(np.stack, zip(*grown, strict=True)))
+        planes, cuts, rows = map(np.stack, zip(*grown, strict=True))
+        return cls(distinct, ids[by_row], id_bounds, planes, cuts, rows, longest)
 
     def calibrated(self, k: int, recall: float, random: np.random.Generator) -> Forest:
         """With as many steps as some of its own vectors need to reach this recall at ``k``."""
@@ -79,10 +80,23 @@ class Forest:
                 break
         return replace(self, steps=steps)
 
+    def leaves_holding(self, vectors: np.ndarray) -> np.ndarray:
+        """For any vectors, a row of the leaf that each tree would put them in."""
+        tree_count, leaf_count = self.cuts.shape
+        points, tree = _lifted(vectors, self.longest), np.arange(tree_count)
+        node = np.ones((len(points), tree_count), np.int64)
+        for _ in range(leaf_count.bit_length() - 1):
+            along = np.einsum("nd,ntd->nt", points, self.planes[tree, node])
+            node = 2 * node + (along > self.cuts[tree, node])
+        return tree * leaf_count + node - leaf_count
+
+    def leaves_to_search(self, queries: np.ndarray) -> np.ndarray:
+        """For each query, a row of the leaves that its search visits, padded with negatives."""
+        return np.hstack(list(islice(self._visits(queries), int(self.steps))))
+
     def nearest(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The ``k`` best ids found for each query, as arrays of query number, id and exact score."""
-        leaves = np.hstack(list(islice(self._visits(queries), int(self.steps))))
-        query, row = self._rerank(queries, leaves, k)
+        """Each query's ``k`` best ids found, as arrays of query number, id and exact score."""
+        query, row = self._rerank(queries, self.leaves_to_search(queries), k)
         # Unlike a matrix product, this gives a pair the same score wherever it stands.
         score = (queries[query] * self.vectors[row]).sum(axis=1)
         copies = np.minimum(np.diff(self.id_bounds)[row], k)
@@ -113,7 +127,7 @@ class Forest:
         sides. The cost is the sum of squared margins crossed, about the squared distance.
         """
         tree_count, leaf_count = self.cuts.shape
-        units = (queries / np.linalg.norm(queries, axis=1, keepdims=True)).astype(np.float32)
+        units = _unit_rows(queries).astype(np.float32)
         costs = np.zeros((len(queries), tree_count), np.float32)
         trees = np.broadcast_to(np.arange(tree_count), costs.shape)
         nodes = np.ones(costs.shape, np.int64)
@@ -134,7 +148,7 @@ class Forest:
     def _rerank(
         self, queries: np.ndarray, leaves: np.ndarray, k: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` best rows in each query's leaves. A leaf meets all its visitors in one product."""
+        """The ``k`` best rows in each query's leaves. A leaf meets all its visitors at once."""
         by_leaf = np.argsort(leaves, axis=None)
         visitor_bounds = np.searchsorted(leaves.ravel()[by_leaf], np.arange(self.cuts.size + 1))
         visitors = np.split(by_leaf // leaves.shape[1], visitor_bounds)[1:-1]
@@ -155,6 +169,17 @@ class Forest:
         return query, row
 
 
+def _unit_rows(vectors: np.ndarray) -> np.ndarray:
+    lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
+    return vectors / np.maximum(lengths, np.finfo(vectors.dtype).tiny)
+
+
+def _lifted(vectors: np.ndarray, longest: float) -> np.ndarray:
+    scaled = vectors / longest
+    spare = np.sqrt(np.maximum(1 - (scaled**2).sum(axis=1), 0))
+    return np.column_stack([scaled, spare]).astype(np.float32)
+
+
 def _grow_tree(
     points: np.ndarray, depth: int, random: np.random.Generator
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -168,8 +193,7 @@ def _grow_tree(
         starts, middles, sizes = halves[:-1:2], halves[1::2], np.diff(halves[::2])
         one = random.integers(sizes)
         other = (one + random.integers(1, sizes)) % sizes
-        lines = points[rows[starts + one]] - points[rows[starts + other]]
-        lines /= np.maximum(np.linalg.norm(lines, axis=1, keepdims=True), np.finfo(np.float32).tiny)
+        lines = _unit_rows(points[rows[starts + one]] - points[rows[starts + other]])
         node = arrays.owners(sizes)
         along = np.einsum("nd,nd->n", points[rows], lines[node])
         order = np.lexsort((along, node))
