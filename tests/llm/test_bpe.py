@@ -109,6 +109,7 @@ def test_the_digests_of_a_corpus_are_those_of_the_library(spark, archives, libra
     expected = []
     for doc_id, text in rows_of(corpus_table(archives["sample"], "documents"), "doc_id", "text"):
         ids = library_ids(library, text)
-        digests = [hashlib.sha256(part).hexdigest() for part in (np.array(ids, "<u4"), text.encode())]
+        contents = (np.array(ids, "<u4"), text.encode())
+        digests = [hashlib.sha256(content).hexdigest() for content in contents]
         expected.append((doc_id, len(ids), *digests))
     assert rows_of(bpe.bpe_digests(spark, archives["sample"])) == expected

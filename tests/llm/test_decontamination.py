@@ -18,10 +18,12 @@ def benchmark(spark, texts, ids=None):
 def test_spans_or_documents_are_removed(spark, either_join):
     leak = f"Café: {ITEM.upper().replace(' ', ', ')}! Then é tiny-item, and the rest."
     clean = ["one two three four five six seven eight nine", "ten eleven tiny", "item", None]
-    docs, items = documents(spark, [leak, *clean]).coalesce(1), benchmark(spark, [ITEM, "Tiny item"])
+    docs = documents(spark, [leak, *clean]).coalesce(1)
+    items = benchmark(spark, [ITEM, "Tiny item"])
     docs = with_clashes(docs.sortWithinPartitions("doc_id"))
     cut = decontamination.cut_contaminated_spans(docs, items)
-    assert rows_of(cut, "doc_id", "text") == list(enumerate(["Café: ! Then é , and the rest.", *clean]))
+    remainder = "Café: ! Then é , and the rest."
+    assert rows_of(cut, "doc_id", "text") == list(enumerate([remainder, *clean]))
     kept = decontamination.drop_contaminated(docs, items)
     assert rows_of(kept, "doc_id", "spans") == [(doc, "extra") for doc in range(1, 5)]
     assert kept.columns == cut.columns == docs.columns
@@ -30,7 +32,8 @@ def test_spans_or_documents_are_removed(spark, either_join):
 def test_odd_rows_have_defined_results(spark):
     items = benchmark(spark, [ITEM, ITEM, ITEM, "nameless", None, "?!"], [10, 9, 9, None, 1, 2])
     long = "filler " * 300_000 + ITEM
-    docs = documents(spark, [ITEM, None, "", "nameless", "nameless", "x", long], [None, 0, 1, 2, 2, 2, 3])
+    texts = [ITEM, None, "", "nameless", "nameless", "x", long]
+    docs = documents(spark, texts, [None, 0, 1, 2, 2, 2, 3])
     found = decontamination.find_contamination(with_clashes(docs), with_clashes(items))
     assert rows_of(found, "doc_id", "n_words", "n_hit", "item_ids") == [
         (None, 11, 11, [9, 10]),

@@ -1,13 +1,14 @@
-"""Word hashing, batching and the shared table steps."""
+"""Word hashing, batching, the shared table steps and the command line."""
 
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings, strategies
 from pyspark.sql import functions as F
 
-from tests.llm.support import plain_words
+from tests.llm.support import documents, plain_words
 from tests.support import columns, rows_of
 from tillhouse.llm import batches, tables
+from tillhouse.llm.__main__ import main
 from tillhouse.llm.words import Words
 
 TEXTS = strategies.lists(strategies.text("aAbÉé\0 \t\n\xa0", max_size=40), min_size=1)
@@ -69,3 +70,11 @@ def test_a_sample_bounds_large_strata_and_keeps_small_ones_whole(spark):
     rows = spark.range(10_000).withColumn("kind", F.col("id") < 50)
     sizes = dict(rows_of(tables.bounded_sample(rows, 200, ["id"], "kind").groupBy("kind").count()))
     assert sizes[True] == 50 and 150 < sizes[False] < 250
+
+
+def test_an_operator_runs_from_the_command_line(spark, tmp_path):
+    docs, items, output = (str(tmp_path / name) for name in ("docs", "items", "output"))
+    documents(spark, ["a leak here", "clean"]).write.parquet(docs)
+    columns(spark, item_id=[1], text=["leak"]).write.parquet(items)
+    main(["cut-leaks", docs, output, "--against", items], spark)
+    assert rows_of(spark.read.parquet(output)) == [(0, "a  here"), (1, "clean")]

@@ -6,7 +6,6 @@ import re
 from functools import reduce
 
 import pyarrow as pa
-import pytest
 from hypothesis import given, settings, strategies
 
 from tests.llm.support import corpus_table, prose, with_clashes
@@ -51,13 +50,14 @@ def test_markup_alone_rules_out_furniture():
     page = """<!doctype html><title>T</title><style>p {}</style><script>"<p>no</p>"</script>
         <form id=page><header><h1>Site</h1></header><nav>Menu</nav><div class=cookieNotice>Yum</div>
         <main class="has-sidebar"><article><header><h1>Head&shy;line &amp;amp; more</h1></header>
-        <P title="a > b">One <b>bold</b>ly\n\t said<br>thing<svg><text>icon</text></svg>.<!-- <p>x -->
+        <P title="a > b">One <b>bold</b>ly\n\t said<br>thing<svg><g>icon</g></svg>.<!-- <p>x -->
         <div class="ad-slot">Buy</div><p hidden>Secret<p>1 < 2 <span class=ad><span>A</span>d</span>
         <h2 id=related-work>Work</h2><ul><li>first<li>second</ul><form>Sign up</form>
         <section><article>A comment</article></section></article>
         <div id=comments><article><p>Another</article></div></main>
         <aside><article>Teaser</article></aside><footer>&copy;</footer></form>"""
-    expected = ["Head\xadline &amp; more", "One boldly said thing.", "1 < 2", "Work", "first", "second"]
+    opening = ["Head\xadline &amp; more", "One boldly said thing.", "1 < 2"]
+    expected = [*opening, "Work", "first", "second"]
     assert blocks(page) == expected
 
 

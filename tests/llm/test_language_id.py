@@ -38,7 +38,8 @@ def test_cross_entropy_follows_the_formula():
     counts = Counter(trigrams("abra cadabra") + trigrams("bärbar"))
     expected = np.mean([-np.log2(by_formula(counts, gram)) for gram in trigrams("bar zebra")])
     entropies, lengths = kneser_ney.cross_entropies([model], pa.array(["?", "BAR -- zebra"]))
-    assert entropies.ravel().tolist() == pytest.approx([0, expected]) and lengths.tolist() == [0, 10]
+    assert entropies.ravel().tolist() == pytest.approx([0, expected])
+    assert lengths.tolist() == [0, 10]
 
 
 def fitted(spark, languages):
@@ -74,9 +75,8 @@ def test_a_single_language_still_rejects_others(spark):
 def test_odd_rows_have_defined_results(spark, identifier):
     rng = random.Random(2)
     mostly_second = prose(rng, 5_000, "aa") + prose(rng, 200_000, "bb")
-    docs = with_clashes(
-        documents(spark, [None, "", "12 ́ ?!", "tarimo", "tarimo", mostly_second], [0, 1, 2, 3, 3, None])
-    )
+    texts = [None, "", "12 ́ ?!", "tarimo", "tarimo", mostly_second]
+    docs = with_clashes(documents(spark, texts, [0, 1, 2, 3, 3, None]))
     found = rows_of(identifier.identify(docs), "doc_id", "lang_pred", "rejected", "score")
     assert [row[1] for row in found] == ["bb", "und", "und", "und", "aa", "aa"]
     assert [row[2:] for row in found[1:4]] == [(True, 0.0)] * 3 and found[4] == found[5]

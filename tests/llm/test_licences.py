@@ -37,7 +37,7 @@ def test_files_state_a_licence_or_inherit_the_nearest(spark, either_join):
         ("app/vendored/z.c", None, "MIT", True),
         ("app/secret/LICENCE", "Ask us first.", UNRECOGNISED, False),
         ("app/secret/plan.md", "", UNRECOGNISED, True),
-        ("apple/notes.txt", "Long story. All rights reserved. The end.", ALL_RIGHTS_RESERVED, False),
+        ("apple/notes.txt", "A story. All rights reserved. The end.", ALL_RIGHTS_RESERVED, False),
         ("apple/pie.txt", "No notice.", None, None),
     ]
     found = rows_of(scan_licences(files(spark, *tree)), "path", "licence", "inherited")

@@ -45,7 +45,8 @@ def test_odd_sketches_estimate_high_similarities_closely(similarity):
     sketcher, own = Sketcher(), round(200 * (1 - similarity))
     unions = arrays.mix(np.arange(300 * 400)).reshape(300, 400)
     bounds = np.arange(301) * (400 - own)
-    samples = [sketcher.min_hashes(sets.ravel(), bounds) for sets in (unions[:, own:], unions[:, :-own])]
+    sides = (unions[:, own:], unions[:, :-own])
+    samples = [sketcher.min_hashes(sets.ravel(), bounds) for sets in sides]
     counts = odd_bits(*map(sketcher.odd_sketches, samples))
     errors = np.array([sketcher.estimated_similarity(count) for count in counts]) - similarity
     assert abs(errors.mean()) < 0.005 and errors.std() < 0.06 * (1 - similarity) ** 0.5
@@ -53,7 +54,7 @@ def test_odd_sketches_estimate_high_similarities_closely(similarity):
     assert np.equal(*map(sketcher.band_keys, samples)).any(axis=1).all()
 
 
-@pytest.mark.parametrize("block_documents", [near_dedup.BLOCK_DOCUMENTS, 12])
+@pytest.mark.parametrize("block_documents", [near_dedup.BLOCK_DOCUMENTS, 12, 2])
 def test_components_match_all_pairs_however_groups_are_split(spark, block_documents):
     rng = random.Random(0)
     originals, passage = [words(rng, 100) for _ in range(3)], " ".join(words(rng, 60))
@@ -78,6 +79,21 @@ def test_a_large_group_of_near_copies_takes_work_in_proportion(spark):
     assert shuffled[1] < 5 * shuffled[0]
 
 
+@pytest.mark.parametrize("own_words", [20, 40])
+def test_a_crowd_that_shares_a_passage_takes_work_in_proportion(spark, own_words):
+    passage, shuffled = numbered(0, 84), []
+    for size in (500, 2000):
+        starts = range(100, 100 + size * own_words, own_words)
+        texts = [f"{passage} {numbered(start, start + own_words)}" for start in starts]
+        docs = documents(spark, [*texts, *(f"{text} too" for text in texts[::10]), passage])
+        with measured_work(spark) as work:
+            kept = near_dedup.drop_near_duplicates(docs, None, 10).count()
+        # With twenty words of its own, a text is like the bare passage but like no other.
+        assert kept == (1 if own_words == 20 else size + 1)
+        shuffled.append(work["shuffled"])
+    assert shuffled[1] < 5 * shuffled[0]
+
+
 def test_odd_rows_have_defined_results(spark, either_join):
     long = numbered(1000, 201_000)
     cases = [
@@ -109,4 +125,5 @@ def test_an_empty_table_has_no_components(spark):
 
 def test_the_components_of_a_corpus_match_all_pairs(spark, archives):
     texts = dict(rows_of(corpus_table(archives["sample"], "documents"), "doc_id", "text"))
-    assert rows_of(near_dedup.near_duplicate_documents(spark, archives["sample"])) == by_all_pairs(texts)
+    found = near_dedup.near_duplicate_documents(spark, archives["sample"])
+    assert rows_of(found) == by_all_pairs(texts)

@@ -34,8 +34,10 @@ def test_em_recovers_the_accuracies_of_labellers_without_any_label(spark):
     labellers = {name: F.col(name) for name in planted}
     model = LabelModel.fit(rows, labellers)
     assert model.good_share == pytest.approx(0.8, abs=0.02)
-    assert model.accuracies == {name: pytest.approx(pair, abs=0.03) for name, pair in planted.items()}
-    assert rows.where((model.posterior(labellers) > 0.5) == F.col("truth")).count() > 0.92 * len(truth)
+    for name, accuracies in planted.items():
+        assert model.accuracies[name] == pytest.approx(accuracies, abs=0.03)
+    is_right = (model.posterior(labellers) > 0.5) == F.col("truth")
+    assert rows.where(is_right).count() > 0.92 * len(truth)
 
 
 def test_measures_of_a_hand_made_text(spark):
@@ -48,7 +50,8 @@ def test_measures_of_a_hand_made_text(spark):
 def test_new_and_odd_texts_are_scored(spark):
     rng = random.Random(0)
     texts = [prose(rng, 80) if n % 5 else junk(rng) for n in range(600)] + [None, ""]
-    classifier = QualityClassifier.fit(with_clashes(documents(spark, texts)), training_documents=400)
+    training = with_clashes(documents(spark, texts))
+    classifier = QualityClassifier.fit(training, training_documents=400)
     good, long = prose(rng, 50), prose(rng, 300_000)
     texts = [good, good, long, junk(rng), good + " #$%" * 9000, None, "", " \n"]
     docs = with_clashes(documents(spark, texts, [None, *range(7)]))

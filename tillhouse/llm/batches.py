@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import pairwise
 
@@ -16,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.llm import arrays
 from tillhouse.llm.shipping import ship_library
+from tillhouse.llm.tables import spare_name
 from tillhouse.session import configure
 
 Columns = Mapping[str, np.ndarray | pa.Array | Sequence[object]]
@@ -27,11 +27,6 @@ _BATCH_BYTES = 4 << 20
 _PENDING_COUNTS = 1 << 20
 
 
-def text_of(column: str) -> Column:
-    """A column as valid UTF-8 text, with null read as empty."""
-    return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
-
-
 def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[slice]:
     """Runs of whole texts or lists that hold about ``size`` bytes or elements, or one long row.
 
@@ -136,11 +131,6 @@ def summed_counts(parts: Iterable[Columns]) -> Iterator[Columns]:
         yield summed(pending)
 
 
-def spare_name() -> str:
-    """A column name that no input has."""
-    return f"_{uuid.uuid4().hex}"
-
-
 def _batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     def typed(values: object, kind: pa.DataType) -> pa.Array:
         return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)

@@ -19,18 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm import arrays
-from tillhouse.llm.batches import (
-    Columns,
-    map_batches,
-    summed_counts,
-    text_of,
-    text_slices,
-    with_computed,
-)
+from tillhouse.llm.batches import Columns, map_batches, summed_counts, text_slices, with_computed
 from tillhouse.llm.bpe_vocabulary import Vocabulary
 from tillhouse.llm.bpe_words import split_words
 from tillhouse.llm.shipping import MappedArrays
-from tillhouse.llm.tables import most_frequent, read_table
+from tillhouse.llm.tables import most_frequent, read_table, text_of
 from tillhouse.llm.transducer import Transducer
 from tillhouse.session import materialize_as_table
 

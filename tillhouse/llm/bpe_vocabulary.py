@@ -35,7 +35,7 @@ class Vocabulary:
 
     @classmethod
     def load(cls, path: str) -> Vocabulary:
-        """Read a tokenizer file of the tokenizers library. Only plain byte-level BPE is accepted."""
+        """Read a file of the tokenizers library. Only plain byte-level BPE is accepted."""
         definition = json.loads(Path(path).read_text(encoding="utf-8"))
         if not _is_plain_byte_level(definition):
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
@@ -61,7 +61,7 @@ class Vocabulary:
         )
 
     def merge(self, words: pa.Array) -> pa.Array:
-        """The ids of each word: its bytes, after merging the lowest-ranked pair until none is left."""
+        """Each word's ids: its bytes, after merging the lowest-ranked pair until none is left."""
         sizes = pc.binary_length(words).to_numpy()
         is_special = pc.is_in(words, pa.array(self.specials, pa.binary()))
         alone = (sizes > _LONG_WORD_BYTES) | is_special.to_numpy(zero_copy_only=False)
@@ -139,5 +139,5 @@ def _is_plain_byte_level(definition: dict) -> bool:
         and not splitter.get("add_prefix_space")
         and not definition.get("normalizer")
         and not any(map(model.get, model_options))
-        and not any(token.get(name) for token in definition["added_tokens"] for name in token_options)
+        and not any(any(map(token.get, token_options)) for token in definition["added_tokens"])
     )

@@ -16,15 +16,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm import arrays
-from tillhouse.llm.batches import (
-    Columns,
-    map_batches,
+from tillhouse.llm.batches import Columns, map_batches, text_slices, with_computed
+from tillhouse.llm.tables import (
+    attach,
+    document_key,
+    lookup_table,
+    named,
+    read_table,
     spare_name,
     text_of,
-    text_slices,
-    with_computed,
 )
-from tillhouse.llm.tables import attach, document_key, lookup_table, named, read_table
 from tillhouse.llm.words import Words, folding
 from tillhouse.session import materialize_as_table
 
@@ -85,7 +86,7 @@ class WindowSet:
 
     @classmethod
     def gather(cls, windows: DataFrame) -> WindowSet:
-        """From a stored table of ``hash`` and ``width``. Its size is bounded whatever the table's."""
+        """From a stored table of ``hash`` and ``width``. However long that is, this is bounded."""
         count, widths = windows.agg(F.count("*"), F.collect_set("width")).first()
         bits = min(count.bit_length() + _SPARE_BITMAP_BITS, _MAX_BITMAP_BITS)
         cells = (

@@ -3,9 +3,9 @@
 Components need only a spanning forest, so two members that are connected already are never compared
 and a group of ``n`` near copies costs about ``n`` comparisons. No task holds more than two blocks:
 
-1. A large group is dealt into blocks, and a few *anchors* are copied into all of them. Each block is
+1. A large group is dealt into blocks, and a few *anchors* are copied into them all. Each block is
    connected by itself. The members that reach the most popular anchor are the group's *core*.
-2. The rest are compared with each other and with the core, two blocks at a time, so no link is lost.
+2. The rest are compared with each other and with the core, two blocks at a time: no link is lost.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm import arrays
 from tillhouse.llm.batches import Columns, map_batches, whole_groups
-from tillhouse.llm.tables import lookup_table
+from tillhouse.llm.tables import lookup_table, named
 from tillhouse.session import materialize_as_table
 
 # Given two arrays of row numbers, says which pairs are related. Within a tile, the left is one row.
@@ -35,22 +35,23 @@ _TILE = ["group", "low_block", "high_block"]
 def spanning_links(members: DataFrame, relation: Relation, block_weight: int) -> DataFrame:
     """Links of ``id`` and ``root`` that connect exactly what the relation connects within groups.
 
-    ``members`` has the long columns ``group``, ``id`` and ``weight``, and whatever the relation
-    reads. A block's weights add up to about ``block_weight``.
+    ``members`` is a stored table of the long columns ``group``, ``id`` and ``weight``, and whatever
+    the relation reads. A block's weights add up to about ``block_weight``.
     """
-    members = materialize_as_table(members)
-    large = lookup_table(
-        members.groupBy("group")
-        .agg(F.ceil(F.sum("weight") / block_weight).alias("blocks"), F.count("*").alias("size"))
-        .where(F.col("blocks") > 1)
-    )
+    figures = {
+        "blocks": F.ceil(F.sum("weight") / block_weight),
+        "size": F.count("*"),
+        "lightest": F.min(F.struct("weight", "id"))["id"],
+    }
+    large = lookup_table(members.groupBy("group").agg(*named(figures)).where(F.col("blocks") > 1))
     blocks = F.coalesce("blocks", F.lit(1))
     spacing = F.greatest(F.floor(F.col("size") / _ANCHORS), 4 * blocks)
-    is_anchor = F.pmod(F.xxhash64("id"), spacing) == 0
+    # The lightest member has the least text of its own, so it is the likeliest to reach others.
+    is_anchor = (F.pmod(F.xxhash64("id"), spacing) == 0) | (F.col("id") == F.col("lightest"))
     placed = members.join(large, "group", "left").select(
         *members.columns,
         F.col("id").alias("label"),
-        (~is_anchor).cast("long").alias("side"),
+        F.when(is_anchor, 0).otherwise(1).alias("side"),
         F.explode(F.when(is_anchor, _all(blocks)).otherwise(F.array(_one(blocks)))).alias("block"),
     )
     within_blocks = placed.withColumns({"low_block": F.col("block"), "high_block": F.col("block")})
@@ -116,10 +117,13 @@ def _links_in_tiles(batches: Iterator[pa.RecordBatch], relation: Relation) -> It
         _, firsts, label_number = np.unique(labelled, return_index=True, return_inverse=True)
         roots = _connect(firsts[label_number], tile, sides, relation(batch, tile))
         moved = firsts[roots[firsts] != firsts]
-        yield {"group": batch["group"].take(moved), "id": labels[moved], "root": labels[roots[moved]]}
+        groups = batch["group"].take(moved)
+        yield {"group": groups, "id": labels[moved], "root": labels[roots[moved]]}
 
 
-def _connect(roots: np.ndarray, tile: np.ndarray, sides: np.ndarray, related: Related) -> np.ndarray:
+def _connect(
+    roots: np.ndarray, tile: np.ndarray, sides: np.ndarray, related: Related
+) -> np.ndarray:
     """The first row of each row's component, given those that are known to be connected.
 
     In each pass, the first waiting row of every tile meets the others and leaves.

@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm import wrappers
-from tillhouse.llm.batches import Columns, map_batches, spare_name, text_of, with_computed
+from tillhouse.llm.batches import Columns, map_batches, with_computed
 from tillhouse.llm.html_tokens import tokenize
 from tillhouse.llm.main_content import main_blocks
-from tillhouse.llm.tables import attach, read_table
+from tillhouse.llm.tables import attach, read_table, spare_name, text_of
 
 _HOST = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
 _SALTS = 64

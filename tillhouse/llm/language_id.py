@@ -17,17 +17,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm import arrays
-from tillhouse.llm.batches import (
-    Columns,
-    map_batches,
+from tillhouse.llm.batches import Columns, map_batches, summed_counts, text_slices, with_computed
+from tillhouse.llm.kneser_ney import CharacterModel, Grams, cross_entropies
+from tillhouse.llm.tables import (
+    bounded_sample,
+    in_fold,
+    most_frequent,
+    read_table,
     spare_name,
-    summed_counts,
     text_of,
-    text_slices,
-    with_computed,
 )
-from tillhouse.llm.kneser_ney import CharacterModel, Grams, cross_entropies
-from tillhouse.llm.tables import bounded_sample, in_fold, most_frequent, read_table
 from tillhouse.session import materialize_as_table
 
 UNDETERMINED = "und"
@@ -228,4 +227,5 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from three quarters of them; the rest is held out."""
     docs = read_table(spark, data_dir, "documents").withColumn("held_out", in_fold("doc_id", 4, 2))
     identified = LanguageIdentifier.fit(docs.where(~F.col("held_out"))).identify(docs)
-    return identified.select("doc_id", "held_out", "lang_pred", "score", "cross_entropy", "rejected")
+    verdict = ["lang_pred", "score", "cross_entropy", "rejected"]
+    return identified.select("doc_id", "held_out", *verdict)

@@ -10,9 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import spare_name
 from tillhouse.llm.licence_templates import ALL_RIGHTS_RESERVED, default_templates
-from tillhouse.llm.tables import attach, document_key, lookup_table, named
+from tillhouse.llm.tables import attach, document_key, lookup_table, named, spare_name
 from tillhouse.operators.frames import constant_rows
 from tillhouse.session import materialize_as_table
 
@@ -104,7 +103,7 @@ def _stated_licences(
 
 
 def _best_templates(passages: DataFrame, templates: DataFrame) -> DataFrame:
-    """For each ``passage`` that shares a term with a template: ``licence`` and cosine ``distance``."""
+    """The nearest ``licence`` and its cosine ``distance``, for passages that share any term."""
     templates = templates.select("licence", "text").dropna().distinct()
     licences = templates.select("licence").distinct().count()
     numbered = templates.withColumn("template", F.xxhash64("licence", "text"))
@@ -135,7 +134,9 @@ def _term_counts(texts: DataFrame, *keys: str) -> DataFrame:
     spelled = F.regexp_replace(F.lower("text"), r"licen[sc]ed?", "license")
     spelled = F.regexp_replace(spelled, r"(?<=\d)\.0\b", "")
     words = F.regexp_extract_all(spelled, F.lit(r"\p{L}+?(?=v\d)|\p{L}+|\d+(?:\.\d+)?"), 0)
-    pairs = F.transform("words", lambda word, at: F.concat(word, F.lit(" "), F.get("words", at + 1)))
+    pairs = F.transform(
+        "words", lambda word, place: F.concat(word, F.lit(" "), F.get("words", place + 1))
+    )
     return (
         texts.select(*keys, words.alias("words"))
         .select(*keys, F.explode(F.concat("words", F.array_compact(pairs))).alias("term"))

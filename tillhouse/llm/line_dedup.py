@@ -6,14 +6,12 @@ loses, and not at all while those positions are few enough to broadcast.
 
 from __future__ import annotations
 
-from string import ascii_lowercase, ascii_uppercase
+from string import ascii_lowercase, ascii_uppercase, whitespace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import spare_name
-from tillhouse.llm.tables import attach, document_key, lookup_table, named, read_table
-from tillhouse.llm.words import WHITE_SPACE
+from tillhouse.llm.tables import attach, document_key, lookup_table, named, read_table, spare_name
 from tillhouse.session import materialize_as_table
 
 LINE_DEDUP_DIGESTS_SQL = r"""
@@ -61,7 +59,7 @@ def drop_common_lines(
     hashed = materialize_as_table(
         docs.select(*named(key), lines.alias("lines"))
         .select(*key, F.posexplode("lines").alias("position", "line"))
-        .withColumn("line", F.btrim("line", F.lit(WHITE_SPACE.decode())))
+        .withColumn("line", F.btrim("line", F.lit(whitespace)))
         .where(F.length("line") >= min_length)
         .withColumn("line", _ascii_lower(F.col("line")))
         .select(*key, "position", F.xxhash64("line"), F.xxhash64(F.lit(1), "line"))

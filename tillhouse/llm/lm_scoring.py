@@ -23,16 +23,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import or_zero
 from tillhouse.llm import arrays
-from tillhouse.llm.batches import (
-    Columns,
-    map_batches,
-    summed_counts,
-    text_of,
-    text_slices,
-    with_computed,
-)
+from tillhouse.llm.batches import Columns, map_batches, summed_counts, text_slices, with_computed
 from tillhouse.llm.maxent import OUTCOMES, MaxEnt
-from tillhouse.llm.tables import in_fold, most_frequent, read_table
+from tillhouse.llm.tables import in_fold, most_frequent, read_table, text_of
 from tillhouse.llm.words import Words
 from tillhouse.session import materialize_as_table
 
@@ -138,7 +131,7 @@ class _Head:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``counts`` is the stored table of all ``distinct_tokens``, which add up to ``total_tokens``."""
+    """``counts`` is the stored table of the ``distinct_tokens``, ``total_tokens`` in all."""
 
     counts: DataFrame
     total_tokens: int
@@ -249,7 +242,7 @@ def _parts(texts: pa.Array, head: _Head, maxent: MaxEnt) -> Columns:
 
 
 def document_log_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's log10 probability under a model of four fifths of them; the rest is held out."""
+    """Every document's log10 probability, learned from four fifths; the rest is held out."""
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold("doc_id", 5, 1)
     model = LanguageModel.fit(docs.where(~held_out))
     return model.score(docs).select(

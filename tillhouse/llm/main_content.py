@@ -11,7 +11,7 @@ from tillhouse.llm.wrappers import TEXT, Term, align, checksum
 
 _PROSE_TAGS = HEADINGS | {"p", "pre", "blockquote"}
 _MENU_LINK_SHARE = 0.5
-# The share of a page's changing text that makes a marked article, or an unmarked part, the main one.
+# The share of a page's changing text that makes a marked article, or another part, the main one.
 _ARTICLE_SHARE = 0.25
 _DOMINANT_SHARE = 0.7
 # How many pages must agree on a text before it is taken for part of the template.

@@ -5,6 +5,9 @@
 3. Within each band's bucket, sketches decide who may be similar. The components of those links are
    *neighbourhoods*: no true link leaves one.
 4. Only the texts in neighbourhoods are fetched, and links are confirmed on their full sets.
+
+A *crowd*, a group of many blocks, could make either comparison quadratic. So a crowded bucket joins
+a neighbourhood as it is, and a crowded neighbourhood is first split by an exact prefix filter.
 """
 
 from __future__ import annotations
@@ -18,16 +21,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm import arrays
-from tillhouse.llm.batches import Columns, spare_name, text_of, with_computed
+from tillhouse.llm.batches import Columns, with_computed
 from tillhouse.llm.group_links import Related, spanning_links
 from tillhouse.llm.odd_sketches import Sketcher, odd_bits
-from tillhouse.llm.tables import attach, lookup_table, read_table
+from tillhouse.llm.prefix_filter import prefix_links
+from tillhouse.llm.tables import attach, lookup_table, read_table, spare_name, text_of
 from tillhouse.operators.graphs import connected_components
+from tillhouse.operators.joins import join_summary
 from tillhouse.session import materialize_as_table
 
 BLOCK_DOCUMENTS = 4096
-# In blocks of texts, a document weighs one and another one for each so many bytes.
-_BYTES_PER_WEIGHT = 1024
+_CROWD_BLOCKS = 8
+# In blocks of texts, a document weighs its bytes and this many more.
+_DOCUMENT_BYTES = 1024
 _SCHEMA = "n_shingles long, fingerprint binary, bands array<long>, sketch binary"
 
 
@@ -89,17 +95,42 @@ def _duplicates(
     originals = marked.where(is_original)
     sketches = originals.select("id", "n_shingles", "sketch")
 
-    buckets = _shared_buckets(originals).join(sketches, "id").withColumn("weight", F.lit(1))
-    nearby = connected_components(spanning_links(buckets, partial(_may_match, sketcher), block))
-    neighbours = nearby.union(nearby.select("root", "root").distinct()).toDF("id", "group")
+    buckets = _shared_buckets(originals)
+    is_crowded = F.col("count") > _CROWD_BLOCKS * block
+    members = buckets.where(~is_crowded).select("group", "id", F.lit(1).alias("weight"))
+    members = materialize_as_table(members.join(sketches, "id"))
+    likely = spanning_links(members, partial(_may_match, sketcher), block)
+    crowded = buckets.where(is_crowded)
+    firsts = crowded.groupBy("group").agg(F.min("id").alias("first"))
+    unchecked = join_summary(crowded, firsts, ["group"]).select("id", "first")
+    neighbours = _groups(likely.union(unchecked))
 
-    weight = 1 + F.floor(F.octet_length("text") / _BYTES_PER_WEIGHT)
     suspects = texts.join(lookup_table(neighbours), "id").join(sketches, "id")
-    links = spanning_links(suspects.withColumn("weight", weight), partial(_match, sketcher), block)
+    suspects = suspects.withColumn("weight", F.octet_length("text") + _DOCUMENT_BYTES)
+    block_bytes = block * _DOCUMENT_BYTES
+    suspects = _with_crowds_split(materialize_as_table(suspects), sketcher, block_bytes)
+    links = spanning_links(suspects, partial(_match, sketcher), block_bytes)
     copies = marked.where(~is_original).select("id", "original")
     return summaries, connected_components(links.union(copies))
 
 
+def _groups(links: DataFrame) -> DataFrame:
+    """The ``group`` of each linked ``id``."""
+    others = connected_components(links)
+    return others.union(others.select("root", "root").distinct()).toDF("id", "group")
+
+
+def _with_crowds_split(suspects: DataFrame, sketcher: Sketcher, block_bytes: int) -> DataFrame:
+    weights = suspects.groupBy("group").agg(F.sum("weight").alias("weight"))
+    crowds = weights.where(F.col("weight") > _CROWD_BLOCKS * block_bytes).select("group")
+    if crowds.isEmpty():
+        return suspects
+    crowds = lookup_table(crowds)
+    crowded = suspects.join(crowds, "group", "left_semi").drop("group")
+    regrouped = crowded.join(_groups(prefix_links(crowded, sketcher)), "id")
+    return materialize_as_table(suspects.join(crowds, "group", "left_anti").unionByName(regrouped))
+
+
 def _summarise(texts: pa.Array, sketcher: Sketcher) -> Columns:
     members, bounds = sketcher.shingle_sets(texts)
     samples = sketcher.min_hashes(members, bounds)
@@ -115,10 +146,10 @@ def _summarise(texts: pa.Array, sketcher: Sketcher) -> Columns:
 
 
 def _shared_buckets(originals: DataFrame) -> DataFrame:
-    """The ``id`` and ``group`` of each band key that another document has too."""
+    """Each ``id`` with the band keys that others have too: their ``group`` and its ``count``."""
     banded = originals.select("id", F.explode("bands").alias("group"))
-    shared = banded.groupBy("group").count().where(F.col("count") > 1).select("group")
-    return banded.join(materialize_as_table(shared), "group", "left_semi")
+    shared = banded.groupBy("group").count().where(F.col("count") > 1)
+    return materialize_as_table(banded.join(materialize_as_table(shared), "group"))
 
 
 def _may_match(sketcher: Sketcher, batch: pa.RecordBatch, _tiles: np.ndarray) -> Related:
@@ -154,7 +185,8 @@ def _match(sketcher: Sketcher, batch: pa.RecordBatch, tiles: np.ndarray) -> Rela
             left, right = left[close], right[close]
             of_left = shingles_of(np.unique(left))
             marked[of_left] = True
-            shared = arrays.row_sums(marked[shingles_of(right)], arrays.bounds_of(sizes[right]), int)
+            is_shared = marked[shingles_of(right)]
+            shared = arrays.row_sums(is_shared, arrays.bounds_of(sizes[right]), int)
             marked[of_left] = False
             union = sizes[left] + sizes[right] - shared
             close[close] = _reaches(shared, union, sketcher.similarity)

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.llm import arrays
-from tillhouse.llm.batches import Columns, map_batches, text_of, text_slices, with_computed
-from tillhouse.llm.tables import bounded_sample, read_table
+from tillhouse.llm.batches import Columns, map_batches, text_slices, with_computed
+from tillhouse.llm.tables import bounded_sample, read_table, text_of
 from tillhouse.llm.weak_labels import SHAPES, LabelModel, default_labellers, with_measures
 from tillhouse.llm.words import Words
 from tillhouse.session import materialize_as_table

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import operator
+import uuid
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import spare_name
 from tillhouse.session import configure, materialize_as_table
 
 BROADCAST_BYTES = 16 << 20
@@ -22,6 +22,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return configure(spark).read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
 
 
+def text_of(column: str) -> Column:
+    """A column as valid UTF-8 text, with null read as empty."""
+    return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
+
+
+def spare_name() -> str:
+    """A column name that no input has."""
+    return f"_{uuid.uuid4().hex}"
+
+
 def in_fold(id_column: str, folds: int, fold: int) -> Column:
     """Whether the CRC-32 of a row's id, as text, leaves this remainder; false without an id."""
     return (F.crc32(F.col(id_column).cast("string")) % folds).eqNullSafe(fold)
@@ -63,14 +73,14 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
 
 
 def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
-    """The rows of a stored table with the highest ``count``: at most ``limit``, never part of a tie.
+    """The rows of a stored table with the highest ``count``: at most ``limit``, ties kept whole.
 
     The cut is read off a histogram, which has under ``sqrt(2 * total)`` bars, so nothing is sorted.
     """
     from_the_top = Window.partitionBy(F.lit(0)).orderBy(F.desc("count"))
     bars = counts.groupBy("count").agg(F.count("*").alias("rows"))
-    fitting = bars.withColumn("rows", F.sum("rows").over(from_the_top)).where(F.col("rows") <= limit)
-    lowest = fitting.agg(F.min("count")).first()[0]
+    bars = bars.withColumn("rows", F.sum("rows").over(from_the_top))
+    lowest = bars.where(F.col("rows") <= limit).agg(F.min("count")).first()[0]
     return counts.where(F.col("count") >= F.lit(lowest))
 
 

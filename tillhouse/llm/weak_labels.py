@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm import arrays
-from tillhouse.llm.batches import Columns, text_of, with_computed
+from tillhouse.llm.batches import Columns, with_computed
+from tillhouse.llm.tables import text_of
 from tillhouse.llm.words import WHITE_SPACE, Words, folding
 
 # Three to this power bounds the number of vote patterns that a fit gathers.

@@ -126,7 +126,7 @@ def absorb(term: Term, other: Term) -> None:
 
 
 def align(left: list[Term], right: list[Term]) -> list[tuple[Term | None, Term | None]]:
-    """Pair two sequences' terms in order. After a mismatch, skip as few as lead to a match again."""
+    """Pair two sequences' terms in order. After a mismatch, skip as few as lead to a match."""
     if _kinds(left) == _kinds(right):
         return list(zip(left, right, strict=True))
     left, right = _grouped_like(left, right), _grouped_like(right, left)
@@ -229,7 +229,7 @@ def _with_groups(terms: list[Term]) -> list[Term]:
 
 
 def _grouped_like(terms: list[Term], others: list[Term]) -> list[Term]:
-    """Bracket the runs that the other side has as groups: they repeat there, and occur once here."""
+    """Bracket the runs that the other side has as groups: they repeat there, but not here."""
     groups = (other.children for other in others if other.is_group)
     for unit in dict.fromkeys(tuple(_kinds(group)) for group in groups if len(group) > 1):
         kinds, grouped, at = tuple(_kinds(terms)), [], 0
