@@ -20,7 +20,7 @@ from tillhouse.session import materialize_as_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that have no letter, or that are in none of the languages labelled in ``lang``."""
+    """Drop the texts that have no letter, or are in none of the languages labelled in ``lang``."""
     return LanguageIdentifier.fit(docs).drop_rejected(docs)
 
 
@@ -40,7 +40,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share ten words in a row, or a whole short item, with the benchmark."""
+    """Drop the documents that share ten words in a row, or a short item, with the benchmark."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
