@@ -96,6 +96,7 @@ def test_anything_but_one_complete_json_object_is_null(spark):
     texts = ['{"a": "x", "b"', '{"a": "x"} y', '{"a": 1},{"a": 2}', '{"a": 1},{}]}', "{'a': 1}"]
     texts += ['{"a": NaN}', '{"a": 01}', '{"a": 1.}', "{12: 3}", '{"a": "\\q", "b": 1}']
     texts += ['[{"a": 1}]', "null", '"a"', '""', "7", "", None]
+    texts += ['{"a": "x"},{"_seal_of_text": "end"}]} junk', '{}],"items":[{},{"a": "x"}']
     assert parse_objects(spark, texts) == [None] * len(texts)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-_END_MARK = "_end_of_text"
+_SEAL = "_seal_of_text"
 _UP_TO_A_NUMBER = r'(?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 
@@ -27,24 +27,28 @@ def parse_object(text: Column, schema: StructType) -> Column:
     """The text as a struct with the fields of ``schema``, or null unless it is one JSON object.
 
     ``from_json`` alone returns the readable part of a cut-off object and ignores whatever follows
-    a complete one. So the text is parsed as the first of two array elements: it is sound exactly
-    if the parser reaches the marker in second place without complaint.
+    a complete one. So the text is parsed as the middle one of three array elements: it is sound
+    exactly if the parser finds a seal on either side without complaint. The seal is a digest of the
+    text, which the text therefore cannot contain.
     """
-    element = StructType([*schema.fields, StructField(_END_MARK, StringType())])
+    element = StructType([*schema.fields, StructField(_SEAL, StringType())])
     frame = StructType().add("items", ArrayType(element)).add("fault", StringType())
+    digest = F.sha2(text, 256)
+    template = f'{{"items":[{{"{_SEAL}":"%1$s"}},%2$s,{{"{_SEAL}":"%1$s"}}]}}'
     parsed = F.from_json(
-        F.concat(F.lit('{"items":['), quote_numbers(text), F.lit(f',{{"{_END_MARK}":"end"}}]}}')),
+        F.format_string(template, digest, quote_numbers(text)),
         frame,
         {**STRICT_JSON, "columnNameOfCorruptRecord": "fault"},
     )
 
-    def first_if_sound(framed: Column) -> Column:
-        items = framed["items"]
-        marked = (F.size(items) == 2) & (F.get(items, 1)[_END_MARK] == "end")
-        return F.when(framed["fault"].isNull() & marked, F.get(items, 0).dropFields(_END_MARK))
+    def middle_if_sound(framed: Column) -> Column:
+        first, middle, last = (F.get(framed["items"], place) for place in range(3))
+        sealed = (first[_SEAL] == digest) & (last[_SEAL] == first[_SEAL])
+        is_sound = framed["fault"].isNull() & (F.size(framed["items"]) == 3) & sealed
+        return F.when(is_sound, middle.dropFields(_SEAL))
 
     # Binding the parse to a lambda variable keeps the optimizer from repeating it for each use.
-    return F.transform(F.array(parsed), first_if_sound)[0]
+    return F.transform(F.array(parsed), middle_if_sound)[0]
 
 
 def encode_object(names: Sequence[str]) -> Column:
