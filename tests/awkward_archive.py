@@ -33,6 +33,7 @@ DELAYS = [
     for minutes in (-15, 0, 0, 15, 20, 30, 45, 60, 75, 120, 24 * 60, 48 * 60, 72 * 60)
     for micros in (0, 0, 0, 1, -1)
 ]
+SCHEDULE_STEPS = [timedelta(minutes=15), timedelta(hours=1), timedelta(days=1)]
 ODD_TEXT = ["", " ", "a,b", 'say "hi"', "two\nlines", "cr\r\nlf", "lone\rcr", "back\\", "Ünï😀", "#"]
 UNREADABLE = ["", " ", "n/a", "NaN", "Infinity", "12,50", "31/12/2025"]
 FAR_OFF = ["0001-01-03", "1582-10-10", "1969-12-31T23:59:59.5", "9999-11-25T10:00:00+14:00"]
@@ -84,6 +85,7 @@ def write_awkward_archive(folder, seed=1):
         api_responses=_responses(rng),
         event_messages=_messages(rng),
         batch_files=_uploads(rng),
+        delivery_log=_delivery_log(rng),
     )
 
 
@@ -183,3 +185,12 @@ def _uploads(rng):
         content = rng.choice([content] * 8 + [content.rstrip("\r\n"), f"\n{content}", "", None])
         rows.append({"file_id": number, "feed": feed.name, "landed_at": landed, "content": content})
     return rows
+
+
+def _delivery_log(rng):
+    rows = []
+    for number in range(400):
+        scheduled = at("2026-03-01T06:00") + rng.randrange(-3, 4) * rng.choice(SCHEDULE_STEPS)
+        status = rng.choice(["succeeded", "failed", "failed", None])
+        rows.append({"log_id": number, "scheduled_at": scheduled, "status": status})
+    return [{**row, "feed": rng.choice(FEEDS).name} for row in rows]

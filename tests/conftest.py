@@ -45,6 +45,8 @@ def lake(spark, tmp_path):
 @pytest.fixture(scope="session")
 def archives(tmp_path_factory):
     """Data folders by name: realistic samples, one full of ties and dirt, and an empty one."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
     samples = Path(os.environ["TEST_DATA_DIR"])
     return {
         "sample": str(samples / "sf0.01"),

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import math
+from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from itertools import count
 from pathlib import Path
+from tempfile import TemporaryDirectory
 from unittest.mock import patch
 
 import duckdb
@@ -44,6 +47,18 @@ SCHEMAS = {
     "batch_files": pa.schema(
         {"file_id": pa.int64(), "feed": pa.string(), "landed_at": MOMENT, "content": pa.string()}
     ),
+    "delivery_log": pa.schema(
+        {
+            "log_id": pa.int64(),
+            "feed": pa.string(),
+            "scheduled_at": MOMENT,
+            "attempt": pa.int32(),
+            "status": pa.string(),
+        }
+    ),
+    "campaign_audiences": pa.schema(
+        {"contact_id": pa.int64(), "campaign_id": pa.string(), "customer_id": pa.string()}
+    ),
 }
 PLAIN_TEXT = {
     Kind.INT: "1",
@@ -117,6 +132,33 @@ def settings(spark, values):
             spark.conf.set(name, value)
 
 
+@contextmanager
+def measured_work(spark):
+    """After the block, holds the rows that its tasks ``read`` and ``shuffled``, by an event log."""
+    context, jvm, work = spark.sparkContext._jsc.sc(), spark._jvm, Counter()
+    plain = context.getConf().set("spark.eventLog.compress", "false")
+    plain.set("spark.eventLog.rolling.enabled", "false")
+    with TemporaryDirectory() as folder:
+        uri, hadoop = jvm.java.net.URI(Path(folder).as_uri()), context.hadoopConfiguration()
+        listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "work", context.applicationAttemptId(), uri, plain, hadoop
+        )
+        listener.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(listener)
+        try:
+            yield work
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(listener)
+            listener.stop()
+        for line in Path(folder, "work").read_bytes().splitlines():
+            if task := json.loads(line).get("Task Metrics"):
+                work["read"] += task["Input Metrics"]["Records Read"]
+                work["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+    assert work["shuffled"] > 0
+
+
 class Stop(Exception):
     """Stands for the process being killed."""
 

@@ -7,13 +7,23 @@ import gzip
 import json
 import random
 from datetime import date
+from unittest.mock import patch
 
 import pytest
-from py4j.protocol import Py4JJavaError
-
-from tests.support import assert_same_rows, at, frame, local_path, record, rows_of, stop_at_call
+from pyspark.sql import functions as F
+
+from tests.support import (
+    assert_same_rows,
+    at,
+    frame,
+    local_path,
+    record,
+    rows_of,
+    settings,
+    stop_at_call,
+)
 from tillhouse.feeds import CUSTOMERS, FOOTFALL, ORDERS
-from tillhouse.plans import messages, pulls, uploads
+from tillhouse.plans import bronze, messages, pulls, uploads
 from tillhouse.sources import raw_files
 from tillhouse.sources.location import Location
 from tillhouse.sources.raw_zone import LandingError
@@ -88,23 +98,95 @@ def test_json_files_may_hold_an_array_or_lines(lake):
         "empty.json": "[]",
         "lines.json": '{"order_id": "c"}\r\n\r\n{"order_id": "d"}\r\n',
         "lines.jsonl": '{"order_id": "e"}\n',
+        "flush_left.json": '[\n{"order_id": "f"},\n{"order_id": "g"}\n]\n',
+        "tight.json": '[{"order_id": "h"},\n{"order_id": "i"}]',
+        "spread.json": json.dumps([{"order_id": "j"}, {"order_id": "k"}], indent=0),
+        "objects.json": '{\n  "order_id": "l"\n}\n{\n  "order_id": "m"\n}',
     }
     drop_files(lake, ORDERS, "2026-01-01", files)
     assert rows_of(lake.raw.read(ORDERS), "order_id", "total_amount") == [
         (None, None),
         ("a", "1.5"),
         ("b", "n/a"),
-        *((order, None) for order in "cde"),
+        *((order, None) for order in "cdefghijklm"),
     ]
 
 
-def test_only_the_requested_days_are_opened_and_corrupt_files_fail_loudly(lake):
+def test_only_the_requested_days_are_opened(lake):
     drop_files(lake, ORDERS, "2026-01-01", {"orders.json": '[{"order_id": "a"}]'})
-    drop_files(lake, ORDERS, "2026-01-02", {"orders.json": '[{"order_id": "b"}, {"ord'})
-    assert rows_of(lake.raw.read(ORDERS, last_day=date(2026, 1, 1)), "order_id") == [("a",)]
+    drop_files(lake, ORDERS, "2026-01-02", {"orders.json": '[{"order_id": "b"}]'})
+    first_day = lake.raw.read(ORDERS, last_day=date(2026, 1, 1))
+    assert (rows_of(first_day, "order_id"), len(first_day.inputFiles())) == ([("a",)], 1)
     assert rows_of(lake.raw.read(ORDERS, first_day=date(2026, 1, 3))) == []
-    with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
-        lake.raw.read(ORDERS).collect()
+
+
+def load_twice(lake, feed):
+    """The second load's account, and the damaged records by file name."""
+    for _ in range(2):
+        load = bronze.merge_deliveries(lake, feed, lake.raw.read_with_faults(feed))
+    damaged = bronze.damaged_records(lake, feed).read()
+    name = F.substring_index("file", "/", -1)
+    return load, rows_of(damaged.select(name, "reason", "record", "copies"))
+
+
+def test_ragged_csv_records_load_and_are_copied_aside_once(lake):
+    content = 'customer_id,country\nc1\nc2,5" disk\nc3,"a\n\nb",surplus\nc4,"open\nc5,x\n'
+    drop_files(lake, CUSTOMERS, "2026-01-01", {"ragged.csv": content, "notes.txt": "a\nb\n"})
+    load, damaged = load_twice(lake, CUSTOMERS)
+    assert rows_of(lake.bronze(CUSTOMERS).read(), "customer_id", "country") == [
+        ("c1", None),
+        ("c2", '5" disk'),
+        ("c3", "a\n\nb"),
+        ("c4", '"open'),
+        ("c5", "x"),
+    ]
+    assert (load.offered_rows, load.ragged_records, load.rejected_records) == (5, 2, 0)
+    assert damaged == [
+        ("ragged.csv", "ragged_record", "c1", 1),
+        ("ragged.csv", "ragged_record", 'c3,"a\n\nb",surplus', 1),
+    ]
+
+
+def test_damaged_json_is_set_aside_once_while_the_rest_loads(lake):
+    files = {
+        "cut.json": '[{"order_id": "lost"}, {"ord',
+        "good.json": '[{"order_id": "a"}]',
+        "mixed.jsonl": 'oops\n{"order_id": "b"}\noops\n{"order_id": "x\n{"order_id": "c"}\n',
+    }
+    drop_files(lake, ORDERS, "2026-01-01", files)
+    load, damaged = load_twice(lake, ORDERS)
+    assert rows_of(lake.bronze(ORDERS).read(), "order_id") == [("a",), ("b",), ("c",)]
+    assert (load.offered_rows, load.ragged_records, load.rejected_records) == (3, 0, 4)
+    assert damaged == [
+        ("cut.json", "unreadable_file", files["cut.json"], 1),
+        ("mixed.jsonl", "malformed_record", "oops", 2),
+        ("mixed.jsonl", "malformed_record", '{"order_id": "x', 1),
+    ]
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_large_files_of_other_systems_are_read_by_several_tasks(spark, lake, line_end):
+    ids = [f"{number:04}" for number in range(3000)]
+    lines = line_end.join(json.dumps({"order_id": order}) for order in ids)
+    quoted = line_end.join(["customer_id,country", *(f'{each},"a\n{each}"' for each in ids)])
+    drop_files(lake, ORDERS, "2026-01-01", {"orders.json": lines})
+    drop_files(lake, CUSTOMERS, "2026-01-01", {"customers.csv": quoted})
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4099"}):
+        orders = lake.raw.read(ORDERS).withColumn("task", F.spark_partition_id()).toArrow()
+        customers = rows_of(lake.raw.read(CUSTOMERS), "customer_id", "country")
+    assert sorted(orders["order_id"].to_pylist()) == ids and len(set(rows_of(orders, "task"))) > 10
+    assert customers == [(each, f"a\n{each}") for each in ids]
+
+
+def test_landing_moves_one_folder_per_day_however_many_files(spark, lake):
+    rows = [record(ORDERS, f"2026-01-0{1 + n % 2}", order_id=f"{n}") for n in range(20)]
+    with (
+        settings(spark, {"spark.sql.files.maxRecordsPerFile": "1"}),
+        patch.object(Location, "move_to", autospec=True, side_effect=Location.move_to) as move,
+    ):
+        for _ in range(2):
+            lake.raw.land(ORDERS, frame(spark, ORDERS, rows))
+    assert (move.call_count, len(lake.raw.read(ORDERS).inputFiles())) == (4, 40)
 
 
 def test_pulls_land_once_and_failed_ones_are_listed(spark, lake):
@@ -114,10 +196,10 @@ def test_pulls_land_once_and_failed_ones_are_listed(spark, lake):
         pulls.land_pulls(lake, ORDERS, responses(spark, *pages))
     assert rows_of(lake.raw.read(ORDERS), "order_id") == [("a",), ("a",), ("b",)]
     assert rows_of(pulls.failed_pulls(lake, ORDERS).read()) == [(2, 2), (3, 1)]
-    assert len(list(local_path(lake.root).glob("raw/api/orders/2026-01-01/*.jsonl"))) == 2
+    assert len(list(local_path(lake.root).glob("raw/api/orders/2026-01-01/*/*.json"))) == 2
 
 
-@pytest.mark.parametrize("moves", [0, 2, 3], ids=["before acceptance", "mid-day", "between days"])
+@pytest.mark.parametrize("moves", [0, 2, 3], ids=["unaccepted", "between days", "before receipts"])
 def test_a_stopped_landing_is_completed_by_the_next(spark, lake, moves):
     two_days = responses(spark, (1, 1, "a"), (1, 2, ""), (11, 1, "b"), (11, 2, ""))
     records = pulls.unwrap_pages(pulls.walk_pages(two_days, ORDERS)).checkpoint()
@@ -141,7 +223,7 @@ def test_uploads_land_once_in_declared_column_order(spark, lake):
     }
     for _ in range(2):
         uploads.land_uploads(lake, CUSTOMERS, frame(spark, "batch_files", [upload]))
-    (file,) = local_path(lake.root).glob("raw/batch/customer_master/2026-01-01/*.csv")
+    (file,) = local_path(lake.root).glob("raw/batch/customer_master/2026-01-01/*/*.csv")
     assert file.read_text().splitlines() == [
         ",".join([*CUSTOMERS.columns, "landed_at"]),
         "c1,,,,,,,,,Norvesk,2026-01-01T00:00:00.000000Z",

@@ -9,6 +9,7 @@ from tests.support import columns, data_files, local_path, rows_of
 from tillhouse import session
 from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.lake import Lake
+from tillhouse.sources.table import RETIRED
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "orc"])
@@ -24,6 +25,25 @@ def test_a_table_keeps_its_schema_without_rows_and_with_null_partitions(
     assert rows_of(table.read()) == [(None, 2), ("01", 1)]
 
 
+def test_a_failed_replace_leaves_the_old_rows_and_a_later_one_retires_them(spark, lake):
+    table = lake.gold("things")
+    table.replace(spark.range(3))
+    fails_late = F.when(F.col("id") < 900, F.col("id")).otherwise(F.raise_error("disk full"))
+    with pytest.raises(Exception, match="disk full"):
+        table.replace(spark.range(1000, numPartitions=4).select(fails_late.alias("id")))
+    assert rows_of(table.read()) == [(0,), (1,), (2,)]
+    assert table.replace(table.read().where("id > 1")) == 1
+    retired = spark.read.parquet(f"{table.location.parent}/{RETIRED}/things/*")
+    assert (rows_of(table.read()), retired.count()) == ([(2,)], 3)
+
+
+def test_a_lake_remembers_its_format(spark, lake):
+    Lake(spark, str(lake.root), file_format="orc").note_format()
+    assert lake.gold("things").file_format == "orc"
+    with pytest.raises(ValueError, match="holds orc tables"):
+        Lake(spark, str(lake.root), file_format="parquet").gold("things")
+
+
 def test_a_column_cannot_change_its_type_by_an_append(spark, lake):
     table = lake.gold("things")
     table.declare(columns(spark, n=[1]).schema)

@@ -20,7 +20,7 @@ from tillhouse.plans.serving import register_current_views, register_gold_views
 from tillhouse.plans.uploads import land_uploads
 from tillhouse.session import SINGLE_MACHINE_LAUNCH, build_session, in_parallel
 from tillhouse.sources.archive import read_responses, read_uploads
-from tillhouse.sources.lake import Lake
+from tillhouse.sources.lake import FILE_FORMATS, Lake
 from tillhouse.streaming.catalog import STREAMS
 from tillhouse.streaming.runner import DEFAULT_INTERVAL
 
@@ -72,6 +72,7 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> None:
         args.raw or str(Lake(spark, args.lake).raw.root),
         args.lake,
         args.run_at,
+        args.format,
         first_day=args.first_day,
         last_day=args.last_day,
         incremental=args.incremental,
@@ -145,6 +146,7 @@ def _parser() -> argparse.ArgumentParser:
     build = commands.add_parser("build", parents=[by_day], help="build bronze, silver and gold")
     build.add_argument("--raw", help="the raw zone; default: <lake>/raw")
     build.add_argument("--run-at", type=datetime.fromisoformat, help="repeat it to resume a run")
+    build.add_argument("--format", choices=FILE_FORMATS, help="table format of a new lake")
     build.add_argument("--incremental", action="store_true", help="rewrite only what changed")
     build.add_argument("--only", nargs="+", default=["*"], help="tables to build, such as 'fact_*'")
     build.add_argument("--skip", nargs="+", default=[], help="tables to leave as they are")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +18,12 @@ def all_present(*names: str) -> Column:
     return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in names))
 
 
+def any_of(conditions: Sequence[Column]) -> Column:
+    """Whether one of the conditions holds, nested evenly so that many of them stay shallow."""
+    half = len(conditions) // 2
+    return any_of(conditions[:half]) | any_of(conditions[half:]) if half else conditions[0]
+
+
 def or_zero(number: Column | str) -> Column:
     """The number, or a zero of its type where it is null."""
     return F.coalesce(as_column(number), F.lit(0))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_OPEN_ENDED = rf'\A(?:(?:{_QUOTED}|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
 _BYTE_ORDER_MARK = "\ufeff"
 
 
@@ -21,10 +22,25 @@ def split_records(content: Column) -> Column:
     return F.regexp_extract_all(F.ltrim(content, F.lit(_BYTE_ORDER_MARK)), F.lit(_RECORD), 0)
 
 
+def first_record(content: Column) -> Column:
+    """The header of a file as written, or null if it has no record."""
+    return F.regexp_substr(F.ltrim(content, F.lit(_BYTE_ORDER_MARK)), F.lit(_RECORD))
+
+
+def ends_in_quotes(line: Column) -> Column:
+    """Whether a record that begins with this line goes on in the next, inside a quoted field."""
+    return line.rlike(_OPEN_ENDED)
+
+
 def split_fields(record: Column) -> Column:
     """The fields of a record without their quoting. An empty field, quoted or not, is null."""
+    return split_fields_with(record, quoted_empty=F.lit(None))
+
+
+def split_fields_with(record: Column, quoted_empty: Column) -> Column:
+    """Like ``split_fields``, with a value of choice for a field that is just two quotes."""
     written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    return F.transform(written, _unquote)
+    return F.transform(written, lambda field: _unquote(field, quoted_empty))
 
 
 def field_named(name: str, header: Column, fields: Column) -> Column:
@@ -32,10 +48,11 @@ def field_named(name: str, header: Column, fields: Column) -> Column:
     return F.get(fields, (F.array_position(header, name) - 1).cast("int"))
 
 
-def _unquote(field: Column) -> Column:
+def _unquote(field: Column, quoted_empty: Column) -> Column:
     inner = F.substring(field, 2, F.length(field) - 2)
     return (
-        F.when(field.isin("", '""'), None)
+        F.when(field == "", None)
+        .when(field == '""', quoted_empty)
         .when(field.like('"%"'), F.replace(inner, F.lit('""'), F.lit('"')))
         .otherwise(field)
     )

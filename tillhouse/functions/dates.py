@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 _MICROS_PER_SECOND = 1_000_000
 
 
+def as_utc(moment: datetime) -> datetime:
+    """The time itself if it has a zone, and else that time in UTC."""
+    return moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
+
+
 def date_key(moment: Column | str) -> Column:
     """The day as the integer ``yyyyMMdd``."""
     return F.year(moment) * 10_000 + F.month(moment) * 100 + F.dayofmonth(moment)

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import month_start
 
 _FILTER_WORDS = 1 << 21
+# A filter of more keys than this lets so many strangers pass that it is not worth building.
+FILTER_CAPACITY = 30_000_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str, columns: Sequence[str]) -> DataFrame:

@@ -21,8 +21,9 @@ from tillhouse.feeds import LANDED_AT, Feed, Kind
 from tillhouse.functions.columns import all_present
 from tillhouse.functions.parsing import read_date
 from tillhouse.operators.dedupe import first_per_key
-from tillhouse.operators.joins import new_rows
+from tillhouse.operators.joins import FILTER_CAPACITY, new_rows
 from tillhouse.sources.archive import read_deliveries
+from tillhouse.sources.foreign_files import FAULT, FAULT_TYPE, is_loadable
 from tillhouse.sources.lake import INGESTED_AT, INGESTION_DATE, Lake
 from tillhouse.sources.location import Location
 from tillhouse.sources.table import Table
@@ -31,16 +32,24 @@ log = logging.getLogger(__name__)
 
 LOAD_ID = "_load_id"
 
+_LAST_LOAD_NOTE = "_last_load.json"
+_DAMAGE_SCHEMA = f"file string, reason string, record string, {LANDED_AT} timestamp, copies bigint"
+
 
 @dataclass(frozen=True)
 class Load:
-    """What one load did. ``landed_until`` is the latest landing time offered, as UTC text."""
+    """What one load did. ``landed_until`` is the latest landing time offered, as UTC text.
+
+    Ragged records are among the offered rows; rejected ones are not.
+    """
 
     load_id: str
     offered_rows: int
     inserted_rows: int
     stored_rows: int
     landed_until: str | None
+    ragged_records: int = 0
+    rejected_records: int = 0
 
 
 def bronze_schema(feed: Feed) -> StructType:
@@ -80,51 +89,116 @@ def load_log(lake: Lake, feed: Feed) -> Location:
     return lake.root / "loads" / feed.table
 
 
+def damaged_records(lake: Lake, feed: Feed) -> Table:
+    """The table of the ragged and rejected records of raw files, and their numbers of copies."""
+    table = lake.table("rejects", f"damaged_{feed.table}")
+    table.declare(StructType.fromDDL(_DAMAGE_SCHEMA))
+    return table
+
+
+def last_load(table: Table) -> tuple[str | None, int | None]:
+    """The load that last began on a bronze table, and the table's size if that load finished."""
+    load_id, size = (table.location / _LAST_LOAD_NOTE).read_note() or (None, None)
+    return load_id, size
+
+
+def key_columns(feed: Feed) -> dict[str, Column]:
+    """The ``key_parts`` under names that no feed uses."""
+    return {f"_key_{name}": part for name, part in key_parts(feed).items()}
+
+
 def merge_deliveries(
-    lake: Lake, feed: Feed, deliveries: DataFrame, load_id: str | None = None, dedupe: bool = True
+    lake: Lake,
+    feed: Feed,
+    deliveries: DataFrame,
+    load_id: str | None = None,
+    dedupe: bool = True,
+    new_keys: DataFrame | None = None,
 ) -> Load:
     """Insert the deliveries' new keys and keyless rows into bronze, creating it if need be.
 
     Offering rows again adds none that has a key. Stored rows carry their ``load_id``, so repeating
     a load under the same id, also after a stop in mid-write, adds no keyless row twice either.
     With ``dedupe`` off, all copies of a new key are inserted, not only the first.
+
+    Records with a ``fault`` go to ``damaged_records``, once. A caller that knows the ``new_keys``,
+    as ``key_columns``, and makes its first attempt at this load, spares it reading bronze at all.
     """
+    load_id = load_id or uuid.uuid4().hex
+    if FAULT not in deliveries.columns:
+        deliveries = deliveries.withColumn(FAULT, F.lit(None).cast(FAULT_TYPE))
     # Parsing raw files is the costly part, and the merge reads its batch several times.
-    batch = deliveries.persist()
+    records = deliveries.persist()
     try:
-        load = _merge(lake.bronze(feed), feed, batch, load_id or uuid.uuid4().hex, dedupe)
+        offered, damaged, rejected, first_day, landed_until = records.agg(
+            F.count_if(is_loadable()),
+            F.count(FAULT),
+            F.count_if(~is_loadable()),
+            F.to_date(F.min(LANDED_AT)),
+            F.max(LANDED_AT).cast("string"),
+        ).first()
+        if damaged:
+            _set_aside(damaged_records(lake, feed), records)
+        merge = _Merge(lake.bronze(feed), feed, records.where(is_loadable()), load_id, dedupe)
+        if new_keys is None:
+            inserted, stored = merge.against_table(offered, first_day)
+        else:
+            inserted, stored = merge.given(new_keys)
     finally:
-        batch.unpersist()
+        records.unpersist()
+    load = Load(load_id, offered, inserted, stored, landed_until, damaged - rejected, rejected)
     (load_log(lake, feed) / f"{uuid.uuid4().hex}.json").write_note(asdict(load))
     log.info("Loaded %s: %s", feed.name, load)
     return load
 
 
-def _merge(table: Table, feed: Feed, batch: DataFrame, load_id: str, dedupe: bool) -> Load:
-    offered, first_day, landed_until = batch.agg(
-        F.count("*"), F.to_date(F.min(LANDED_AT)), F.max(LANDED_AT).cast("string")
-    ).first()
-    has_key = all_present(*feed.key)
-    keyed = with_audit_columns(first_copies(batch, feed) if dedupe else batch.where(has_key), feed)
-    keyless = with_audit_columns(batch.where(~has_key), feed)
-    size_before = inserted_before = 0
-    table.declare(bronze_schema(feed))
-    if table.has_files():
-        stored = table.read()
-        is_of_this_load = (F.col(INGESTION_DATE) >= first_day) & (F.col(LOAD_ID) == load_id)
-        earlier_attempt = stored.where(is_of_this_load).select(*keyless.columns)
-        size_before, inserted_before = stored.count(), earlier_attempt.count()
-        keyed = _unseen_keys(keyed, stored, batch, feed)
-        if inserted_before:
-            keyless = keyless.exceptAll(earlier_attempt.where(~has_key))
-    written = table.append(keyed.unionByName(keyless).withColumn(LOAD_ID, F.lit(load_id)))
-    return Load(load_id, offered, inserted_before + written, size_before + written, landed_until)
-
-
-def _unseen_keys(rows: DataFrame, stored: DataFrame, offered: DataFrame, feed: Feed) -> DataFrame:
-    key = {f"_key_{name}": part for name, part in key_parts(feed).items()}
-    rows, stored, offered = (each.withColumns(key) for each in (rows, stored, offered))
-    return new_rows(rows, stored, list(key), batch_keys=offered).drop(*key)
+def _set_aside(table: Table, records: DataFrame) -> None:
+    faults = records.where(F.col(FAULT).isNotNull()).select(f"{FAULT}.*", LANDED_AT)
+    counted = faults.groupBy(*faults.columns).agg(F.count("*").alias("copies"))
+    table.insert_new(counted, faults.columns)
+
+
+class _Merge:
+    """One batch on its way into bronze. Both ways return the rows inserted and the table's size."""
+
+    def __init__(self, table: Table, feed: Feed, batch: DataFrame, load_id: str, dedupe: bool):
+        self._table, self._load_id = table, load_id
+        self._key, self._has_key = key_columns(feed), all_present(*feed.key)
+        keyed = first_copies(batch, feed) if dedupe else batch.where(self._has_key)
+        self._offered = batch.withColumns(self._key)
+        self._keyed = with_audit_columns(keyed, feed).withColumns(self._key)
+        self._keyless = with_audit_columns(batch.where(~self._has_key), feed)
+        table.declare(bronze_schema(feed))
+
+    def given(self, new_keys: DataFrame) -> tuple[int, int]:
+        return self._append(self._keyed.join(new_keys, list(self._key), "left_semi"), self._keyless)
+
+    def against_table(self, offered: int, first_day: date | None) -> tuple[int, int]:
+        if not self._table.has_files():
+            return self._append(self._keyed, self._keyless)
+        stored, key = self._table.read().withColumns(self._key), list(self._key)
+        if offered <= FILTER_CAPACITY:
+            unseen = new_rows(self._keyed, stored, key, batch_keys=self._offered)
+        else:
+            unseen = self._keyed.join(stored, key, "left_anti")
+        is_of_this_load = (F.col(INGESTION_DATE) >= first_day) & (F.col(LOAD_ID) == self._load_id)
+        earlier_attempt = stored.where(is_of_this_load).select(*self._keyless.columns)
+        keyless = self._keyless
+        if inserted_before := earlier_attempt.count():
+            keyless = keyless.exceptAll(earlier_attempt.where(~self._has_key))
+        written, size = self._append(unseen, keyless)
+        return inserted_before + written, size
+
+    def _append(self, keyed: DataFrame, keyless: DataFrame) -> tuple[int, int]:
+        table, note = self._table, self._table.location / _LAST_LOAD_NOTE
+        size = last_load(table)[1]
+        if size is None:
+            size = table.read().count() if table.has_files() else 0
+        note.write_note([self._load_id, None])
+        rows = keyed.select(*keyless.columns).unionByName(keyless)
+        written = table.append(rows.withColumn(LOAD_ID, F.lit(self._load_id)))
+        note.write_note([self._load_id, size + written])
+        return written, size + written
 
 
 def load_day(lake: Lake, feed: Feed, day: date) -> DataFrame:
@@ -132,7 +206,7 @@ def load_day(lake: Lake, feed: Feed, day: date) -> DataFrame:
 
     Stored rows never change, even where the day held an earlier copy of their key.
     """
-    load = merge_deliveries(lake, feed, lake.raw.read(feed, day, day), f"day-{day}")
+    load = merge_deliveries(lake, feed, lake.raw.read_with_faults(feed, day, day), f"day-{day}")
     inserted = (F.col(INGESTION_DATE) == day) & (F.col(LOAD_ID) == load.load_id)
     return lake.bronze(feed).read().where(inserted).drop(LOAD_ID)
 
@@ -156,7 +230,7 @@ def ingest_archive(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """Land an archived feed as raw files in a new lake, load them and return the bronze table."""
     lake = Lake(spark)
     lake.raw.land(feed, read_deliveries(spark, data_dir, feed))
-    merge_deliveries(lake, feed, lake.raw.read(feed))
+    merge_deliveries(lake, feed, lake.raw.read_with_faults(feed))
     return lake.bronze(feed).read().drop(LOAD_ID)
 
 

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 from fnmatch import fnmatchcase
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +19,7 @@ from tillhouse.plans.dimensions import DATE_DIMENSION, DIMENSIONS, Dimension, ca
 from tillhouse.plans.facts import FACTS, Fact
 from tillhouse.plans.refresh import rebuild_fact, refresh_fact
 from tillhouse.plans.silver import rebuild_silver, refresh_silver
-from tillhouse.session import in_parallel
+from tillhouse.session import as_they_get_ready, in_parallel
 from tillhouse.sources.archive import DEFAULT_CUTOFF, read_deliveries
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.location import Location
@@ -26,8 +27,8 @@ from tillhouse.sources.raw_zone import RawZone
 
 log = logging.getLogger(__name__)
 
-# What a run records of a finished table: "stored_rows", and for bronze also "offered_rows" and
-# "inserted_rows".
+# What a run records of a finished table: "stored_rows", and for bronze also "offered_rows",
+# "inserted_rows", "ragged_records" and "rejected_records".
 Counts = dict[str, int]
 
 
@@ -45,6 +46,17 @@ def build_lakehouse(
     raw_root: str,
     lake_root: str,
     run_at: datetime | None = None,
+    file_format: str | None = None,
+    **scope: Any,
+) -> dict[str, Counts]:
+    """``build_lake`` by paths. ``file_format`` sets the format of all tables of a new lake."""
+    lake = Lake(spark, lake_root, run_at, file_format)
+    return build_lake(lake, RawZone(Location.of(spark, raw_root)), **scope)
+
+
+def build_lake(
+    lake: Lake,
+    raw: RawZone | None = None,
     *,
     first_day: date | None = None,
     last_day: date | None = None,
@@ -63,21 +75,21 @@ def build_lakehouse(
     ``only`` and ``skip`` choose tables by name or by a pattern such as ``fact_*``. The others are
     taken as they are stored.
 
-    ``run_at`` identifies the run and may not precede an earlier run's. Each finished table is
-    recorded under it, so after a failure or a stop, calling again with the same time builds only
-    what is left.
+    The lake's ``run_at`` identifies the run and may not precede an earlier run's. Each finished
+    table is recorded under it, so after a failure or a stop, calling again with the same time
+    builds only what is left. A table is begun as soon as the tables that it reads are finished.
     """
 
     def is_chosen(table: str) -> bool:
         matches = partial(fnmatchcase, table)
         return any(map(matches, only)) and not any(map(matches, skip))
 
-    lake = Lake(spark, lake_root, run_at)
-    run = _Run(RawZone(Location.of(spark, raw_root)), lake, first_day, last_day, incremental)
-    stages = [[step for step in stage if is_chosen(step.table)] for stage in run.stages()]
-    if not any(stages):
+    run = _Run(raw or lake.raw, lake, first_day, last_day, incremental)
+    steps = [step for step in run.steps() if is_chosen(step.table)]
+    if not steps:
         raise ValueError(f"No table matches {list(only)} and not {list(skip)}")
-    return _execute(lake, stages)
+    lake.note_format()
+    return _execute(lake, steps)
 
 
 @dataclass(frozen=True)
@@ -97,8 +109,8 @@ class _Run:
     last_day: date | None
     incremental: bool
 
-    def stages(self) -> list[list[_Step]]:
-        """All tables, in groups whose members need only tables of earlier groups."""
+    def steps(self) -> list[_Step]:
+        """All tables, each after those that it needs."""
         bronze = [_Step(_bronze_name(feed), partial(self.bronze, feed)) for feed in FEEDS]
         silver = [
             _Step(_silver_name(feed), partial(self.silver, feed), (_bronze_name(feed),))
@@ -116,17 +128,19 @@ class _Run:
             )
             for fact in FACTS
         ]
-        return [bronze, silver, [*dimensions, _Step(DATE_DIMENSION, self.calendar)], facts]
+        return [*bronze, *silver, *dimensions, _Step(DATE_DIMENSION, self.calendar), *facts]
 
     def bronze(self, feed: Feed) -> Counts:
         if not self.raw.root.exists():
             raise FileNotFoundError(f"There is no raw zone at {self.raw.root}")
-        deliveries = self.raw.read(feed, self.first_day, self.last_day)
+        deliveries = self.raw.read_with_faults(feed, self.first_day, self.last_day)
         load = merge_deliveries(self.lake, feed, deliveries, f"run-{self.lake.run_name}")
         return {
             "offered_rows": load.offered_rows,
             "inserted_rows": load.inserted_rows,
             "stored_rows": load.stored_rows,
+            "ragged_records": load.ragged_records,
+            "rejected_records": load.rejected_records,
         }
 
     def silver(self, feed: Feed) -> Counts:
@@ -145,9 +159,9 @@ class _Run:
         return {"stored_rows": update(self.lake, fact, self.lake.silver(fact.feed).read())}
 
 
-def _execute(lake: Lake, stages: list[list[_Step]]) -> dict[str, Counts]:
+def _execute(lake: Lake, steps: list[_Step]) -> dict[str, Counts]:
     ledger = _open_ledger(lake)
-    counts = {step.table: (ledger / step.table).read_note() for stage in stages for step in stage}
+    counts = {step.table: (ledger / step.table).read_note() for step in steps}
     failed: dict[str, Exception] = {}
 
     def is_due(table: str) -> bool:
@@ -162,9 +176,8 @@ def _execute(lake: Lake, stages: list[list[_Step]]) -> dict[str, Counts]:
             log.exception("Building %s failed", step.table)
             failed[step.table] = error
 
-    for stage in stages:
-        ready = [step for step in stage if is_due(step.table) and not any(map(is_due, step.needs))]
-        in_parallel(lake.spark, attempt, ready)
+    due = [step for step in steps if is_due(step.table)]
+    as_they_get_ready(lake.spark, attempt, due, lambda step: not any(map(is_due, step.needs)))
     if failed:
         blocked = [table for table in counts if is_due(table) and table not in failed]
         raise BuildError(failed, blocked) from next(iter(failed.values()))

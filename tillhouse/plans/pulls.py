@@ -23,8 +23,8 @@ from tillhouse.sources.lake import Lake
 from tillhouse.sources.table import Table
 
 MAX_PAGES = 10
+HTTP_OK = 200
 
-_HTTP_OK = 200
 # What an event of each feed is about.
 _SUBJECTS = {feeds.ORDER_EVENTS: "order_id", feeds.CLICKS: "session_id", feeds.FOOTFALL: "store_id"}
 
@@ -84,7 +84,7 @@ def land_pulls(lake: Lake, feed: Feed, responses: DataFrame) -> DataFrame:
 def _counted_responses(responses: DataFrame, feed: Feed, max_pages: int) -> DataFrame:
     """Per pull and page the first usable response, or nulls if there is none."""
     envelope = StructType().add("data", ArrayType(feed.record_schema))
-    body = F.when(F.col("http_status") == _HTTP_OK, F.col("body"))
+    body = F.when(F.col("http_status") == HTTP_OK, F.col("body"))
     page = F.when(F.col("page").between(1, max_pages), F.col("page"))
     if_usable = F.when(F.forall("records", lambda record: record.isNotNull()), F.col("response_id"))
     return (

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -120,5 +120,22 @@ def in_parallel(
         return [future.result() for future in futures]
 
 
+def as_they_get_ready(
+    spark: SparkSession,
+    job: Callable[[Item], None],
+    items: Iterable[Item],
+    is_ready: Callable[[Item], bool],
+) -> None:
+    """Like ``in_parallel``, where finishing an item may make others ready. The rest are skipped."""
+    waiting, running = list(items), set()
+    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+        while (ready := list(filter(is_ready, waiting))) or running:
+            waiting = [item for item in waiting if item not in ready]
+            running |= {pool.submit(inheritable_thread_target(spark)(job), item) for item in ready}
+            finished, running = wait(running, return_when=FIRST_COMPLETED)
+            for future in finished:
+                future.result()
+
+
 def _is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"

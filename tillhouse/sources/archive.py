@@ -1,7 +1,8 @@
 """An archive: a folder with a Parquet table ``<name>.parquet`` for everything that was delivered.
 
 Each feed's table has one row per delivered record, with its source fields as text and the time at
-which it landed. Three more tables hold payloads that have not been unpacked yet.
+which it landed. Three more tables hold payloads that have not been unpacked yet, and two hold the
+log of deliveries and the audiences of campaigns.
 """
 
 from __future__ import annotations
@@ -21,6 +22,10 @@ RESPONSE_SCHEMA = (
 )
 MESSAGE_SCHEMA = "message_id bigint, feed string, enqueued_at timestamp, body string"
 UPLOAD_SCHEMA = "file_id bigint, feed string, landed_at timestamp, content string"
+DELIVERY_LOG_SCHEMA = (
+    "log_id bigint, feed string, scheduled_at timestamp, attempt int, status string"
+)
+AUDIENCE_SCHEMA = "contact_id bigint, campaign_id string, customer_id string"
 
 # Where jobs that work in two stages, or hold out recent data, divide an archive unless told.
 DEFAULT_CUTOFF = date(2026, 3, 1)
@@ -37,17 +42,27 @@ def read_deliveries(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame
 
 def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The HTTP responses to polls of the JSON feeds."""
-    return _read_payloads(spark, data_dir, "api_responses", RESPONSE_SCHEMA)
+    return _read_table(spark, data_dir, "api_responses", RESPONSE_SCHEMA)
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages pushed on the real-time path."""
-    return _read_payloads(spark, data_dir, "event_messages", MESSAGE_SCHEMA)
+    return _read_table(spark, data_dir, "event_messages", MESSAGE_SCHEMA)
 
 
 def read_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uploaded CSV files of the batch feeds."""
-    return _read_payloads(spark, data_dir, "batch_files", UPLOAD_SCHEMA)
+    return _read_table(spark, data_dir, "batch_files", UPLOAD_SCHEMA)
+
+
+def read_delivery_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scheduler's logged attempts at each delivery, empty ones included."""
+    return _read_table(spark, data_dir, "delivery_log", DELIVERY_LOG_SCHEMA)
+
+
+def read_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers who are listed as reached by each campaign."""
+    return _read_table(spark, data_dir, "campaign_audiences", AUDIENCE_SCHEMA)
 
 
 def split_at(rows: DataFrame, cutoff: date, time: str = LANDED_AT) -> tuple[DataFrame, DataFrame]:
@@ -55,5 +70,5 @@ def split_at(rows: DataFrame, cutoff: date, time: str = LANDED_AT) -> tuple[Data
     return rows.where(F.col(time) < cutoff), rows.where(F.col(time) >= cutoff)
 
 
-def _read_payloads(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
+def _read_table(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(str(Location.of(spark, data_dir) / f"{name}.parquet"))

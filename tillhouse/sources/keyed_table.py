@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.operators.frames import no_rows
 from tillhouse.operators.joins import possibly_among
-from tillhouse.sources.location import NO_SIDE_FILES, Location
+from tillhouse.sources.location import Location
 
 log = logging.getLogger(__name__)
 
@@ -105,5 +105,5 @@ class KeyedTable:
     def _write(self, rows: DataFrame, revision: int, kind: str) -> None:
         folder = self.location / f"{revision:012d}-{kind}-{uuid.uuid4().hex[:8]}"
         writer = rows.withColumn(_REVISION, F.lit(revision).cast("long")).write
-        writer.options(**NO_SIDE_FILES, **_MARK_SUCCESS).parquet(str(folder))
+        writer.options(**_MARK_SUCCESS).parquet(str(folder))
         log.info("Stored %s", folder)

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime, timezone
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.feeds import Feed
+from tillhouse.functions.dates import as_utc
 from tillhouse.session import new_folder
 from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.location import Location
@@ -18,6 +20,9 @@ from tillhouse.sources.table import Table
 INGESTED_AT = "_ingested_at"
 INGESTION_DATE = "_ingestion_date"
 UPDATED_AT = "_updated_at"
+FILE_FORMATS = ("parquet", "orc")
+
+_FORMAT_NOTE = "_format.json"
 
 
 class Lake:
@@ -25,6 +30,7 @@ class Lake:
 
     Without a ``root`` it is a new, empty lake in the session's shared folder. ``run_at`` is the
     time stamped on what the run writes; it defaults to now, and counts as UTC if it has no zone.
+    ``file_format`` is needed only to start a lake in another format than Parquet.
     """
 
     def __init__(
@@ -32,13 +38,26 @@ class Lake:
         spark: SparkSession,
         root: str | None = None,
         run_at: datetime | None = None,
-        file_format: str = "parquet",
+        file_format: str | None = None,
     ) -> None:
-        run_at = run_at or datetime.now(timezone.utc)
         self.spark = spark
         self.root = Location.of(spark, root or new_folder(spark, "lake"))
-        self.run_at = run_at if run_at.tzinfo else run_at.replace(tzinfo=timezone.utc)
-        self.file_format = file_format
+        self.run_at = as_utc(run_at or datetime.now(timezone.utc))
+        self._chosen_format = file_format
+
+    @cached_property
+    def file_format(self) -> str:
+        """The format of the lake's bronze, silver and gold tables."""
+        noted = (self.root / _FORMAT_NOTE).read_note()
+        if noted and self._chosen_format not in (None, noted):
+            raise ValueError(f"{self.root} holds {noted} tables, not {self._chosen_format}")
+        return noted or self._chosen_format or FILE_FORMATS[0]
+
+    def note_format(self) -> None:
+        """Record the format in the lake, so that later runs and readers need not be told."""
+        note = self.root / _FORMAT_NOTE
+        if note.read_note() != self.file_format:
+            note.write_note(self.file_format)
 
     @property
     def run_name(self) -> str:

@@ -1,21 +1,27 @@
-"""Reading and writing the CSV and JSON files of the raw zone, with every field kept as text."""
+"""The files that landing writes to the raw zone, with every field kept as text.
+
+Each writer here fills ``<path>/day=<date>/<mark>/``. The mark is unique, and says what the files in
+it hold, so that publishing them takes one rename per day and none per file.
+"""
 
 from __future__ import annotations
 
-import csv
+import uuid
 import zlib
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.streaming import DataStreamReader
 
 from tillhouse.feeds import LANDED_AT, Feed, Route
-from tillhouse.functions.json_text import STRICT_JSON, quote_numbers
-from tillhouse.operators.frames import union_all
-from tillhouse.sources.location import NO_SIDE_FILES
+
+# The kinds of mark: records in the declared layout, unchanged uploads, and unchanged messages.
+LANDING, UPLOADED, CAPTURED = "landing", "uploaded", "captured"
+
+Reader = DataFrameReader | DataStreamReader
 
 # Landing has set malformed records aside, so one found here means damage and fails the load.
-_READING = {"mode": "FAILFAST", "recursiveFileLookup": "true"}
+_READING = {"mode": "FAILFAST", "recursiveFileLookup": "true", "pathGlobFilter": "part-*"}
 _CSV_FORMAT = {
     "header": "true",
     "escape": '"',
@@ -25,138 +31,72 @@ _CSV_FORMAT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 # With a null marker that no feed sends, a bare empty field is null and a quoted one stays empty.
-_CSV_READING = {**_CSV_FORMAT, **_READING, "multiLine": "true", "nullValue": "\0null\0"}
-_JSON_READING = {**STRICT_JSON, **_READING}
+_CSV_READING = {**_CSV_FORMAT, "multiLine": "true", "nullValue": "\0null\0"}
 
 
-def own_file_name(feed: Feed, written_as: str) -> str:
-    """The name that marks a file from ``write_by_day`` as having the declared layout."""
-    prefix = _own_prefix(feed)
-    stem = written_as.removeprefix("part-").removeprefix(prefix).rpartition(".")[0]
-    return f"{prefix}{stem}.{'csv' if feed.route is Route.BATCH else 'jsonl'}"
+def landing_mark(feed: Feed) -> str:
+    """How the folders of ``write_by_day`` begin.
+
+    It changes with the feed's fields, so files landed before a change are read by their names.
+    """
+    return f"{LANDING}={_layout(feed)}-"
 
 
-def _own_prefix(feed: Feed) -> str:
-    """It changes with the feed's fields, so files landed before a change are read by header."""
-    return f"landed-{zlib.crc32(','.join(feed.columns).encode()):08x}-"
+def is_landed_file(feed: Feed) -> Column:
+    """Whether a scanned row is from ``write_by_day``. As a filter, this skips whole files."""
+    return F.col("_metadata.file_path").contains(f"/{landing_mark(feed)}")
 
 
 def write_by_day(records: DataFrame, feed: Feed, path: str) -> None:
-    """Write the feed's fields and ``landed_at`` below ``path``, in a ``day=<date>`` folder each."""
-    landed_at = F.date_format(LANDED_AT, "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
-    dated = records.select(
-        *feed.columns, landed_at.alias(LANDED_AT), F.to_date(LANDED_AT).alias("day")
-    )
-    writer = dated.hint("rebalance", "day").write.options(**NO_SIDE_FILES).partitionBy("day")
+    """Write the feed's fields and ``landed_at``: header CSV for a batch feed, and else JSON."""
+    columns = [*map(F.col, feed.columns), _as_text(LANDED_AT).alias(LANDED_AT)]
+    writer = _by_day(records, columns, LANDED_AT, LANDING, F.lit(_layout(feed)))
     if feed.route is Route.BATCH:
         writer.options(**_CSV_FORMAT).csv(path)
     else:
         writer.json(path, ignoreNullFields=False)
 
 
-def count_records(spark: SparkSession, feed: Feed, path: str) -> int:
-    """The number of records that can be read back from what ``write_by_day`` wrote."""
-    reader = spark.read.schema(_file_schema(feed))
-    if feed.route is Route.BATCH:
-        return reader.options(**_CSV_READING).csv(path).count()
-    return reader.options(**_JSON_READING).json(path).count()
-
+def write_uploads(uploads: DataFrame, path: str) -> None:
+    """Write each upload's ``content`` unchanged as a file; its mark holds the landing time."""
+    writer = _by_day(uploads, [F.col("content")], LANDED_AT, UPLOADED, F.unix_micros(LANDED_AT))
+    writer.option("maxRecordsPerFile", 1).text(path)
 
-def read_csv_feed(spark: SparkSession, feed: Feed, folders: list[str]) -> DataFrame:
-    """The records of the header CSV files in the folders, with columns bound by name.
-
-    Files that landing wrote have the declared header. Those that other systems put here may order
-    their columns differently, lack some or add some: they are read in one scan per header.
-    """
-    own = spark.read.options(**_CSV_READING, pathGlobFilter=f"{_own_prefix(feed)}*.csv")
-    scans = [_as_deliveries(own.schema(_file_schema(feed)).csv(folders), feed)]
-    for header, paths in _other_files_by_header(spark, feed, folders).items():
-        by_position = ", ".join(f"_c{index} string" for index in range(len(header)))
-        rows = spark.read.options(**_CSV_READING).schema(by_position).csv(paths)
-        by_name = {
-            name: F.col(f"_c{header.index(name)}") if name in header else F.lit(None).cast("string")
-            for name in (*feed.columns, LANDED_AT)
-        }
-        scans.append(_as_deliveries(rows.withColumns(by_name), feed))
-    return union_all(scans)
-
-
-def read_json_feed(spark: SparkSession, feed: Feed, folders: list[str]) -> DataFrame:
-    """The records of the JSON files in the folders.
-
-    A ``.jsonl`` file holds one object per line and is split over tasks, whatever its size. A
-    ``.json`` file is one pull, read in one piece: an array, possibly empty, or one object per line.
-    """
-    lines = spark.read.options(**_JSON_READING, **_ending("jsonl")).schema(_file_schema(feed))
-    pulls = spark.read.options(**_READING, **_ending("json"))
-    return _json_deliveries(lines.json(folders), pulls.text(folders, wholetext=True), feed)
 
+def write_messages(messages: DataFrame, path: str) -> None:
+    """Write a JSON line per message, with its time and its ``body`` as an unchanged string."""
+    columns = [_as_text("enqueued_at").alias(LANDED_AT), F.col("body")]
+    _by_day(messages, columns, "enqueued_at", CAPTURED, F.lit("messages")).json(path)
 
-def stream_json_feed(spark: SparkSession, feed: Feed, folders: str) -> DataFrame:
-    """Like ``read_json_feed``, as a stream of the files that appear in the folders of a glob."""
-    # By default a file source skips files that are a week older than the newest it has seen.
-    any_age = {"maxFileAge": "36500d"}
-    lines = spark.readStream.options(**_JSON_READING, **any_age, **_ending("jsonl"))
-    pulls = spark.readStream.options(**any_age, **_ending("json"))
-    return _json_deliveries(
-        lines.schema(_file_schema(feed)).json(folders), pulls.text(folders, wholetext=True), feed
-    )
-
-
-def _json_deliveries(lines: DataFrame, pulls: DataFrame, feed: Feed) -> DataFrame:
-    text = F.col("value")
-    documents = F.when(text.rlike(r"\A\s*\["), F.array(text)).otherwise(F.split(text, r"\r?\n"))
-    records = ArrayType(feed.record_schema.add(LANDED_AT, "string"))
-    parsed = F.from_json(quote_numbers(F.col("document")), records, _JSON_READING)
-    pulled = (
-        pulls.select("_metadata", F.explode(documents).alias("document"))
-        .where(F.col("document").rlike(r"\S"))
-        .select("_metadata", F.inline(parsed))
-    )
-    return _as_deliveries(lines, feed).unionByName(_as_deliveries(pulled, feed))
-
-
-def _other_files_by_header(
-    spark: SparkSession, feed: Feed, folders: list[str]
-) -> dict[tuple[str, ...], list[str]]:
-    """The CSV files that landing did not write, by header. Only headers and paths are collected."""
-    reader = spark.read.options(**_READING, **_ending("csv"))
-    lines = reader.text(folders).where(
-        ~F.col("_metadata.file_name").startswith(_own_prefix(feed))
-        & (F.col("_metadata.file_block_start") == 0)
-        & (F.col("value") != "")
-    )
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    numbered = lines.select(path.alias("path"), "value", F.monotonically_increasing_id().alias("n"))
-    files: dict[tuple[str, ...], list[str]] = {}
-    for file, first_line in numbered.groupBy("path").agg(F.min_by("value", "n")).collect():
-        files.setdefault(tuple(next(csv.reader([first_line]))), []).append(_escape_glob(file))
-    return files
-
-
-def _ending(extension: str) -> dict[str, str]:
-    """The reader option that picks the files with this extension, compressed or not."""
-    return {"pathGlobFilter": f"*.{extension}{{,.gz,.bz2}}"}
 
+def read_landed(reader: Reader, feed: Feed, folders: str | list[str]) -> DataFrame:
+    """The records that ``write_by_day`` wrote anywhere below the folders."""
+    schema = ", ".join(f"{name} string" for name in (*feed.columns, LANDED_AT))
+    reader = reader.schema(schema).options(**_READING)
+    if feed.route is Route.BATCH:
+        rows = reader.options(**_CSV_READING).csv(folders)
+    else:
+        rows = reader.json(folders)
+    landed_at = F.col(LANDED_AT).try_cast("timestamp")
+    return rows.where(is_landed_file(feed)).select(*feed.columns, landed_at.alias(LANDED_AT))
 
-def _escape_glob(path: str) -> str:
-    return "".join(f"\\{char}" if char in "[]{}*?" else char for char in path)
 
+def count_records(spark: SparkSession, feed: Feed, path: str) -> int:
+    """The number of records that can be read back from what ``write_by_day`` wrote."""
+    return read_landed(spark.read, feed, path).count()
 
-def _file_schema(feed: Feed) -> str:
-    return ", ".join(f"{name} string" for name in (*feed.columns, LANDED_AT))
 
+def _layout(feed: Feed) -> str:
+    return f"{zlib.crc32(','.join(feed.columns).encode()):08x}"
 
-def _as_deliveries(rows: DataFrame, feed: Feed) -> DataFrame:
-    return rows.select(*feed.columns, _landing_time().alias(LANDED_AT))
 
+def _as_text(moment: str) -> Column:
+    return F.date_format(moment, "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
 
-def _landing_time() -> Column:
-    """When a record landed: as it says, else when its file was written.
 
-    A file that was copied later has lost that time; the start of its folder's day stands in.
-    """
-    written_at = F.col("_metadata.file_modification_time")
-    day = F.regexp_extract("_metadata.file_path", r"([^/]+)/[^/]+\z", 1).try_cast("date")
-    by_file = F.when(F.to_date(written_at) != day, day.cast("timestamp")).otherwise(written_at)
-    return F.coalesce(F.col(LANDED_AT).try_cast("timestamp"), by_file)
+def _by_day(
+    rows: DataFrame, columns: list[Column], time: str, kind: str, detail: Column
+) -> DataFrameWriter:
+    mark = F.concat_ws("-", detail, F.lit(uuid.uuid4().hex))
+    marked = rows.select(*columns, F.to_date(time).alias("day"), mark.alias(kind))
+    return marked.hint("rebalance", "day").write.partitionBy("day", kind)

@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 import logging
-import posixpath
 import re
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
-from itertools import groupby
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.feeds import Feed, Route
-from tillhouse.operators.frames import no_rows
-from tillhouse.sources import raw_files
+from tillhouse.operators.frames import no_rows, union_all
+from tillhouse.sources import foreign_files, raw_files
+from tillhouse.sources.foreign_files import FAULT, FAULT_TYPE
 from tillhouse.sources.location import STAGING_PREFIX, Location
 
 log = logging.getLogger(__name__)
@@ -23,6 +25,8 @@ _DAY_FOLDER = re.compile(r"\d{4}-\d\d-\d\d")
 _RECORDS = "records"
 _RECEIPTS = "_receipts"
 _ACCEPTED = "accepted.json"
+# By default a file source skips files that are a week older than the newest it has seen.
+_ANY_AGE = {"maxFileAge": "36500d"}
 
 
 class LandingError(RuntimeError):
@@ -34,7 +38,8 @@ class RawZone:
     """Batch feeds lie here as header CSV, the others as JSON.
 
     Landing writes a feed's fields in their declared order, followed by ``landed_at``, so that one
-    file can hold many deliveries. Every landing has file names of its own and overwrites nothing.
+    file can hold many deliveries. A landing has a subfolder of its own in each day, and overwrites
+    nothing. Whatever else lies in a day is read by ``foreign_files``.
     """
 
     root: Location
@@ -52,24 +57,49 @@ class RawZone:
         self, feed: Feed, first_day: date | None = None, last_day: date | None = None
     ) -> DataFrame:
         """The records that landed in a range of days, both included; no other folder is opened."""
-        spark, folder = self.root.spark, str(self.folder(feed))
+        records = self.read_with_faults(feed, first_day, last_day)
+        return records.where(foreign_files.is_loadable()).drop(FAULT)
+
+    def read_with_faults(
+        self, feed: Feed, first_day: date | None = None, last_day: date | None = None
+    ) -> DataFrame:
+        """Like ``read``, with the damaged records too and each record's ``fault``."""
+        spark, folder = self.root.spark, self.folder(feed)
         first_day, last_day = first_day or date.min, last_day or date.max
-        folders = [f"{folder}/{day}" for day in self.days(feed) if first_day <= day <= last_day]
-        if not folders:
-            return no_rows(spark, feed.delivery_schema)
-        if feed.route is Route.BATCH:
-            return raw_files.read_csv_feed(spark, feed, folders)
-        return raw_files.read_json_feed(spark, feed, folders)
+        days = [str(day) for day in self.days(feed) if first_day <= day <= last_day]
+        landed, foreign = set(), set()
+        for entry in folder.names(f"{{{','.join(days)}}}/[^_.]*") if days else []:
+            day, _, name = entry.partition("/")
+            kind = landed if name.startswith(raw_files.landing_mark(feed)) else foreign
+            kind.add(str(folder / day))
+        records = no_rows(spark, feed.delivery_schema)
+        if landed:
+            records = raw_files.read_landed(spark.read, feed, sorted(landed))
+        records = records.withColumn(FAULT, F.lit(None).cast(FAULT_TYPE))
+        if foreign:
+            read = foreign_files.read_csv if feed.route is Route.BATCH else foreign_files.read_json
+            records = records.unionByName(read(spark.read, feed, sorted(foreign)))
+        return records
 
     def read_stream(self, feed: Feed) -> DataFrame:
-        """The records of a JSON feed, as its files arrive."""
-        return raw_files.stream_json_feed(self.root.spark, feed, f"{self.folder(feed)}/[0-9]*")
+        """The records of a JSON feed, each with its ``fault``, as the files arrive."""
+        spark, days = self.root.spark, f"{self.folder(feed)}/[0-9]*"
+        return union_all(
+            read(spark.readStream.options(**_ANY_AGE), feed, days)
+            for read in (raw_files.read_landed, foreign_files.read_json)
+        )
 
     def land(self, feed: Feed, records: DataFrame) -> None:
         """Add records to the folders of the days on which they landed."""
-        with self.folder(feed).staging() as staging:
-            raw_files.write_by_day(records, feed, str(staging / _RECORDS))
-            self._publish(feed, staging)
+        self._add(feed, partial(raw_files.write_by_day, records, feed))
+
+    def keep_uploads(self, feed: Feed, uploads: DataFrame) -> None:
+        """Add a batch feed's uploaded files as they are, leaving all checks to the load."""
+        self._add(feed, partial(raw_files.write_uploads, uploads))
+
+    def keep_messages(self, feed: Feed, messages: DataFrame) -> None:
+        """Add an event feed's pushed messages as they are, leaving all checks to the load."""
+        self._add(feed, partial(raw_files.write_messages, messages))
 
     def land_once(self, feed: Feed, records: DataFrame, source: str) -> int:
         """Land the records of uploads or pulls that have not landed before, and count them.
@@ -103,22 +133,22 @@ class RawZone:
         receipts = self.root.spark.read.schema(rows.select(source).schema).parquet(f"{folder}/*")
         return rows.join(receipts, source, "left_anti")
 
-    def _publish(self, feed: Feed, staging: Location) -> None:
-        """Move staged files into their day folders, oldest day first, and the receipts last.
+    def _add(self, feed: Feed, write: Callable[[str], None]) -> None:
+        with self.folder(feed).staging() as staging:
+            write(str(staging / _RECORDS))
+            self._publish(feed, staging)
 
-        Each file gets its final name; a day that has no folder yet is then moved in one piece.
-        """
+    def _publish(self, feed: Feed, staging: Location) -> None:
+        """Move staged folders into place, oldest day first, and the receipts last."""
         folder, records = self.folder(feed), staging / _RECORDS
         existing = set(folder.names())
-        for staged_day, files in groupby(records.names("day=*/[^_.]*"), key=posixpath.dirname):
-            day = staged_day.removeprefix("day=")
-            target = folder / day if day in existing else records / staged_day
-            for file in (records / path for path in files):
-                renamed = target / raw_files.own_file_name(feed, file.name)
-                if renamed != file:
-                    file.move_to(renamed)
-            if day not in existing:
-                target.move_to(folder / day)
+        for name in records.names("day=*"):
+            staged, day = records / name, name.removeprefix("day=")
+            if day in existing:
+                for mark in staged.names():
+                    (staged / mark).move_to(folder / day / mark)
+            else:
+                staged.move_to(folder / day)
         if (staging / _RECEIPTS).exists():
             (folder / _RECEIPTS).create_folder()
             (staging / _RECEIPTS).move_to(folder / _RECEIPTS / uuid.uuid4().hex)

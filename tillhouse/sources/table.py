@@ -4,19 +4,22 @@ from __future__ import annotations
 
 import logging
 import secrets
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from tillhouse.operators.frames import no_rows
 from tillhouse.operators.joins import new_rows
-from tillhouse.sources.location import NO_SIDE_FILES, Location
+from tillhouse.sources.location import Location
 
 log = logging.getLogger(__name__)
 
+RETIRED = "_retired"
 _SCHEMA_NOTE = "_schema.json"
 
 
@@ -59,18 +62,36 @@ class Table:
             return reader.load(str(self.location))
         return reader.schema(schema).load(str(self.location)).select(*schema.names)
 
+    def read_partitions(self, values: Iterable[object]) -> DataFrame:
+        """The rows with these values of the first partition column; no other folder is listed."""
+        spark, schema = self.location.spark, self._schema()
+        folders = (self.location / f"{self.partition_by[0]}={value}" for value in values)
+        paths = [str(folder) for folder in folders if folder.exists()]
+        if not paths:
+            return no_rows(spark, schema)
+        rows = spark.read.load(paths, self.file_format, schema, basePath=str(self.location))
+        return rows.select(*schema.names)
+
     def read_stream(self) -> DataFrame:
         """The stored rows and all that are appended later."""
         reader = self.location.spark.readStream.format(self.file_format)
         return reader.schema(self._schema() or self.read().schema).load(str(self.location))
 
     def replace(self, rows: DataFrame) -> int:
-        """Replace the whole table. ``rows`` must not be read from it."""
-        # Notes describe the old rows, and must not outlive some of them if the job is killed.
-        for name in self.location.names("_*.json"):
-            (self.location / name).write_note(None)
-        written = self._write(rows, self.location, "overwrite", partitionOverwriteMode="static")
-        self.declare(rows.schema)
+        """Replace the whole table, notes included. If the write fails, the old rows stay readable.
+
+        The rows are written beside the table and then take its place. The old folder moves to
+        ``_retired``, from where it can be restored until a retention policy removes it.
+        """
+        layer, name = self.location.parent, self.location.name
+        with layer.staging() as staging:
+            written = self._write(rows, staging / name, "errorifexists")
+            (staging / name / _SCHEMA_NOTE).write_note(rows.schema.jsonValue())
+            if self.exists():
+                retired = layer / RETIRED / name
+                retired.create_folder()
+                self.location.move_to(retired / f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%fZ}")
+            (staging / name).move_to(self.location)
         return written
 
     def replace_partitions(self, rows: DataFrame) -> int:
@@ -115,7 +136,7 @@ class Table:
             # Gathers small partitions into one file each and splits large ones over many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
         counter = Observation()
-        writer = rows.observe(counter, F.count("*").alias("rows")).write.options(**NO_SIDE_FILES)
+        writer = rows.observe(counter, F.count("*").alias("rows")).write
         writer.save(str(target), self.file_format, mode, list(self.partition_by) or None, **options)
         written = counter.get["rows"]
         log.info("Wrote %d rows to %s", written, self.location)
