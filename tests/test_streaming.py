@@ -5,9 +5,20 @@ from datetime import timedelta
 
 import pytest
 
-from tests.support import at, frame, local_path, record, rows_of, settings
+from tests.support import (
+    assert_same_rows,
+    at,
+    frame,
+    local_path,
+    measured_work,
+    record,
+    rows_of,
+    settings,
+    stated,
+)
 from tillhouse.feeds import CLICKS, FOOTFALL, ORDER_EVENTS
-from tillhouse.plans.bronze import merge_deliveries
+from tillhouse.jobs import JOBS
+from tillhouse.plans.bronze import damaged_records, merge_deliveries
 from tillhouse.streaming import dashboard, orders, stores, web
 from tillhouse.streaming.catalog import STREAMS
 
@@ -55,6 +66,82 @@ def test_a_running_ingest_takes_late_events_once_also_when_replayed(spark, lake)
     assert stored == [(None, "x"), (None, "x"), ("a", "x"), ("b", "late")]
 
 
+def ingest(lake, *events):
+    rows = [record(FOOTFALL, event_id=f"{event}") for event in events]
+    lake.raw.land(FOOTFALL, frame(lake.spark, FOOTFALL, rows))
+    catch_up(lake, "ingest_footfall")
+
+
+def test_ingest_carries_on_past_a_cut_off_file(lake):
+    day = local_path(lake.raw.folder(FOOTFALL)) / "2026-01-01"
+    day.mkdir(parents=True)
+    # Corrupted on purpose, for the test.
+    (day / "cut.json").write_text('[{"event_id": "lost"}, {"eve')
+    (day / "good.json").write_text('[{"event_id": "a"}]')
+    catch_up(lake, "ingest_footfall")
+    ingest(lake, "b")
+    assert rows_of(lake.bronze(FOOTFALL).read(), "event_id") == [("a",), ("b",)]
+    assert rows_of(damaged_records(lake, FOOTFALL).read(), "reason") == [("unreadable_file",)]
+
+
+def test_a_batch_reads_no_more_rows_when_bronze_is_ten_times_larger(spark, lake):
+    rows_read = []
+    for size in (1_000, 10_000):
+        ingest(lake, *range(size))
+        with measured_work(spark) as work:
+            ingest(lake, 0, 1, f"new-{size}")
+        rows_read.append(work["read"])
+    assert rows_read[1] <= rows_read[0] + 20 < 200
+    assert lake.bronze(FOOTFALL).read().count() == 10_002
+
+
+def test_ingest_knows_the_keys_that_other_jobs_loaded_while_it_was_stopped(spark, lake):
+    ingest(lake, "a")
+    merge_deliveries(lake, FOOTFALL, frame(spark, FOOTFALL, [record(FOOTFALL, event_id="b")]))
+    ingest(lake, "c")
+    ingest(lake, "a", "b", "c", "d")
+    assert rows_of(lake.bronze(FOOTFALL).read(), "event_id") == [(event,) for event in "abcd"]
+
+
+@pytest.mark.parametrize("waves", [1, 5])
+@pytest.mark.parametrize(
+    "job", ["stream_event_counts", "stream_trending_products", "stream_unshipped_orders"]
+)
+def test_the_grouping_of_deliveries_changes_nothing(spark, archives, job, waves):
+    data_dir = archives["awkward"]
+    assert_same_rows(JOBS[job](spark, data_dir, waves), stated(job, data_dir))
+
+
+def test_clicks_whose_file_is_days_out_of_order_are_ranked(lake):
+    for day in ("2026-01-09", "2026-01-10", "2026-01-01"):
+        click = (day, "ADD_TO_CART", day, {"product_id": day})
+        deliver(lake, CLICKS, "trending_products", day, click)
+    ranked = rows_of(web.trending_products(lake).read(), "product_id", "event_count")
+    assert ranked[:5] == [("2026-01-01", 1)] * 4 + [("2026-01-09", 1)]
+
+
+def test_messages_whose_file_is_hours_out_of_order_are_counted(spark, lake):
+    for event, hour in (("a", "09"), ("b", "12"), ("c", "13"), ("a", "09"), ("d", "09")):
+        time = f"2026-01-01T{hour}:00:00"
+        body = json.dumps({"event_id": event, "event_type": "SEARCH", "occurred_at": time})
+        message = {"message_id": 1, "feed": "clickstream", "enqueued_at": at(time), "body": body}
+        dashboard.message_inbox(lake).append(frame(spark, "event_messages", [message]))
+        catch_up(lake, "event_counts")
+    counts = rows_of(dashboard.event_counts(lake).read(), "window_start", "event_count")
+    assert [(start.hour, count) for start, count in counts] == [(9, 2), (12, 1), (13, 1)]
+
+
+def test_an_older_event_never_turns_an_order_status_back(lake):
+    def step(event, kind, day):
+        return event, f"ORDER_{kind}", f"2026-01-0{day}", {"order_id": "o", "status": kind}
+
+    deliver(lake, ORDER_EVENTS, "order_status", "2026-01-03", step("z", "SHIPPED", 3))
+    late = [step("y", "PLACED", 1), step("a", "DELIVERED", 3)]
+    deliver(lake, ORDER_EVENTS, "order_status", "2026-05-01", *late)
+    status = rows_of(orders.order_status(lake).read(), "status", "last_event_id", "event_count")
+    assert status == [("DELIVERED", "a", 3)]
+
+
 def test_a_late_entry_corrects_the_rest_of_its_day_once(lake):
     table = stores.store_occupancy(lake)
     leaving = [
@@ -115,7 +202,7 @@ def test_alerts_are_raised_by_the_clock_then_withdrawn_or_resolved(lake):
 
     def alerts_after(landed, *events):
         deliver(lake, ORDER_EVENTS, "shipping_alerts", landed, *events)
-        alerts = orders.shipping_watchlist(lake).read().where("is_alert")
+        alerts = orders.shipping_alerts(lake).read()
         return rows_of(alerts, "order_id", "resolved_at")
 
     placed = [step(order, "PLACED", 1) for order in "abc"]

@@ -9,11 +9,12 @@ months and rebuilds them from silver.
 from __future__ import annotations
 
 from datetime import date, datetime, time, timedelta, timezone
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import or_zero
+from tillhouse.functions.columns import any_of, or_zero
 from tillhouse.functions.money import sum_money
 from tillhouse.operators.frames import union_all
 from tillhouse.plans import facts
@@ -29,27 +30,34 @@ def rebuild_fact(lake: Lake, fact: Fact, silver: DataFrame) -> int:
     """Replace a fact table, using the lake's dimensions, and return its size."""
     rows = fact.build(silver, *fact.stored_dimensions(lake))
     stored = fact.table(lake).replace(lake.stamped(rows))
-    _freshness_note(lake, fact).write_note(lake.run_at.isoformat())
+    _freshness_note(lake, fact).write_note([lake.run_at.isoformat(), stored])
     return stored
 
 
 def refresh_fact(lake: Lake, fact: Fact, silver: DataFrame) -> int:
     """Replace a fact table's stale months and no others, and return its size."""
     note = _freshness_note(lake, fact)
-    fresh_as_of = note.read_note()
+    fresh_as_of, size = note.read_note() or (None, None)
     if fresh_as_of is None:
         return rebuild_fact(lake, fact, silver)
     table, dimensions = fact.table(lake), fact.stored_dimensions(lake)
+    if size is None:
+        size = table.read().count()
     months = _stale_months(fact, silver, dimensions, datetime.fromisoformat(fresh_as_of))
     if months:
+        year, month = map(F.col, fact.partition_by)
+        is_stale = (year * 12 + month - 1).isin(months) | (year.isNull() & F.lit(None in months))
+        size -= table.read().where(is_stale).count()
+        note.write_note([fresh_as_of, None])
         stale = silver.where(_in_months(fact.time, months))
-        table.replace_partitions(lake.stamped(fact.build(stale, *dimensions)))
-    note.write_note(lake.run_at.isoformat())
-    return table.read().count()
+        size += table.replace_partitions(lake.stamped(fact.build(stale, *dimensions)))
+    note.write_note([lake.run_at.isoformat(), size])
+    return size
 
 
 def _freshness_note(lake: Lake, fact: Fact) -> Location:
-    return fact.table(lake).location / "_fresh_as_of.json"
+    """The time of the run that last finished the table, and its size unless it is being changed."""
+    return fact.table(lake).location / "_freshness.json"
 
 
 def _month_number(moment: str) -> Column:
@@ -71,14 +79,18 @@ def _stale_months(
 
 
 def _in_months(moment: str, months: list[int | None]) -> Column:
-    """Whether a time lies in one of the months, with a lower bound that lets scans skip files."""
-    dated = [month for month in months if month is not None]
-    wanted = F.col(moment).isNull() & F.lit(None in months)
-    if dated:
-        year, month = divmod(min(dated), 12)
-        earliest = F.make_date(F.lit(year), F.lit(month + 1), F.lit(1))
-        wanted |= (F.col(moment) >= earliest) & _month_number(moment).isin(dated)
-    return wanted
+    """Whether a time lies in one of the months, as plain ranges that let scans skip files."""
+
+    def start_of(month: int) -> Column:
+        return F.make_date(F.lit(month // 12), F.lit(month % 12 + 1), F.lit(1))
+
+    dated = sorted(month for month in months if month is not None)
+    ranges = [F.col(moment).isNull() & F.lit(None in months)]
+    for _, run in groupby(enumerate(dated), key=lambda numbered: numbered[1] - numbered[0]):
+        unbroken = [month for _, month in run]
+        first, end = start_of(unbroken[0]), start_of(unbroken[-1] + 1)
+        ranges.append((F.col(moment) >= first) & (F.col(moment) < end))
+    return any_of(ranges)
 
 
 def refresh_sales_partitions(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tillhouse.functions.dates import slot_start
 from tillhouse.functions.parsing import read_timestamp, upper_label
 from tillhouse.plans.messages import DECODED, decode_messages
 from tillhouse.sources.archive import MESSAGE_SCHEMA, read_messages
@@ -16,14 +17,15 @@ from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.table import Table
 from tillhouse.streaming.ingest import arrival_waves
-from tillhouse.streaming.runner import DEFAULT_INTERVAL, start, start_upserts, with_watermark
+from tillhouse.streaming.runner import DEFAULT_INTERVAL, start, start_batches
+from tillhouse.streaming.tallies import add_and_recall
 
-COUNT_WINDOW = "15 minutes"
+COUNT_WINDOW = timedelta(minutes=15)
 MAX_MESSAGE_DELAY = timedelta(minutes=20)
 
 
 def message_inbox(lake: Lake) -> Table:
-    """The table to which the message bus appends what it receives, in order of arrival."""
+    """The table to which the message bus appends what it receives."""
     inbox = lake.table("inbox", "event_messages")
     inbox.declare(StructType.fromDDL(MESSAGE_SCHEMA))
     return inbox
@@ -62,28 +64,31 @@ def judge_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def count_events(messages: DataFrame) -> DataFrame:
-    """The running counts of distinct events per window, from any stream of messages.
+def start_event_counts(lake: Lake, interval: timedelta | None = DEFAULT_INTERVAL) -> StreamingQuery:
+    """Keep the dashboard's counts of distinct events current from the message inbox.
 
-    Late messages are left out by their own times, before the watermark sees them. The watermark
-    drops nothing; it only forgets the ids and counts of windows that can no longer change.
+    A message counts by its own times, whenever its file turns up. Each batch stores its event ids
+    and recounts the windows that they fall in.
     """
-    counted = judge_messages(messages).where(F.col("reason").isNull())
-    return (
-        with_watermark(counted, MAX_MESSAGE_DELAY)
-        .select("feed", "event_type", F.window("occurred_at", COUNT_WINDOW), "event_id")
-        .distinct()
-        .groupBy("feed", "event_type", "window")
-        .count()
-        .select("feed", "event_type", "window.*", "count")
-        .toDF("feed", "event_type", "window_start", "window_end", "event_count")
+    table = event_counts(lake)
+    counted = (
+        judge_messages(message_inbox(lake).read_stream())
+        .where(F.col("reason").isNull())
+        .withColumn("window_start", slot_start("occurred_at", COUNT_WINDOW))
+        .select(*table.key, "event_id")
     )
 
-
-def start_event_counts(lake: Lake, interval: timedelta | None = DEFAULT_INTERVAL) -> StreamingQuery:
-    """Keep the dashboard's counts current from the message inbox."""
-    table = event_counts(lake)
-    return start_upserts(count_events(message_inbox(lake).read_stream()), table, interval)
+    def recount(batch: DataFrame, number: int) -> None:
+        counts = (
+            add_and_recall(lake, "counted_events", batch, "window_start")
+            .groupBy(*table.key)
+            .agg(F.count("*").alias("event_count"))
+            .join(batch.select(*table.key).distinct(), list(table.key), "left_semi")
+            .withColumn("window_end", F.col("window_start") + COUNT_WINDOW)
+        )
+        table.upsert(counts, revision=number)
+
+    return start_batches(counted, recount, table.location, interval)
 
 
 def start_uncounted_messages(

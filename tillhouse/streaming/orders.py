@@ -7,6 +7,7 @@ keeps one small aggregate in the on-disk state store, and a batch touches only i
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,11 @@ from tillhouse.streaming.runner import DEFAULT_INTERVAL, start_batches, start_up
 TIME_TO_SHIP = timedelta(hours=48)
 SETTLING_STEPS = (labels.ORDER_SHIPPED, labels.ORDER_DELIVERED, labels.ORDER_CANCELLED)
 
+_UNSETTLED_SCHEMA = (
+    "order_id string, customer_id string, placed_at timestamp, deadline timestamp, "
+    "resolved_at timestamp"
+)
+
 
 def _dated_events(lake: Lake) -> DataFrame:
     return clean_events(lake, ORDER_EVENTS).where(F.col("occurred_at").isNotNull())
@@ -61,13 +67,14 @@ def start_order_status(lake: Lake, interval: timedelta | None = DEFAULT_INTERVAL
     return start_upserts(latest, order_status(lake), interval)
 
 
-def shipping_watchlist(lake: Lake) -> KeyedTable:
-    """The table of orders not known to have been settled in time; past the deadline, alerts."""
-    schema = (
-        "order_id string, customer_id string, placed_at timestamp, deadline timestamp, "
-        "resolved_at timestamp, is_alert boolean"
-    )
-    return lake.current("shipping_watchlist", ["order_id"], schema)
+def waiting_orders(lake: Lake) -> KeyedTable:
+    """The table of unsettled orders whose deadline has not passed: two days' worth at most."""
+    return lake.current("waiting_orders", ["order_id"], _UNSETTLED_SCHEMA)
+
+
+def shipping_alerts(lake: Lake) -> KeyedTable:
+    """The table of orders that were not settled by their deadline, resolved since or not."""
+    return lake.current("shipping_alerts", ["order_id"], _UNSETTLED_SCHEMA)
 
 
 def start_shipping_alerts(
@@ -79,7 +86,6 @@ def start_shipping_alerts(
     is the latest landing time, taken from the log of bronze loads, so that it also advances on a
     delivery that held nothing new.
     """
-    table = shipping_watchlist(lake)
     step, occurred_at = F.col("event_type"), F.col("occurred_at")
     placing = F.struct(occurred_at, "event_id", "customer_id")
     events = _dated_events(lake).select(
@@ -90,8 +96,9 @@ def start_shipping_alerts(
     )
     loads = lake.spark.readStream.schema("landed_until timestamp")
     ticks = loads.json(f"{load_log(lake, ORDER_EVENTS)}/*.json").select("landed_until")
+    # The rows without an order make up the clock, which is in every batch and never turns back.
     progress = (
-        union_all([events, ticks])
+        union_all([events, events.select("landed_until"), ticks])
         .groupBy("order_id")
         .agg(
             F.min("placing").alias("placing"),
@@ -99,12 +106,11 @@ def start_shipping_alerts(
             F.max("landed_until").alias("landed_until"),
         )
     )
-    return start_batches(
-        progress, lambda batch, n: _update_watchlist(table, batch, n), table.location, interval
-    )
+    update = partial(_update_alerts, lake)
+    return start_batches(progress, update, shipping_alerts(lake).location, interval)
 
 
-def _update_watchlist(table: KeyedTable, progress: DataFrame, revision: int) -> None:
+def _update_alerts(lake: Lake, progress: DataFrame, revision: int) -> None:
     now = progress.agg(F.unix_micros(F.max("landed_until"))).first()[0]
     is_overdue = F.coalesce(F.unix_micros("deadline") < F.lit(now), F.lit(False))
     changed = progress.where(F.col("placing").isNotNull()).select(
@@ -115,14 +121,19 @@ def _update_watchlist(table: KeyedTable, progress: DataFrame, revision: int) ->
         F.col("settled_at").alias("resolved_at"),
     )
     in_time = F.coalesce(F.col("resolved_at") <= F.col("deadline"), F.lit(False))
-    watched = table.read()
-    waiting = watched.where(~F.col("is_alert"))
-    timed_out = waiting.where(is_overdue).join(changed, "order_id", "left_anti")
-    table.upsert(
-        union_all([changed.where(~in_time), timed_out]).withColumn("is_alert", is_overdue),
-        delete=watched.join(changed.where(in_time), "order_id", "left_semi"),
-        revision=revision,
-    )
+    alerts, waiting = shipping_alerts(lake), waiting_orders(lake)
+    waited = waiting.read()
+    timed_out = waited.where(is_overdue).join(changed, "order_id", "left_anti")
+
+    # A deadline only ever moves earlier, so older alerts than these cannot be withdrawn.
+    excused = changed.where(in_time & is_overdue)
+    oldest = excused.agg(F.unix_micros(F.min("deadline"))).first()[0]
+    is_recent = F.col("deadline") >= F.timestamp_micros(F.lit(oldest).cast("long"))
+    withdrawn = alerts.read(matching=excused.select("order_id"), where=is_recent)
+    # Alerts are stored first: a replay still finds their orders among the waiting ones.
+    alerts.upsert(changed.where(~in_time & is_overdue).unionByName(timed_out), withdrawn, revision)
+    decided = waited.join(changed.where(in_time | is_overdue), "order_id", "left_semi")
+    waiting.upsert(changed.where(~in_time & ~is_overdue), decided.unionByName(timed_out), revision)
 
 
 def stream_order_status(spark: SparkSession, data_dir: str, waves: int = 2) -> DataFrame:
@@ -136,4 +147,4 @@ def stream_unshipped_orders(spark: SparkSession, data_dir: str, waves: int = 2)
     """The shipping alerts, open and resolved, after streaming the archived order events."""
     lake = Lake(spark)
     replay_feed(lake, data_dir, ORDER_EVENTS, waves, start_shipping_alerts)
-    return shipping_watchlist(lake).read().where("is_alert").drop("is_alert")
+    return shipping_alerts(lake).read()

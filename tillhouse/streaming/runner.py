@@ -22,8 +22,6 @@ from tillhouse.sources.location import Location
 StreamStarter = Callable[[Lake, timedelta | None], StreamingQuery]
 
 DEFAULT_INTERVAL = timedelta(seconds=30)
-# How far out of arrival order a source may hand over its files.
-ARRIVAL_SLACK = timedelta(hours=1)
 
 # Applied to this package's streams only, and only where the session has no value of its own.
 _STREAM_DEFAULTS = {
@@ -41,12 +39,6 @@ _MAX_BATCH_PARTITIONS = 100_000
 _settings_lock = threading.Lock()
 
 
-def with_watermark(events: DataFrame, max_delay: timedelta) -> DataFrame:
-    """Let Spark forget the windows that no event arriving within ``max_delay`` can still reach."""
-    seconds = (max_delay + ARRIVAL_SLACK).total_seconds()
-    return events.withWatermark("occurred_at", f"{seconds:.0f} seconds")
-
-
 def start(writer: DataStreamWriter, table: Location, interval: timedelta | None) -> StreamingQuery:
     """Start or resume the stream that writes the table in that folder."""
     if interval is None:

@@ -16,11 +16,12 @@ from tillhouse.operators.frames import union_all
 from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.lake import Lake
 from tillhouse.streaming.ingest import clean_events, landed_within, replay_feed
-from tillhouse.streaming.runner import DEFAULT_INTERVAL, start_batches, with_watermark
+from tillhouse.streaming.runner import DEFAULT_INTERVAL, start_batches
+from tillhouse.streaming.tallies import add_and_recall
 
 MAX_CLICK_DELAY = timedelta(hours=24)
-TREND_WINDOW = "1 hour"
-TREND_STEP = "15 minutes"
+TREND_WINDOW = timedelta(hours=1)
+TREND_STEP = timedelta(minutes=15)
 TREND_PLACES = 3
 VISIT_GAP = timedelta(minutes=30)
 
@@ -39,8 +40,8 @@ def start_trending_products(
 ) -> StreamingQuery:
     """Rank products by clicks and cart adds in each sliding hour; late events revise their windows.
 
-    Counts only grow. So a window's new leaders are among its stored leaders and the products that
-    the batch has updated, and the counts of all other products need not be stored.
+    Each batch stores its counts per quarter hour and product, and ranks the windows that it touches
+    afresh, so the order in which files arrive does not matter.
     """
     table = trending_products(lake)
     engagements = clean_events(lake, CLICKS).where(
@@ -48,28 +49,26 @@ def start_trending_products(
         & F.col("product_id").isNotNull()
         & landed_within(MAX_CLICK_DELAY)
     )
-    counts = (
-        with_watermark(engagements, MAX_CLICK_DELAY)
-        .groupBy(F.window("occurred_at", TREND_WINDOW, TREND_STEP), "product_id")
-        .count()
-        .select("window.*", "product_id", "count")
-        .toDF("window_start", "window_end", "product_id", "event_count")
-    )
+    slot, reach = F.col("slot"), TREND_WINDOW - TREND_STEP
+    starts = F.sequence(slot - reach, slot, F.lit(TREND_STEP))
+    window_start = F.explode(starts).alias("window_start")
 
     def rerank(batch: DataFrame, number: int) -> None:
-        leaders = table.read(matching=batch.select("window_start").distinct())
-        contenders = (
-            union_all([batch, leaders])
-            .groupBy("window_start", "window_end", "product_id")
-            .agg(F.max("event_count").alias("event_count"))
+        tally = batch.groupBy("slot", "product_id").count().withColumn("batch", F.lit(str(number)))
+        counts = (
+            add_and_recall(lake, "product_engagements", tally, "slot", reach)
+            .select(window_start, "product_id", "count")
+            .join(batch.select(window_start).distinct(), "window_start", "left_semi")
+            .groupBy("window_start", "product_id")
+            .agg(F.sum("count").alias("event_count"))
+            .withColumn("window_end", F.col("window_start") + TREND_WINDOW)
         )
         best_first = [F.desc("event_count"), "product_id"]
-        ranking = top_per_group(
-            contenders, ["window_start"], best_first, TREND_PLACES, "trend_rank"
-        )
+        ranking = top_per_group(counts, ["window_start"], best_first, TREND_PLACES, "trend_rank")
         table.upsert(ranking, revision=number)
 
-    return start_batches(counts, rerank, table.location, interval)
+    needed = engagements.select(slot_start("occurred_at", TREND_STEP).alias("slot"), "product_id")
+    return start_batches(needed, rerank, table.location, interval)
 
 
 def user_visits(lake: Lake) -> KeyedTable:
