@@ -11,6 +11,7 @@ from tests.support import (
     data_files,
     frame,
     local_path,
+    measured_work,
     record,
     rows_of,
     stated,
@@ -191,6 +192,41 @@ def test_a_refresh_rewrites_only_stale_months_and_can_be_rerun(spark, lake):
     assert [name.split("/")[1] for name in before & data_files(table.location)] == ["order_month=2"]
 
 
+def test_a_refresh_with_a_stray_date_reads_no_more_of_a_longer_history(spark, tmp_path):
+    def rows_read(months):
+        first = Lake(spark, str(tmp_path / f"{months}"))
+        later = Lake(spark, str(first.root), first.run_at + timedelta(days=1))
+        days = [f"{date(2025, 12, 15) - timedelta(31 * month)}" for month in range(months)]
+        history = [(day, day) for day in days for _ in range(50)]
+        news = [("2026-01-02", "2026-01-01"), ("2026-01-02", "2000-01-01")]
+        dimensions.CUSTOMER.extend(first, customers(spark, "x"))
+        for lake, dates in ((first, history), (later, news)):
+            rows = [
+                record(ORDERS, landed, order_id=f"{landed}-{n}", order_date=placed)
+                for n, (landed, placed) in enumerate(dates)
+            ]
+            lake.silver(ORDERS).append(lake.stamped(cleaned(spark, ORDERS, *rows)))
+            with measured_work(spark) as work:
+                refresh.refresh_fact(lake, facts.ORDERS, lake.silver(ORDERS).read())
+        return work["read"]
+
+    assert rows_read(30) <= rows_read(3) < 100
+
+
+def test_a_tie_between_copies_does_not_depend_on_the_order_of_upserts(spark, lake):
+    changes.upsert_orders(lake, orders(spark, (1, "a", "z"), (1, "b", "a")))
+    changes.upsert_orders(lake, orders(spark, (1, "a", "a"), (1, "b", "z")))
+    assert statuses(changes.current_orders(lake)) == [("a", "A"), ("b", "A")]
+
+
+def test_a_backfilled_day_takes_its_place_in_product_history(spark, lake):
+    for day, price in ((1, "5"), (3, "5"), (2, "6")):
+        delivery = frame(spark, PRODUCTS, [record(PRODUCTS, f"2026-01-0{day}", price=price)])
+        changes.merge_product_history(lake, delivery)
+    history = rows_of(changes.product_history(lake).read(), "version", "price", "is_current")
+    assert history == [(1, 5.0, False), (2, 6.0, False), (3, 5.0, True)]
+
+
 def test_order_upserts_give_one_result_in_any_order_and_number(spark, lake):
     early = orders(spark, (1, "a", "pending"))
     late = orders(spark, (3, "a", "z"), (3, "a", "shipped"))

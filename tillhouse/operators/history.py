@@ -8,57 +8,42 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import union_all
-
 
 def build_history(snapshots: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
     """Each key's versions, counted from 1, with an exclusive ``valid_to`` and ``is_current``.
 
     A snapshot opens a version if it differs from the one before; null equals only null.
     """
-    return _versions(snapshots.withColumn("version", F.lit(None).cast("int")), key, tracked)
-
-
-def history_changes(
-    current: DataFrame, snapshots: DataFrame, key: str, tracked: Sequence[str]
-) -> DataFrame:
-    """The rows to upsert into a history: the versions that snapshots close, and those they open.
-
-    ``current`` holds the history's open versions. Snapshots that are no later than their key's open
-    version count as merged already, so offering them again changes nothing.
-    """
-    stored = current.select(key, "version", *tracked, "valid_from")
-    is_stored = F.col("version").isNotNull()
-    merged_until = F.max(F.when(is_stored, F.col("valid_from"))).over(Window.partitionBy(key))
-    is_news = merged_until.isNull() | (F.col("valid_from") > merged_until)
-    timeline = (
-        union_all([stored, snapshots.select(key, *tracked, "valid_from")])
-        .withColumn("_is_news", is_news)
-        .where(is_stored | F.col("_is_news"))
-    )
-    versions = _versions(timeline, key, tracked, "_is_news")
-    return versions.where(F.col("_is_news") | ~F.col("is_current")).drop("_is_news")
-
-
-def _versions(timeline: DataFrame, key: str, tracked: Sequence[str], *kept: str) -> DataFrame:
-    """Versions of a timeline whose first row may bring the ``version`` to count on from."""
     in_order = Window.partitionBy(key).orderBy("valid_from")
     values = F.struct(*tracked)
-    first_version = F.coalesce(F.first("version").over(in_order), F.lit(1))
     valid_to = F.lead("valid_from").over(in_order)
     return (
-        timeline.withColumn("_opens", ~values.eqNullSafe(F.lag(values).over(in_order)))
+        snapshots.withColumn("_opens", ~values.eqNullSafe(F.lag(values).over(in_order)))
         .where("_opens")
         .select(
             key,
-            (first_version + F.row_number().over(in_order) - 1).alias("version"),
+            F.row_number().over(in_order).alias("version"),
             *tracked,
             "valid_from",
             valid_to.alias("valid_to"),
             valid_to.isNull().alias("is_current"),
-            *kept,
         )
     )
+
+
+def history_changes(
+    stored: DataFrame, snapshots: DataFrame, since: Column, key: str, tracked: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The versions to upsert into a history, and those to delete from it.
+
+    ``snapshots`` are all that some keys have from the time ``since`` on, merged before or not, and
+    ``stored`` is those keys' history. Versions that began earlier stand for the older snapshots.
+    """
+    state = [key, *tracked, "valid_from"]
+    earlier = stored.where(F.col("valid_from") < since).select(*state)
+    versions = build_history(earlier.unionByName(snapshots.select(*state)), key, tracked)
+    surplus = stored.join(versions, [key, "version"], "left_anti")
+    return versions.subtract(stored.select(*versions.columns)), surplus

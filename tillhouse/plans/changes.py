@@ -17,6 +17,7 @@ from tillhouse.functions.parsing import read_field
 from tillhouse.operators.dedupe import first_per_key
 from tillhouse.operators.history import build_history, history_changes
 from tillhouse.plans.silver import complete_rows
+from tillhouse.session import materialize
 from tillhouse.sources.archive import DEFAULT_CUTOFF, read_deliveries, split_at
 from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.lake import Lake
@@ -59,48 +60,59 @@ def product_history(lake: Lake) -> KeyedTable:
 
 
 def merge_product_history(lake: Lake, deliveries: DataFrame) -> None:
-    """Merge the next catalog deliveries into the stored history; earlier ones are not needed."""
+    """Merge catalog deliveries into the stored history, in any order and any number of times.
+
+    A backfilled day changes what the deliveries after it meant, even those that changed nothing at
+    the time. So deliveries are kept, and those from the earliest new one on are merged again.
+    """
+    arrived = materialize(complete_rows(deliveries, PRODUCTS))
+    earliest = arrived.agg(F.unix_micros(F.min(LANDED_AT))).first()[0]
+    since = F.timestamp_micros(F.lit(earliest).cast("long"))
+    kept = lake.table("tallies", "product_deliveries")
+    kept.append(arrived)
+    products = arrived.select("product_id").distinct()
+    recent = kept.read().where(F.col(LANDED_AT) >= since).join(products, "product_id", "left_semi")
+    states = snapshots(recent, PRODUCTS, TRACKED_PRODUCT_FIELDS)
     table = product_history(lake)
-    current = table.read(matching=deliveries.select("product_id").distinct()).where("is_current")
-    arrived = snapshots(deliveries, PRODUCTS, TRACKED_PRODUCT_FIELDS)
-    table.upsert(history_changes(current, arrived, "product_id", TRACKED_PRODUCT_FIELDS))
+    stored = table.read(matching=products)
+    table.upsert(*history_changes(stored, states, since, "product_id", TRACKED_PRODUCT_FIELDS))
 
 
 def current_orders(lake: Lake) -> KeyedTable:
-    """The table of each order's latest state."""
+    """The table of each order's latest state. Its raw fields, in ``_delivered``, break ties."""
     schema = (
         "order_id string, customer_id string, order_status string, order_date timestamp, "
         "total_amount double, discount_amount double, shipping_cost double, "
-        "first_landed_at timestamp, last_landed_at timestamp"
+        "first_landed_at timestamp, last_landed_at timestamp, _delivered array<string>"
     )
     return lake.current("orders", ["order_id"], schema)
 
 
 def upsert_orders(lake: Lake, deliveries: DataFrame) -> None:
-    """Apply whole deliveries, in any order and any number of times; the latest copy wins."""
-    newest_first = F.struct((-F.unix_micros(LANDED_AT)).alias("age"), *ORDERS.columns)
-    arrived = (
-        complete_rows(deliveries, ORDERS)
-        .groupBy("order_id")
-        .agg(
-            F.min(newest_first).alias("latest"),
-            F.min(LANDED_AT).alias("first_landed_at"),
-            F.max(LANDED_AT).alias("last_landed_at"),
-        )
-        .select("latest.*", "first_landed_at", "last_landed_at")
-        .withColumns({name: read_field(ORDERS.field(name)) for name in CURRENT_ORDER_FIELDS})
+    """Apply records in any order and any number of times.
+
+    The latest copy of an order wins, and of equally late ones that with the smallest fields.
+    """
+    arrived = complete_rows(deliveries, ORDERS).select(
+        "order_id",
+        F.col(LANDED_AT).alias("first_landed_at"),
+        F.col(LANDED_AT).alias("last_landed_at"),
+        F.array(*ORDERS.columns).alias("_delivered"),
     )
     table = current_orders(lake)
     known = table.read(matching=deliveries.select("order_id").distinct())
+    newest_first = F.struct((-F.unix_micros("last_landed_at")).alias("age"), "_delivered")
+    raw = {name: F.col("_delivered")[ORDERS.columns.index(name)] for name in CURRENT_ORDER_FIELDS}
     table.upsert(
-        known.unionByName(arrived.select(*known.columns))
+        arrived.unionByName(known.select(*arrived.columns))
         .groupBy("order_id")
         .agg(
-            F.max_by(F.struct(*CURRENT_ORDER_FIELDS), "last_landed_at").alias("latest"),
+            F.min(newest_first)["_delivered"].alias("_delivered"),
             F.min("first_landed_at").alias("first_landed_at"),
             F.max("last_landed_at").alias("last_landed_at"),
         )
-        .select("order_id", "latest.*", "first_landed_at", "last_landed_at")
+        .withColumns(raw)
+        .withColumns({name: read_field(ORDERS.field(name)) for name in CURRENT_ORDER_FIELDS})
     )
 
 
@@ -132,4 +144,4 @@ def orders_latest_upsert(
     lake = Lake(spark)
     for deliveries in split_at(read_deliveries(spark, data_dir, ORDERS), cutoff):
         upsert_orders(lake, deliveries)
-    return current_orders(lake).read()
+    return current_orders(lake).read().drop("_delivered")

@@ -47,7 +47,9 @@ def register_current_views(lake: Lake) -> list[str]:
         keyed = KeyedTable.find(appended.location)
         if keyed or appended.has_files():
             views.append(f"current_{name}")
-            (keyed or appended).read().createOrReplaceTempView(views[-1])
+            rows = (keyed or appended).read()
+            internal = [column for column in rows.columns if keyed and column.startswith("_")]
+            rows.drop(*internal).createOrReplaceTempView(views[-1])
     return views
 
 
