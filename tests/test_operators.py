@@ -12,7 +12,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import assert_same_rows, columns, rows_of
+from tests.support import assert_same_rows, columns, measured_work, rows_of
 from tillhouse.operators import graphs, itemsets, joins, ordering
 
 pytestmark = pytest.mark.usefixtures("many_slices")
@@ -147,3 +147,14 @@ def test_frequent_sets_are_exact_with_set_aside_and_chunked_baskets(
     contents = columns(spark, basket=[b for b, _ in lines], item=[i for _, i in lines])
     found = itemsets.frequent_sets(contents, min_baskets, max_size=4)
     assert_same_rows(found, brute_force.frequent_sets(baskets, min_baskets, max_size=4))
+
+
+def test_disjoint_large_baskets_of_frequent_items_take_near_linear_work(spark):
+    items = spark.range(50 * 2000).withColumnRenamed("id", "item")
+    large = items.select((F.col("item") % 50).alias("basket"), "item")
+    alone = items.select(F.explode(F.sequence(F.lit(1), F.lit(4))).alias("n"), "item")
+    alone = alone.select((-4 * F.col("item") - F.col("n")).alias("basket"), "item")
+    with measured_work(spark) as work:
+        assert itemsets.frequent_sets(large.union(alone), min_baskets=5, max_size=4).isEmpty()
+    # The pairs within the large baskets would be 100 million.
+    assert work["shuffled"] < 10 * 500_000

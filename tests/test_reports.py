@@ -3,10 +3,22 @@
 from datetime import date
 
 import pytest
-
-from tests.support import at, cleaned, columns, record, rows_of
-from tillhouse.feeds import CAMPAIGNS, CLICKS, FOOTFALL, INVENTORY, ORDERS, SALES
-from tillhouse.reports import customers, inventory, orders, products, stores, web
+from pyspark.sql import functions as F
+
+from tests.support import at, cleaned, columns, measured_work, record, rows_of
+from tillhouse.feeds import (
+    CAMPAIGNS,
+    CLICKS,
+    CUSTOMERS,
+    FOOTFALL,
+    INVENTORY,
+    ORDER_EVENTS,
+    ORDERS,
+    PRODUCTS,
+    SALES,
+)
+from tillhouse.quality import deliveries
+from tillhouse.reports import customers, inventory, orders, products, sales, stores, web
 
 
 def silver(spark, feed, names, *rows):
@@ -78,3 +90,111 @@ def test_missing_and_unreadable_snapshots_do_not_break_a_spell(spark):
         (date(2026, 1, 1), date(2026, 1, 5), 2, date(2026, 1, 6)),
         (date(2026, 1, 7), date(2026, 1, 7), 1, None),
     ]
+
+
+@pytest.fixture
+def lines(spark):
+    """Four priced sale lines: two customers, one return, and one product that is not listed."""
+    sold = silver(
+        spark,
+        SALES,
+        "customer_id product_id channel transaction_date quantity total_price",
+        ("a", "000", " Web", "2026-01-30", "2", "18.00"),
+        ("a", "000", "web", "2026-02-01", "-1", "-9.00"),
+        ("b", "unlisted", "web", "2026-01-30", "1", "0.10"),
+        (None, "000", "in_store", "2026-02-06", "3", "30.00"),
+    )
+    catalog = silver(spark, PRODUCTS, "category price cost", ("Toys", "10", "6"))
+    return sales.priced_lines(sold, catalog)
+
+
+def test_channel_profit_is_at_list_price_and_skips_unlisted_products(lines):
+    totals = list(map(tuple, sales.channel_totals(lines).collect()))
+    assert totals == [("in_store", 1, 30.0, 12.0), ("web", 3, 9.1, 4.0)]
+
+
+def test_subtotals_count_a_customer_once(lines):
+    totals = sales.drill_down_totals(lines).where("level <= 2")
+    assert rows_of(totals, "level", "transaction_month", "customers", "units", "revenue") == [
+        (0, None, 2, 5, 39.1),
+        (1, None, 2, 5, 39.1),
+        (2, 1, 2, 3, 18.1),
+        (2, 2, 1, 2, 21.0),
+    ]
+
+
+def test_the_trailing_week_spans_months_and_days_without_sales(lines):
+    trend = rows_of(sales.revenue_trend(lines).where("channel = 'web'"))
+    assert len(trend) == 8
+    assert trend[6][1:] == (date(2026, 2, 5), 0, 0.0, 9.1, -9.0, None)
+    assert trend[7][1:] == (date(2026, 2, 6), 0, 0.0, -9.0, -9.0, 18.1)
+
+
+def test_a_cohort_keeps_its_size_as_members_lapse(lines):
+    january = date(2026, 1, 1)
+    expected = [(january, 0, 2, 2, 1.0, 18.1), (january, 1, 2, 1, 0.5, -9.0)]
+    assert rows_of(customers.retention_by_cohort(lines)) == expected
+
+
+def test_a_customers_activities_do_not_multiply_each_other(spark, lines):
+    view = customers.unified_view(
+        silver(spark, CUSTOMERS, "customer_id", "a", "z"),
+        lines,
+        silver(spark, ORDERS, "customer_id", "a", "a", "a"),
+        silver(spark, FOOTFALL, "customer_id event_type", ("a", "STORE_ENTRY"), ("a", "OTHER")),
+    )
+    figures = "customer_id line_count spend top_category online_orders store_entries".split()
+    assert rows_of(view, *figures) == [("a", 2, 9.0, "toys", 3, 1), ("z", 0, 0.0, None, 0, 0)]
+
+
+def test_days_of_cover_use_only_the_four_weeks_up_to_a_low_snapshot(spark):
+    shelves = [("low", "2026-02-28", "5", "5"), ("low", "2026-02-01", "9", "5")]
+    shelves += [("full", "2026-02-28", "6", "5"), ("idle", "2026-02-28", "0", "1")]
+    days = {"2026-01-31T23:59:59": "100", "2026-02-01": "3", "2026-02-28T23:59:59": "4"}
+    sold = [("x", "low", day, units) for day, units in (days | {"2026-03-01": "100"}).items()]
+    sold += [("x", product, "2025-01-01", "1") for product in map(str, range(2000))]
+    history = silver(spark, SALES, "store_id product_id transaction_date quantity", *sold)
+    fields = "product_id snapshot_date stock_on_hand reorder_level"
+    stock = silver(spark, INVENTORY, fields, *shelves)
+    with measured_work(spark) as work:
+        found = inventory.shelves_to_restock(stock, history)
+        found = rows_of(found, "product_id", "units_28d", "days_of_cover")
+    assert found == [("idle", 0, None), ("low", 7, 20.0)] and work["shuffled"] < 20
+
+
+def test_a_session_belongs_to_its_first_signed_in_user(spark):
+    events = [("10", None, "/in", "p"), ("11", "u", "/a", "p"), ("11", "v", "/out", None)]
+    timed = [(f"2026-01-01 {hour}:00:00", *rest) for hour, *rest in events]
+    clicks = silver(spark, CLICKS, "occurred_at user_id page_url product_id", *timed)
+    figures = ["user_id", "entry_page", "exit_page", "event_count", "products_seen", "is_bounce"]
+    assert rows_of(web.session_summaries(clicks), *figures) == [("u", "/in", "/out", 3, 1, False)]
+
+
+def test_a_delivery_before_its_shipment_is_no_transit(spark):
+    steps = [("a", "SHIPPED", 2), ("a", "DELIVERED", 3), ("b", "SHIPPED", 2), ("b", "DELIVERED", 1)]
+    timed = [(order, f"ORDER_{step}", f"2026-01-0{day}") for order, step, day in steps]
+    events = silver(spark, ORDER_EVENTS, "order_id event_type occurred_at", *timed)
+    assert rows_of(orders.transit_times(events)) == [(None, date(2026, 1, 1), 2, 1, 86400, 86400)]
+
+
+def test_an_event_is_late_only_after_twenty_minutes(spark):
+    times = [("2026-01-01 23:40:00",), ("2026-01-01 23:39:59",), ("2026-01-02 00:00:01",)]
+    delays = deliveries.landing_delays(silver(spark, FOOTFALL, "occurred_at", *times), FOOTFALL)
+    assert rows_of(delays) == [("footfall", date(2026, 1, 2), 3, 1, 1, 1201)]
+
+
+def test_sketches_keep_their_bounds_far_beyond_their_capacity(spark):
+    number, day = F.col("id"), F.timestamp_seconds(F.col("id") % 2 * 86400)
+    url = F.when(number % 1000 < 6, "/heavy").when(number % 1000 < 9, "/light")
+    rows = spark.range(400_000, numPartitions=40).select(
+        url.otherwise(number.cast("string")).alias("page_url"),
+        *(number.cast("string").alias(name) for name in ("session_id", "user_id")),
+        *(day.alias(name) for name in ("occurred_at", "transaction_date")),
+        (number * 7919 % 400_000).cast("double").alias("total_price"),
+        F.lit("web").alias("channel"),
+    )
+    assert rows_of(web.heavy_urls(rows)) == [("/heavy", pytest.approx(2400, abs=400), 400_000)]
+    weekly = rows_of(web.rolling_visitors(web.daily_visitor_sketches(rows)), "users_7d")
+    assert [users for (users,) in weekly] == pytest.approx([200_000, 400_000], rel=0.05)
+    (estimates,) = rows_of(sales.line_value_quantiles(rows))
+    assert estimates[-3:] == pytest.approx((200_000, 360_000, 396_000), abs=800)

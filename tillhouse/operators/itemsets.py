@@ -6,9 +6,9 @@ their number down without losing a result:
 
 - A set is only grown from two frequent sets in the same basket that share all but their last item.
   Items are ordered rarest first, so few sets share a beginning.
-- A set in ``n`` baskets must occur outside the ``n - 1`` largest. Those are never expanded: each
-  item carries a bit per large basket that holds it, and a set's bits add to its count.
-- Any other large basket is expanded in chunks, by different tasks.
+- A frequent set occurs in an ordinary basket, or else in ``min_baskets`` large ones. So a large
+  basket is expanded only over the items that lie in that many large baskets, and in chunks.
+- The sets that turn up are then looked for in all large baskets by joins, which expand nothing.
 """
 
 from __future__ import annotations
@@ -16,13 +16,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import or_zero
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.ordering import number_rows
 from tillhouse.session import materialize
 
-_FLAG_BITS = 16
-_ITEMS_PER_CHUNK = 128
+# A basket is large if it has more than one chunk.
+_ITEMS_PER_CHUNK = 64
+# Bits of an item's code: it lies in some large basket; it lies in ``min_baskets`` large ones.
+_IN_SOME_LARGE, _IN_MANY_LARGE, _FLAG_BITS = 1, 2, 2
 
 
 def frequent_sets(contents: DataFrame, min_baskets: int, max_size: int) -> DataFrame:
@@ -33,37 +34,42 @@ def frequent_sets(contents: DataFrame, min_baskets: int, max_size: int) -> DataF
     """
     contents = materialize(contents.toDF("basket", "item").distinct())
     sizes = materialize(contents.groupBy("basket").count())
-    largest_first = sizes.orderBy(F.desc("count"), "basket")
-    largest = [row.basket for row in largest_first.take(min(min_baskets - 1, _FLAG_BITS))]
-    items = _coded_items(contents, largest, min_baskets)
-
-    chunked = sizes.where(F.col("count") > _ITEMS_PER_CHUNK)
+    large = sizes.where(F.col("count") > _ITEMS_PER_CHUNK)
     chunks = F.coalesce(F.ceil(F.col("count") / _ITEMS_PER_CHUNK), F.lit(1)).cast("int")
-    occurrences = (
-        contents.where(~F.col("basket").isin(largest))
-        .join(items, "item")
-        .join(chunked, "basket", "left")
-        .select("basket", chunks.alias("chunks"), F.col("code").alias("member_1"))
-    )
+    is_large = F.col("chunks") > 1
+    sized = contents.join(large, "basket", "left").select("basket", "item", chunks.alias("chunks"))
+    items = _coded_items(sized, is_large, min_baskets)
+    coded = materialize(sized.join(items, "item").select("basket", "chunks", "code"))
+    in_large = coded.where(is_large).select("basket", "code")
+
+    occurrences = coded.where(~is_large | _all_have(_IN_MANY_LARGE, ["code"]))
+    occurrences = occurrences.withColumnRenamed("code", "member_1")
     levels = []
     for size in range(2, max_size + 1):
         members = [f"member_{position}" for position in range(1, size + 1)]
-        grown = _grow(materialize(occurrences), members)
-        counted = grown.groupBy(*members).agg((F.count("*") + _flagged(members)).alias("baskets"))
-        frequent = materialize(counted.where(F.col("baskets") >= min_baskets))
+        grown = _grow(occurrences, members)
+        in_ordinary = F.count_if(~is_large).alias("baskets")
+        candidates = materialize(grown.groupBy(*members).agg(in_ordinary))
+        frequent = materialize(
+            union_all([candidates, _occurrences_in(in_large, candidates, members)])
+            .groupBy(*members)
+            .agg(F.sum("baskets").alias("baskets"))
+            .where(F.col("baskets") >= min_baskets)
+        )
         levels.append(frequent.select(F.array(*members).alias("codes"), "baskets"))
-        occurrences = grown.join(frequent, members, "left_semi")
+        if size < max_size:
+            occurrences = materialize(grown.join(frequent, members, "left_semi"))
     return _describe(union_all(levels), items, sizes.count())
 
 
-def _coded_items(contents: DataFrame, largest: list, min_baskets: int) -> DataFrame:
-    """The frequent items with a ``code``: their rank by rarity, then a bit per largest basket."""
-    flag = F.lit(None).cast("long")
-    for position, basket in enumerate(largest):
-        flag = F.when(F.col("basket") == basket, 1 << position).otherwise(flag)
+def _coded_items(contents: DataFrame, is_large: Column, min_baskets: int) -> DataFrame:
+    """The frequent items with a ``code``: their rank by rarity, followed by the flag bits."""
+    in_large = F.count_if(is_large)
+    flags = F.when(in_large >= min_baskets, _IN_SOME_LARGE | _IN_MANY_LARGE)
+    flags = flags.when(in_large > 0, _IN_SOME_LARGE).otherwise(0)
     frequent = (
         contents.groupBy("item")
-        .agg(F.count("*").alias("item_baskets"), or_zero(F.bit_or(flag)).alias("flags"))
+        .agg(F.count("*").alias("item_baskets"), flags.alias("flags"))
         .where(F.col("item_baskets") >= min_baskets)
     )
     code = F.shiftleft("rank", _FLAG_BITS).bitwiseOR(F.col("flags"))
@@ -71,12 +77,21 @@ def _coded_items(contents: DataFrame, largest: list, min_baskets: int) -> DataFr
     return ranked.select("item", "item_baskets", code.alias("code"))
 
 
-def _flagged(members: list[str]) -> Column:
-    """In how many of the largest baskets all of the coded items are."""
-    shared = F.lit((1 << _FLAG_BITS) - 1)
+def _all_have(flag: int, members: list[str]) -> Column:
+    shared = F.lit(flag)
     for name in members:
         shared = shared.bitwiseAND(F.col(name))
-    return F.bit_count(shared)
+    return shared != 0
+
+
+def _occurrences_in(in_large: DataFrame, candidates: DataFrame, members: list[str]) -> DataFrame:
+    """A row for each large basket that holds a candidate, sought from its rarest member on."""
+    rarest, *others = members
+    found = candidates.where(_all_have(_IN_SOME_LARGE, members))
+    found = found.join(in_large.toDF("basket", rarest), rarest)
+    for member in others:
+        found = found.join(in_large.toDF("basket", member), ["basket", member], "left_semi")
+    return found.select(*members, F.lit(1).alias("baskets"))
 
 
 def _grow(occurrences: DataFrame, members: list[str]) -> DataFrame:
@@ -106,9 +121,6 @@ def _describe(sets: DataFrame, items: DataFrame, all_baskets: int) -> DataFrame:
             F.sort_array(F.collect_list("item")).alias("items"),
             F.product(F.col("item_baskets") / all_baskets).alias("by_chance"),
         )
-        .select(
-            "items", "baskets", support.alias("support"), (
-                support / F.col("by_chance")
-            ).alias("lift")
-        )
+        .withColumns({"support": support, "lift": support / F.col("by_chance")})
+        .select("items", "baskets", "support", "lift")
     )

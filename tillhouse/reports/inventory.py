@@ -13,6 +13,7 @@ from tillhouse.functions.money import sum_money
 from tillhouse.operators.joins import lookup
 from tillhouse.plans import facts
 from tillhouse.plans.silver import read_silver, read_silvers
+from tillhouse.session import materialize
 from tillhouse.sources.lake import Lake
 
 COVER_DAYS = 28
@@ -37,7 +38,7 @@ def shelves_to_restock(inventory: DataFrame, sales: DataFrame) -> DataFrame:
     is the available stock at that pace.
     """
     figures = F.struct("snapshot_date", "stock_on_hand", "stock_reserved", "reorder_level")
-    low = (
+    low = materialize(
         inventory.groupBy(*_SHELF)
         .agg(F.max_by(figures, "snapshot_date").alias("latest"))
         .select(*_SHELF, "latest.*")
@@ -45,15 +46,23 @@ def shelves_to_restock(inventory: DataFrame, sales: DataFrame) -> DataFrame:
         .withColumn("stock_available", stock_available())
         .drop("stock_reserved")
     )
-    daily_units = sales.groupBy(*_SHELF, F.to_date("transaction_date").alias("sale_date")).agg(
-        F.sum("quantity").alias("units")
+    # The span of all snapshots reaches the scan; each shelf's own four weeks are part of the join.
+    day = F.unix_date("snapshot_date")
+    span = low.agg(F.min(day), F.max(day)).first()
+    first, last = (F.date_from_unix_date(F.lit(end)) for end in span)
+    sold_at = F.col("transaction_date")
+    in_span = (sold_at >= F.date_sub(first, COVER_DAYS - 1)) & (sold_at < F.date_add(last, 1))
+    recent_units = (
+        sales.where(in_span)
+        .join(low.select(*_SHELF, "snapshot_date"), _SHELF)
+        .where(F.datediff("snapshot_date", sold_at).between(0, COVER_DAYS - 1))
+        .groupBy(*_SHELF)
+        .agg(F.sum("quantity").alias("units_28d"))
     )
-    is_recent = F.datediff("snapshot_date", "sale_date").between(0, COVER_DAYS - 1)
     usable_stock = F.greatest("stock_available", F.lit(0))
     return (
-        low.join(daily_units.hint("merge"), _SHELF, "left")
-        .groupBy(*low.columns)
-        .agg(or_zero(F.sum(F.when(is_recent, F.col("units")))).alias("units_28d"))
+        low.join(recent_units, _SHELF, "left")
+        .withColumn("units_28d", or_zero("units_28d"))
         .withColumn("days_of_cover", ratio(usable_stock * COVER_DAYS, "units_28d"))
     )
 
