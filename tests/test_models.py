@@ -9,8 +9,8 @@ import numpy as np
 import pytest
 
 from tests.support import at, columns, record, rows_of, stated, write_archive
-from tillhouse.feeds import CAMPAIGNS, ORDERS, SALES
-from tillhouse.models import attribution, forecast, propensity, recommendations
+from tillhouse.feeds import CAMPAIGNS, ORDER_EVENTS, ORDERS, SALES
+from tillhouse.models import attribution, audiences, forecast, propensity, recommendations
 from tillhouse.models.purchases import read_purchases
 from tillhouse.models.registry import load_model, read_quality
 from tillhouse.models.segments import assign_segments, fit_segments
@@ -185,22 +185,128 @@ def test_recommendations_do_not_depend_on_later_purchases(spark, tmp_path):
 
 
 def test_recommendations_skip_owned_products_however_many(spark):
-    rankings = columns(
-        spark, group=[0] * 30, place=range(1, 31), product_id=range(1, 31), share=[0.01] * 30
-    )
+    ranking = columns(spark, place=range(1, 31), product_id=range(1, 31), share=[0.01] * 30)
+    neighbours = columns(spark, product_id=[1], neighbour=[2], affinity=[10**9])
     has = {
         "light": [2, 30], "heavy": [n for n in range(1, 28) if n != 9], "all": list(range(1, 31))
     }
     owned = columns(
         spark, customer_id=[c for c in has for _ in has[c]], product_id=sum(has.values(), [])
     )
-    members = columns(
-        spark, customer_id=list(has), products=[len(p) for p in has.values()], group=[0] * 3
-    )
-    advice = recommendations.recommend(owned, members, rankings, count=3)
+    advice = recommendations.NeighbourModel(ranking, neighbours).recommend(owned, count=3)
     assert [row[2] for row in rows_of(advice)] == [9, 28, 29, 1, 3, 4]
 
 
+def test_recommendations_find_planted_tastes_that_popularity_misses(spark, lake, tmp_path):
+    rng, lines = np.random.default_rng(0), []
+    for buyer in range(2000):
+        for turn, product in enumerate(rng.permutation(16)[:8]):
+            sale = {"customer_id": f"{buyer}", "product_id": f"{buyer % 50}-{product}"}
+            day = "2026-02-01" if turn < 6 else "2026-03-02"
+            sale |= {"transaction_id": f"{len(lines)}", "transaction_date": day}
+            lines.append(record(SALES, **sale))
+    data_dir = write_archive(tmp_path / "tastes", sales_transactions=lines)
+    recommendations.product_recommendations(spark, data_dir, str(lake.root))
+    hits = read_quality(lake, recommendations.MODEL_NAME)
+    assert hits["model_hits"] > 3800 and hits["baseline_hits"] < 200
+
+
+def test_repeat_model_learns_from_twenty_five_days(spark, lake, tmp_path):
+    lines = [
+        record(SALES, transaction_id=f"{n}-{age}", customer_id=f"{n}", transaction_date=f"{day}")
+        for n in range(300)
+        for age in (range(25 - n % 3, -9, -3) if n % 2 else [25 - n % 10])
+        for day in [CUTOFF - timedelta(age)]
+    ]
+    data_dir = write_archive(tmp_path / "short", sales_transactions=lines)
+    propensity.repeat_purchase_model(spark, data_dir, str(lake.root))
+    assert load_model(lake, propensity.REPEAT_MODEL).stages
+    assert read_quality(lake, propensity.REPEAT_MODEL)["area_under_roc"] > 0.95
+
+
+def test_cancellation_chances_ignore_what_happened_after_the_cutoff(spark, tmp_path):
+    def order(n, status):
+        placed = "2026-02-01" if n < 60 else "2026-03-05"
+        known = {"order_date": placed, "payment_method": f"{n % 3}", "order_status": status}
+        return record(ORDERS, order_id=f"{n}", **known)
+
+    def cancellation(n, day):
+        known = {"order_id": f"{n}", "event_type": "ORDER_CANCELLED", "occurred_at": day}
+        return record(ORDER_EVENTS, event_id=f"{n}", **known)
+
+    def chances(name, status, events):
+        orders = [order(n, status) for n in range(90)]
+        data_dir = write_archive(tmp_path / name, ecommerce_orders=orders, order_events=events)
+        scored = propensity.order_cancellation_model(spark, data_dir)
+        return dict(rows_of(scored, "order_id", "probability"))
+
+    before = [cancellation(n, "2026-02-02") for n in range(0, 60, 3)]
+    after = [cancellation(n, "2026-03-06") for n in range(1, 90, 3)]
+    expected = chances("before", "PENDING", before)
+    assert expected["60"] > 0.8 > 0.2 > expected["61"]
+    assert chances("after", "CANCELLED", before + after) == pytest.approx(expected, abs=1e-9)
+
+
+def test_history_of_any_age_has_weight_in_the_forecast(spark):
+    days = range(-1400, 0)
+    units = [50 if day < -560 else 10 for day in days]
+    daily = columns(spark, category=["a"] * len(days), day=days, units=units)
+    forecasts = [forecast.forecast_units(daily, 1, half_life) for half_life in (56, 10_000)]
+    assert [rows_of(each, "forecast_units") for each in forecasts] == [[(10.0,)], [(50.0,)]]
+
+
+def attributed(spark, folder, start, period, amounts, cancelled=()):
+    """Days, extra revenue and error of one campaign, given the amount ordered on each day."""
+    first, last = (f"{start + timedelta(day)}" for day in period)
+    campaign = record(CAMPAIGNS, start_date=first, end_date=last, status="ACTIVE")
+    placed = [(day, amount, "PENDING") for day, amount in amounts.items()]
+    placed += [(day, 10**6, "CANCELLED") for day in cancelled]
+    orders = [
+        record(ORDERS, order_id=f"{n}", order_date=f"{start + timedelta(day)}", **rest)
+        for n, (day, amount, status) in enumerate(placed)
+        for rest in [{"total_amount": f"{amount}", "order_status": status}]
+    ]
+    data_dir = write_archive(folder, campaigns=[campaign], ecommerce_orders=orders)
+    estimates = attribution.campaign_attribution(spark, data_dir)
+    return rows_of(estimates, "active_days", "extra_revenue", "standard_error")[0]
+
+
+@pytest.mark.parametrize("start", [date(2026, 1, 1), date(2019, 6, 1)])
+def test_attribution_learns_from_thirteen_days_of_any_year(spark, tmp_path, start):
+    amounts = {day: 1500 if 4 <= day <= 8 else 1000 for day in range(13)} | {-9000: 70}
+    days, extra, _ = attributed(spark, tmp_path, start, (4, 8), amounts, cancelled=[5])
+    assert (days, extra) == (5, pytest.approx(2500, rel=0.02))
+
+
+def test_attribution_counts_days_without_orders_as_zero(spark, tmp_path):
+    amounts = {day: 1000 for day in range(121) if day % 5 == 0 or 45 <= day < 75}
+    days, extra, error = attributed(spark, tmp_path, date(2026, 1, 1), (45, 74), amounts)
+    assert days == 30 and abs(extra - 24_000) < error < 3000
+
+
+def test_a_campaign_that_always_ran_has_no_estimate(spark, tmp_path):
+    amounts = dict.fromkeys(range(20), 100)
+    assert attributed(spark, tmp_path, date(2026, 1, 1), (-5, 40), amounts) == (20, None, None)
+
+
+def test_an_audience_lift_is_told_from_a_holiday(spark, tmp_path):
+    # On the campaign's one day everyone spends double, and its audience 30 more besides.
+    spent = {("in", 1): 10, ("in", 2): 50, ("out", 1): 100, ("out", 2): 200}
+    orders = [
+        record(ORDERS, order_id=f"{amount}", total_amount=f"{amount}", **placed)
+        for (buyer, day), amount in spent.items()
+        for placed in [{"customer_id": buyer, "order_date": f"2026-01-0{day}"}]
+    ]
+    listed = [("x", "in"), ("x", "in"), ("x", "idle"), ("x", None), ("unknown", "out")]
+    data_dir = write_archive(
+        tmp_path,
+        campaigns=[record(CAMPAIGNS, start_date="2026-01-02", status="ACTIVE")],
+        ecommerce_orders=orders,
+        campaign_audiences=[{"campaign_id": one, "customer_id": other} for one, other in listed],
+    )
+    assert rows_of(audiences.campaign_audience_lift(spark, data_dir)) == [("x", 2, 50, 30, 53.85)]
+
+
 def test_attribution_recovers_planted_lifts_of_overlapping_campaigns(spark, tmp_path):
     rng, start = np.random.default_rng(0), date(2026, 1, 1)
     planted = {

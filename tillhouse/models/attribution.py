@@ -1,19 +1,22 @@
 """How much extra order revenue each of many overlapping campaigns brought.
 
 No order names a campaign, so the only evidence is how daily revenue moves as campaigns start and
-end. A day's revenue is modelled as a weekday level, plus a linear trend, plus a daily lift for each
-running campaign, plus noise. There can be more campaigns than days, so lifts are shrunk toward zero
-as far as the data suggest (Bayesian ridge regression) and come with a standard error. A holiday
-that coincides with a campaign cannot be told from it: read the figures as estimates, not as proof.
-
-Spark reduces the orders to daily totals and the campaigns to distinct periods. The regression is
-solved in its days-by-days form, whose size depends on the calendar and not on the amount of data.
+end. A day's revenue, zero if nothing was ordered, is regressed on its weekday, a trend and the
+campaigns that ran. There can be more campaigns than days, so effects are shrunk toward zero as far
+as the data suggest (Bayesian ridge regression) and come with a standard error. A holiday that
+coincides with a campaign cannot be told from it; ``tillhouse.models.audiences`` can, given lists of
+whom each campaign reached.
 """
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+import math
+from collections.abc import Mapping
+
+from pyspark.errors import UnsupportedOperationException
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.feeds import CAMPAIGNS, ORDERS
@@ -21,110 +24,166 @@ from tillhouse.functions.columns import or_zero, ratio
 from tillhouse.functions.measures import net_revenue
 from tillhouse.functions.money import round_money, sum_money
 from tillhouse.functions.parsing import upper_label
-from tillhouse.labels import DRAFT
-from tillhouse.operators.frames import constant_rows
-from tillhouse.plans.dimensions import CALENDAR_END, CALENDAR_START
+from tillhouse.labels import CANCELLED, DRAFT
+from tillhouse.operators.frames import union_all
+from tillhouse.operators.joins import join_periods
+from tillhouse.operators.ordering import number_rows
 from tillhouse.plans.silver import read_silver
 from tillhouse.session import materialize
 from tillhouse.sources.archive import read_deliveries
 
-# With fewer days of orders, weekday levels and trend leave nothing to learn lifts from.
-MIN_DAYS = 14
+# After this long without an order, the shop is taken to have been closed, or a date to be stray.
+# The orders on either side are then separate spells, each with a revenue level of its own.
+CLOSED_AFTER_DAYS = 90
 
-# The ratios of a lift's variance to the daily noise variance among which the data choose.
-_VARIANCE_RATIOS = np.logspace(-3, 4, 29)
-_LIFT_SCHEMA = "first_day int, last_day int, active_days int, daily_lift double, lift_error double"
+_PERIOD = ["start_date", "last_date"]
+# The kinds of effect, in the order of their features. The first calendar feature is the trend.
+_CALENDAR, _LEVEL, _LIFT = range(3)
+# The range of the noise variance as a multiple of an effect's variance. Levels are hardly shrunk.
+_LEAST_SHRINKAGE, _MOST_SHRINKAGE = 1e-6, 1e3
+_SHRINKAGE_UPDATES = 5
 
 
-def attribute_revenue(campaigns: DataFrame, orders: DataFrame) -> DataFrame:
-    """Each silver campaign's estimated extra net revenue over the days with orders that it covers.
+def order_revenue(orders: DataFrame, rates: Mapping[str, float] | None = None) -> DataFrame:
+    """The ``customer_id``, ``day`` and ``revenue`` of each dated silver order.
 
-    A campaign that covers no such day has no extra revenue and no standard error.
+    Revenue is net of discount and shipping, and zero for a cancelled order. ``rates`` converts the
+    currencies that it names; all others count at face value.
     """
-    # At most one row per day of the calendar dimension is collected.
-    daily = sorted(
-        orders.where(F.to_date("order_date").between(CALENDAR_START, CALENDAR_END))
-        .groupBy(F.unix_date(F.to_date("order_date")))
-        .agg(or_zero(sum_money(net_revenue())))
-        .collect()
-    )
-    days = np.array([day for day, _ in daily], dtype=int)
-    revenue = np.array([total for _, total in daily])
-    # With too few days the span is left empty, so that no campaign counts as running.
-    first, last = (int(days[0]), int(days[-1])) if len(days) >= MIN_DAYS else (0, -1)
-    start = F.unix_date("start_date")
-    clipped = materialize(
-        campaigns.withColumns(
-            {
-                "first_day": F.when(start < first, first).otherwise(start),
-                "last_day": F.least(F.unix_date("end_date"), F.lit(last)),
-            }
-        )
+    rate = F.lit(1.0)
+    for currency, factor in (rates or {}).items():
+        rate = F.when(upper_label("currency") == currency, factor).otherwise(rate)
+    revenue = F.when(F.col("order_status") != CANCELLED, net_revenue() * rate)
+    return orders.where(F.col("order_date").isNotNull()).select(
+        "customer_id", F.to_date("order_date").alias("day"), or_zero(revenue).alias("revenue")
     )
-    running = clipped.where(F.col("first_day") <= F.col("last_day"))
-    periods = np.array(running.groupBy("first_day", "last_day").count().collect(), dtype=int)
-    lifts = _fit_lifts(days, revenue, periods) if len(periods) else []
 
-    extra = round_money(or_zero(F.col("daily_lift") * F.col("active_days")))
-    estimates = constant_rows(campaigns.sparkSession, _LIFT_SCHEMA, lifts)
-    return clipped.join(estimates, ["first_day", "last_day"], "left").select(
+
+def attribute_revenue(campaigns: DataFrame, revenue: DataFrame) -> DataFrame:
+    """Each silver campaign's estimated extra ``order_revenue`` over the trading days it covers.
+
+    A campaign that covers no such day brought nothing. One that covers them all has nothing to be
+    compared with, and its estimate is null. Campaigns with the same period share their lift evenly.
+    """
+    days = materialize(_trading_days(revenue))
+    day_count, last_day = days.agg(F.count("*"), F.max(F.unix_date("day"))).first()
+    last_date = F.least("end_date", F.date_from_unix_date(F.lit(last_day)))
+    campaigns = materialize(campaigns.withColumn("last_date", last_date))
+    periods = campaigns.groupBy(*_PERIOD).agg(F.count("*").alias("campaigns"))
+    running = join_periods(days.select("day"), periods, "day", *_PERIOD)
+    lifts = _fit_lifts(days, day_count, running)
+
+    active_days = or_zero("days").cast("int")
+    share = F.when(active_days < day_count, active_days / F.col("campaigns"))
+    extra = F.when(active_days == 0, 0.0).otherwise(round_money(F.col("effect") * share))
+    return campaigns.join(lifts, _PERIOD, "left").select(
         "campaign_id",
         "channel",
         "budget",
-        or_zero("active_days").alias("active_days"),
+        active_days.alias("active_days"),
         extra.alias("extra_revenue"),
-        round_money(F.col("lift_error") * F.col("active_days")).alias("standard_error"),
+        round_money(F.col("error") * share).alias("standard_error"),
         ratio(extra, "budget").alias("extra_revenue_per_budget"),
     )
 
 
-def _fit_lifts(days: np.ndarray, revenue: np.ndarray, periods: np.ndarray) -> list[tuple]:
-    """Rows of ``_LIFT_SCHEMA`` for rows of first day, last day and number of campaigns."""
-    firsts, lasts, campaigns = periods.T
-    begin, end = np.searchsorted(days, firsts), np.searchsorted(days, lasts, side="right")
+def _trading_days(revenue: DataFrame) -> DataFrame:
+    """Each ``day`` of each ``spell``, with its ``revenue`` and a ``trend`` that rises by one."""
+    # These windows run over one row per calendar day.
+    in_order = Window.partitionBy(F.lit(0)).orderBy("day")
+    previous = F.lag("day").over(in_order)
+    goes_on = F.coalesce(F.datediff("day", previous) <= CLOSED_AFTER_DAYS, F.lit(False))
+    return (
+        revenue.groupBy("day")
+        .agg(sum_money("revenue").alias("revenue"))
+        .withColumn("since", F.when(goes_on, F.date_add(previous, 1)))
+        .withColumn("spell", F.count_if(F.col("since").isNull()).over(in_order))
+        .withColumn("filled", F.explode(F.sequence(F.coalesce("since", "day"), "day")))
+        .withColumn("revenue", or_zero(F.when(F.col("filled") == F.col("day"), F.col("revenue"))))
+        .select(F.col("filled").alias("day"), "spell", "revenue")
+        .withColumn("trend", F.percent_rank().over(in_order) - 0.5)
+    )
 
-    # together[i, j] is the number of campaigns that ran on both day i and day j.
-    corners = np.zeros((len(days) + 1, len(days) + 1))
-    for i, j, sign in ((begin, begin, 1), (begin, end, -1), (end, begin, -1), (end, end, 1)):
-        np.add.at(corners, (i, j), sign * campaigns)
-    together = corners.cumsum(0).cumsum(1)[:-1, :-1]
 
-    precision, variance_ratio, noise = _most_likely_precision(days, revenue, together)
-    surprise = np.pad((precision @ revenue).cumsum(), (1, 0))
-    blocks = np.pad(precision.cumsum(0).cumsum(1), (1, 0))
-    evidence = blocks[end, end] - 2 * blocks[begin, end] + blocks[begin, begin]
-    lift = variance_ratio * (surprise[end] - surprise[begin])
-    error = np.sqrt(noise * variance_ratio * np.maximum(1 - variance_ratio * evidence, 0))
-    return list(zip(*(part.tolist() for part in (firsts, lasts, end - begin, lift, error))))
+def _fit_lifts(days: DataFrame, day_count: int, running: DataFrame) -> DataFrame:
+    """Each period's ``campaigns``, ``days``, and daily ``effect`` with its standard ``error``."""
+    term = ["kind", "number", *_PERIOD, "campaigns"]
+    weekdays = days.select("day", F.lit(_CALENDAR).alias("kind"), F.weekday("day").alias("number"))
+    levels = days.select("day", F.lit(_LEVEL).alias("kind"), F.col("spell").alias("number"))
+    applying = union_all([weekdays, levels, running.withColumn("kind", F.lit(_LIFT))])
+    applying = materialize(applying.select("day", F.struct(*term).alias("term")))
+    terms = applying.groupBy("term").agg(F.count("*").alias("days"))
+    terms = number_rows(terms, ["term"], "feature").withColumn("kind", F.col("term.kind"))
+    sizes = dict(terms.groupBy("kind").count().collect())
+
+    estimates = []
+    if _LIFT in sizes:
+        name = F.col("feature").cast("string")
+        per_day = applying.join(terms, "term").groupBy("day")
+        per_day = per_day.agg(F.collect_list(name).alias("terms"))
+        # Shrinkage is an imagined day for each feature, with only that feature and no revenue.
+        imagined = terms.select("kind", F.array(name).alias("terms"), F.lit(0.0).alias("trend"))
+        of_trend = imagined.limit(1).withColumns(
+            {"kind": F.lit(_CALENDAR), "terms": F.slice("terms", 1, 0), "trend": F.lit(1.0)}
+        )
+        examples = union_all([days.join(per_day, "day"), imagined, of_trend])
+        kinds = [_CALENDAR, *(kind for kind in sorted(sizes) for _ in range(sizes[kind]))]
+        estimates = _regress(examples.fillna({"revenue": 0.0}), kinds, day_count)
+    schema = "feature long, effect double, error double"
+    fitted = days.sparkSession.createDataFrame(estimates, schema)
+    lifts = terms.where(F.col("kind") == _LIFT).join(fitted, "feature")
+    return lifts.select("term.*", "days", "effect", "error")
 
 
-def _most_likely_precision(
-    days: np.ndarray, revenue: np.ndarray, together: np.ndarray
-) -> tuple[np.ndarray, float, float]:
-    """Restricted maximum likelihood, on the part of revenue that weekdays and trend cannot explain.
+def _regress(examples: DataFrame, kinds: list[int], day_count: int) -> list[tuple]:
+    """Each feature's number, coefficient and standard error, with MacKay's choice of shrinkage.
 
-    Returns that part's precision matrix in units of the noise, the variance ratio and the noise.
+    MLlib gives no standard errors beyond 4,096 features. They are then null, and the shrinkage
+    stays as it began.
     """
-    baseline = np.column_stack([*(days % 7 == weekday for weekday in np.unique(days % 7)), days])
-    rest = np.linalg.qr(baseline.astype(float), mode="complete")[0][:, baseline.shape[1] :]
-    overlap, rotation = np.linalg.eigh(rest.T @ together @ rest)
-    directions = rest @ rotation
-    spreads = 1 + np.outer(_VARIANCE_RATIOS, np.maximum(overlap, 0))
-    noises = np.maximum(((directions.T @ revenue) ** 2 / spreads).mean(1), np.finfo(float).tiny)
-    best = np.argmin(np.log(noises) + np.log(spreads).mean(1))
-    return (directions / spreads[best]) @ directions.T, _VARIANCE_RATIOS[best], noises[best]
-
-
-def campaign_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate every campaign's extra revenue. One that never left draft did not run."""
+    names = [str(feature) for feature in range(1, len(kinds))]
+    encoded = CountVectorizerModel.from_vocabulary(names, "terms", "flags").transform(examples)
+    encoded = VectorAssembler(inputCols=["trend", "flags"], outputCol="features").transform(encoded)
+    encoded = materialize(encoded.select("kind", "features", "revenue").hint("rebalance"))
+    shrinkage = [1.0, _LEAST_SHRINKAGE, 1.0]
+    for _ in range(_SHRINKAGE_UPDATES + 1):
+        weight = F.coalesce(F.get(F.lit(shrinkage), "kind"), F.lit(1.0))
+        regression = LinearRegression(labelCol="revenue", weightCol="weight", fitIntercept=False)
+        model = regression.fit(encoded.withColumn("weight", weight))
+        effects = model.coefficients.toArray().tolist()
+        try:
+            errors = model.summary.coefficientStandardErrors
+        except UnsupportedOperationException:
+            errors = [None] * len(kinds)
+            break
+        total_weight = day_count + sum(shrinkage[kind] for kind in kinds)
+        noise = model.summary.meanSquaredError * total_weight / day_count
+        for kind in (_CALENDAR, _LIFT):
+            own = [feature for feature, other in enumerate(kinds) if other == kind]
+            explained = sum(noise - shrinkage[kind] * errors[feature] ** 2 for feature in own)
+            spread = math.fsum(effects[feature] ** 2 for feature in own)
+            updated = explained / spread if spread else _MOST_SHRINKAGE
+            shrinkage[kind] = min(_MOST_SHRINKAGE, max(100 * _LEAST_SHRINKAGE, updated))
+    return list(zip(range(len(kinds)), effects, errors, strict=True))
+
+
+def read_launched_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The silver campaigns, without a start date for those that never left draft."""
     launched = (
         read_deliveries(spark, data_dir, CAMPAIGNS)
         .groupBy("campaign_id")
         .agg(F.bool_or(upper_label("status") != DRAFT).alias("was_launched"))
     )
-    campaigns = (
+    return (
         read_silver(spark, data_dir, CAMPAIGNS)
         .join(launched, "campaign_id", "left")
         .withColumn("start_date", F.when(F.col("was_launched"), F.col("start_date")))
     )
-    return attribute_revenue(campaigns, read_silver(spark, data_dir, ORDERS))
+
+
+def campaign_attribution(
+    spark: SparkSession, data_dir: str, rates: Mapping[str, float] | None = None
+) -> DataFrame:
+    """Estimate every campaign's extra net revenue from how daily revenue moved while it ran."""
+    revenue = order_revenue(read_silver(spark, data_dir, ORDERS), rates)
+    return attribute_revenue(read_launched_campaigns(spark, data_dir), revenue)

@@ -23,18 +23,20 @@ MODEL_NAME = "demand_forecast"
 HORIZON_DAYS = 28
 HALF_LIFE_DAYS = 56
 
-# Weights are whole numbers that start here and halve, so they reach zero after _MEMORY_DAYS.
-_TOP_WEIGHT_BITS = 10
-_MEMORY_DAYS = HALF_LIFE_DAYS * _TOP_WEIGHT_BITS
+# Weights are whole numbers that start here and halve, but never fall below one.
+_TOP_WEIGHT_BITS = 40
 
 
-def forecast_units(daily: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
+def forecast_units(
+    daily: DataFrame, horizon: int = HORIZON_DAYS, half_life: float = HALF_LIFE_DAYS
+) -> DataFrame:
     """Forecasts for days 0 to ``horizon - 1``, from the ``units`` per ``category`` and ``day``.
 
-    Only negative days are learned from, and one without a row had no demand.
+    All negative days are learned from, and one without a row had no demand. A day's weight halves
+    with every ``half_life`` days of its age.
     """
     past = daily.where(F.col("day") < 0)
-    first_day = max(past.agg(F.min("day")).first()[0] or -1, -_MEMORY_DAYS)
+    first_day = past.agg(F.min("day")).first()[0] or -1
     categories = past.select("category").distinct()
     history = (
         _with_days(categories, first_day, -1)
@@ -46,12 +48,12 @@ def forecast_units(daily: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
         history.groupBy("weekday", "day")
         .agg(F.sum("units").alias("units"))
         .groupBy("weekday")
-        .agg(_recent_median(F.col("units")).alias("usual_units"))
+        .agg(_recent_median(F.col("units"), half_life).alias("usual_units"))
     )
     shares = (
         history.join(profile, "weekday")
         .groupBy("category")
-        .agg(_recent_median(ratio("units", "usual_units")).alias("share"))
+        .agg(_recent_median(ratio("units", "usual_units"), half_life).alias("share"))
     )
     expected = or_zero(F.col("share") * F.col("usual_units")).alias("forecast_units")
     ahead = _with_days(shares, 0, horizon - 1).join(profile, "weekday", "left")
@@ -63,8 +65,8 @@ def _with_days(rows: DataFrame, first: int, last: int) -> DataFrame:
     return days.withColumn("weekday", F.pmod("day", F.lit(7)))
 
 
-def _recent_median(value: Column) -> Column:
-    weight = F.pow(2, _TOP_WEIGHT_BITS + F.col("day") / HALF_LIFE_DAYS).cast("long")
+def _recent_median(value: Column, half_life: float) -> Column:
+    weight = F.ceil(F.pow(2, F.greatest(_TOP_WEIGHT_BITS + F.col("day") / half_life, F.lit(0))))
     return F.percentile(value, 0.5, weight)
 
 

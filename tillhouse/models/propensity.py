@@ -39,9 +39,11 @@ def predict(model: PipelineModel, cases: DataFrame) -> DataFrame:
     return model.transform(cases).select(*cases.columns, chance)
 
 
-def buyer_features(purchases: DataFrame, as_of: date) -> DataFrame:
-    """Each buyer's habits before a day, and whether they ``bought_again`` within four weeks."""
-    age, horizon = F.col("age"), REPEAT_HORIZON.days
+def buyer_features(
+    purchases: DataFrame, as_of: date, span: timedelta = REPEAT_HORIZON
+) -> DataFrame:
+    """Each buyer's habits before a day, and whether they ``bought_again`` in the span from it."""
+    age, horizon = F.col("age"), span.days
     past_age = F.when(age > 0, age)
     return (
         purchases.groupBy("customer_id", F.datediff(F.lit(as_of), "transaction_date").alias("age"))
@@ -51,7 +53,7 @@ def buyer_features(purchases: DataFrame, as_of: date) -> DataFrame:
             F.sum(F.when(age > 0, F.col("count"))).alias("prior_lines"),
             F.log(F.min(past_age)).alias("recency"),
             F.log(F.count(past_age)).alias("buying_days"),
-            F.log1p(F.count_if(past_age <= horizon)).alias("recent_buying_days"),
+            F.log1p(F.count_if(past_age <= REPEAT_HORIZON.days)).alias("recent_buying_days"),
             F.log(F.max(past_age)).alias("tenure"),
             F.bool_or(age.between(1 - horizon, 0)).alias("bought_again"),
         )
@@ -75,9 +77,15 @@ def order_features(orders: DataFrame) -> DataFrame:
 def _learn_and_score(
     lake: Lake, name: str, encoder: Transformer, examples: DataFrame, cases: DataFrame, outcome: str
 ) -> DataFrame:
-    """Fit and store a model, score the held-out cases and report the area under the ROC curve."""
-    if examples.isEmpty():
-        return cases.withColumn("probability", F.lit(0.5))
+    """Fit and store a model, score the held-out cases and report the area under the ROC curve.
+
+    Without a single example, all that can be learned is that either outcome is possible.
+    """
+    example_count = examples.count()
+    if not example_count:
+        if cases.isEmpty():
+            return cases.withColumn("probability", F.lit(None).cast("double"))
+        examples = cases.limit(1).withColumn(outcome, F.explode(F.lit([False, True])))
     label = F.col(outcome).cast("double")
     regression = LogisticRegression(family="binomial", regParam=0.01, tol=1e-5)
     model = Pipeline(stages=[encoder, regression]).fit(examples.withColumn("label", label))
@@ -85,7 +93,7 @@ def _learn_and_score(
     # Unlike the fitted model, the stored one has no training summary to be shipped with each task.
     scored = predict(load_model(lake, name), cases)
     total, positives = cases.agg(F.count("*"), F.count_if(outcome)).first()
-    figures = {"cases": total, "positives": positives, "area_under_roc": None}
+    figures = dict(examples=example_count, cases=total, positives=positives, area_under_roc=None)
     if 0 < positives < total:
         evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability")
         figures["area_under_roc"] = evaluator.evaluate(scored.withColumn("label", label))
@@ -99,14 +107,16 @@ def repeat_purchase_model(
     """Each earlier buyer's chance of buying in the four weeks from the cutoff, and if they did.
 
     The model learns from the same question asked four weeks sooner, whose answers are known by the
-    cutoff. Without any history that old, every chance is one half.
+    cutoff. A history of under eight weeks is split in the middle instead.
     """
     purchases = materialize(read_purchases(spark, data_dir).drop("product_id"))
+    history_days = purchases.agg(F.max(F.datediff(F.lit(cutoff), "transaction_date"))).first()[0]
+    span = min(REPEAT_HORIZON, timedelta(days=max((history_days or 0) // 2, 1)))
     scored = _learn_and_score(
         Lake(spark, lake_root),
         REPEAT_MODEL,
         VectorAssembler(inputCols=_BUYER_FEATURES, outputCol="features"),
-        examples=materialize(buyer_features(purchases, cutoff - REPEAT_HORIZON)),
+        examples=materialize(buyer_features(purchases, cutoff - span, span)),
         cases=materialize(buyer_features(purchases, cutoff)),
         outcome="bought_again",
     )

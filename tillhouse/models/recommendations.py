@@ -1,116 +1,139 @@
-"""Product recommendations from what similar customers bought.
+"""Product recommendations from what else the buyers of a customer's own products bought.
 
-Customers are clustered into taste groups by the products they own. Each group ranks all products
-by how often its members buy them, leaning on overall popularity where it has seen little. A
-customer gets the best products of their group that they lack. That choice is exact, and its work
-grows with the number of purchases: no customer is scored against every product or every customer.
+The model is two tables: each product's share of all purchases, and its closest *neighbours*, the
+products that its buyers take more often than chance explains. A candidate's worth to a customer is
+its share plus its mean affinity to what they own. The best candidates are therefore neighbours or
+bestsellers, and no customer is scored against every product or every other customer.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass, fields
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import or_zero
 from tillhouse.models.purchases import read_purchases
-from tillhouse.models.registry import report_quality, save_model
+from tillhouse.models.registry import report_quality
 from tillhouse.operators.dedupe import top_per_group
-from tillhouse.operators.frames import in_fixed_order, union_all
+from tillhouse.operators.frames import union_all
+from tillhouse.operators.joins import join_summary
 from tillhouse.operators.ordering import number_rows
-from tillhouse.session import in_parallel, materialize
+from tillhouse.session import materialize
 from tillhouse.sources.archive import DEFAULT_CUTOFF, split_at
-from tillhouse.sources.lake import UPDATED_AT, Lake
+from tillhouse.sources.lake import Lake
 
-MODEL_NAME = "taste_groups"
-TASTE_GROUPS = 8
+MODEL_NAME = "product_neighbours"
 RECOMMENDATIONS = 10
-
-# Products are hashed into this many slots, which bounds the size of a customer's profile.
-_PROFILE_SLOTS = 4096
-# The weight of overall popularity in a group's ranking, in purchases per product.
-_POPULARITY_WEIGHT = 10
-
-
-def taste_profiles(owned: DataFrame) -> DataFrame:
-    """Per customer of distinct (customer, product) rows: how many ``products``, and their slots."""
-    slot = F.pmod(F.hash("product_id"), F.lit(_PROFILE_SLOTS))
-    return owned.groupBy("customer_id").agg(
-        F.count("*").alias("products"), F.collect_set(slot).alias("slots")
-    )
-
-
-def fit_taste_groups(profiles: DataFrame) -> PipelineModel:
-    """A model that adds a ``group`` to profiles, by the cosine between what customers own."""
-    vectors = HashingTF(inputCol="slots", outputCol="features", numFeatures=4 * _PROFILE_SLOTS)
-    clusters = KMeans(
-        k=TASTE_GROUPS,
-        predictionCol="group",
-        distanceMeasure="cosine",
-        solver="row",
-        maxIter=10,
-        seed=7,
-    )
-    return Pipeline(stages=[vectors, clusters]).fit(profiles)
-
-
-def rank_products(owned: DataFrame, members: DataFrame) -> DataFrame:
-    """Every product's smoothed ``share`` of each group's purchases, and its ``place`` from 1."""
-    group_sizes = dict(members.groupBy("group").agg(F.sum("products")).collect())
-    bought = materialize(
-        owned.join(members, "customer_id")
-        .groupBy("product_id", "group")
-        .count()
-        .groupBy("product_id")
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("group", "count"))).alias("by_group"),
-            (F.sum("count") / sum(group_sizes.values())).alias("overall_share"),
+NEIGHBOURS = 50
+
+# A customer's products are dealt into hands of about this size and paired within each hand. So the
+# pairs grow with the purchases, and a wholesaler weighs no more per purchase than anyone else.
+_HAND_SIZE = 24
+# A pair counts as far as it exceeds chance by this many purchases and standard deviations.
+_DISCOUNT, _DEVIATIONS = 0.75, 2.0
+# Affinities are whole numbers of this unit, so that the order of a sum cannot change a ranking.
+_UNIT = 1e-9
+_PURCHASE = ["customer_id", "product_id"]
+
+
+@dataclass(frozen=True)
+class NeighbourModel:
+    """``ranking`` has each product's ``share`` and ``place``; ``neighbours`` their ``affinity``."""
+
+    ranking: DataFrame
+    neighbours: DataFrame
+
+    @classmethod
+    def fit(cls, owned: DataFrame, neighbours: int = NEIGHBOURS) -> NeighbourModel:
+        """From distinct rows of ``customer_id`` and ``product_id``."""
+        share = F.count("*") / max(owned.count(), 1)
+        shares = owned.groupBy("product_id").agg(share.alias("share"))
+        ranking = number_rows(shares, [F.desc("share"), "product_id"], "place")
+        hand = F.pmod(F.xxhash64(*_PURCHASE), F.ceil(F.col("products") / _HAND_SIZE))
+        dealt = _with_sizes(owned).select("customer_id", hand.alias("hand"), "product_id")
+        pairs = materialize(
+            dealt.join(dealt.withColumnRenamed("product_id", "neighbour"), ["customer_id", "hand"])
+            .where(F.col("product_id") != F.col("neighbour"))
+            .groupBy("product_id", "neighbour")
+            .agg(F.count("*").alias("together"))
         )
-    )
-    products = bought.count()
-    prior = _POPULARITY_WEIGHT * products
-    sizes = F.map_from_arrays(F.lit(list(group_sizes)), F.lit(list(group_sizes.values())))
-    in_group = or_zero(F.try_element_at("by_group", "group"))
-    share = (in_group + prior * F.col("overall_share")) / (F.col("size") + float(prior))
-    shares = bought.select("*", F.explode(sizes).alias("group", "size")).select(
-        "group", "product_id", share.alias("share")
-    )
-    # Every group lists all products, so a place follows from the number within the whole list.
-    numbered = number_rows(shares, ["group", F.desc("share"), "product_id"], "place")
-    return numbered.withColumn("place", (F.col("place") - 1) % products + 1)
+        totals = pairs.groupBy("product_id").agg(F.sum("together").alias("pairs"))
+        by_chance = F.col("pairs") * F.col("share")
+        excess = F.col("together") - by_chance - _DEVIATIONS * F.sqrt(by_chance) - _DISCOUNT
+        affinities = (
+            join_summary(pairs, totals, ["product_id"])
+            .join(ranking.withColumnRenamed("product_id", "neighbour"), "neighbour")
+            .where(excess > 0)
+            .withColumn("affinity", F.ceil(excess / F.col("pairs") / _UNIT))
+            .select("product_id", "neighbour", "affinity")
+        )
+        closest_first = [F.desc("affinity"), "neighbour"]
+        closest = top_per_group(affinities, ["product_id"], closest_first, neighbours, "rank")
+        return cls(ranking, closest)
+
+    @classmethod
+    def load(cls, lake: Lake) -> NeighbourModel:
+        """The model that was stored last."""
+        tables = (lake.table("models", f"{MODEL_NAME}/{part.name}") for part in fields(cls))
+        return cls(*(table.read() for table in tables))
+
+    def store(self, lake: Lake) -> None:
+        """Replace the lake's model."""
+        for name, rows in vars(self).items():
+            lake.table("models", f"{MODEL_NAME}/{name}").replace(rows)
+
+    def bestsellers(self, owned: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
+        """For each customer, the ``count`` most bought products that they don't own.
+
+        Those places lie within ``count`` of the top or of a place that the customer owns, so only
+        such places are looked at.
+        """
+        place, step = F.col("place"), F.col("step")
+        taken = _with_sizes(owned).join(self.ranking, "product_id")
+        taken = taken.where(place <= F.col("products") + count).select("customer_id", place)
+        free = (
+            union_all([owned.select("customer_id").distinct().withColumn("place", F.lit(0)), taken])
+            .withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(count))))
+            .groupBy("customer_id", (place + step).alias("place"))
+            .agg(F.min(step).alias("step"))
+            .where(step > 0)
+        )
+        best = top_per_group(free, ["customer_id"], [place], count, "rank")
+        return best.join(self.ranking, "place").select(*_PURCHASE)
+
+    def recommend(self, owned: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
+        """Each customer's ``count`` best new products, whether or not the model saw that customer.
+
+        ``score`` is the chance that the product would be among as many further purchases as the
+        customer has made so far.
+        """
+        related = owned.join(self.neighbours, "product_id")
+        related = related.withColumn("product_id", F.col("neighbour"))
+        candidates = (
+            union_all([related.select(*_PURCHASE, "affinity"), self.bestsellers(owned, count)])
+            .groupBy(*_PURCHASE)
+            .agg(or_zero(F.sum("affinity")).alias("affinity"))
+            .join(owned, _PURCHASE, "left_anti")
+            .join(self.ranking, "product_id")
+        )
+        expected = F.col("products") * F.col("share") + F.col("affinity") * _UNIT
+        scored = join_summary(candidates, _sizes(owned), ["customer_id"])
+        scored = scored.withColumn("expected", expected)
+        best_first = [F.desc("expected"), "product_id"]
+        best = top_per_group(scored, ["customer_id"], best_first, count, "recommendation_rank")
+        score = -F.expm1(-F.col("expected"))
+        return best.select("customer_id", "recommendation_rank", "product_id", score.alias("score"))
 
 
-def recommend(
-    owned: DataFrame, members: DataFrame, rankings: DataFrame, count: int = RECOMMENDATIONS
-) -> DataFrame:
-    """Each member's first ``count`` products in their group's ranking that they don't own.
+def _sizes(owned: DataFrame) -> DataFrame:
+    return owned.groupBy("customer_id").agg(F.count("*").alias("products"))
 
-    Those places lie within ``count`` of the top or of a place that the member owns, so only such
-    places are looked at. ``score`` is the chance that the product would be among as many further
-    purchases as the member has made so far.
-    """
-    place, step = F.col("place"), F.col("step")
-    taken = (
-        owned.join(members, "customer_id")
-        .join(rankings, ["group", "product_id"])
-        .where(place <= F.col("products") + count)
-    )
-    free = (
-        union_all([members.withColumn("place", F.lit(0)), taken.select(*members.columns, place)])
-        .withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(count))))
-        .groupBy(*members.columns, (place + step).alias("place"))
-        .agg(F.min(step).alias("step"))
-        .where(step > 0)
-    )
-    best = top_per_group(free, ["customer_id"], [place], count, "recommendation_rank")
-    score = 1 - F.pow(1 - F.col("share"), "products")
-    return best.join(rankings, ["group", "place"]).select(
-        "customer_id", "recommendation_rank", "product_id", score.alias("score")
-    )
+
+def _with_sizes(owned: DataFrame) -> DataFrame:
+    return join_summary(owned, _sizes(owned), ["customer_id"])
 
 
 def product_recommendations(
@@ -118,35 +141,22 @@ def product_recommendations(
 ) -> DataFrame:
     """Store and return ten new products for everyone who bought before the cutoff.
 
-    The model and its rankings are stored too. A hit is a recommended product bought from the cutoff
-    on; the model's hits are reported beside those of recommending the most popular products.
+    The model is stored too. A hit is a recommended product bought from the cutoff on; the model's
+    hits are reported beside those of recommending the most popular products.
     """
     lake = Lake(spark, lake_root)
     first_bought = materialize(
         read_purchases(spark, data_dir)
-        .groupBy("customer_id", "product_id")
+        .groupBy(*_PURCHASE)
         .agg(F.min("transaction_date").alias("first_bought_at"))
     )
     owned, bought_later = split_at(first_bought, cutoff, "first_bought_at")
-    if owned.isEmpty():
-        rank, score = F.lit(1).alias("recommendation_rank"), F.lit(0.0).alias("score")
-        return owned.select("customer_id", rank, "product_id", score)
-    profiles = materialize(in_fixed_order(taste_profiles(owned), "customer_id"))
-
-    def by_taste() -> DataFrame:
-        model = fit_taste_groups(profiles)
-        save_model(lake, MODEL_NAME, model)
-        members = materialize(model.transform(profiles).select("customer_id", "products", "group"))
-        rankings = lake.publish(lake.gold("taste_rankings"), rank_products(owned, members))
-        return lake.publish(lake.gold("recommendations"), recommend(owned, members, rankings))
-
-    def by_popularity() -> DataFrame:
-        everyone = profiles.select("customer_id", "products", F.lit(0).alias("group"))
-        return recommend(owned, everyone, rank_products(owned, everyone))
-
-    def hits(advice: DataFrame) -> int:
-        return advice.join(bought_later, ["customer_id", "product_id"], "left_semi").count()
-
-    found = in_parallel(spark, lambda method: hits(method()), [by_taste, by_popularity])
-    report_quality(lake, MODEL_NAME, {"model_hits": found[0], "baseline_hits": found[1]})
-    return lake.gold("recommendations").read().drop(UPDATED_AT)
+    NeighbourModel.fit(owned).store(lake)
+    model = NeighbourModel.load(lake)
+    advice = lake.publish(lake.gold("recommendations"), model.recommend(owned))
+    hits = {
+        f"{method}_hits": rows.join(bought_later, _PURCHASE, "left_semi").count()
+        for method, rows in (("model", advice), ("baseline", model.bestsellers(owned)))
+    }
+    report_quality(lake, MODEL_NAME, hits)
+    return advice
