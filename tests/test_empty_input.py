@@ -9,6 +9,7 @@ from tillhouse.jobs import JOBS
 FIXED_SIZES = {
     "lakehouse_full_build": 37,
     "lakehouse_incremental_run": 18,
+    "rebuild_after_failed_write": 57,
     "inventory_summary": 1,
     "contract_rule_report": 73,
     "audit_orphan_references": 10,

@@ -12,8 +12,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests import brute_force
-from tests.support import assert_same_rows, rows_of, stated
-from tillhouse.feeds import BATCH_FEEDS, CUSTOMERS, EVENT_FEEDS
+from tests.support import assert_same_rows, at, rows_of, stated, write_archive
+from tillhouse.feeds import API_FEEDS, BATCH_FEEDS, CUSTOMERS, EVENT_FEEDS, FEEDS
 
 pytestmark = pytest.mark.parametrize("archive", ["awkward", "sample"])
 
@@ -61,6 +61,91 @@ def test_fields_are_bound_by_header_name(job, data_dir, result):
     assert_same_rows(result, expected)
 
 
+def csv_rows(content):
+    return [row for row in csv.reader(io.StringIO(content or "", "")) if row]
+
+
+def json_object(text):
+    """The text as a dictionary with numbers as written, or None unless it is one JSON object."""
+    try:
+        value = json.loads(text or "", parse_int=str, parse_float=str, parse_constant=int)
+    except ValueError:
+        return None
+    return value if isinstance(value, dict) else None
+
+
+@pytest.mark.parametrize("job", ["load_damaged_files"])
+def test_damaged_records_are_counted_and_the_rest_is_stored(job, data_dir, result, tmp_path):
+    days, loaded = defaultdict(Counter), {feed.name: [] for feed in BATCH_FEEDS + EVENT_FEEDS}
+    for _, feed, landed_at, content in archived(data_dir, "batch_files"):
+        header, *records = csv_rows(content) or [[]]
+        for row in records:
+            days[feed, landed_at.date()].update(offered=1, ragged=int(len(row) != len(header)))
+            fields = {name: value or None for name, value in zip(header, row)}
+            loaded[feed].append(fields | {"landed_at": landed_at})
+    for _, feed, landed_at, body in archived(data_dir, "event_messages"):
+        if feed in loaded and (body or "").strip():
+            event = json_object(body)
+            days[feed, landed_at.date()].update(offered=1, rejected=int(event is None))
+            if event is not None:
+                texts = {k: json.dumps(v) if isinstance(v, bool) else v for k, v in event.items()}
+                loaded[feed].append(texts | {"landed_at": landed_at})
+    sound = write_archive(tmp_path, **loaded)
+    for feed in BATCH_FEEDS + EVENT_FEEDS:
+        for layer in ("bronze", "silver"):
+            for (day,) in rows_of(stated(f"{layer}_{feed.table}", sound), "_ingestion_date"):
+                days[feed.name, day][layer] += 1
+    kinds = ["offered", "ragged", "rejected", "bronze", "silver"]
+    assert all(any(day[kind] for day in days.values()) for kind in kinds)
+    assert_same_rows(result, [(*key, *(day[kind] for kind in kinds)) for key, day in days.items()])
+
+
+@pytest.mark.parametrize("job", ["rebuild_after_failed_write"])
+def test_failed_writes_leave_the_rows_of_the_run_before(job, data_dir, result, tmp_path):
+    tables = {feed.name: pq.read_table(f"{data_dir}/{feed.name}.parquet") for feed in FEEDS}
+    early = {
+        name: [row for row in rows.to_pylist() if row["landed_at"].date() < at("2026-03-01").date()]
+        for name, rows in tables.items()
+    }
+    before, after = (
+        {name: size for layer, name, size in rows_of(counts) if layer in ("silver", "gold")}
+        for folder in (write_archive(tmp_path, **early), data_dir)
+        for counts in [stated("lakehouse_full_build", folder)]
+    )
+    expected = [
+        (run, name, (before if run == 1 or stale else after)[name], stale)
+        for run in (1, 2, 3)
+        for name in after
+        for stale in [run == 2 and name in ("silver_orders", "fact_sales", "fact_orders")]
+    ]
+    assert_same_rows(result, expected)
+
+
+@pytest.mark.parametrize("job", ["audit_schema_drift"])
+def test_added_dropped_and_reordered_fields_are_found(job, data_dir, result):
+    payloads = defaultdict(list)
+    for _, feed, landed_at, content in archived(data_dir, "batch_files"):
+        payloads[feed] += [(header, landed_at) for header in csv_rows(content)[:1]]
+    for _, _, feed, _, fetched_at, status, body in archived(data_dir, "api_responses"):
+        data = (json_object(body) or {}).get("data")
+        if status == 200 and isinstance(data, list) and all(isinstance(r, dict) for r in data):
+            payloads[feed] += [(list(fields), fetched_at) for fields in data]
+    expected = []
+    for feed in BATCH_FEEDS + API_FEEDS + EVENT_FEEDS:
+        seen = defaultdict(list)
+        for names, moment in payloads[feed.name]:
+            known = [name for name in dict.fromkeys(names) if name in feed.columns]
+            drifts = [("unknown_field", name) for name in set(names) - set(known)]
+            drifts += [("absent_field", name) for name in set(feed.columns) - set(known)]
+            if feed in BATCH_FEEDS and known != sorted(known, key=feed.columns.index):
+                drifts.append(("reordered", None))
+            for drift in drifts:
+                seen[drift].append(moment)
+        checked = len(payloads[feed.name])
+        expected += [(feed.name, *key, len(t), checked, min(t), max(t)) for key, t in seen.items()]
+    assert_same_rows(result, expected)
+
+
 @pytest.mark.parametrize("job", ["encode_event_messages"])
 def test_messages_parse_back_to_their_rows(job, data_dir, result):
     for feed in EVENT_FEEDS:

@@ -1,8 +1,8 @@
-"""What the quality checks store, and opt-in type inference."""
+"""What the quality checks store, opt-in type inference, and missed deliveries."""
 
 from tests.support import at, columns, frame, record, rows_of
-from tillhouse.feeds import INVENTORY
-from tillhouse.quality import profiles, validation
+from tillhouse.feeds import INVENTORY, SALES
+from tillhouse.quality import deliveries, outages, profiles, validation
 
 
 def test_every_row_is_stored_unchanged_as_valid_or_quarantined(spark, lake):
@@ -31,3 +31,33 @@ def test_inferred_types_are_applied_unless_a_value_strays(spark):
         (1, 1.0, True, at("2026-01-01"), "1"),
         (2, 2.5, None, None, "n/a"),
     ]
+
+
+def landings(spark, feed, *times):
+    return frame(spark, feed, [record(feed, f"2026-01-{time}") for time in times])
+
+
+def test_a_feed_that_died_has_an_ongoing_gap(spark):
+    dead = landings(spark, INVENTORY, "01T06", "03T06")
+    alive = landings(spark, SALES, "29T06", "30T06")
+    assert rows_of(deliveries.delivery_gaps({INVENTORY: dead, SALES: alive})) == [
+        (INVENTORY.name, at("2026-01-02"), at("2026-01-03"), 1, False),
+        (INVENTORY.name, at("2026-01-04"), at("2026-01-30"), 26, True),
+    ]
+
+
+def test_quiet_days_are_no_outage_and_landed_rows_outweigh_the_log(spark):
+    logged = [(1, "succeeded"), (2, "failed"), (2, "succeeded"), (3, "failed"), (3, "failed")]
+    logged += [(4, "failed"), (7, "succeeded"), (9, "failed")]
+    attempts = [
+        {"feed": SALES.name, "scheduled_at": at(f"2026-01-0{day}T06"), "status": status}
+        for day, status in logged
+    ]
+    found = outages.missed_runs(
+        frame(spark, "delivery_log", attempts), {SALES: landings(spark, SALES, "04T06")}
+    )
+    assert [(first.day, last.day, *rest) for _, first, last, *rest in rows_of(found)] == [
+        (3, 3, 1, 1, "source_down", False),
+        (5, 6, 2, 0, "scheduler_halted", False),
+        (8, 9, 2, 1, "mixed", True),
+    ]

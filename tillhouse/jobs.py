@@ -6,11 +6,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tillhouse.models import attribution, forecast, propensity, recommendations, segments
+from tillhouse.models import attribution, audiences, forecast, propensity, recommendations, segments
 from tillhouse.plans import (
     bronze,
     changes,
     dimensions,
+    drills,
     facts,
     lakehouse,
     messages,
@@ -20,7 +21,16 @@ from tillhouse.plans import (
     silver,
     uploads,
 )
-from tillhouse.quality import coverage, deliveries, keys, profiles, reconciliation, validation
+from tillhouse.quality import (
+    coverage,
+    deliveries,
+    drift,
+    keys,
+    outages,
+    profiles,
+    reconciliation,
+    validation,
+)
 from tillhouse.reports import customers, inventory, orders, products, sales, stores, web
 from tillhouse.streaming import dashboard, ingest
 from tillhouse.streaming import facts as live_facts
@@ -33,6 +43,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     for job in (
         lakehouse.lakehouse_full_build,
         lakehouse.lakehouse_incremental_run,
+        drills.rebuild_after_failed_write,
+        drills.load_damaged_files,
         uploads.land_batch_files,
         uploads.read_csv_by_header,
         pulls.land_order_pages,
@@ -85,6 +97,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         reconciliation.order_sales_reconciliation,
         deliveries.feed_latency_report,
         deliveries.feed_delivery_gaps,
+        outages.feed_outages,
+        drift.audit_schema_drift,
         deliveries.pull_health_report,
         sales.sales_by_channel,
         sales.sales_rollup,
@@ -129,5 +143,6 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         forecast.demand_forecast,
         recommendations.product_recommendations,
         attribution.campaign_attribution,
+        audiences.campaign_audience_lift,
     )
 }

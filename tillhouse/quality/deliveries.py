@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse import feeds
 from tillhouse.feeds import LANDED_AT, Feed, Route
-from tillhouse.functions.dates import seconds_between, slot_start
+from tillhouse.functions.dates import as_utc, seconds_between, slot_start
 from tillhouse.operators.frames import union_all
 from tillhouse.plans.pulls import MAX_PAGES, walk_pages
 from tillhouse.plans.silver import read_silver
+from tillhouse.session import materialize
 from tillhouse.sources.archive import read_deliveries, read_responses
 from tillhouse.sources.lake import INGESTED_AT, INGESTION_DATE
 
@@ -58,26 +59,41 @@ def landing_delays(silver: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def delivery_gaps(deliveries: Mapping[Feed, DataFrame]) -> DataFrame:
-    """Each run of scheduled slots, between a feed's first delivery and its last, without a row.
+def delivery_gaps(deliveries: Mapping[Feed, DataFrame], as_of: datetime | None = None) -> DataFrame:
+    """Each run of scheduled slots without a row, from a feed's first delivery up to ``as_of``.
 
-    A feed's window runs over its distinct slots, of which a day has 96 at most.
+    By default that is the latest landing of any feed. A gap that reaches its slot ``is_ongoing``.
+    Rows cannot tell a quiet slot from a missed one; ``tillhouse.quality.outages`` can. A feed's
+    window runs over its distinct slots, of which a day has 96 at most.
     """
-    slots = union_all(
+    landings = union_all(
         rows.select(
             F.lit(feed.name).alias("feed"),
-            F.lit(CADENCES[feed.route]).alias("cadence"),
-            slot_start(LANDED_AT, CADENCES[feed.route]).alias("gap_end"),
+            F.lit(int(CADENCES[feed.route].total_seconds())).alias("cadence"),
+            F.unix_seconds(LANDED_AT).alias("second"),
         )
         for feed, rows in deliveries.items()
     )
-    previous = F.lag("gap_end").over(Window.partitionBy("feed").orderBy("gap_end"))
-    missed = F.expr("(gap_end - gap_start) DIV cadence").alias("missed_deliveries")
+    cadence, slot = F.col("cadence"), F.col("slot")
+    filled = materialize(
+        landings.groupBy("feed", cadence, F.floor(F.col("second") / cadence).alias("slot")).agg(
+            F.max("second").alias("second")
+        )
+    )
+    end = as_utc(as_of).timestamp() if as_of else filled.agg(F.max("second")).first()[0]
+    end_slot = F.floor(F.lit(end) / cadence)
+    next_filled = F.lead(slot).over(Window.partitionBy("feed").orderBy(slot))
+    resumed = F.coalesce(next_filled, end_slot)
     return (
-        slots.distinct()
-        .withColumn("gap_start", previous + F.col("cadence"))
-        .where(F.col("gap_start") < F.col("gap_end"))
-        .select("feed", "gap_start", "gap_end", missed)
+        filled.where(slot <= end_slot)
+        .select(
+            "feed",
+            F.timestamp_seconds((slot + 1) * cadence).alias("gap_start"),
+            F.timestamp_seconds(resumed * cadence).alias("gap_end"),
+            (resumed - slot - 1).alias("empty_slots"),
+            next_filled.isNull().alias("is_ongoing"),
+        )
+        .where(F.col("empty_slots") > 0)
     )
 
 
@@ -122,7 +138,7 @@ def feed_latency_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_delivery_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches in which a feed delivered nothing although deliveries were due."""
+    """The stretches in which a feed delivered no row, including those that have not ended."""
     return delivery_gaps({feed: read_deliveries(spark, data_dir, feed) for feed in feeds.FEEDS})
 
 
