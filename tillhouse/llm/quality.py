@@ -27,8 +27,8 @@ from tillhouse.llm.words import Words
 from tillhouse.session import materialize_as_table
 
 _LEAST_WEIGHT = 1e-4
-_REGULARISATION = 1e-5
-_ITERATIONS = 30
+_REGULARISATION = 1e-7
+_ITERATIONS = 40
 _SHAPE_BYTES = 3
 
 
