@@ -19,14 +19,8 @@ from pyspark.sql import functions as F
 from tillhouse.llm import arrays
 from tillhouse.llm.batches import Columns, map_batches, summed_counts, text_slices, with_computed
 from tillhouse.llm.kneser_ney import CharacterModel, Grams, cross_entropies
-from tillhouse.llm.tables import (
-    bounded_sample,
-    in_fold,
-    most_frequent,
-    read_table,
-    spare_name,
-    text_of,
-)
+from tillhouse.llm.tables import bounded_sample, in_fold, read_table, spare_name, text_of
+from tillhouse.operators.dedupe import top_per_group
 from tillhouse.session import materialize_as_table
 
 UNDETERMINED = "und"
@@ -94,8 +88,9 @@ class LanguageIdentifier:
         """Learn from about ``documents_per_language`` whole texts of each label.
 
         Rows without a label or a letter teach nothing, and repeated texts count once. The id only
-        draws the sample. ``max_grams`` bounds the models' total size, by leaving out the rarest
-        n-grams. At most the share ``false_rejections`` of held-out sample texts is rejected.
+        draws the sample. ``max_grams`` bounds the models' total size, by leaving out each
+        language's rarest n-grams. At most the share ``false_rejections`` of held-out sample texts
+        is rejected.
         """
         labelled = docs.select(
             F.col(id_column).alias("id"),
@@ -108,8 +103,10 @@ class LanguageIdentifier:
             .distinct()
             .withColumn("held_out", F.xxhash64("text") % _CALIBRATION_FOLDS == 0)
         )
-        counts = most_frequent(materialize_as_table(_gram_counts(sample, order)), max_grams)
-        counts = counts.toArrow()
+        allowance = max(max_grams // max(sample.select("language").distinct().count(), 1), 1)
+        commonest_first = [F.desc("count"), "gram", "held_out"]
+        counts = _gram_counts(sample, order)
+        counts = top_per_group(counts, ["language"], commonest_first, allowance, "rank").toArrow()
         languages = sorted(pc.unique(counts["language"]).to_pylist())
         models, trial_models = [], []
         for language in languages:
