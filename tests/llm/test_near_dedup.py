@@ -119,6 +119,14 @@ def test_odd_rows_have_defined_results(spark, either_join):
     assert rows_of(near_dedup.near_duplicate_components(docs)) == expected
 
 
+def test_a_row_repeated_many_times_is_compared_once(spark):
+    docs = documents(spark, [numbered(0, 50)] * 3000 + [numbered(0, 51)], [7] * 3000 + [9])
+    with measured_work(spark) as work:
+        kept = rows_of(near_dedup.drop_near_duplicates(docs), "doc_id")
+    # Dealing the test's rows into partitions shuffles them once for each of three reads.
+    assert kept == [(7,)] * 3000 and work["shuffled"] < 4 * 3000
+
+
 def test_an_empty_table_has_no_components(spark):
     assert near_dedup.near_duplicate_components(documents(spark, [])).collect() == []
 

@@ -35,6 +35,7 @@ _CROWD_BLOCKS = 8
 # In blocks of texts, a document weighs its bytes and this many more.
 _DOCUMENT_BYTES = 1024
 _SCHEMA = "n_shingles long, fingerprint binary, bands array<long>, sketch binary"
+_SKETCHED = ["id", "n_shingles", "sketch"]
 
 
 def near_duplicate_components(
@@ -85,33 +86,44 @@ def _duplicates(
     texts = docs.select(F.col(id_column).cast("long"), text_of(text_column)).toDF("id", "text")
     summarise = partial(_summarise, sketcher=sketcher)
     summaries = with_computed(texts, F.col("text"), _SCHEMA, summarise).drop("text")
-    summaries = materialize_as_table(summaries)
+    summaries = materialize_as_table(summaries.withColumn("row", F.monotonically_increasing_id()))
+    originals, copies = _exact_copies(summaries)
+    neighbours = _groups(_likely_links(originals, sketcher, block))
+    neighbours = lookup_table(neighbours.join(originals.select(*_SKETCHED), "id"))
+    links = _confirmed_links(texts.join(neighbours, "id").distinct(), sketcher, block)
+    return summaries, connected_components(links.union(copies))
+
 
+def _exact_copies(summaries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One summary for each distinct set that is not empty, and the links from its other rows."""
     linkable = summaries.where(F.col("id").isNotNull() & (F.col("n_shingles") > 0))
-    copied = linkable.groupBy("fingerprint").agg(F.min("id"), F.max("id"))
-    copied = copied.toDF("fingerprint", "original", "last").where("original < last").drop("last")
+    copied = (
+        linkable.groupBy("fingerprint")
+        .agg(F.min("id"), F.min_by("row", "id"), F.count("*"))
+        .toDF("fingerprint", "original", "original_row", "count")
+        .where(F.col("count") > 1)
+    )
     marked = linkable.join(lookup_table(copied), "fingerprint", "left")
-    is_original = F.coalesce("original", "id") == F.col("id")
-    originals = marked.where(is_original)
-    sketches = originals.select("id", "n_shingles", "sketch")
+    is_original = F.coalesce("original_row", "row") == F.col("row")
+    return marked.where(is_original), marked.where(~is_original).select("id", "original")
 
+
+def _likely_links(originals: DataFrame, sketcher: Sketcher, block: int) -> DataFrame:
     buckets = _shared_buckets(originals)
     is_crowded = F.col("count") > _CROWD_BLOCKS * block
     members = buckets.where(~is_crowded).select("group", "id", F.lit(1).alias("weight"))
-    members = materialize_as_table(members.join(sketches, "id"))
+    members = materialize_as_table(members.join(originals.select(*_SKETCHED), "id"))
     likely = spanning_links(members, partial(_may_match, sketcher), block)
     crowded = buckets.where(is_crowded)
     firsts = crowded.groupBy("group").agg(F.min("id").alias("first"))
-    unchecked = join_summary(crowded, firsts, ["group"]).select("id", "first")
-    neighbours = _groups(likely.union(unchecked))
+    return likely.union(join_summary(crowded, firsts, ["group"]).select("id", "first"))
+
 
-    suspects = texts.join(lookup_table(neighbours), "id").join(sketches, "id")
-    suspects = suspects.withColumn("weight", F.octet_length("text") + _DOCUMENT_BYTES)
+def _confirmed_links(suspects: DataFrame, sketcher: Sketcher, block: int) -> DataFrame:
+    weighted = suspects.withColumn("weight", F.octet_length("text") + _DOCUMENT_BYTES)
     block_bytes = block * _DOCUMENT_BYTES
-    suspects = _with_crowds_split(materialize_as_table(suspects), sketcher, block_bytes)
-    links = spanning_links(suspects, partial(_match, sketcher), block_bytes)
-    copies = marked.where(~is_original).select("id", "original")
-    return summaries, connected_components(links.union(copies))
+    regrouped = _with_crowds_split(materialize_as_table(weighted), sketcher, block_bytes)
+    return spanning_links(regrouped, partial(_match, sketcher), block_bytes)
 
 
 def _groups(links: DataFrame) -> DataFrame:
