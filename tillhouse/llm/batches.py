@@ -64,6 +64,7 @@ def with_computed(
 
     def compute(values: pa.Array) -> pa.Array:
         parts = [_batch(kernel(values[part]), arrow_schema) for part in slices(values, slice_size)]
+        _release_memory()
         return pa.concat_batches(parts).to_struct_array()
 
     # Catalyst would copy a deterministic call into each filter on its result, and run it twice.
@@ -84,7 +85,9 @@ def map_batches(
     arrow_schema = to_arrow_schema(struct)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_batch(columns, arrow_schema) for columns in kernel(batches))
+        for columns in kernel(batches):
+            yield _batch(columns, arrow_schema)
+        _release_memory()
 
     return rows.mapInArrow(run, struct)
 
@@ -138,6 +141,11 @@ def _batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([typed(columns[field.name], field.type) for field in schema], schema)
 
 
+def _release_memory() -> None:
+    """Workers outlive their tasks, and Arrow would have each keep the most that it ever needed."""
+    pa.default_memory_pool().release_unused()
+
+
 def _prepare(spark: SparkSession) -> None:
     configure(spark)
     ship_library(spark)
