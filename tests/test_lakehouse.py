@@ -74,6 +74,15 @@ def test_a_mistyped_raw_zone_or_table_is_an_error(spark, lake):
         command(spark, lake, "build", "--only", "fact_sale")
 
 
+def test_a_lake_is_built_in_orc_and_then_used_without_saying_so(spark, lake, archives, capsys):
+    command(spark, lake, "land", "api", "--data", archives["awkward"])
+    command(spark, lake, "build", "--format", "orc", "--only", "*_campaign*")
+    command(spark, lake, "land", "api", "--data", archives["awkward"])
+    command(spark, lake, "sql", "SELECT max(campaign_key) > 0 FROM dim_campaign")
+    layers = {name.split("/")[0] for name in data_files(lake.root) if name.endswith(".orc")}
+    assert layers == {"bronze", "silver", "gold"} and "true" in capsys.readouterr().out
+
+
 def test_a_run_may_not_precede_an_earlier_one(spark, built):
     with pytest.raises(ValueError, match="would precede"):
         command(spark, built[0], "build", "--run-at", FIRST_RUN)

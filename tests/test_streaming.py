@@ -33,13 +33,17 @@ def catch_up(lake, stream):
     STREAMS[stream](lake, None).awaitTermination()
 
 
-def deliver(lake, feed, stream, landed, *events):
-    """Load one delivery of (id, type, time, other fields) into bronze and let a stream see it."""
+def load(lake, feed, landed, *events):
+    """Load one delivery of (id, type, time, other fields) into bronze."""
     rows = [
         record(feed, landed, event_id=event, event_type=kind, occurred_at=f"{at(time)}", **fields)
         for event, kind, time, fields in events
     ]
     merge_deliveries(lake, feed, frame(lake.spark, feed, rows))
+
+
+def deliver(lake, feed, stream, landed, *events):
+    load(lake, feed, landed, *events)
     catch_up(lake, stream)
 
 
@@ -95,6 +99,23 @@ def test_a_batch_reads_no_more_rows_when_bronze_is_ten_times_larger(spark, lake)
     assert lake.bronze(FOOTFALL).read().count() == 10_002
 
 
+def test_a_batch_of_order_events_reads_no_more_when_there_are_ten_times_the_alerts(spark, lake):
+    def step(order, kind, day):
+        return f"{order}-{kind}", f"ORDER_{kind}", f"2026-{day}", {"order_id": f"{order}"}
+
+    rows_read = []
+    for size in (300, 3000):
+        stalled = [step(order, "PLACED", "01-01") for order in range(size)]
+        deliver(lake, ORDER_EVENTS, "shipping_alerts", "2026-03-01", *stalled)
+        timely = [step(-size, kind, "02-01") for kind in ("PLACED", "SHIPPED")]
+        load(lake, ORDER_EVENTS, "2026-03-01", *timely)
+        with measured_work(spark) as work:
+            catch_up(lake, "shipping_alerts")
+        rows_read.append(work["read"])
+    assert rows_read[1] <= rows_read[0] + 20 < 200
+    assert orders.shipping_alerts(lake).read().count() == 3000
+
+
 def test_ingest_knows_the_keys_that_other_jobs_loaded_while_it_was_stopped(spark, lake):
     ingest(lake, "a")
     merge_deliveries(lake, FOOTFALL, frame(spark, FOOTFALL, [record(FOOTFALL, event_id="b")]))

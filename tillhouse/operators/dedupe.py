@@ -20,6 +20,23 @@ def first_per_key(
     return rows.groupBy(*group).agg(F.min(F.struct(*order)).alias("_first")).select("_first.*")
 
 
+def first_per_key_except(
+    rows: DataFrame, key: Sequence[Column | str], order: Sequence[Column | str], exempt: Column
+) -> DataFrame:
+    """Like ``first_per_key``, but the ``exempt`` rows all stay. The input is scanned only once.
+
+    Each task counts its equal exempt rows, and they are repeated again after the shuffle.
+    """
+    row = F.struct(*order)
+    marked = rows.withColumn("_alone", F.when(exempt, F.struct(F.spark_partition_id(), row)))
+    return (
+        marked.groupBy(F.xxhash64(*key), *key, "_alone")
+        .agg(F.min(row).alias("_first"), F.greatest(F.count("_alone"), F.lit(1)).alias("_copies"))
+        .withColumn("_copies", F.explode(F.sequence(F.lit(1), "_copies")))
+        .select("_first.*")
+    )
+
+
 def top_per_group(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int, rank: str
 ) -> DataFrame:

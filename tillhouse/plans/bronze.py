@@ -12,7 +12,7 @@ import uuid
 from dataclasses import asdict, dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,7 +20,7 @@ from tillhouse import feeds
 from tillhouse.feeds import LANDED_AT, Feed, Kind
 from tillhouse.functions.columns import all_present
 from tillhouse.functions.parsing import read_date
-from tillhouse.operators.dedupe import first_per_key
+from tillhouse.operators.dedupe import first_per_key, first_per_key_except
 from tillhouse.operators.joins import FILTER_CAPACITY, new_rows
 from tillhouse.sources.archive import read_deliveries
 from tillhouse.sources.foreign_files import FAULT, FAULT_TYPE, is_loadable
@@ -124,82 +124,100 @@ def merge_deliveries(
     Records with a ``fault`` go to ``damaged_records``, once. A caller that knows the ``new_keys``,
     as ``key_columns``, and makes its first attempt at this load, spares it reading bronze at all.
     """
-    load_id = load_id or uuid.uuid4().hex
+    load_id, table = load_id or uuid.uuid4().hex, lake.bronze(feed)
+    table.declare(bronze_schema(feed))
     if FAULT not in deliveries.columns:
         deliveries = deliveries.withColumn(FAULT, F.lit(None).cast(FAULT_TYPE))
-    # Parsing raw files is the costly part, and the merge reads its batch several times.
-    records = deliveries.persist()
-    try:
-        offered, damaged, rejected, first_day, landed_until = records.agg(
-            F.count_if(is_loadable()),
-            F.count(FAULT),
-            F.count_if(~is_loadable()),
-            F.to_date(F.min(LANDED_AT)),
-            F.max(LANDED_AT).cast("string"),
-        ).first()
-        if damaged:
-            _set_aside(damaged_records(lake, feed), records)
-        merge = _Merge(lake.bronze(feed), feed, records.where(is_loadable()), load_id, dedupe)
-        if new_keys is None:
-            inserted, stored = merge.against_table(offered, first_day)
-        else:
-            inserted, stored = merge.given(new_keys)
-    finally:
-        records.unpersist()
-    load = Load(load_id, offered, inserted, stored, landed_until, damaged - rejected, rejected)
+    merge = _Merge(lake, feed, load_id, dedupe)
+    if table.has_files():
+        # Parsing raw files is the costly part, and a merge reads its batch several times.
+        try:
+            load = merge.into_stored(deliveries.persist(), new_keys)
+        finally:
+            deliveries.unpersist()
+    else:
+        load = merge.into_empty(deliveries)
     (load_log(lake, feed) / f"{uuid.uuid4().hex}.json").write_note(asdict(load))
     log.info("Loaded %s: %s", feed.name, load)
     return load
 
 
-def _set_aside(table: Table, records: DataFrame) -> None:
-    faults = records.where(F.col(FAULT).isNotNull()).select(f"{FAULT}.*", LANDED_AT)
-    counted = faults.groupBy(*faults.columns).agg(F.count("*").alias("copies"))
-    table.insert_new(counted, faults.columns)
-
-
+@dataclass(frozen=True)
 class _Merge:
-    """One batch on its way into bronze. Both ways return the rows inserted and the table's size."""
-
-    def __init__(self, table: Table, feed: Feed, batch: DataFrame, load_id: str, dedupe: bool):
-        self._table, self._load_id = table, load_id
-        self._key, self._has_key = key_columns(feed), all_present(*feed.key)
-        keyed = first_copies(batch, feed) if dedupe else batch.where(self._has_key)
-        self._offered = batch.withColumns(self._key)
-        self._keyed = with_audit_columns(keyed, feed).withColumns(self._key)
-        self._keyless = with_audit_columns(batch.where(~self._has_key), feed)
-        table.declare(bronze_schema(feed))
-
-    def given(self, new_keys: DataFrame) -> tuple[int, int]:
-        return self._append(self._keyed.join(new_keys, list(self._key), "left_semi"), self._keyless)
-
-    def against_table(self, offered: int, first_day: date | None) -> tuple[int, int]:
-        if not self._table.has_files():
-            return self._append(self._keyed, self._keyless)
-        stored, key = self._table.read().withColumns(self._key), list(self._key)
-        if offered <= FILTER_CAPACITY:
-            unseen = new_rows(self._keyed, stored, key, batch_keys=self._offered)
+    """One load of records, each with its ``fault``, on its way into bronze."""
+
+    lake: Lake
+    feed: Feed
+    load_id: str
+    dedupe: bool
+
+    def into_empty(self, records: DataFrame) -> Load:
+        """A table's first load can be its whole history, so it takes one pass and no cache."""
+        seen = Observation()
+        written, size = self._append(self._rows(records.observe(seen, *_batch_figures())))
+        # Spark drops the observation along with a stage that turns out to be empty.
+        figures = seen.get if written else records.agg(*_batch_figures()).first().asDict()
+        return self._finish(records, figures, written, size)
+
+    def into_stored(self, records: DataFrame, new_keys: DataFrame | None) -> Load:
+        figures = records.agg(*_batch_figures()).first().asDict()
+        key, has_key = key_columns(self.feed), all_present(*self.feed.key)
+        keyed = self._rows(records.where(has_key)).withColumns(key)
+        keyless = with_audit_columns(records.where(is_loadable() & ~has_key), self.feed)
+        inserted_before = 0
+        if new_keys is not None:
+            keyed = keyed.join(new_keys, list(key), "left_semi")
         else:
-            unseen = self._keyed.join(stored, key, "left_anti")
-        is_of_this_load = (F.col(INGESTION_DATE) >= first_day) & (F.col(LOAD_ID) == self._load_id)
-        earlier_attempt = stored.where(is_of_this_load).select(*self._keyless.columns)
-        keyless = self._keyless
-        if inserted_before := earlier_attempt.count():
-            keyless = keyless.exceptAll(earlier_attempt.where(~self._has_key))
-        written, size = self._append(unseen, keyless)
-        return inserted_before + written, size
-
-    def _append(self, keyed: DataFrame, keyless: DataFrame) -> tuple[int, int]:
-        table, note = self._table, self._table.location / _LAST_LOAD_NOTE
-        size = last_load(table)[1]
+            stored = self.lake.bronze(self.feed).read().withColumns(key)
+            if figures["offered"] <= FILTER_CAPACITY:
+                keyed = new_rows(keyed, stored, list(key), batch_keys=records.withColumns(key))
+            else:
+                keyed = keyed.join(stored, list(key), "left_anti")
+            is_recent = F.col(INGESTION_DATE) >= F.lit(figures["first_day"]).cast("date")
+            earlier_attempt = stored.where(is_recent & (F.col(LOAD_ID) == self.load_id))
+            if inserted_before := earlier_attempt.count():
+                keyless = keyless.exceptAll(earlier_attempt.where(~has_key).select(keyless.columns))
+        written, size = self._append(keyed.select(keyless.columns).unionByName(keyless))
+        return self._finish(records, figures, inserted_before + written, size)
+
+    def _rows(self, records: DataFrame) -> DataFrame:
+        """The first copy of each key and every keyless row, from a single scan of the records."""
+        rows, feed = records.where(is_loadable()), self.feed
+        if self.dedupe:
+            key, order = list(key_parts(feed).values()), [LANDED_AT, *feed.columns]
+            rows = first_per_key_except(rows, key, order, exempt=~all_present(*feed.key))
+        return with_audit_columns(rows, feed)
+
+    def _append(self, rows: DataFrame) -> tuple[int, int]:
+        """The number of rows written, and the table's size."""
+        table = self.lake.bronze(self.feed)
+        note, size = table.location / _LAST_LOAD_NOTE, last_load(table)[1]
         if size is None:
             size = table.read().count() if table.has_files() else 0
-        note.write_note([self._load_id, None])
-        rows = keyed.select(*keyless.columns).unionByName(keyless)
-        written = table.append(rows.withColumn(LOAD_ID, F.lit(self._load_id)))
-        note.write_note([self._load_id, size + written])
+        note.write_note([self.load_id, None])
+        written = table.append(rows.withColumn(LOAD_ID, F.lit(self.load_id)))
+        note.write_note([self.load_id, size + written])
         return written, size + written
 
+    def _finish(self, records: DataFrame, figures: dict, inserted: int, size: int) -> Load:
+        ragged, rejected = figures["ragged"], figures["rejected"]
+        if ragged or rejected:
+            faults = records.where(F.col(FAULT).isNotNull()).select(f"{FAULT}.*", LANDED_AT)
+            counted = faults.groupBy(*faults.columns).agg(F.count("*").alias("copies"))
+            damaged_records(self.lake, self.feed).insert_new(counted, faults.columns)
+        offered, landed_until = figures["offered"], figures["landed_until"]
+        return Load(self.load_id, offered, inserted, size, landed_until, ragged, rejected)
+
+
+def _batch_figures() -> list[Column]:
+    return [
+        F.count_if(is_loadable()).alias("offered"),
+        F.count_if(is_loadable() & F.col(FAULT).isNotNull()).alias("ragged"),
+        F.count_if(~is_loadable()).alias("rejected"),
+        F.to_date(F.min(LANDED_AT)).cast("string").alias("first_day"),
+        F.max(LANDED_AT).cast("string").alias("landed_until"),
+    ]
+
 
 def load_day(lake: Lake, feed: Feed, day: date) -> DataFrame:
     """Load one day's raw folder into bronze and return the rows that this inserted.

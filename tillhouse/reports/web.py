@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from tillhouse.feeds import CLICKS
 from tillhouse.functions.columns import ratio
 from tillhouse.labels import ADD_TO_CART, PAGE_VIEW, PRODUCT_CLICK
+from tillhouse.operators.frames import union_all
 from tillhouse.operators.graphs import page_rank
 from tillhouse.operators.joins import join_summary
 from tillhouse.operators.ordering import with_previous
 from tillhouse.plans.silver import read_silver
+from tillhouse.session import materialize
 from tillhouse.sources.lake import Lake
 
 VISITOR_RANGES = (1, 7, 28)
@@ -72,16 +74,20 @@ def cart_funnel(clicks: DataFrame) -> DataFrame:
         F.min(F.when(_is(PAGE_VIEW), place)).alias("first_view"),
         F.max(F.when(_is(ADD_TO_CART), place)).alias("last_cart"),
     )
-    is_click = _is(PRODUCT_CLICK) & (place > F.col("first_view"))
+    sessions = materialize(sessions)
+    # Only clicks are joined back, and the session's own row stands in for all its other events.
+    product_clicks = events.where(_is(PRODUCT_CLICK)).select("session_id", place)
+    rows = union_all([product_clicks, sessions.select("session_id")])
+    is_click = place > F.col("first_view")
     return (
-        join_summary(events.select("session_id", "event_type", place), sessions, ["session_id"])
+        join_summary(rows, sessions, ["session_id"])
         .groupBy(
             "session_id",
             F.to_date("opening.place.occurred_at").alias("session_date"),
             F.col("opening.device_type").alias("device_type"),
         )
         .agg(
-            F.bool_or(_is(PAGE_VIEW)).alias("viewed"),
+            F.bool_or(F.col("first_view").isNotNull()).alias("viewed"),
             F.bool_or(is_click).alias("clicked"),
             F.bool_or(is_click & (place < F.col("last_cart"))).alias("carted"),
         )

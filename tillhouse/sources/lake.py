@@ -23,6 +23,7 @@ UPDATED_AT = "_updated_at"
 FILE_FORMATS = ("parquet", "orc")
 
 _FORMAT_NOTE = "_format.json"
+_LAYERS = ("bronze", "silver", "gold")
 
 
 class Lake:
@@ -51,12 +52,14 @@ class Lake:
         noted = (self.root / _FORMAT_NOTE).read_note()
         if noted and self._chosen_format not in (None, noted):
             raise ValueError(f"{self.root} holds {noted} tables, not {self._chosen_format}")
-        return noted or self._chosen_format or FILE_FORMATS[0]
+        return noted or self._chosen_format or "parquet"
 
     def note_format(self) -> None:
         """Record the format in the lake, so that later runs and readers need not be told."""
         note = self.root / _FORMAT_NOTE
         if note.read_note() != self.file_format:
+            if self.file_format != "parquet" and self.root.names("bronze/*/*/*.parquet"):
+                raise ValueError(f"{self.root} holds parquet tables, not {self.file_format}")
             note.write_note(self.file_format)
 
     @property
@@ -70,8 +73,9 @@ class Lake:
         return RawZone(self.root / "raw")
 
     def table(self, layer: str, name: str, partition_by: Sequence[str] = ()) -> Table:
-        """The table ``<root>/<layer>/<name>``."""
-        return Table(self.root / layer / name, tuple(partition_by), self.file_format)
+        """The table ``<root>/<layer>/<name>``. Outside the three main layers it is Parquet."""
+        file_format = self.file_format if layer in _LAYERS else "parquet"
+        return Table(self.root / layer / name, tuple(partition_by), file_format)
 
     def bronze(self, feed: Feed) -> Table:
         """The feed's append-only table of raw text."""
