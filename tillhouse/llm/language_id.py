@@ -224,5 +224,5 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from three quarters of them; the rest is held out."""
     docs = read_table(spark, data_dir, "documents").withColumn("held_out", in_fold("doc_id", 4, 2))
     identified = LanguageIdentifier.fit(docs.where(~F.col("held_out"))).identify(docs)
-    verdict = ["lang_pred", "score", "cross_entropy", "rejected"]
-    return identified.select("doc_id", "held_out", *verdict)
+    outcome = ["lang_pred", "score", "cross_entropy", "rejected"]
+    return identified.select("doc_id", "held_out", *outcome)

@@ -49,8 +49,8 @@ def default_labellers() -> dict[str, Column]:
     """
 
     def vote(measure: str, good_below: float, bad_above: float, least_words: int = 1) -> Column:
-        verdict = F.when(F.col(measure) < good_below, True).when(F.col(measure) > bad_above, False)
-        return F.when(F.col("n_words") >= least_words, verdict)
+        opinion = F.when(F.col(measure) < good_below, True).when(F.col(measure) > bad_above, False)
+        return F.when(F.col("n_words") >= least_words, opinion)
 
     sentence_length_is_usual = F.col("sentence_end_share").between(0.01, 0.5)
     return {
