@@ -66,6 +66,22 @@ def test_known_languages_are_named_and_an_unknown_one_is_rejected(spark, identif
             assert named == truth and not rejected and 0.8 < score <= 1
 
 
+def test_short_texts_are_not_rejected_for_chance_alone(spark):
+    rng = random.Random(3)
+
+    def text(commonest_first, count):
+        sizes = rng.choices(range(2, 7), k=count)
+        return " ".join("".join(rng.choices(commonest_first, range(8, 0, -1), k=n)) for n in sizes)
+
+    alphabets = ["abcdefgh", "cdabghef"] * 100
+    training = documents(spark, [text(each, 300) for each in alphabets], lang=alphabets)
+    identifier = LanguageIdentifier.fit(training)
+    short = documents(spark, [text(each, 3) for each in alphabets])
+    unknown = documents(spark, [text("hgfedcba", 300) for _ in range(50)])
+    assert identifier.drop_rejected(short).count() >= 198
+    assert identifier.drop_rejected(unknown).count() == 0
+
+
 def test_a_single_language_still_rejects_others(spark):
     rng = random.Random(1)
     docs = documents(spark, [prose(rng, 40, "aa"), prose(rng, 40, "cc")])

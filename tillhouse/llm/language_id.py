@@ -26,6 +26,7 @@ from tillhouse.session import materialize_as_table
 UNDETERMINED = "und"
 _LETTER = r"\p{L}"
 _CALIBRATION_FOLDS = 5
+_STANDARD_ERRORS = 2
 _NEWTON_STEPS = 50
 _RIDGE = 0.01
 _SCHEMA = "lang_pred string, score double, cross_entropy double, rejected boolean"
@@ -35,8 +36,9 @@ _SCHEMA = "lang_pred string, score double, cross_entropy double, rejected boolea
 class Calibration:
     """What cross-entropies mean, learned on labelled texts that the models had not seen.
 
-    A text's *excess* is its cross-entropy less the ``typical`` one of the language. Under the best
-    model it shows how known languages look; under the runner-up, how an unknown language would.
+    A text's *excess* is how far its cross-entropy lies above the ``typical`` one of the language,
+    beyond what chance explains at its length. Under the best model it shows how known languages
+    look; under the runner-up, how an unknown language would.
     """
 
     typical: np.ndarray
@@ -54,8 +56,8 @@ class Calibration:
         typical = np.full(languages, np.median(trial["entropy"]))
         for language in np.unique(trial["best"]):
             typical[language] = np.median(trial["entropy"][trial["best"] == language])
-        known = trial["entropy"] - typical[trial["best"]]
-        unknown = trial["rival_entropy"] - typical[trial["rival"]]
+        known = _excess(trial["entropy"], typical[trial["best"]], trial["length"])
+        unknown = _excess(trial["rival_entropy"], typical[trial["rival"]], trial["length"])
         slope, intercept = _fit_sigmoid(known, unknown)
         even_odds = -intercept / slope if slope < 0 else np.inf
         lead = (trial["rival_entropy"] - trial["entropy"]) * np.sqrt(trial["length"])
@@ -122,9 +124,10 @@ class LanguageIdentifier:
 
         ``lang_pred`` has the lowest cross-entropy per symbol; ties go to the first in sorted order.
         ``score`` estimates the chance that it is right. A text is ``rejected`` if it is more likely
-        in none of the learned languages. Texts that are null, empty or without a letter are
-        ``und``, score 0 and are rejected. If no language was learned, all others are ``und`` too
-        but are not rejected. Each row is judged by its whole text alone.
+        in none of the learned languages; a short one must look stranger for that. Texts that are
+        null, empty or without a letter are ``und``, score 0 and are rejected. If no language was
+        learned, all others are ``und`` too but are not rejected. Each row is judged by its whole
+        text alone.
         """
         shared = docs.sparkSession.sparkContext.broadcast(self)
         source = text_of(text_column)
@@ -151,7 +154,7 @@ class LanguageIdentifier:
         best, lowest = entropies.argmin(axis=1), entropies.min(axis=1)
         behind = (entropies - lowest[:, None]) * np.sqrt(lengths)[:, None]
         best_of_known = 1 / np.exp(-scale.sharpness * behind).sum(axis=1)
-        excess = lowest - scale.typical[best]
+        excess = _excess(lowest, scale.typical[best], lengths)
         known = arrays.sigmoid(scale.known_slope * excess + scale.known_intercept)
         return {
             "lang_pred": pc.if_else(has_letter, pa.array(self.languages).take(best), UNDETERMINED),
@@ -161,6 +164,11 @@ class LanguageIdentifier:
         }
 
 
+def _excess(entropies: np.ndarray, typical: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The cost of one symbol varies by about its mean, which gives a text's standard error."""
+    return entropies - typical * (1 + _STANDARD_ERRORS / np.sqrt(np.maximum(lengths, 1)))
+
+
 def _gram_counts(sample: DataFrame, order: int) -> DataFrame:
     def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in text_slices(batches):
