@@ -5,7 +5,7 @@ import random
 import pytest
 
 from tests.llm.support import by_sql, corpus_table, documents, with_clashes
-from tests.support import rows_of
+from tests.support import measured_work, rows_of
 from tillhouse.llm import decontamination
 
 ITEM = "one two three four five six seven eight nine ten eleven"
@@ -47,6 +47,14 @@ def test_odd_rows_have_defined_results(spark):
     assert decontamination.find_contamination(documents(spark, []), items).collect() == []
 
 
+def test_the_hits_of_a_row_repeated_many_times_are_shuffled_once_per_task(spark):
+    docs = spark.range(30_000, numPartitions=4).selectExpr("7L AS doc_id", f"'{ITEM}' AS text")
+    with measured_work(spark) as work:
+        found = decontamination.find_contamination(docs, benchmark(spark, [ITEM]))
+        assert rows_of(found, "doc_id", "n_hit") == [(7, 11)] * 30_000
+    assert work["shuffled"] < 100
+
+
 def assert_report_matches_its_sql(spark, data_dir):
     tables = {name: corpus_table(data_dir, name) for name in ("documents", "benchmark")}
     expected = rows_of(by_sql(decontamination.CONTAMINATION_REPORT_SQL, **tables))

@@ -200,7 +200,9 @@ def _scan(
         ).drop("text")
     )
     phrases = windows.groupBy("phrase").agg(F.collect_set("item_id").alias("item_ids"))
-    hits = scanned.select(*key, F.inline("candidates")).join(lookup_table(phrases), "phrase")
+    # A row that is repeated very often would otherwise bring all its copies' hits to one task.
+    suspects = scanned.where(F.size("candidates") > 0).dropDuplicates(list(key))
+    hits = suspects.select(*key, F.inline("candidates")).join(lookup_table(phrases), "phrase")
     return scanned.drop("candidates"), _summarise(hits, list(key))
 
 
