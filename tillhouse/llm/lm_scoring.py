@@ -48,6 +48,7 @@ GROUP BY doc_id, held_out, total
 
 # The distances of the earlier tokens that each feature looks at: bigram, trigram and two skips.
 TEMPLATES = ((1,), (1, 2), (2,), (3,))
+_TOKENS_PER_BUCKET = 16
 _SMOOTHING = 0.5
 _ENDING_BYTES = 3
 _SHARED_OUTCOMES = OUTCOMES // 2
@@ -144,7 +145,7 @@ class LanguageModel:
         cls,
         docs: DataFrame,
         updates: int = 3,
-        bucket_bits: int = 14,
+        max_bucket_bits: int = 16,
         head_tokens: int = 1 << 19,
         text_column: str = "text",
     ) -> LanguageModel:
@@ -152,8 +153,10 @@ class LanguageModel:
 
         Tokens are the words between ASCII white space, with A-Z in lower case, and one end mark per
         text, null and empty ones included. The texts are dealt into ``updates`` shares, each of
-        which gives one distributed update. Each feature template has ``2 ** bucket_bits`` buckets.
-        ``head_tokens`` bounds the broadcast counts. An empty table gives a model without knowledge.
+        which gives one distributed update. An empty table gives a model without knowledge.
+
+        A feature template's buckets grow with the number of tokens, up to ``2 ** max_bucket_bits``.
+        That bounds the broadcast weights, by default to 32 MB, and ``head_tokens`` the counts.
         """
         context = docs.sparkSession.sparkContext
         texts = docs.select(text_of(text_column).alias("text"))
@@ -167,6 +170,7 @@ class LanguageModel:
 
         # A task sends a whole model's changes, so it should learn from a partition's worth of text.
         tasks = max(texts.rdd.getNumPartitions() // max(updates, 1), context.defaultParallelism)
+        bucket_bits = min((total // _TOKENS_PER_BUCKET).bit_length(), max_bucket_bits)
         maxent = MaxEnt.untrained(layout.masses, len(TEMPLATES), bucket_bits)
         for update in range(updates):
             share = texts.where(F.pmod(F.xxhash64("text"), F.lit(updates)) == update)

@@ -15,7 +15,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tillhouse.llm import arrays
 from tillhouse.llm.batches import Columns, map_batches, text_slices
 
 WIDTH = 32
@@ -79,8 +78,8 @@ class MaxEnt:
     def trained_on(self, texts: DataFrame, examples: Examples) -> MaxEnt:
         """The model after a distributed update from every row's ``text``.
 
-        Each task trains its own copy on its partition. Their changes are shuffled in chunks of
-        rows and averaged, weighted by visits, so only one model's worth is ever collected.
+        Each task trains its own copy on its partition. The rows that they changed are shuffled in
+        chunks and averaged, weighted by visits, so only one model's worth is ever collected.
         """
         shared = texts.sparkSession.sparkContext.broadcast(self)
         changes = map_batches(
@@ -91,9 +90,8 @@ class MaxEnt:
         shared.destroy()
         model = self.copy()
         for chunk, visits, change in _unpacked(averaged.to_batches()):
-            rows = slice(chunk * _CHUNK_ROWS, (chunk + 1) * _CHUNK_ROWS)
-            model.visits[rows] += visits
-            model.weights[rows] += change
+            model.visits[_rows_of(chunk)] += visits
+            model.weights[_rows_of(chunk)] += change
         model.weights.clip(-_WEIGHT_LIMIT, _WEIGHT_LIMIT, out=model.weights)
         return model
 
@@ -125,10 +123,11 @@ def _train_copy(
     model = start.copy()
     for batch in text_slices(batches):
         model.learn(*examples(batch["text"]))
-    visits = (model.visits - start.visits).reshape(-1, _CHUNK_ROWS)
-    changes = (model.weights - start.weights).reshape(len(visits), -1)
-    touched = np.flatnonzero(visits.any(axis=1))
-    yield _packed(touched, visits[touched], changes[touched])
+    for chunk in range(len(model.visits) // _CHUNK_ROWS):
+        rows = _rows_of(chunk)
+        visits = model.visits[rows] - start.visits[rows]
+        if visits.any():
+            yield _packed(chunk, visits, model.weights[rows] - start.weights[rows])
 
 
 def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -138,21 +137,26 @@ def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             copies += 1
             visits += seen
             weighted += seen[:, None] * change
-        mean = weighted / np.maximum(visits, 1)[:, None]
-        yield _packed(np.array([chunk]), visits[None] / copies, mean.reshape(1, -1))
+        yield _packed(chunk, visits / copies, weighted / np.maximum(visits, 1)[:, None])
 
 
-def _packed(chunks: np.ndarray, visits: np.ndarray, changes: np.ndarray) -> Columns:
+def _rows_of(chunk: int) -> slice:
+    return slice(chunk * _CHUNK_ROWS, (chunk + 1) * _CHUNK_ROWS)
+
+
+def _packed(chunk: int, visits: np.ndarray, change: np.ndarray) -> Columns:
+    """One chunk's update, without the rows that were not visited and so have not changed."""
     return {
-        "chunk": chunks,
-        "visits": arrays.packed_rows(visits.astype(np.float32)),
-        "change": arrays.packed_rows(changes.astype(np.float16)),
+        "chunk": [chunk],
+        "visits": [visits.astype(np.float32).tobytes()],
+        "change": [change[visits > 0].astype(np.float16).tobytes()],
     }
 
 
 def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     for batch in batches:
-        visits = arrays.unpacked_rows(batch["visits"], np.float32, _CHUNK_ROWS)
-        changes = arrays.unpacked_rows(batch["change"], np.float16, _CHUNK_ROWS * WIDTH)
-        changes = changes.reshape(-1, _CHUNK_ROWS, WIDTH)
-        yield from zip(batch["chunk"].to_pylist(), visits, changes, strict=True)
+        for update in batch.to_pylist():
+            visits = np.frombuffer(update["visits"], np.float32)
+            change = np.zeros((_CHUNK_ROWS, WIDTH), np.float32)
+            change[visits > 0] = np.frombuffer(update["change"], np.float16).reshape(-1, WIDTH)
+            yield update["chunk"], visits, change
