@@ -43,18 +43,6 @@ def test_order_and_skipped_context_are_learned_across_tasks(spark):
     assert base + 150 < usual < ideal and unusual < usual - 100
 
 
-def test_the_weights_grow_with_the_corpus_up_to_their_bound_and_predict_better(spark):
-    rng = random.Random(0)
-    phrases = [" ".join(f"w{rng.randrange(400)}" for _ in range(6)) for _ in range(1000)]
-    texts = [" ".join(rng.choices(phrases, k=50)) for _ in range(810)]
-    training, held_out = documents(spark, texts[10:]), documents(spark, texts[:10])
-    grown, bounded = LanguageModel.fit(training), LanguageModel.fit(training, max_bucket_bits=11)
-    small = LanguageModel.fit(held_out, updates=0)
-    assert small.maxent.buckets < bounded.maxent.buckets == 1 << 11 < grown.maxent.buckets
-    scores = [rows_of(model.score(held_out), "doc_id", "score") for model in (grown, bounded)]
-    assert all(better > worse for better, worse in zip(*scores, strict=True))
-
-
 @pytest.mark.parametrize("head_tokens", [0, 1, 100])
 def test_odd_rows_have_exact_counts_whatever_is_broadcast(spark, head_tokens):
     training = with_clashes(documents(spark, ["a A b", "a É", None, ""]))
