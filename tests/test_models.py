@@ -284,6 +284,17 @@ def test_attribution_counts_days_without_orders_as_zero(spark, tmp_path):
     assert days == 30 and abs(extra - 24_000) < error < 3000
 
 
+def test_a_long_pause_counts_as_days_without_revenue_if_the_shop_was_open(spark):
+    campaigns = spark.sql(
+        "SELECT 'x' AS campaign_id, 'email' AS channel, 1D AS budget, "
+        "DATE '2026-05-01' AS start_date, DATE '2026-05-20' AS end_date"
+    )
+    revenue = spark.range(-120, 140).where("id BETWEEN 0 AND 19 OR id IN (-120, 139)")
+    revenue = revenue.selectExpr("DATE '2026-05-01' + int(id) AS day", "1000D AS revenue")
+    found = attribution.attribute_revenue(campaigns, revenue, closed_after_days=365)
+    assert rows_of(found, "active_days", "extra_revenue") == [(20, pytest.approx(20_000, rel=0.03))]
+
+
 def test_a_campaign_that_always_ran_has_no_estimate(spark, tmp_path):
     amounts = dict.fromkeys(range(20), 100)
     assert attributed(spark, tmp_path, date(2026, 1, 1), (-5, 40), amounts) == (20, None, None)

@@ -32,8 +32,6 @@ from tillhouse.plans.silver import read_silver
 from tillhouse.session import materialize
 from tillhouse.sources.archive import read_deliveries
 
-# After this long without an order, the shop is taken to have been closed, or a date to be stray.
-# The orders on either side are then separate spells, each with a revenue level of its own.
 CLOSED_AFTER_DAYS = 90
 
 _PERIOD = ["start_date", "last_date"]
@@ -59,13 +57,19 @@ def order_revenue(orders: DataFrame, rates: Mapping[str, float] | None = None) -
     )
 
 
-def attribute_revenue(campaigns: DataFrame, revenue: DataFrame) -> DataFrame:
+def attribute_revenue(
+    campaigns: DataFrame, revenue: DataFrame, closed_after_days: int = CLOSED_AFTER_DAYS
+) -> DataFrame:
     """Each silver campaign's estimated extra ``order_revenue`` over the trading days it covers.
 
     A campaign that covers no such day brought nothing. One that covers them all has nothing to be
     compared with, and its estimate is null. Campaigns with the same period share their lift evenly.
+
+    Where orders lie more than ``closed_after_days`` apart, the shop is taken to have been closed,
+    or a date to be stray. Every order still counts, but the days between are no trading days, and
+    the spells on either side each have a revenue level of their own.
     """
-    days = materialize(_trading_days(revenue))
+    days = materialize(_trading_days(revenue, closed_after_days))
     day_count, last_day = days.agg(F.count("*"), F.max(F.unix_date("day"))).first()
     last_date = F.least("end_date", F.date_from_unix_date(F.lit(last_day)))
     campaigns = materialize(campaigns.withColumn("last_date", last_date))
@@ -87,12 +91,12 @@ def attribute_revenue(campaigns: DataFrame, revenue: DataFrame) -> DataFrame:
     )
 
 
-def _trading_days(revenue: DataFrame) -> DataFrame:
+def _trading_days(revenue: DataFrame, closed_after_days: int) -> DataFrame:
     """Each ``day`` of each ``spell``, with its ``revenue`` and a ``trend`` that rises by one."""
     # These windows run over one row per calendar day.
     in_order = Window.partitionBy(F.lit(0)).orderBy("day")
     previous = F.lag("day").over(in_order)
-    goes_on = F.coalesce(F.datediff("day", previous) <= CLOSED_AFTER_DAYS, F.lit(False))
+    goes_on = F.coalesce(F.datediff("day", previous) <= closed_after_days, F.lit(False))
     return (
         revenue.groupBy("day")
         .agg(sum_money("revenue").alias("revenue"))
@@ -182,8 +186,11 @@ def read_launched_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def campaign_attribution(
-    spark: SparkSession, data_dir: str, rates: Mapping[str, float] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    rates: Mapping[str, float] | None = None,
+    closed_after_days: int = CLOSED_AFTER_DAYS,
 ) -> DataFrame:
     """Estimate every campaign's extra net revenue from how daily revenue moved while it ran."""
     revenue = order_revenue(read_silver(spark, data_dir, ORDERS), rates)
-    return attribute_revenue(read_launched_campaigns(spark, data_dir), revenue)
+    return attribute_revenue(read_launched_campaigns(spark, data_dir), revenue, closed_after_days)
