@@ -45,6 +45,16 @@ def test_a_lookup_in_freshly_deduplicated_rows_splits_the_hot_key(spark, lines):
         assert splits_a_hot_partition(priced)
 
 
+def test_a_lookup_splits_the_rows_without_an_id_and_keeps_them_all(spark):
+    product = F.when(F.col("id") % 3 > 0, F.col("id"))
+    lines = spark.range(30_000, numPartitions=8).withColumn("product_id", product)
+    catalog = spark.range(30_000).selectExpr("id AS product_id", "1 AS price")
+    with settings(spark, AS_IF_LARGE):
+        priced = joins.lookup(lines, catalog, "product_id", ["price"])
+        assert splits_a_hot_partition(priced)
+        assert tuple(priced.agg(F.count("*"), F.count("price")).first()) == (30_000, 20_000)
+
+
 def test_a_summary_join_splits_the_hot_key_where_a_plain_join_cannot(spark, lines):
     summary = lines.groupBy("product_id").count()
     with settings(spark, AS_IF_LARGE):
