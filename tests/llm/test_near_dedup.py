@@ -127,6 +127,17 @@ def test_a_row_repeated_many_times_is_compared_once(spark):
     assert kept == [(7,)] * 3000 and work["shuffled"] < 4 * 3000
 
 
+def test_many_texts_under_one_id_take_work_in_proportion(spark):
+    shuffled = []
+    for size in (100, 400):
+        texts = [numbered(100 * n, 100 * n + length) for length in (50, 51) for n in range(size)]
+        docs = documents(spark, [*texts, "unlike the rest"], [5] * size + [*range(size + 1)])
+        with measured_work(spark) as work:
+            assert rows_of(near_dedup.drop_near_duplicates(docs), "doc_id") == [(0,), (size,)]
+        shuffled.append(work["shuffled"])
+    assert shuffled[1] < 5 * shuffled[0]
+
+
 def test_an_empty_table_has_no_components(spark):
     assert near_dedup.near_duplicate_components(documents(spark, [])).collect() == []
 

@@ -8,6 +8,9 @@
 
 A *crowd*, a group of many blocks, could make either comparison quadratic. So a crowded bucket joins
 a neighbourhood as it is, and a crowded neighbourhood is first split by an exact prefix filter.
+
+Rows are compared under an ``id`` of their own, and only the final links name the ``document``. So
+however many different texts share a document id, they are spread over tasks like any others.
 """
 
 from __future__ import annotations
@@ -25,7 +28,7 @@ from tillhouse.llm.batches import Columns, with_computed
 from tillhouse.llm.group_links import Related, spanning_links
 from tillhouse.llm.odd_sketches import Sketcher, odd_bits
 from tillhouse.llm.prefix_filter import prefix_links
-from tillhouse.llm.tables import attach, lookup_table, read_table, spare_name, text_of
+from tillhouse.llm.tables import attach, lookup_table, named, read_table, spare_name, text_of
 from tillhouse.operators.graphs import connected_components
 from tillhouse.operators.joins import join_summary
 from tillhouse.session import materialize_as_table
@@ -56,10 +59,10 @@ def near_duplicate_components(
     texts. Other columns are ignored, and an empty table gives no rows.
     """
     summaries, duplicates = _duplicates(docs, sketcher, block_documents, id_column, text_column)
-    return attach(summaries, duplicates, {"node": F.col("id")}).select(
-        F.col("id").alias(id_column),
+    return attach(summaries, duplicates, {"node": F.col("document")}).select(
+        F.col("document").alias(id_column),
         "n_shingles",
-        F.coalesce("root", "id").alias("component_id"),
+        F.coalesce("root", "document").alias("component_id"),
         F.col("root").isNull().alias("kept"),
     )
 
@@ -83,29 +86,42 @@ def _duplicates(
 ) -> tuple[DataFrame, DataFrame]:
     """A summary of every row, and the ``root`` of each ``node`` that is not its own."""
     sketcher = sketcher or Sketcher()
-    texts = docs.select(F.col(id_column).cast("long"), text_of(text_column)).toDF("id", "text")
+    version = F.xxhash64(F.col(text_column).cast("string"))
+    key = {"document": F.col(id_column).cast("long"), "version": version}
+    texts = docs.select(*named(key), text_of(text_column).alias("text"))
     summarise = partial(_summarise, sketcher=sketcher)
     summaries = with_computed(texts, F.col("text"), _SCHEMA, summarise).drop("text")
-    summaries = materialize_as_table(summaries.withColumn("row", F.monotonically_increasing_id()))
+    summaries = materialize_as_table(summaries.withColumn("id", F.monotonically_increasing_id()))
     originals, copies = _exact_copies(summaries)
     neighbours = _groups(_likely_links(originals, sketcher, block))
-    neighbours = lookup_table(neighbours.join(originals.select(*_SKETCHED), "id"))
-    links = _confirmed_links(texts.join(neighbours, "id").distinct(), sketcher, block)
+    neighbours = lookup_table(neighbours.join(originals.select(*_SKETCHED, *key), "id"))
+    suspects = texts.join(neighbours, list(key)).drop(*key).distinct()
+    links = _between_documents(_confirmed_links(suspects, sketcher, block), neighbours)
     return summaries, connected_components(links.union(copies))
 
 
+def _between_documents(links: DataFrame, rows: DataFrame) -> DataFrame:
+    """Links of ``id`` and ``root``, with the ``document`` of each end in its place."""
+    documents = rows.select("id", "document")
+    return (
+        links.join(documents.toDF("id", "one"), "id")
+        .join(documents.toDF("root", "other"), "root")
+        .select("one", "other")
+    )
+
+
 def _exact_copies(summaries: DataFrame) -> tuple[DataFrame, DataFrame]:
     """One summary for each distinct set that is not empty, and the links from its other rows."""
-    linkable = summaries.where(F.col("id").isNotNull() & (F.col("n_shingles") > 0))
+    linkable = summaries.where(F.col("document").isNotNull() & (F.col("n_shingles") > 0))
     copied = (
         linkable.groupBy("fingerprint")
-        .agg(F.min("id"), F.min_by("row", "id"), F.count("*"))
-        .toDF("fingerprint", "original", "original_row", "count")
+        .agg(F.min("document"), F.min_by("id", "document"), F.count("*"))
+        .toDF("fingerprint", "original", "original_id", "count")
         .where(F.col("count") > 1)
     )
     marked = linkable.join(lookup_table(copied), "fingerprint", "left")
-    is_original = F.coalesce("original_row", "row") == F.col("row")
-    return marked.where(is_original), marked.where(~is_original).select("id", "original")
+    is_original = F.coalesce("original_id", "id") == F.col("id")
+    return marked.where(is_original), marked.where(~is_original).select("document", "original")
 
 
 def _likely_links(originals: DataFrame, sketcher: Sketcher, block: int) -> DataFrame:
