@@ -25,9 +25,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the lines that many documents share, and drop the documents that have no other line."""
+    """Cut the lines that many documents share, and drop the documents that this leaves blank."""
     cleaned = drop_common_lines(docs.select("doc_id", "text", F.struct("*").alias("row")))
-    kept = cleaned.where(F.col("n_dropped") < F.col("n_lines"))
+    kept = cleaned.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S"))
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.length("text").cast("long"))
