@@ -51,6 +51,12 @@ def test_each_stage_removes_its_own_faults_and_no_clean_document(spark, tmp_path
     assert all(4 * count == len(packed) > 0 and decodes for _, count, packed, decodes in tokens)
 
 
+def test_copies_with_empty_lines_between_paragraphs_leave_no_blank_documents(spark, tmp_path):
+    docs = corpus(spark, tmp_path, [f"{BOILERPLATE}\n\n \r\n{ITEM}\n"] * 6)
+    kept = corpus_pipeline.remove_common_lines(spark, docs, str(tmp_path))
+    assert rows_of(kept, "doc_id", "text") == rows_of(docs.where("doc_id = 5"), "doc_id", "text")
+
+
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES[1:]])
 def test_later_stages_pass_null_and_empty_texts_on(spark, tmp_path, stage):
     docs = corpus(spark, tmp_path, [None, "", None, ""], [None, 1, 2, 3])
