@@ -7,6 +7,9 @@ empty table or a null in any column. Repeated rows are one document and stay or
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +19,10 @@ from tillhouse.llm.language_id import LanguageIdentifier
 from tillhouse.llm.line_dedup import drop_common_lines
 from tillhouse.llm.near_dedup import drop_near_duplicates
 from tillhouse.llm.tables import read_table
-from tillhouse.session import materialize_as_table
+from tillhouse.session import SINGLE_MACHINE_LAUNCH, build_session, new_folder
+from tillhouse.sources.location import Location
+
+_CORPUS_NOTE = "_corpus.json"
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,7 +68,43 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to a corpus's documents, storing each outcome in the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize_as_table(stage(spark, docs, sf_dir))
+    return run_into(spark, sf_dir, new_folder(spark, "corpus"))
+
+
+def run_into(spark: SparkSession, sf_dir: str, output_dir: str) -> DataFrame:
+    """Like ``run``, with each stage's outcome in a folder of its name under ``output_dir``.
+
+    That folder appears only when it is complete, so a second call carries on after a stop. The
+    corpus must not change in between, and the outcomes of another corpus are refused.
+    """
+    output, corpus = Location.of(spark, output_dir), str(Location.of(spark, sf_dir))
+    docs, begun_for = read_table(spark, sf_dir, "documents"), (output / _CORPUS_NOTE).read_note()
+    if begun_for is None:
+        (output / _CORPUS_NOTE).write_note(corpus)
+    elif begun_for != corpus:
+        raise ValueError(f"{output} holds the outcomes of {begun_for}, not of {corpus}")
+    for name, stage in STAGES:
+        if not (output / name).exists():
+            with output.staging() as staging:
+                stage(spark, docs, sf_dir).write.parquet(str(staging / name))
+                (staging / name).move_to(output / name)
+        docs = spark.read.parquet(str(output / name))
     return docs
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Prepare a corpus, or carry on with one, and print how many rows each stage kept."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--local", action="store_true", help="run on this machine's cores")
+    parser.add_argument("corpus", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="the folder that gets each stage's outcome")
+    args = parser.parse_args(argv)
+    if spark is None:
+        spark = build_session("local[*]", SINGLE_MACHINE_LAUNCH) if args.local else build_session()
+    run_into(spark, args.corpus, args.output)
+    for name, _ in STAGES:
+        print(name, spark.read.parquet(f"{args.output}/{name}").count())
+
+
+if __name__ == "__main__":
+    main()
