@@ -75,6 +75,18 @@ def test_odd_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
     assert rows_of(found) == [(0, 1, 6, 3.0), (0, 2, 4, 2.0), (0, 3, 5, 2.0), (0, 4, 7, -1.0)]
 
 
+@pytest.mark.parametrize("same_vector", [True, False], ids=["one row", "many vectors"])
+def test_an_id_with_a_third_of_the_rows_overfills_no_shard(spark, same_vector):
+    vectors = np.random.default_rng(0).normal(size=(1500, 8))
+    if same_vector:
+        vectors[1000:] = vectors[1000]
+    rows = embeddings(spark, vectors.tolist(), [*range(1000), *[1000] * 500])
+    index = ForestIndex.build(rows, shard_size=100, routing_sample=0)
+    sizes = [len(Forest.from_bytes(forest).ids) for (forest,) in rows_of(index.forests, "forest")]
+    assert sum(sizes) == (1001 if same_vector else 1500)
+    assert len(sizes) == math.ceil(sum(sizes) / 100) and max(sizes) < 140
+
+
 @pytest.mark.parametrize("vectors", [[], [[1.0] * 50_000]], ids=["empty", "one long vector"])
 def test_without_candidates_nothing_is_found(spark, vectors):
     rows = embeddings(spark, vectors)

@@ -1,7 +1,7 @@
 """Approximate nearest neighbours by inner product, with two levels of random-projection forests.
 
 The upper forest is grown on a bounded sample. Its leaves, the *cells*, decide where Spark sends
-each vector and each query. A cell is dealt into shards by a hash of the ids, so no cluster of
+each vector and each query. A cell is dealt into shards by a hash of each row, so no cluster of
 vectors makes a task hot, and every shard has a forest of its own. Both levels measure against brute
 force how far a search must go to reach the wanted recall. Where queries would have to visit most
 cells anyway, as in small or structureless data, there is just one cell.
@@ -76,7 +76,7 @@ class ForestIndex:
 
         def grow(shard: pa.Table) -> pa.Table:
             random = np.random.default_rng(shard["shard"][0].as_py())
-            forest = Forest.grow(*_distinct_rows(shard), trees, max(leaf_size, 2), random)
+            forest = Forest.grow(*_ids_and_matrix(shard), trees, max(leaf_size, 2), random)
             stored = pa.array([forest.calibrated(k, shard_recall, random).to_bytes()], pa.binary())
             return shard.select(["cell", "shard"])[:1].append_column("forest", stored)
 
@@ -95,7 +95,8 @@ class ForestIndex:
         """Each usable query's ``k`` nearest found: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
         The score is the inner product in double precision, and ties go to the smaller id. The row
-        with the query's own id is no candidate.
+        with the query's own id is no candidate. Repeated queries count once, and what different
+        vectors under one id find is ranked together.
         """
         usable = _usable(queries, id_column, vector_column)
         routed = _routed(usable, self.router, Forest.leaves_to_search)
@@ -127,7 +128,16 @@ def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     # Spark orders NaN above infinity.
     finite = F.forall("vector", lambda component: F.abs(component) < math.inf)
     nonzero = F.exists("vector", lambda component: component != 0)
-    return typed.where(F.col("id").isNotNull() & finite & nonzero)
+    return _without_repeats(typed.where(F.col("id").isNotNull())).where(finite & nonzero)
+
+
+def _without_repeats(rows: DataFrame) -> DataFrame:
+    """The distinct rows: no hash can spread equal ones. Only those of repeated ids are shuffled."""
+    repeated = lookup_table(rows.groupBy("id").count().where(F.col("count") > 1).select("id"))
+    if repeated.isEmpty():
+        return rows
+    once = rows.join(repeated, "id", "left_semi").distinct()
+    return rows.join(repeated, "id", "left_anti").union(once)
 
 
 def _grow_router(
@@ -137,13 +147,13 @@ def _grow_router(
     count, dimensions = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
     if count <= trees * shard_size:
         return None
-    sample = bounded_sample(rows, min(sample_size, _BLOCK_COMPONENTS // dimensions), ["id"])
-    sample = sample.distinct().toArrow()
+    limit = min(sample_size, _BLOCK_COMPONENTS // dimensions)
+    sample = bounded_sample(rows, limit, ["id", "vector"]).toArrow()
     if len(sample) <= trees * _LEAST_SAMPLES_PER_CELL:
         return None
     share, random = len(sample) / count, np.random.default_rng(0)
     cell_size = max(int(shard_size * share), _LEAST_SAMPLES_PER_CELL)
-    router = Forest.grow(*_distinct_rows(sample), trees, cell_size, random)
+    router = Forest.grow(*_ids_and_matrix(sample), trees, cell_size, random)
     # In a sample, fewer neighbours span the distance that ``k`` of them span among all rows.
     router = router.calibrated(math.ceil(k * max(share, 0.25)), recall, random)
     pays_off = router.steps * trees < router.cuts.shape[1]
@@ -173,7 +183,7 @@ def _dealt(rows: DataFrame, size: int, part: str) -> tuple[DataFrame, DataFrame]
     """Deal each cell's rows into parts of bounded size; also return each ``cell``'s ``parts``."""
     needed = F.greatest(1 / F.lit(size), F.max(F.size("vector")) / _BLOCK_COMPONENTS) * F.count("*")
     cells = lookup_table(rows.groupBy("cell").agg(F.ceil(needed).cast("int").alias("parts")))
-    number = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
+    number = F.pmod(F.xxhash64("id", "vector"), F.col("parts")).cast("int")
     return rows.join(cells, "cell").withColumn(part, number).drop("parts"), cells
 
 
@@ -190,19 +200,15 @@ def _matrix(vectors: pa.Array, width: int | None = None) -> np.ndarray:
     return matrix[:, :width]
 
 
-def _distinct_rows(rows: pa.Table, width: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """The ids and their ``_matrix``, without repeated rows."""
-    ids, matrix = rows["id"].to_numpy(), _matrix(rows["vector"].combine_chunks(), width)
-    vector = arrays.packed_rows(matrix).dictionary_encode().indices.to_numpy()
-    once = np.unique(np.column_stack([ids, vector]), axis=0, return_index=True)[1]
-    return ids[once], matrix[once]
+def _ids_and_matrix(rows: pa.Table, width: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    return rows["id"].to_numpy(), _matrix(rows["vector"].combine_chunks(), width)
 
 
 def _search_shard(block: pa.Table, shard: pa.Table, k: int) -> pa.Table:
     parts = [_FOUND.empty_table()]
     if len(block) and len(shard):
         forest = Forest.from_bytes(shard["forest"][0].as_py())
-        ids, queries = _distinct_rows(block, forest.vectors.shape[1])
+        ids, queries = _ids_and_matrix(block, forest.vectors.shape[1])
         for start in range(0, len(ids), _QUERIES_AT_ONCE):
             query, found, scores = forest.nearest(queries[start : start + _QUERIES_AT_ONCE], k)
             parts.append(pa.table([ids[start + query], found, scores], schema=_FOUND))
