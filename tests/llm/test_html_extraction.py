@@ -6,6 +6,7 @@ import re
 from functools import reduce
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings, strategies
 
 from tests.llm.support import corpus_table, prose, with_clashes
@@ -86,6 +87,31 @@ def test_the_wrapper_finds_the_article_where_markup_says_nothing(spark, either_j
     assert blocks(pages[0]) != articles[0]
 
 
+LAYOUTS = {
+    "in a form": "<form><div><h1>{title}</h1>{body}</div></form>",
+    "in a frame": "<div class=sidebar-left><h1>{title}</h1>{body}<aside>{other}</aside></div>",
+    "misleading class": '<article class="post comments-open"><h1>{title}</h1>{body}</article>',
+    "header of a post": "<div><div class=post-header><h1>{title}</div><div>{body}</div></div>",
+    "header of main": "<main><header><h1>{title}</h1></header><div>{body}</div></main>",
+    "marked body": "<div><h1>{title}</h1><div itemprop=articleBody>{body}</div></div>",
+    "lesser headline": "<div class=post><h2>{title}</h2><div>{body}</div></div>",
+    "teaser": "<article><h1>{title}</h1>{body}</article><div><article>{other}</article></div>",
+    "titled advert": "<div class=ad><h1>{other}</h1>Buy</div><div><h1>{title}</h1>{body}</div>",
+    "long comments": "<div><h1>{title}</h1>{body}</div><div id=comments>{body}{body}{body}</div>",
+}
+
+
+@pytest.mark.parametrize("layout", LAYOUTS.values(), ids=LAYOUTS)
+def test_headline_and_body_are_found_in_common_layouts(layout):
+    rng, pages = random.Random(0), []
+    for number in range(6):
+        title, paragraphs = f"Title {number}", [prose(rng, 40) for _ in range(2 + number % 3)]
+        body = "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs)
+        content = layout.format(title=title, body=body, other=prose(rng, 5))
+        pages.append(f"<header><h1>Site</h1></header>{content}<div class=z>Small print</div>")
+    assert blocks(*reversed(pages)) == [title, *paragraphs]
+
+
 def test_copies_of_a_page_are_not_taken_for_a_template():
     for page in ("<article><h1>A</h1><p>b</article>", "<div><h1>A</h1><p>b</div>"):
         assert blocks(*[page] * 9) == ["A", "b"]

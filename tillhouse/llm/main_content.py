@@ -10,6 +10,7 @@ from tillhouse.llm.html_tokens import ARTICLE, FURNITURE, HEADER, HEADINGS, MAIN
 from tillhouse.llm.wrappers import TEXT, Term, align, checksum
 
 _PROSE_TAGS = HEADINGS | {"p", "pre", "blockquote"}
+_FRAME_TAGS = frozenset({"div", "form", "section"})
 _MENU_LINK_SHARE = 0.5
 # The share of a page's changing text that makes a marked article, or another part, the main one.
 _ARTICLE_SHARE = 0.25
@@ -34,6 +35,14 @@ class _Slot:
     def tag(self) -> str:
         return self.path[-1].tag if self.path else ""
 
+    @property
+    def articles(self) -> list[Term]:
+        return [element for element in self.path if element.tag == "article"]
+
+    @property
+    def start(self) -> int:
+        return min(self.blocks)[0]
+
     @property
     def is_menu(self) -> bool:
         linked = self.evidence.link_chars > _MENU_LINK_SHARE * self.evidence.chars
@@ -56,15 +65,18 @@ def main_blocks(page: Term, wrapper: Term) -> list[str]:
     changes, and shows where the bulk of the changing text is. A part of the page that the wrapper
     lacks is judged by the page alone.
     """
-    slots = [slot for slot in _without_furniture(list(_slots(page, wrapper))) if not slot.is_menu]
+    slots = [slot for slot in _slots(page, wrapper) if not slot.is_menu]
+    headings, frames = [slot for slot in slots if slot.tag in ("h1", "h2")], _frames(slots)
+    slots = _without_furniture(slots, frames)
     slots = [slot for slot in slots if slot.within(MAIN)] or slots
     marked = [slot for slot in slots if slot.within(ARTICLE)]
-    changing = _without_template(slots)
-    is_titled = any(slot.tag == "h1" for slot in marked)
-    if is_titled or _weight(marked) >= _ARTICLE_SHARE * _weight(changing):
-        chosen = _without_template(marked)
+    if any(slot.tag == "h1" for slot in marked):
+        chosen = _without_template(_without_teasers(marked))
     else:
-        chosen = _dominant_part(changing)
+        changing = _without_template(slots)
+        is_marked = _weight(marked) >= _ARTICLE_SHARE * _weight(changing)
+        body = _without_template(marked) if is_marked else _dominant_part(changing)
+        chosen = body + _headline_above(body, headings, frames)
     return [text for _, text in sorted(block for slot in chosen for block in slot.blocks)]
 
 
@@ -80,30 +92,73 @@ def _weight(slots: list[_Slot]) -> float:
     return sum(slot.usual_chars for slot in slots)
 
 
-def _without_furniture(slots: list[_Slot]) -> list[_Slot]:
-    # What encloses the main element or a titled article is a frame, whatever its name suggests.
-    frames = {
+def _frames(slots: list[_Slot]) -> set[Term]:
+    """The elements that enclose the article, whatever their names suggest.
+
+    They are those around the main element or a titled article. Without such marks, they are those
+    around a headline, if most of the changing text would otherwise go with them.
+    """
+    marked = {
         element
         for slot in slots
         for depth, inner in enumerate(slot.path)
         if inner.role == MAIN or (inner.role == ARTICLE and slot.tag == "h1")
-        for element in slot.path[:depth]
-        if element.tag in ("div", "form", "section")
+        for element in slot.path[: depth + 1]
+        if element.tag in _FRAME_TAGS or element is inner
     }
+    if marked:
+        return marked
+    titled = {
+        element
+        for slot in slots
+        if slot.tag == "h1"
+        for element in slot.path
+        if element.tag in _FRAME_TAGS or element.tag == "article"
+    }
+    outside, in_all = (
+        _weight([slot for slot in _without_furniture(slots, frames) if slot.is_changing_body])
+        for frames in (set(), titled)
+    )
+    return titled if in_all - outside > _DOMINANT_SHARE * in_all else set()
 
+
+def _without_furniture(slots: list[_Slot], frames: set[Term]) -> list[_Slot]:
     def is_furniture(slot: _Slot) -> bool:
-        in_article = False
+        in_content = False
         for element in slot.path:
-            is_page_header = element.role == HEADER and not in_article
+            is_page_header = element.role == HEADER and not in_content
             if (element.role == FURNITURE or is_page_header) and element not in frames:
                 return True
-            in_article |= element.role == ARTICLE
+            in_content |= element.role in (ARTICLE, MAIN)
         # An article inside an article is a comment on it.
-        return in_article and sum(element.tag == "article" for element in slot.path) > 1
+        return in_content and len(slot.articles) > 1
 
     return [slot for slot in slots if not is_furniture(slot)]
 
 
+def _without_teasers(slots: list[_Slot]) -> list[_Slot]:
+    """Beside an article with a headline, those without one only point to other pages."""
+    titled = {element for slot in slots if slot.tag == "h1" for element in slot.articles}
+    return [slot for slot in slots if titled.issuperset(slot.articles)]
+
+
+def _headline_above(body: list[_Slot], headings: list[_Slot], frames: set[Term]) -> list[_Slot]:
+    """For a body without a headline, the nearest one above it that changes from page to page."""
+    opening = min((slot for slot in body if slot.blocks), key=lambda slot: slot.start, default=None)
+    if opening is None or opening.tag in HEADINGS or any(slot.tag == "h1" for slot in body):
+        return []
+    above = [
+        slot
+        for slot in headings
+        if slot.evidence.varies
+        and len(slot.blocks) == 1
+        and slot.start < opening.start
+        and (slot.tag == "h1" or slot.path[0] in opening.path)
+        and all(element.role != FURNITURE or element in frames for element in slot.path)
+    ]
+    return sorted(above, key=lambda slot: slot.start)[-1:]
+
+
 def _without_template(slots: list[_Slot]) -> list[_Slot]:
     """Drop what all pages have, unless no body would be left: copies of a page are no template."""
     if not any(slot.is_changing_body for slot in slots):
