@@ -1,6 +1,7 @@
 """Licence matching and inheritance, on a made-up tree of files."""
 
 import math
+from string import ascii_uppercase
 
 import pyarrow as pa
 import pytest
@@ -44,6 +45,37 @@ def test_files_state_a_licence_or_inherit_the_nearest(spark, either_join):
     assert found == sorted((path, licence, inherited) for path, _, licence, inherited in tree)
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_licence_file_is_not_taken_for_what_it_mentions_or_bundles(spark, line_end):
+    clauses = [f"Clause {letter} sets out further terms." for letter in ascii_uppercase]
+    title = "    GNU GENERAL PUBLIC LICENSE\n      Version 3, 29 June 2007"
+    mention = "Use with the GNU Affero General Public License, version 3."
+    wrapped = (
+        "Nothing in these house rules prevents buyers from shipping our fonts beside programs\n"
+        "licensed under the MIT License,\n"
+        "so long as every seat has been paid for and our invoice stays with each installation."
+    )
+    contents = {
+        "GPL-3.0": [title, *clauses, mention],
+        "BSD-3-Clause": ["(c) Nobody", WORDINGS["BSD-3-Clause"], *clauses, WORDINGS["Apache-2.0"]],
+        "MIT": [*clauses * 5, *WORDINGS["MIT"].split(": ")],
+        UNRECOGNISED: ["House rules", wrapped],
+    }
+    tree = [
+        (f"{licence}/LICENSE", "\n\n".join(paragraphs).replace("\n", line_end), licence)
+        for licence, paragraphs in contents.items()
+    ]
+    found = rows_of(scan_licences(files(spark, *tree)), "path", "licence")
+    assert found == sorted((path, licence) for path, _, licence in tree)
+
+
+def test_a_notice_never_matches_another_version_of_its_licence(spark):
+    notice = "This file is distributed under the terms of the Mozilla Public License, version "
+    tree = [(version, notice + version) for version in ("1.1", "2.0", "7.5")]
+    found = rows_of(scan_licences(files(spark, *tree)), "path", "licence")
+    assert found == [("1.1", "MPL-1.1"), ("2.0", "MPL-2.0"), ("7.5", None)]
+
+
 def test_every_template_is_told_from_all_others(spark):
     tree = [(f"{name}/{n}/LICENSE", text) for n, (name, text) in enumerate(default_templates())]
     for path, licence, similarity in rows_of(

@@ -6,38 +6,46 @@ from collections.abc import Iterator
 
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
+# The kinds of Creative Commons licence, and how the title of each version ends.
+_COMMONS_TERMS = {
+    "BY": "Attribution",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-SA": "Attribution-ShareAlike",
+}
+_COMMONS_EDITIONS = {"3.0": "3.0 Unported License", "4.0": "4.0 International License"}
 # The names by which notices refer to each licence.
 _NAMES = {
+    "0BSD": ["BSD Zero Clause License"],
     "AGPL-3.0": ["GNU Affero General Public License, version 3", "AGPL v3"],
     "Apache-2.0": ["Apache License, Version 2.0", "Apache 2.0 License"],
+    "Artistic-1.0": ["Artistic License"],
+    "Artistic-2.0": ["Artistic License 2.0"],
     "BSD-2-Clause": ["BSD 2-Clause License", "Simplified BSD License"],
     "BSD-3-Clause": ["BSD 3-Clause License", "New BSD License"],
-    "CC-BY-4.0": ["Creative Commons Attribution 4.0 International License", "CC BY 4.0"],
-    "CC-BY-NC-4.0": [
-        "Creative Commons Attribution-NonCommercial 4.0 International License",
-        "CC BY-NC 4.0",
-    ],
-    "CC-BY-NC-SA-4.0": [
-        "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
-        "CC BY-NC-SA 4.0",
-    ],
-    "CC-BY-ND-4.0": [
-        "Creative Commons Attribution-NoDerivatives 4.0 International License",
-        "CC BY-ND 4.0",
-    ],
-    "CC-BY-SA-4.0": [
-        "Creative Commons Attribution-ShareAlike 4.0 International License",
-        "CC BY-SA 4.0",
-    ],
-    "CC0-1.0": ["CC0 1.0 Universal Public Domain Dedication"],
+    **{
+        f"CC-{code}-{version}": [f"Creative Commons {terms} {edition}", f"CC {code} {version}"]
+        for code, terms in _COMMONS_TERMS.items()
+        for version, edition in _COMMONS_EDITIONS.items()
+    },
+    "CC0-1.0": ["CC0 1.0 Universal Public Domain Dedication", "CC0 1.0 Universal"],
+    "EPL-1.0": ["Eclipse Public License, version 1.0"],
     "EPL-2.0": ["Eclipse Public License, version 2.0"],
+    "GFDL-1.2": ["GNU Free Documentation License, version 1.2"],
+    "GFDL-1.3": ["GNU Free Documentation License, version 1.3"],
+    "GPL-1.0": ["GNU General Public License, version 1"],
     "GPL-2.0": ["GNU General Public License, version 2", "GPL v2"],
     "GPL-3.0": ["GNU General Public License, version 3", "GPL v3"],
     "ISC": ["ISC License"],
+    "LGPL-2.0": ["GNU Library General Public License, version 2", "LGPL v2"],
     "LGPL-2.1": ["GNU Lesser General Public License, version 2.1", "LGPL v2.1"],
     "LGPL-3.0": ["GNU Lesser General Public License, version 3", "LGPL v3"],
     "MIT": ["MIT License"],
+    "MPL-1.1": ["Mozilla Public License, version 1.1", "MPL 1.1"],
     "MPL-2.0": ["Mozilla Public License, version 2.0", "MPL 2.0"],
+    "PSF-2.0": ["Python Software Foundation License, version 2"],
     "Unlicense": ["Unlicense"],
 }
 # The usual ways to say that a named licence applies.
@@ -65,7 +73,15 @@ _BSD_CONDITIONS = (
     "conditions and the following disclaimer in the documentation and/or other materials provided "
     "with the distribution."
 )
+_ISC_GRANT = (
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
+    "without fee is hereby granted"
+)
 _TEXTS = {
+    "0BSD": (
+        f'{_ISC_GRANT}. THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES '
+        "WITH REGARD TO THIS SOFTWARE"
+    ),
     "AGPL-3.0": _GNU_HEADER.format(kind="Affero General", version="3"),
     "Apache-2.0": (
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file '
@@ -83,9 +99,8 @@ _TEXTS = {
     "GPL-2.0": _GNU_HEADER.format(kind="General", version="2"),
     "GPL-3.0": _GNU_HEADER.format(kind="General", version="3"),
     "ISC": (
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
-        "without fee is hereby granted, provided that the above copyright notice and this "
-        "permission notice appear in all copies."
+        f"{_ISC_GRANT}, provided that the above copyright notice and this permission notice appear "
+        "in all copies."
     ),
     "LGPL-2.1": _GNU_HEADER.format(kind="Lesser General", version="2.1"),
     "LGPL-3.0": _GNU_HEADER.format(kind="Lesser General", version="3"),

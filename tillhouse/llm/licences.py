@@ -17,11 +17,23 @@ from tillhouse.session import materialize_as_table
 
 UNRECOGNISED = "NOASSERTION"
 # A passage is a notice if it has one of these words.
-NOTICE_CUES = r"(?i)licen[sc]|copyright|rights reserved|public domain|creative commons|gpl|cc[ -]by"
+NOTICE_CUES = (
+    r"(?i)licen[sc]|copyright|rights reserved|public domain|creative commons|gpl|cc(?:0|[ -]by)"
+)
 _LICENCE_FILE = r"(?i)(?:^|/)(?:(?:un)?licen[sc]e|copying)(?:-[\w.-]*|\.(?:txt|md|rst|lesser))?$"
 _COMMENT_BLOCK = r"(?m)(?:^[ \t]*+(?:#|//|/?\*|--|;|%).*+\R?)++"
 _LINE_BREAK = r"\R"
 _SENTENCE_BREAK = r"\R|(?<=[.!?]) +(?=\p{Lu})"
+_PARAGRAPH_BREAK = r"\n\s*\n"
+# A line break within a sentence: before a small letter, or after a comma or a lower-case word.
+_WRAP = r"\n(?:[ \t]*+(?=\p{Ll})|(?<=(?:,| \p{Ll}{1,15})\n)[ \t]*+(?=\S))"
+# A short licence, with its title and disclaimer, has about this many paragraphs.
+_SECTION_PARAGRAPHS = 8
+# A licence file opens with its own licence, and goes on to mention or bundle others.
+_HANDICAP_PER_PARAGRAPH = 0.01
+# There, a passage with a smaller share of its terms in the template only mentions that licence.
+_LEAST_COVERAGE = 0.25
+_VERSION = r"^\d(?:\.\d+)?$"
 # The weight of terms that no template has: less than a telling term's, more than a filler's.
 _STRANGE_TERM_WEIGHT = 0.7
 
@@ -36,8 +48,9 @@ def scan_licences(
 ) -> DataFrame:
     """Add each file's ``licence``, its ``similarity``, the ``licence_path`` and ``inherited``.
 
-    ``templates`` has the columns ``licence`` and ``text``. A licence file is matched as a whole.
-    Comment blocks, lines and sentences are matched wherever they stand, if they hold a cue. A
+    ``templates`` has the columns ``licence`` and ``text``. Comment blocks, lines and sentences are
+    matched wherever they stand, if they hold a cue, but never to a template of another version. A
+    licence file is also matched whole and by paragraphs, and its earlier matches count for more. A
     file's best match wins, and ties go to the first licence by name, but any grant outranks "all
     rights reserved". An unrecognised licence file is ``NOASSERTION``, which is inherited too, since
     it overrides the folders above. The four columns are null where nothing applies.
@@ -74,57 +87,94 @@ def _stated_licences(
 ) -> DataFrame:
     """The best ``finding`` of each file that has one. Findings sort best first."""
     is_licence_file = F.col("id").rlike(_LICENCE_FILE)
-    pieces = F.concat(
-        F.regexp_extract_all("text", F.lit(_COMMENT_BLOCK), 0),
-        F.split("text", _LINE_BREAK),
-        F.split("text", _SENTENCE_BREAK),
-    )
-    notices = F.array_distinct(F.filter(pieces, lambda piece: piece.rlike(cues)))
-    offered = F.when(is_licence_file, F.array_append(notices, F.col("text"))).otherwise(notices)
-    passages = materialize_as_table(
-        texts.where(is_licence_file | F.col("text").rlike(cues))
-        .fillna({"text": ""})
-        .withColumn("text", F.explode(offered))
-        .withColumn("passage", F.xxhash64("text"))
-    )
+    passages = materialize_as_table(_passages(texts, is_licence_file, cues))
     matches = _best_templates(passages.dropDuplicates(["passage"]), templates)
-    matches = matches.where(1 - F.col("distance") >= min_similarity)
+    matches = lookup_table(matches.where(1 - F.col("distance") >= min_similarity))
+    is_mention = is_licence_file.eqNullSafe(True) & (F.col("coverage") < _LEAST_COVERAGE)
+    applies = (F.col("passage") == F.col("matched")) & ~is_mention
     standing = F.when(F.col("licence").isNull(), 2).otherwise(
         (F.col("licence") == ALL_RIGHTS_RESERVED).cast("int")
     )
-    licence = F.coalesce("licence", F.lit(UNRECOGNISED)).alias("licence")
-    finding = F.struct(standing.alias("standing"), "distance", licence, F.col("id").alias("path"))
+    finding = {
+        "standing": standing,
+        "doubt": F.col("distance") + _HANDICAP_PER_PARAGRAPH * F.col("paragraph"),
+        "distance": F.col("distance"),
+        "licence": F.coalesce("licence", F.lit(UNRECOGNISED)),
+        "path": F.col("id"),
+    }
     return (
-        passages.join(lookup_table(matches), "passage", "left")
+        passages.join(matches.withColumnRenamed("passage", "matched"), applies, "left")
         .where(F.col("licence").isNotNull() | is_licence_file)
         .groupBy("id", "version")
-        .agg(F.min(finding).alias("finding"))
+        .agg(F.min(F.struct(*named(finding))).alias("finding"))
+    )
+
+
+def _passages(texts: DataFrame, is_licence_file: Column, cues: str) -> DataFrame:
+    """The ``text`` of each file's ``passage``s; in a licence file, also its first ``paragraph``."""
+
+    def notices(part: Column, *more: Column) -> Column:
+        pieces = F.concat(
+            F.regexp_extract_all(part, F.lit(_COMMENT_BLOCK), 0),
+            F.split(part, _LINE_BREAK),
+            F.split(part, _SENTENCE_BREAK),
+            F.array(*more),
+        )
+        return F.array_distinct(F.filter(pieces, lambda piece: piece.rlike(cues)))
+
+    def beginning_in(paragraph: Column, place: Column) -> Column:
+        section = F.array_join(F.slice("paragraphs", place + 1, _SECTION_PARAGRAPHS), "\n\n")
+        found = notices(paragraph, paragraph, section)
+        return F.when(place == 0, F.array_union(found, F.array("text"))).otherwise(found)
+
+    unwrapped = F.regexp_replace(F.regexp_replace("text", r"\r\n?", "\n"), _WRAP, " ")
+    paragraphs = F.when(is_licence_file, F.split(unwrapped, _PARAGRAPH_BREAK))
+    offered = F.coalesce(F.transform("paragraphs", beginning_in), F.array(notices(F.col("text"))))
+    return (
+        texts.where(is_licence_file | F.col("text").rlike(cues))
+        .fillna({"text": ""})
+        .withColumn("paragraphs", paragraphs)
+        .select("id", "version", F.posexplode(offered).alias("paragraph", "text"))
+        .withColumn("text", F.explode("text"))
+        .withColumn("passage", F.xxhash64("text"))
     )
 
 
 def _best_templates(passages: DataFrame, templates: DataFrame) -> DataFrame:
-    """The nearest ``licence`` and its cosine ``distance``, for passages that share any term."""
+    """The nearest ``licence`` and its cosine ``distance``, for passages that share any term.
+
+    Where a passage and a template both have version numbers, they must share one. ``coverage`` is
+    the share of the passage's terms that the template has too.
+    """
     templates = templates.select("licence", "text").dropna().distinct()
     licences = templates.select("licence").distinct().count()
     numbered = templates.withColumn("template", F.xxhash64("licence", "text"))
     users = F.size(F.collect_set("licence").over(Window.partitionBy("term")))
     template_terms = _term_counts(numbered, "template", "licence")
     template_terms = template_terms.withColumn("idf", F.log((licences + 1) / users))
+    posting = F.struct("template", "licence", "weight", "has_version")
     postings = (
-        _with_unit_weights(template_terms, "template")
+        _as_vectors(template_terms, "template")
         .groupBy("term", "idf")
-        .agg(F.collect_list(F.struct("template", "licence", "weight")).alias("postings"))
+        .agg(F.collect_list(posting).alias("postings"))
     )
     terms = _term_counts(passages, "passage").join(lookup_table(postings), "term", "left")
     # Rounding keeps the order of a sum's terms from deciding between equally good templates.
     distance = F.round(1 - F.sum(F.col("weight") * F.col("posting.weight")), 9)
+    agrees = F.col("is_version") | ~(F.col("has_version") & F.col("posting.has_version"))
+    figures = {
+        "distance": distance,
+        "coverage": F.count("*") / F.max("terms"),
+        "versions_agree": F.bool_or(agrees),
+    }
     return (
-        _with_unit_weights(terms.fillna({"idf": _STRANGE_TERM_WEIGHT}), "passage")
-        .select("passage", "weight", F.explode("postings").alias("posting"))
+        _as_vectors(terms.fillna({"idf": _STRANGE_TERM_WEIGHT}), "passage")
+        .withColumn("posting", F.explode("postings"))
         .groupBy("passage", "posting.template", "posting.licence")
-        .agg(distance.alias("distance"))
+        .agg(*named(figures))
+        .where("versions_agree")
         .groupBy("passage")
-        .agg(F.min(F.struct("distance", "licence")).alias("best"))
+        .agg(F.min(F.struct("distance", "licence", "coverage")).alias("best"))
         .select("passage", "best.*")
     )
 
@@ -145,10 +195,18 @@ def _term_counts(texts: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def _with_unit_weights(terms: DataFrame, key: str) -> DataFrame:
+def _as_vectors(terms: DataFrame, key: str) -> DataFrame:
+    """Add each term's ``weight`` in a unit vector of so many ``terms``, and mark the versions."""
+    vector, is_version = Window.partitionBy(key), F.col("term").rlike(_VERSION)
     weight = (1 + F.log("count")) * F.col("idf")
-    length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy(key)))
-    return terms.withColumn("weight", weight / length)
+    return terms.withColumns(
+        {
+            "weight": weight / F.sqrt(F.sum(weight * weight).over(vector)),
+            "terms": F.count("*").over(vector),
+            "is_version": is_version,
+            "has_version": F.bool_or(is_version).over(vector),
+        }
+    )
 
 
 def _inherited_licences(folders: DataFrame, stated: DataFrame) -> DataFrame:
