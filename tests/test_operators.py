@@ -45,13 +45,24 @@ def test_running_totals_continue_across_slices(skewed):
 
 
 @pytest.mark.parametrize("value", ["id", "value"], ids=["every row", "rare values"])
-def test_previous_values_equal_those_of_a_plain_window(skewed, value):
+@pytest.mark.parametrize("long", [1, 80, 250, 1000], ids=["all", "two", "one", "no groups sliced"])
+def test_previous_values_equal_those_of_a_plain_window(skewed, value, long):
     earlier = Window.partitionBy("group").orderBy("time", "id").rowsBetween(-600, -1)
     expected = skewed.withColumn("previous", F.last(value, ignorenulls=True).over(earlier))
-    found = ordering.with_previous(skewed, ["group"], ["time", "id"], value, "previous")
+    found = ordering.with_previous(skewed, ["group"], ["time", "id"], value, "previous", long)
     assert_same_rows(found, expected)
 
 
+def test_only_a_long_group_is_shuffled_twice_and_spread_over_tasks(spark):
+    group = F.when(F.col("id") % 3 > 0, F.col("id") % 1000)
+    rows = spark.range(30_000, numPartitions=4).withColumn("group", group)
+    with measured_work(spark) as work:
+        found = ordering.with_previous(rows, ["group"], ["id"], "id", "previous", 5000)
+        placed = rows_of(found.select("group", F.spark_partition_id(), "previous"))
+    assert len(placed) == 30_000 and 40_000 <= work["shuffled"] < 42_000
+    assert len({task for group, task, _ in placed if group is None}) > 1
+
+
 def test_as_of_join_takes_a_version_from_its_own_instant_on(spark):
     rows = columns(
         spark, id=[1, 2, 3, 4, 5], key=["a", "a", "a", "a", "b"], time=[4, 5, 9, None, 9]

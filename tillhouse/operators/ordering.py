@@ -18,8 +18,11 @@ from pyspark.sql import functions as F
 from tillhouse.functions.columns import all_present
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import join_summary
-from tillhouse.session import materialize
+from tillhouse.session import materialize, materialize_as_table
 
+LONG_GROUP_ROWS = 500_000
+
+_DRAWS_PER_LONG_GROUP = 200
 _SLICE = "_slice"
 _SERIAL = "_serial"
 _GROUP = "_group"
@@ -62,25 +65,28 @@ def running_totals(
 
 
 def with_previous(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], value: str, name: str
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    value: str,
+    name: str,
+    long_group_rows: int = LONG_GROUP_ROWS,
 ) -> DataFrame:
     """Add the latest non-null ``value`` among the group's earlier rows: ``lag`` ignoring nulls.
 
-    Rows that tie in ``order`` stay in one slice, so it should end in a unique column.
+    Slicing costs a second shuffle, so only groups of about ``long_group_rows`` or more are sliced.
+    The result is the same either way. Rows that tie in ``order`` stay in one slice, so it should
+    end in a unique column.
     """
-    sliced = materialize(_slices(rows, [*group, *order])).withColumn(_GROUP, F.struct(*group))
-    in_order = Window.partitionBy(_SLICE, *group).orderBy(*order)
-    earlier_rows = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    within_slice = sliced.drop(_GROUP).withColumns(
-        {name: F.last(value, ignorenulls=True).over(earlier_rows), _GROUP: F.struct(*group)}
-    )
-    # At most one row per slice, however large the input.
-    inherited = F.broadcast(_inherited_values(sliced, order, value))
-    return (
-        within_slice.join(inherited, [_SLICE, _GROUP], "left")
-        .withColumn(name, F.coalesce(name, _INHERITED))
-        .select(*rows.columns, name)
-    )
+    stored = materialize_as_table(rows)
+    long_groups = materialize_as_table(_long_groups(stored, group, long_group_rows))
+    previous = _latest_earlier(value, group, order)
+    if long_groups.isEmpty():
+        return stored.withColumn(name, previous)
+    is_listed = F.struct(*group) == F.col(_GROUP)
+    short, long = (stored.join(long_groups, is_listed, how) for how in ("left_anti", "left_semi"))
+    sliced = _previous_across_slices(long, group, order, value, name)
+    return short.withColumn(name, previous).unionByName(sliced)
 
 
 def join_as_of(
@@ -142,6 +148,34 @@ def _slice_constant(by_slice: Mapping[int, float], data_type: str) -> Column:
     return constants[F.col(_SLICE)]
 
 
+def _long_groups(rows: DataFrame, group: Sequence[str], size: int) -> DataFrame:
+    """The groups that a sample shows to have about ``size`` rows or more."""
+    draws = min(size, _DRAWS_PER_LONG_GROUP)
+    drawn = rows.sample(draws / size, seed=0).groupBy(F.struct(*group).alias(_GROUP)).count()
+    return drawn.where(F.col("count") >= draws).select(_GROUP)
+
+
+def _latest_earlier(value: str, group: Sequence[str], order: Sequence[str]) -> Column:
+    in_order = Window.partitionBy(*group).orderBy(*order)
+    return F.last(value, ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+
+
+def _previous_across_slices(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], value: str, name: str
+) -> DataFrame:
+    sliced = materialize(_slices(rows, [*group, *order])).withColumn(_GROUP, F.struct(*group))
+    within_slice = sliced.drop(_GROUP).withColumns(
+        {name: _latest_earlier(value, [_SLICE, *group], order), _GROUP: F.struct(*group)}
+    )
+    # At most one row per slice, however large the input.
+    inherited = F.broadcast(_inherited_values(sliced, order, value))
+    return (
+        within_slice.join(inherited, [_SLICE, _GROUP], "left")
+        .withColumn(name, F.coalesce(name, _INHERITED))
+        .select(*rows.columns, name)
+    )
+
+
 def _inherited_values(sliced: DataFrame, order: Sequence[str], value: str) -> DataFrame:
     """What each slice's first group, the only one that can have begun earlier, last saw there."""
     has_value = F.col(value).isNotNull()
