@@ -9,6 +9,7 @@ from tests.support import columns, data_files, local_path, rows_of
 from tillhouse import session
 from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.lake import Lake
+from tillhouse.sources.location import STAGING_PREFIX, Location
 from tillhouse.sources.table import RETIRED
 
 
@@ -37,6 +38,21 @@ def test_a_failed_replace_leaves_the_old_rows_and_a_later_one_retires_them(spark
     assert (rows_of(table.read()), retired.count()) == ([(2,)], 3)
 
 
+def test_the_old_table_comes_back_if_the_new_one_cannot_take_its_place(spark, lake, monkeypatch):
+    table, move = lake.gold("things"), Location.move_to
+    table.replace(spark.range(3))
+
+    def refuse_staged_tables(source, target):
+        if target == table.location and STAGING_PREFIX in source.uri:
+            raise OSError("rename refused")
+        move(source, target)
+
+    monkeypatch.setattr(Location, "move_to", refuse_staged_tables)
+    with pytest.raises(OSError, match="rename refused"):
+        table.replace(spark.range(5))
+    assert rows_of(table.read()) == [(0,), (1,), (2,)]
+
+
 def test_a_lake_remembers_its_format(spark, lake):
     Lake(spark, str(lake.root), file_format="orc").note_format()
     assert lake.gold("things").file_format == "orc"

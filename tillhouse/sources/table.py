@@ -78,7 +78,7 @@ class Table:
         return reader.schema(self._schema() or self.read().schema).load(str(self.location))
 
     def replace(self, rows: DataFrame) -> int:
-        """Replace the whole table, notes included. If the write fails, the old rows stay readable.
+        """Replace the whole table, notes included. If this fails, the old rows stay readable.
 
         The rows are written beside the table and then take its place. The old folder moves to
         ``_retired``, from where it can be restored until a retention policy removes it.
@@ -87,11 +87,7 @@ class Table:
         with layer.staging() as staging:
             written = self._write(rows, staging / name, "errorifexists")
             (staging / name / _SCHEMA_NOTE).write_note(rows.schema.jsonValue())
-            if self.exists():
-                retired = layer / RETIRED / name
-                retired.create_folder()
-                self.location.move_to(retired / f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%fZ}")
-            (staging / name).move_to(self.location)
+            self._swap_in(staging / name)
         return written
 
     def replace_partitions(self, rows: DataFrame) -> int:
@@ -127,6 +123,19 @@ class Table:
         """Add the rows whose key is not stored yet, so a rerun only fills in what is missing."""
         return self.append(new_rows(rows, self.read(), key) if self.has_files() else rows)
 
+    def _swap_in(self, staged: Location) -> None:
+        """Retire the stored table in favour of a staged one, and bring it back if that fails."""
+        versions = self.location.parent / RETIRED / self.location.name
+        retired = versions / f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%fZ}"
+        try:
+            if self.exists():
+                versions.create_folder()
+                self.location.move_to(retired)
+            staged.move_to(self.location)
+        finally:
+            if not self.exists() and retired.exists():
+                retired.move_to(self.location)
+
     def _schema(self) -> StructType | None:
         noted = (self.location / _SCHEMA_NOTE).read_note()
         return StructType.fromJson(noted) if noted else None
