@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.support import documents, prose, with_clashes
-from tests.support import rows_of
+from tests.support import rows_of, stop_at_call
 from tillhouse.session import materialize_as_table
 
 BOILERPLATE, ITEM = (prose(random.Random(seed), 12) for seed in ("boilerplate", "item"))
@@ -63,6 +63,24 @@ def test_later_stages_pass_null_and_empty_texts_on(spark, tmp_path, stage):
     assert len(stage(spark, docs, str(tmp_path)).collect()) == 4
 
 
+def test_a_stopped_run_carries_on_without_repeating_finished_stages(spark, tmp_path, capsys):
+    corpus(spark, tmp_path, [BOILERPLATE, BOILERPLATE, ITEM, "42"])
+    output = tmp_path / "prepared"
+    with stop_at_call(corpus_pipeline, "drop_contaminated"):
+        corpus_pipeline.run_into(spark, str(tmp_path), str(output))
+    finished = set(output.glob("*/part-*"))
+    assert {part.parent.name for part in finished} == {"language_id", "line_dedup", "near_dedup"}
+
+    corpus_pipeline.main([str(tmp_path), str(output)], spark)
+    added = set(output.glob("*/part-*")) - finished
+    assert {part.parent.name for part in added} == {"decontamination", "bpe"}
+    assert capsys.readouterr().out.split()[1::2] == ["3", "3", "2", "1", "1"]
+
+    corpus(spark, tmp_path / "other", [])
+    with pytest.raises(ValueError, match="holds the outcomes of"):
+        corpus_pipeline.run_into(spark, str(tmp_path / "other"), str(output))
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     corpus(spark, tmp_path, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
