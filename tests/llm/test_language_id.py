@@ -66,6 +66,14 @@ def test_known_languages_are_named_and_an_unknown_one_is_rejected(spark, identif
             assert named == truth and not rejected and 0.8 < score <= 1
 
 
+def test_a_passage_in_another_language_counts_against_a_text_only_if_unknown(spark, identifier):
+    rng, quoted = random.Random(4), ["aa", "cc", "unseen"] * 10
+    texts = [f"{prose(rng, 200, 'bb')} {prose(rng, 600, language)}" for language in quoted]
+    docs = documents(spark, texts, quoted=quoted)
+    found = set(rows_of(identifier.identify(docs), "quoted", "rejected"))
+    assert found == {("aa", False), ("cc", False), ("unseen", True)}
+
+
 def test_short_texts_are_not_rejected_for_chance_alone(spark):
     rng = random.Random(3)
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 import unicodedata
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +23,7 @@ _GAP = ord(" ")
 # What the lowest order leaves over is spread evenly over an alphabet of this size.
 ALPHABET_SIZE = 1 << 16
 _DISCOUNT_RANGE = (0.1, 0.9)
+_PIECE_SYMBOLS = 128
 
 
 def _symbol(character: str) -> int:
@@ -105,17 +107,53 @@ def probabilities(models: Sequence[CharacterModel], grams: np.ndarray) -> np.nda
     return result
 
 
+@dataclass(frozen=True)
+class Pieces:
+    """Texts in runs of a sentence or two: their ``bits`` under each model, and their ``sizes``.
+
+    Text ``t`` has the pieces ``bounds[t]:bounds[t + 1]``.
+    """
+
+    bits: np.ndarray
+    sizes: np.ndarray
+    bounds: np.ndarray
+
+    @classmethod
+    def of(cls, models: Sequence[CharacterModel], texts: pa.Array) -> Pieces:
+        """For texts without nulls. The pieces of a text are equally long, and cover all of it."""
+        grams = Grams.of(texts, len(models[0].levels))
+        lengths = np.diff(grams.bounds)
+        counts = np.maximum(lengths // _PIECE_SYMBOLS, 1)
+        text = arrays.owners(counts)
+        starts = grams.bounds[text] + arrays.ranges(0, counts) * lengths[text] // counts[text]
+        cuts = np.append(starts, grams.bounds[-1])
+        bits = [
+            arrays.row_sums(costs.take(grams.numbers), cuts)
+            for costs in -np.log2(probabilities(models, grams.distinct))
+        ]
+        return cls(np.stack(bits), np.diff(cuts), arrays.bounds_of(counts))
+
+    @cached_property
+    def lengths(self) -> np.ndarray:
+        """Each text's number of symbols."""
+        return arrays.row_sums(self.sizes, self.bounds, np.int64)
+
+    @property
+    def entropies(self) -> np.ndarray:
+        """The bits per symbol of each whole text under each model."""
+        return np.column_stack([self.per_symbol(bits) for bits in self.bits])
+
+    def per_symbol(self, amounts: np.ndarray) -> np.ndarray:
+        """Given an amount for each piece, each text's total divided by its length."""
+        return arrays.row_sums(amounts, self.bounds) / np.maximum(self.lengths, 1)
+
+
 def cross_entropies(
     models: Sequence[CharacterModel], texts: pa.Array
 ) -> tuple[np.ndarray, np.ndarray]:
     """The bits per symbol of each text under each model, and each text's number of symbols."""
-    grams = Grams.of(texts, len(models[0].levels))
-    lengths = np.diff(grams.bounds)
-    bits = [
-        arrays.row_sums(costs.take(grams.numbers), grams.bounds)
-        for costs in -np.log2(probabilities(models, grams.distinct))
-    ]
-    return np.column_stack(bits) / np.maximum(lengths, 1)[:, None], lengths
+    pieces = Pieces.of(models, texts)
+    return pieces.entropies, pieces.lengths
 
 
 def _keys(grams: np.ndarray) -> np.ndarray:

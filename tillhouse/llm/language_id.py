@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm import arrays
 from tillhouse.llm.batches import Columns, map_batches, summed_counts, text_slices, with_computed
-from tillhouse.llm.kneser_ney import CharacterModel, Grams, cross_entropies
+from tillhouse.llm.kneser_ney import CharacterModel, Grams, Pieces, cross_entropies
 from tillhouse.llm.tables import bounded_sample, in_fold, read_table, spare_name, text_of
 from tillhouse.operators.dedupe import top_per_group
 from tillhouse.session import materialize_as_table
@@ -124,10 +124,10 @@ class LanguageIdentifier:
 
         ``lang_pred`` has the lowest cross-entropy per symbol; ties go to the first in sorted order.
         ``score`` estimates the chance that it is right. A text is ``rejected`` if it is more likely
-        in none of the learned languages; a short one must look stranger for that. Texts that are
-        null, empty or without a letter are ``und``, score 0 and are rejected. If no language was
-        learned, all others are ``und`` too but are not rejected. Each row is judged by its whole
-        text alone.
+        in none of the learned languages; a short one must look stranger for that, and passages in
+        another learned language are not held against it. Texts that are null, empty or without a
+        letter are ``und``, score 0 and are rejected. If no language was learned, all others are
+        ``und`` too but are not rejected. Each row is judged by its whole text alone.
         """
         shared = docs.sparkSession.sparkContext.broadcast(self)
         source = text_of(text_column)
@@ -150,11 +150,13 @@ class LanguageIdentifier:
                 "rejected": ~has_letter,
             }
         scale = self.calibration
-        entropies, lengths = cross_entropies(self.models, texts)
+        pieces = Pieces.of(self.models, texts)
+        entropies, lengths = pieces.entropies, pieces.lengths
         best, lowest = entropies.argmin(axis=1), entropies.min(axis=1)
         behind = (entropies - lowest[:, None]) * np.sqrt(lengths)[:, None]
         best_of_known = 1 / np.exp(-scale.sharpness * behind).sum(axis=1)
-        excess = _excess(lowest, scale.typical[best], lengths)
+        unquoted = lowest - _cost_of_quotes(pieces, best, scale.typical)
+        excess = _excess(unquoted, scale.typical[best], lengths)
         known = arrays.sigmoid(scale.known_slope * excess + scale.known_intercept)
         return {
             "lang_pred": pc.if_else(has_letter, pa.array(self.languages).take(best), UNDETERMINED),
@@ -169,6 +171,15 @@ def _excess(entropies: np.ndarray, typical: np.ndarray, lengths: np.ndarray) ->
     return entropies - typical * (1 + _STANDARD_ERRORS / np.sqrt(np.maximum(lengths, 1)))
 
 
+def _cost_of_quotes(pieces: Pieces, best: np.ndarray, typical: np.ndarray) -> np.ndarray:
+    """What each text pays per symbol for its pieces that are clearly in another known language."""
+    own, fitting = np.repeat(best, np.diff(pieces.bounds)), pieces.bits.argmin(axis=0)
+    entropies = pieces.bits.min(axis=0) / np.maximum(pieces.sizes, 1)
+    is_quote = (fitting != own) & (_excess(entropies, typical[fitting], pieces.sizes) <= 0)
+    surplus = pieces.bits[own, np.arange(len(own))] - typical[own] * pieces.sizes
+    return pieces.per_symbol(np.where(is_quote, np.maximum(surplus, 0), 0))
+
+
 def _gram_counts(sample: DataFrame, order: int) -> DataFrame:
     def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in text_slices(batches):
