@@ -9,7 +9,7 @@ import pytest
 
 from tests.llm.support import by_sql, corpus_table, documents, remainder, with_clashes
 from tests.support import rows_of
-from tillhouse.llm import arrays, lm_scoring
+from tillhouse.llm import arrays, lm_scoring, rare_tokens
 from tillhouse.llm.lm_scoring import LanguageModel
 from tillhouse.llm.maxent import OUTCOMES, MaxEnt
 
@@ -43,6 +43,43 @@ def test_order_and_skipped_context_are_learned_across_tasks(spark):
     assert base + 150 < usual < ideal and unusual < usual - 100
 
 
+@pytest.mark.parametrize("count", [1, 2, 33, 40_000])
+def test_any_number_of_outcomes_share_all_the_probability(count):
+    rng = np.random.default_rng(0)
+    model = MaxEnt.untrained(rng.random(count) + 0.01, 1, 10, kinds=rng.integers(5, size=count))
+    model.learn(arrays.mix(np.ones((1, 50_000))), np.full(50_000, count - 1))
+    chances = 10 ** model.log10_probabilities(arrays.mix(np.ones((1, count))), np.arange(count))
+    assert chances.sum() == pytest.approx(1, rel=1e-4) and chances.argmax() == count - 1
+
+
+@pytest.mark.parametrize("head_tokens", [1100, 1 << 19], ids=["shuffled", "broadcast"])
+def test_uncommon_words_with_one_ending_are_told_apart(spark, monkeypatch, head_tokens):
+    common = " ".join(f"word{n}" for n in range(1099))
+    usual = ["baking word1", "sailing word2", "word3 baking", "word4 sailing"]
+    swapped = ["sailing word1", "baking word2", "word3 sailing", "word4 baking"]
+    training = documents(spark, [common] * 150 + usual * 60)
+    model = LanguageModel.fit(training, head_tokens=head_tokens)
+
+    def scores():
+        scored = model.score(documents(spark, usual + swapped))
+        return [score for _, score in rows_of(scored, "doc_id", "score")]
+
+    found = scores()
+    as_context, as_outcome = np.subtract(found[:4], found[4:]).reshape(2, 2).sum(axis=1)
+    assert as_context > 0.5 and as_outcome > 0.5
+    monkeypatch.setattr(rare_tokens, "_PORTION_TOKENS", 2)
+    assert scores() == pytest.approx(found)
+
+
+def test_the_weights_grow_with_the_corpus(spark):
+    small, large = (
+        LanguageModel.fit(documents(spark, ["a " * tokens]), updates=0).maxent
+        for tokens in (1000, 50_000)
+    )
+    assert large.buckets > small.buckets
+    assert all(np.diff([lm_scoring._bucket_bits(10**power) for power in range(7, 13)]) > 0)
+
+
 @pytest.mark.parametrize("head_tokens", [0, 1, 100])
 def test_odd_rows_have_exact_counts_whatever_is_broadcast(spark, head_tokens):
     training = with_clashes(documents(spark, ["a A b", "a É", None, ""]))

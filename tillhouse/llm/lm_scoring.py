@@ -1,11 +1,13 @@
 """Scoring texts with a maximum-entropy language model that is trained on a whole corpus.
 
-The model predicts a token's *outcome* from n-gram and skip features. The most frequent tokens are
-outcomes of their own; the others share outcomes by their endings, and split the probability in
-proportion to their smoothed counts. Each shared outcome keeps a part for unknown tokens.
-
-The counts cover the whole vocabulary, which grows with the corpus and so stays a table. Only a
-bounded head of it is broadcast. The other tokens are rare by construction, and are joined.
+The model predicts each token from n-gram and skip features of the whole words before it. The most
+frequent tokens are classes of their own. The others are classed by their endings, and then told
+apart within the class by the same features, however rare they are.
+
+The vocabulary grows with the corpus, so only a bounded head of it is broadcast, each token as an
+*outcome* of one model. The other tokens are rare by construction. They are dealt into as many
+shared outcomes as they need, and ``rare_tokens`` gives each of those a model of its own. Each
+shared outcome keeps a part for unknown tokens.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import or_zero
-from tillhouse.llm import arrays
+from tillhouse.llm import arrays, rare_tokens
 from tillhouse.llm.batches import Columns, map_batches, summed_counts, text_slices, with_computed
 from tillhouse.llm.maxent import OUTCOMES, MaxEnt
 from tillhouse.llm.tables import in_fold, most_frequent, read_table, text_of
@@ -48,13 +50,19 @@ GROUP BY doc_id, held_out, total
 
 # The distances of the earlier tokens that each feature looks at: bigram, trigram and two skips.
 TEMPLATES = ((1,), (1, 2), (2,), (3,))
-_SMOOTHING = 0.5
+# Further features that see endings, so that a word that was seldom or never seen tells something.
+ENDING_TEMPLATES = ((1,),)
+_SMOOTHING = rare_tokens.SMOOTHING
 _ENDING_BYTES = 3
-_SHARED_OUTCOMES = OUTCOMES // 2
+_ENDING_CLASSES = OUTCOMES // 2
+# One task learns from all occurrences of a shared outcome, so it gets about this many.
+_SHARED_OUTCOME_TOKENS = 1 << 15
+_BUCKETED_TOKENS = 1 << 16
+_BUCKET_FACTOR = 8
 _END = np.uint64(0)
-_NO_MASS = 1e-12
 _PARTS_SCHEMA = (
-    "n_tokens long, n_known long, log_counts double, log_outcomes double, rare array<long>"
+    "n_tokens long, n_known long, log_counts double, log_outcomes double, "
+    f"rare array<struct<{rare_tokens.SCHEMA}>>"
 )
 
 
@@ -73,78 +81,96 @@ class _Tokens(NamedTuple):
         return cls(*ended, words.bounds + np.arange(len(words.bounds)))
 
     @property
-    def shared_outcomes(self) -> np.ndarray:
-        return (self.endings % _SHARED_OUTCOMES).view(np.int64)
+    def ending_classes(self) -> np.ndarray:
+        return (self.endings % _ENDING_CLASSES).view(np.int64)
+
+    def features(self, places: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """For the tokens at these places, a row of hashes per template, whole words first."""
+        features = []
+        for values, templates in ((self.hashes, TEMPLATES), (self.endings, ENDING_TEMPLATES)):
+            earlier = [values[places]]
+            for _ in range(max(map(max, templates))):
+                values = np.roll(values, 1)
+                values[self.bounds[:-1]] = _END
+                earlier.append(values[places])
+            features += [
+                arrays.hash_columns((earlier[distance] for distance in template), len(earlier[0]))
+                for template in templates
+            ]
+        return np.stack(features)
+
+    def occurrences(self, places: np.ndarray, outcomes: np.ndarray) -> Columns:
+        """The tokens at these places, as ``rare_tokens`` takes them."""
+        features = self.features(places)[: len(TEMPLATES)]
+        return rare_tokens.occurrences(outcomes[places], self.hashes[places], features)
 
 
 @dataclass(frozen=True)
 class _Head:
-    """The frequent tokens, sorted by hash, and the layout of the outcomes, heaviest first."""
+    """The frequent tokens, sorted by hash, and the ``masses`` and ``kinds`` of all outcomes.
+
+    These tokens are the first outcomes. The other tokens of ending class ``e`` share the outcomes
+    ``shared_bounds[e]:shared_bounds[e + 1]``.
+    """
 
     hashes: np.ndarray
     counts: np.ndarray
-    own_outcomes: np.ndarray
-    shared_outcomes: np.ndarray
+    shared_bounds: np.ndarray
     masses: np.ndarray
+    kinds: np.ndarray
 
     @classmethod
     def gather(cls, counts: DataFrame, size: int) -> _Head:
         head = most_frequent(counts, size).toArrow()
         hashes = head["token"].to_numpy().view(np.uint64)
         head, hashes = head.take(np.argsort(hashes)), np.sort(hashes)
-        seen, endings = head["count"].to_numpy(), head["ending"].to_numpy()
-        top = np.argsort(-seen, kind="stable")[: OUTCOMES - _SHARED_OUTCOMES]
-
-        by_ending = counts.groupBy("ending").agg(F.sum(F.col("count") + _SMOOTHING)).toArrow()
-        masses = np.full(OUTCOMES, _NO_MASS)
-        masses[:_SHARED_OUTCOMES] = _SMOOTHING
-        masses[by_ending[0].to_numpy()] += by_ending[1].to_numpy()
-        np.subtract.at(masses, endings[top], seen[top] + _SMOOTHING)
-        masses[_SHARED_OUTCOMES : _SHARED_OUTCOMES + len(top)] = seen[top] + _SMOOTHING
-
-        heaviest_first = np.argsort(-masses, kind="stable")
-        place = np.argsort(heaviest_first)
-        own_outcomes = np.full(len(hashes), -1, np.int16)
-        own_outcomes[top] = place[_SHARED_OUTCOMES : _SHARED_OUTCOMES + len(top)]
-        return cls(hashes, seen, own_outcomes, place[:_SHARED_OUTCOMES], masses[heaviest_first])
-
-    def describe(self, tokens: _Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The tokens' features and outcomes, and their counts, which are 0 outside the head."""
+        seen, kinds = head["count"].to_numpy(), head["ending"].to_numpy().copy()
+        top = np.argsort(-seen, kind="stable")[: OUTCOMES - _ENDING_CLASSES]
+        kinds[top] = _ENDING_CLASSES + np.arange(len(top))
+
+        rest = counts.where(F.col("count") < int(seen.min())) if len(seen) else counts
+        shares = np.ones(_ENDING_CLASSES, np.int64)
+        for ending, tokens in rest.groupBy("ending").agg(F.sum("count")).collect():
+            shares[ending] = math.ceil(tokens / _SHARED_OUTCOME_TOKENS)
+        bounds = len(seen) + arrays.bounds_of(shares)
+        share = F.pmod("token", F.lit(shares)[F.col("ending")])
+        by_share = rest.groupBy("ending", share.alias("share"))
+        shared = by_share.agg(F.sum(F.col("count") + _SMOOTHING)).toArrow()
+        masses = np.append(seen, np.zeros(shares.sum())) + _SMOOTHING
+        masses[bounds[shared[0].to_numpy()] + shared[1].to_numpy()] += shared[2].to_numpy()
+        return cls(hashes, seen, bounds, masses, np.append(kinds, arrays.owners(shares)))
+
+    def describe(self, tokens: _Tokens) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens' outcomes, and their counts, which are 0 outside the head."""
         examples, numbers = arrays.factorize(tokens.hashes)
-        listed, rows = arrays.find(self.hashes, tokens.hashes[examples])
-        counts, own = np.zeros(len(examples), np.int64), np.full(len(examples), -1)
-        counts[listed], own[listed] = self.counts[rows], self.own_outcomes[rows]
-        own = own[numbers]
-        outcomes = np.where(own >= 0, own, self.shared_outcomes[tokens.shared_outcomes])
-
-        # As context, too, a token without an outcome of its own is known by its ending.
-        earlier = [np.where(own >= 0, tokens.hashes, tokens.endings)]
-        for _ in range(max(map(max, TEMPLATES))):
-            earlier.append(np.roll(earlier[-1], 1))
-            earlier[-1][tokens.bounds[:-1]] = _END
-        features = [
-            arrays.hash_columns((earlier[distance] for distance in template), len(outcomes))
-            for template in TEMPLATES
-        ]
-        return np.stack(features), outcomes, counts[numbers]
+        hashes, endings = tokens.hashes[examples], tokens.ending_classes[examples]
+        shares = hashes.view(np.int64) % np.diff(self.shared_bounds)[endings]
+        outcomes, counts = self.shared_bounds[endings] + shares, np.zeros(len(examples), np.int64)
+        listed, rows = arrays.find(self.hashes, hashes)
+        outcomes[listed], counts[listed] = rows, self.counts[rows]
+        return outcomes[numbers], counts[numbers]
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``counts`` is the stored table of the ``distinct_tokens``, ``total_tokens`` in all."""
+    """``counts`` is the stored table of the ``distinct_tokens``, ``total_tokens`` in all.
+
+    ``rare`` is that of every occurrence of a token outside the ``head``.
+    """
 
     counts: DataFrame
     total_tokens: int
     distinct_tokens: int
     head: Broadcast[_Head]
     maxent: MaxEnt
+    rare: DataFrame
 
     @classmethod
     def fit(
         cls,
         docs: DataFrame,
         updates: int = 3,
-        bucket_bits: int = 14,
+        bucket_bits: int | None = None,
         head_tokens: int = 1 << 19,
         text_column: str = "text",
     ) -> LanguageModel:
@@ -152,8 +178,9 @@ class LanguageModel:
 
         Tokens are the words between ASCII white space, with A-Z in lower case, and one end mark per
         text, null and empty ones included. The texts are dealt into ``updates`` shares, each of
-        which gives one distributed update. Each feature template has ``2 ** bucket_bits`` buckets.
-        ``head_tokens`` bounds the broadcast counts. An empty table gives a model without knowledge.
+        which gives one distributed update. Each feature template has ``2 ** bucket_bits`` buckets;
+        by default they grow with the corpus. ``head_tokens`` bounds what is broadcast, not what is
+        learned. An empty table gives a model without knowledge.
         """
         context = docs.sparkSession.sparkContext
         texts = docs.select(text_of(text_column).alias("text"))
@@ -163,15 +190,20 @@ class LanguageModel:
         head = context.broadcast(layout)
 
         def examples(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-            return head.value.describe(_Tokens.of(texts))[:2]
+            tokens = _Tokens.of(texts)
+            return tokens.features(), head.value.describe(tokens)[0]
 
+        if bucket_bits is None:
+            bucket_bits = _bucket_bits(total)
+        templates = len(TEMPLATES + ENDING_TEMPLATES)
         # A task sends a whole model's changes, so it should learn from a partition's worth of text.
         tasks = max(texts.rdd.getNumPartitions() // max(updates, 1), context.defaultParallelism)
-        maxent = MaxEnt.untrained(layout.masses, len(TEMPLATES), bucket_bits)
+        maxent = MaxEnt.untrained(layout.masses, templates, bucket_bits, layout.kinds)
         for update in range(updates):
             share = texts.where(F.pmod(F.xxhash64("text"), F.lit(updates)) == update)
             maxent = maxent.trained_on(share.coalesce(tasks), examples)
-        return cls(counts, total, distinct, head, maxent)
+        rare = _rare_occurrences(texts if distinct > len(layout.hashes) else texts.limit(0), head)
+        return cls(counts, total, distinct, head, maxent, materialize_as_table(rare))
 
     def score(
         self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text"
@@ -190,15 +222,7 @@ class LanguageModel:
         )
         parts = parts.drop("text").withColumn("row", F.monotonically_increasing_id())
         parts = materialize_as_table(parts)
-        of_rare = (
-            parts.select("row", F.explode("rare").alias("token"))
-            .join(self.counts, "token", "left")
-            .groupBy("row")
-            .agg(
-                F.count("count").alias("rare_known"),
-                F.sum(F.log10(or_zero(F.col("count")) + _SMOOTHING)).alias("rare_log_counts"),
-            )
-        )
+        of_rare = rare_tokens.scores_by_row(self.rare, parts.select("row", F.inline("rare")))
         log_counts = F.col("log_counts") + or_zero(F.col("rare_log_counts"))
         log_total = math.log10(self.total_tokens + _SMOOTHING * (self.distinct_tokens + 1))
         return parts.join(of_rare, "row", "left").select(
@@ -206,10 +230,16 @@ class LanguageModel:
             "n_tokens",
             (F.col("n_known") + or_zero(F.col("rare_known"))).alias("n_known"),
             (log_counts - F.col("n_tokens") * log_total).alias("base_score"),
-            (log_counts + F.col("log_outcomes")).alias("score"),
+            (log_counts + F.col("log_outcomes") + or_zero(F.col("rare_lift"))).alias("score"),
         )
 
 
+def _bucket_bits(tokens: int) -> int:
+    """A bucket per token of a small corpus. Later tokens bring ever fewer new contexts."""
+    buckets = max(min(tokens, _BUCKETED_TOKENS), _BUCKET_FACTOR * math.isqrt(tokens))
+    return (buckets - 1).bit_length()
+
+
 def _token_counts(texts: DataFrame) -> DataFrame:
     def count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in text_slices(batches):
@@ -217,7 +247,7 @@ def _token_counts(texts: DataFrame) -> DataFrame:
             examples, numbers = arrays.factorize(tokens.hashes)
             yield {
                 "token": tokens.hashes[examples].view(np.int64),
-                "ending": tokens.shared_outcomes[examples],
+                "ending": tokens.ending_classes[examples],
                 "count": np.bincount(numbers),
             }
 
@@ -226,18 +256,29 @@ def _token_counts(texts: DataFrame) -> DataFrame:
     return counts.groupBy("token", "ending").agg(F.sum("count").alias("count"))
 
 
+def _rare_occurrences(texts: DataFrame, head: Broadcast[_Head]) -> DataFrame:
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in text_slices(batches):
+            tokens = _Tokens.of(batch["text"])
+            outcomes, counts = head.value.describe(tokens)
+            yield tokens.occurrences(np.flatnonzero(counts == 0), outcomes)
+
+    return map_batches(texts, rare_tokens.SCHEMA, find)
+
+
 def _parts(texts: pa.Array, head: _Head, maxent: MaxEnt) -> Columns:
     """All of each text's scores that the head can tell, and the ``rare`` tokens that it cannot."""
     tokens = _Tokens.of(texts)
-    features, outcomes, counts = head.describe(tokens)
+    features, (outcomes, counts) = tokens.features(), head.describe(tokens)
     per_mass = maxent.log10_probabilities(features, outcomes) - np.log10(head.masses)[outcomes]
     rare = np.flatnonzero(counts == 0)
+    occurrences = pa.record_batch(tokens.occurrences(rare, outcomes)).to_struct_array()
     return {
         "n_tokens": np.diff(tokens.bounds),
         "n_known": arrays.row_sums(counts > 0, tokens.bounds, np.int64),
         "log_counts": arrays.row_sums(np.log10(counts + _SMOOTHING) * (counts > 0), tokens.bounds),
         "log_outcomes": arrays.row_sums(per_mass, tokens.bounds),
-        "rare": arrays.lists(tokens.hashes[rare].view(np.int64), rare.searchsorted(tokens.bounds)),
+        "rare": arrays.lists(occurrences, rare.searchsorted(tokens.bounds)),
     }
 
 

@@ -1,14 +1,16 @@
 """A hashed maximum-entropy model with a class-factored softmax, and its distributed training.
 
-An outcome is one of ``WIDTH`` members of one of ``WIDTH`` classes, so predicting it takes two small
-softmaxes instead of one large one (Goodman, "Classes for Fast Maximum Entropy Training", 2001). A
-feature's hash picks a row of weights for the classes, and another for the members of each class.
+An outcome is one of up to ``WIDTH`` members of a class, which is a member of another, and so on, so
+predicting it takes a few small softmaxes instead of one large one (Goodman, "Classes for Fast
+Maximum Entropy Training", 2001). There are as many classes as the outcomes need. A feature's hash
+picks a row of weights for the members of each class.
 """
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import groupby
 
 import numpy as np
@@ -19,6 +21,7 @@ from tillhouse.llm import arrays
 from tillhouse.llm.batches import Columns, map_batches, text_slices
 
 WIDTH = 32
+# As many outcomes as two softmaxes can tell apart.
 OUTCOMES = WIDTH * WIDTH
 # Turns texts into a row of feature hashes for each template, and the outcome of each column.
 Examples = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
@@ -34,24 +37,31 @@ _UPDATE_SCHEMA = "chunk int, visits binary, change binary"
 class MaxEnt:
     """Each feature template owns ``buckets`` rows of ``weights``; ``visits`` counts their uses.
 
-    Row 0 of ``priors`` has the classes' log probabilities, and row ``1 + c`` those of the members
-    of class ``c``. With all weights zero, the model is those priors.
+    Row ``c`` of ``priors`` has the log probabilities of the members of class ``c``. With all
+    weights zero, the model is those priors. ``seats`` has the flat position there of each outcome,
+    and ``class_seats`` that of each class, or -1 for the one that holds all others.
     """
 
     priors: np.ndarray
+    seats: np.ndarray
+    class_seats: np.ndarray
     buckets: int
     weights: np.ndarray
     visits: np.ndarray
 
     @classmethod
-    def untrained(cls, masses: np.ndarray, templates: int, bucket_bits: int) -> MaxEnt:
-        """A model that predicts each outcome in proportion to its positive mass."""
-        members = masses.reshape(WIDTH, WIDTH)
-        table = np.vstack([members.sum(axis=1), members])
-        priors = np.log(table / table.sum(axis=1, keepdims=True)).astype(np.float32)
+    def untrained(
+        cls, masses: np.ndarray, templates: int, bucket_bits: int, kinds: np.ndarray | None = None
+    ) -> MaxEnt:
+        """A model that predicts each outcome in proportion to its positive mass.
+
+        Outcomes with the same number in ``kinds`` get a class to themselves, and so share what is
+        learned about it.
+        """
+        classes = _classes(masses, np.zeros(len(masses)) if kinds is None else kinds)
         buckets = max(1 << bucket_bits, _CHUNK_ROWS)
         weights = np.zeros((templates * buckets, WIDTH), np.float32)
-        return cls(priors, buckets, weights, np.zeros(len(weights), np.float32))
+        return cls(*classes, buckets, weights, np.zeros(len(weights), np.float32))
 
     def log10_probabilities(self, features: np.ndarray, outcomes: np.ndarray) -> np.ndarray:
         """The log10 probability of each outcome, given the features in its column."""
@@ -99,24 +109,49 @@ class MaxEnt:
 
     def copy(self) -> MaxEnt:
         """A model that can learn without changing this one."""
-        return MaxEnt(self.priors, self.buckets, self.weights.copy(), self.visits.copy())
+        return replace(self, weights=self.weights.copy(), visits=self.visits.copy())
 
     def _softmaxes(self, features: np.ndarray, outcomes: np.ndarray) -> Iterator[tuple]:
-        """For each mini-batch, first among classes and then among members: its columns, the weight
+        """For each mini-batch, from the outcomes' own classes upwards: the columns, the weight
         rows used, the unnormalised odds, their totals, and the flat position of each outcome."""
         regions = np.arange(len(features))[:, None] * self.buckets
         ones = np.ones(WIDTH, np.float32)
         for start in range(0, len(outcomes), _MINI_BATCH):
-            part = slice(start, start + _MINI_BATCH)
-            classes, members = np.divmod(outcomes[part], WIDTH)
-            hashes = features[:, part].view(np.int64)
-            for softmax, choice in ((np.zeros_like(classes), classes), (classes + 1, members)):
+            part = np.arange(start, min(start + _MINI_BATCH, len(outcomes)))
+            seats = self.seats[outcomes[part]]
+            while len(part := part[seats >= 0]):
+                softmax, choice = np.divmod(seats[seats >= 0], WIDTH)
+                hashes = features.take(part, axis=1).astype(np.int64)
                 rows = regions + ((hashes + softmax) & (self.buckets - 1))
                 odds = self.priors.take(softmax, axis=0)
                 for row in rows:
                     odds += self.weights.take(row, axis=0)
                 np.exp(odds, out=odds)
                 yield part, rows, odds, odds @ ones, np.arange(len(choice)) * WIDTH + choice
+                seats = self.class_seats[softmax]
+
+
+def _classes(masses: np.ndarray, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The priors and seats of a Huffman tree, in which heavy outcomes take the fewest softmaxes."""
+    seats, priors = np.full(2 * len(masses), -1), []
+
+    def joined(heap: list[tuple[float, int]]) -> tuple[float, int]:
+        heapq.heapify(heap)
+        while len(heap) > 1:
+            size = (len(heap) - 2) % (WIDTH - 1) + 2
+            shares, members = zip(*(heapq.heappop(heap) for _ in range(size)), strict=True)
+            seats[list(members)] = len(priors) * WIDTH + np.arange(size)
+            heapq.heappush(heap, (sum(shares), len(masses) + len(priors)))
+            priors.append(np.full(WIDTH, -np.inf, np.float32))
+            priors[-1][:size] = np.log(np.divide(shares, sum(shares)))
+        return heap[0]
+
+    order = np.argsort(kinds, kind="stable")
+    groups = np.split(order, arrays.run_starts(kinds[order])[1:])
+    heaps = (list(zip(masses[group].tolist(), group.tolist(), strict=True)) for group in groups)
+    joined([joined(heap) for heap in heaps])
+    of_outcomes, of_classes = np.split(seats[: len(masses) + len(priors)], [len(masses)])
+    return np.array(priors, np.float32).reshape(-1, WIDTH), of_outcomes, of_classes
 
 
 def _train_copy(
@@ -126,9 +161,10 @@ def _train_copy(
     for batch in text_slices(batches):
         model.learn(*examples(batch["text"]))
     visits = (model.visits - start.visits).reshape(-1, _CHUNK_ROWS)
-    changes = (model.weights - start.weights).reshape(len(visits), -1)
-    touched = np.flatnonzero(visits.any(axis=1))
-    yield _packed(touched, visits[touched], changes[touched])
+    for chunk in np.flatnonzero(visits.any(axis=1)):
+        rows = slice(chunk * _CHUNK_ROWS, (chunk + 1) * _CHUNK_ROWS)
+        change = model.weights[rows] - start.weights[rows]
+        yield _packed(np.array([chunk]), visits[chunk, None], change.reshape(1, -1))
 
 
 def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
