@@ -197,6 +197,19 @@ def test_recommendations_skip_owned_products_however_many(spark):
     assert [row[2] for row in rows_of(advice)] == [9, 28, 29, 1, 3, 4]
 
 
+def test_recommendations_count_every_pair_of_heavy_buyers_and_keep_every_neighbour(spark):
+    bought = [(buyer, product) for buyer in range(10) for product in range(60)]
+    bought += [(buyer, 60) for buyer in range(10, 5410)]
+    buyers, products = map(list, zip(*bought))
+    owned = columns(spark, customer_id=buyers, product_id=products)
+    model = recommendations.NeighbourModel.fit(owned)
+    found = rows_of(model.neighbours, "product_id", "neighbour", "affinity")
+    by_chance = 590 * 10 / 6000
+    affinity = (10 - by_chance - 2 * math.sqrt(by_chance) - 0.75) / 590 * 1e9
+    assert [row[:2] for row in found] == [(a, b) for a in range(60) for b in range(60) if a != b]
+    assert [row[2] for row in found] == pytest.approx([affinity] * len(found))
+
+
 def test_recommendations_find_planted_tastes_that_popularity_misses(spark, lake, tmp_path):
     rng, lines = np.random.default_rng(0), []
     for buyer in range(2000):

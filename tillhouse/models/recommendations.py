@@ -1,6 +1,6 @@
 """Product recommendations from what else the buyers of a customer's own products bought.
 
-The model is two tables: each product's share of all purchases, and its closest *neighbours*, the
+The model is two tables: each product's share of all purchases, and its *neighbours*, all the
 products that its buyers take more often than chance explains. A candidate's worth to a customer is
 its share plus its mean affinity to what they own. The best candidates are therefore neighbours or
 bestsellers, and no customer is scored against every product or every other customer.
@@ -27,10 +27,9 @@ from tillhouse.sources.lake import Lake
 
 MODEL_NAME = "product_neighbours"
 RECOMMENDATIONS = 10
-NEIGHBOURS = 50
 
-# A customer's products are dealt into hands of about this size and paired within each hand. So the
-# pairs grow with the purchases, and a wholesaler weighs no more per purchase than anyone else.
+# A customer's products are dealt into hands of about this size, and each hand meets all of them. So
+# every pair is counted, and the pairs of a wholesaler are formed by many tasks.
 _HAND_SIZE = 24
 # A pair counts as far as it exceeds chance by this many purchases and standard deviations.
 _DISCOUNT, _DEVIATIONS = 0.75, 2.0
@@ -47,15 +46,23 @@ class NeighbourModel:
     neighbours: DataFrame
 
     @classmethod
-    def fit(cls, owned: DataFrame, neighbours: int = NEIGHBOURS) -> NeighbourModel:
+    def fit(cls, owned: DataFrame) -> NeighbourModel:
         """From distinct rows of ``customer_id`` and ``product_id``."""
         share = F.count("*") / max(owned.count(), 1)
         shares = owned.groupBy("product_id").agg(share.alias("share"))
         ranking = number_rows(shares, [F.desc("share"), "product_id"], "place")
-        hand = F.pmod(F.xxhash64(*_PURCHASE), F.ceil(F.col("products") / _HAND_SIZE))
-        dealt = _with_sizes(owned).select("customer_id", hand.alias("hand"), "product_id")
+        sized, hands = _with_sizes(owned), F.ceil(F.col("products") / _HAND_SIZE)
+        dealt = sized.select(*_PURCHASE, F.pmod(F.xxhash64(*_PURCHASE), hands).alias("hand"))
+        partners = sized.select(
+            "customer_id",
+            F.col("product_id").alias("neighbour"),
+            F.explode(F.sequence(F.lit(0), hands - 1)).alias("hand"),
+        )
+        # Spark would size these tasks by the few rows that they read, not by the pairs they form.
+        tasks = int(owned.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         pairs = materialize(
-            dealt.join(dealt.withColumnRenamed("product_id", "neighbour"), ["customer_id", "hand"])
+            dealt.repartition(tasks, "customer_id", "hand")
+            .join(partners, ["customer_id", "hand"])
             .where(F.col("product_id") != F.col("neighbour"))
             .groupBy("product_id", "neighbour")
             .agg(F.count("*").alias("together"))
@@ -70,9 +77,7 @@ class NeighbourModel:
             .withColumn("affinity", F.ceil(excess / F.col("pairs") / _UNIT))
             .select("product_id", "neighbour", "affinity")
         )
-        closest_first = [F.desc("affinity"), "neighbour"]
-        closest = top_per_group(affinities, ["product_id"], closest_first, neighbours, "rank")
-        return cls(ranking, closest)
+        return cls(ranking, affinities)
 
     @classmethod
     def load(cls, lake: Lake) -> NeighbourModel:
