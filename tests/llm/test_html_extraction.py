@@ -117,6 +117,20 @@ def test_copies_of_a_page_are_not_taken_for_a_template():
         assert blocks(*[page] * 9) == ["A", "b"]
 
 
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_a_block_that_few_pages_share_is_no_template(tag):
+    pages = [f"<{tag}><h1>T{n}</h1><p>Body {n}</p>{'<pre>code</pre>' * (n < 5)}" for n in range(20)]
+    assert blocks(*pages) == ["T0", "Body 0", "code"]
+
+
+def test_copies_count_as_one_page_beside_other_articles(spark):
+    copied = "<article><h1>A</h1><p>b</p><ul><li>c</ul></article>"
+    pages = [copied] * 9 + ["<article><h1>D</h1><p>e</p></article>"]
+    urls = [f"http://a.test/{n}" for n in range(10)]
+    found = html_extraction.extract_main_text(pages_of(spark, urls, pages).repartition(3))
+    assert rows_of(found, "n", "text") == list(enumerate(["A\n\nb\n\nc"] * 9 + ["D\n\ne"]))
+
+
 @given(SOUPS, SOUPS, SOUPS)
 @settings(deadline=None, database=None, max_examples=300)
 def test_an_article_keeps_every_block_in_order_whatever_it_is_aligned_with(soup, one, other):

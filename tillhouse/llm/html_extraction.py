@@ -1,7 +1,8 @@
 """Main text of web pages, extracted with a wrapper that is inferred for each host.
 
-Every page helps to infer its host's wrapper, but no host's pages are gathered: each task aligns the
-pages that it reads, and only the small partial wrappers are shuffled and aligned with each other.
+Every distinct page helps to infer its host's wrapper, but no host's pages are gathered: each task
+aligns the pages that it reads, and the small partial wrappers are shuffled and aligned with each
+other. Only pages that have copies are shuffled themselves, so that each counts once.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from tillhouse.llm import wrappers
 from tillhouse.llm.batches import Columns, map_batches, with_computed
 from tillhouse.llm.html_tokens import tokenize
 from tillhouse.llm.main_content import main_blocks
-from tillhouse.llm.tables import attach, read_table, spare_name, text_of
+from tillhouse.llm.tables import attach, lookup_table, read_table, spare_name, text_of
 
 _HOST = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
 _SALTS = 64
@@ -41,7 +42,7 @@ def infer_wrappers(
     hosted = pages.select(host_of(url_column).alias("host"), text_of(html_column).alias("text"))
     from_pages = partial(_aligned_by_host, read=_wrapper_of_page)
     from_partials = partial(_aligned_by_host, read=wrappers.from_json)
-    partials = map_batches(hosted.where(F.col("host").isNotNull()), _SCHEMA, from_pages)
+    partials = map_batches(_distinct(hosted.where(F.col("host").isNotNull())), _SCHEMA, from_pages)
     # A large host has a partial wrapper from every task, so they are combined in two steps.
     for keys in (["host", F.pmod(F.xxhash64("text"), F.lit(_SALTS))], ["host"]):
         together = partials.repartition(*keys).sortWithinPartitions("host", "text")
@@ -74,6 +75,16 @@ def extract_main_text(
     return with_computed(paired, source, "text string", _extract).drop(wrapper)
 
 
+def _distinct(pages: DataFrame) -> DataFrame:
+    """Like ``distinct``, where only the rows whose hash recurs need to be compared."""
+    digest = F.xxhash64("host", "text")
+    counts = pages.groupBy(digest.alias("digest")).count()
+    copied = lookup_table(counts.where(F.col("count") > 1).select("digest"))
+    is_copied = digest == F.col("digest")
+    single, copies = (pages.join(copied, is_copied, how) for how in ("left_anti", "left_semi"))
+    return single.unionByName(copies.distinct())
+
+
 def _wrapper_of_page(html: str) -> wrappers.Term:
     return wrappers.page_wrapper(tokenize(html), keep_blocks=False)
 

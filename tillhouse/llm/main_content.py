@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from tillhouse.llm.html_tokens import ARTICLE, FURNITURE, HEADER, HEADINGS, MAIN
 from tillhouse.llm.wrappers import TEXT, Term, align, checksum
@@ -18,6 +18,8 @@ _DOMINANT_SHARE = 0.7
 # How many pages must agree on a text before it is taken for part of the template.
 _AGREEING_PAGES = 2
 _AGREEING_PAGES_AMID_CONTENT = 5
+# They must also be more than this share of the pages that have their body in the same place.
+_TEMPLATE_SHARE = 0.5
 
 
 @dataclass(frozen=True, slots=True)
@@ -160,16 +162,21 @@ def _headline_above(body: list[_Slot], headings: list[_Slot], frames: set[Term])
 
 
 def _without_template(slots: list[_Slot]) -> list[_Slot]:
-    """Drop what all pages have, unless no body would be left: copies of a page are no template."""
-    if not any(slot.is_changing_body for slot in slots):
+    """Drop what most pages of a layout have, unless no body would be left."""
+    bodies = [slot.evidence for slot in slots if slot.is_changing_body]
+    if not bodies:
         return slots
-    kept = []
+    kept, layout_pages = [], max(bodies, key=lambda body: body.chars).pages
     for slot in slots:
         evidence, in_article = slot.evidence, slot.within(ARTICLE)
         needed = _AGREEING_PAGES_AMID_CONTENT if in_article or evidence.varies else _AGREEING_PAGES
         is_article_prose = in_article and (evidence.varies or slot.tag in HEADINGS)
         if evidence.pages < needed or is_article_prose:
             kept.append(slot)
+        elif evidence.pages <= _TEMPLATE_SHARE * layout_pages:
+            # A fixed text may belong to the article, but does not show where the article is.
+            weighed = evidence if evidence.varies else replace(evidence, chars=0)
+            kept.append(_Slot(slot.path, slot.blocks, weighed))
         elif evidence.varies:
             own = [block for block in slot.blocks if checksum(block[1]) not in evidence.literals]
             kept.append(_Slot(slot.path, own, evidence))
