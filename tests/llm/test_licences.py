@@ -1,6 +1,7 @@
 """Licence matching and inheritance, on a made-up tree of files."""
 
 import math
+import textwrap
 from string import ascii_uppercase
 
 import pyarrow as pa
@@ -69,6 +70,22 @@ def test_a_licence_file_is_not_taken_for_what_it_mentions_or_bundles(spark, line
     assert found == sorted((path, licence) for path, _, licence in tree)
 
 
+def test_wrapped_licence_texts_are_found_in_ordinary_files(spark):
+    code = "".join(f"value{n} = compute{n}(argument{n})\n" for n in range(200))
+    marks = [('"""', '"""'), ("<!--", "-->"), ("/*", "*/"), ("Some notes.\n", "")]
+    tree = [
+        (f"{licence}/{n}", f"{start}\n{textwrap.fill(WORDINGS[licence], 40)}\n{end}\n{code}")
+        for licence in ("0BSD", "BSD-2-Clause", "BSD-3-Clause", "MIT")
+        for n, (start, end) in enumerate(marks)
+    ]
+    clauses = WORDINGS["BSD-3-Clause"].replace(". ", ".\n\n")
+    tree.append(("BSD-3-Clause/clauses", f"/*\n{clauses}\n*/\n{code}"))
+    tree.append(("BSD-3-Clause/document", f"{clauses}\n\n{code}"))
+    tree.append(("0BSD/commented", commented(WORDINGS["0BSD"], width=1) + code))
+    found = rows_of(scan_licences(files(spark, *tree)), "path", "licence")
+    assert found == sorted((path, path.partition("/")[0]) for path, _ in tree)
+
+
 def test_a_notice_never_matches_another_version_of_its_licence(spark):
     notice = "This file is distributed under the terms of the Mozilla Public License, version "
     tree = [(version, notice + version) for version in ("1.1", "2.0", "7.5")]

@@ -7,6 +7,9 @@ have it. Files without a licence of their own inherit from the nearest folder wi
 
 from __future__ import annotations
 
+import re
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,8 +23,11 @@ UNRECOGNISED = "NOASSERTION"
 NOTICE_CUES = (
     r"(?i)licen[sc]|copyright|rights reserved|public domain|creative commons|gpl|cc(?:0|[ -]by)"
 )
+# A template without such a word is found by this many of its longest pairs of words.
+_CUES_PER_TEMPLATE = 3
 _LICENCE_FILE = r"(?i)(?:^|/)(?:(?:un)?licen[sc]e|copying)(?:-[\w.-]*|\.(?:txt|md|rst|lesser))?$"
 _COMMENT_BLOCK = r"(?m)(?:^[ \t]*+(?:#|//|/?\*|--|;|%).*+\R?)++"
+_COMMENT_DELIMITER = r"\"{3}|'{3}|<!--|-->|/\*|\*/"
 _LINE_BREAK = r"\R"
 _SENTENCE_BREAK = r"\R|(?<=[.!?]) +(?=\p{Lu})"
 _PARAGRAPH_BREAK = r"\n\s*\n"
@@ -48,9 +54,10 @@ def scan_licences(
 ) -> DataFrame:
     """Add each file's ``licence``, its ``similarity``, the ``licence_path`` and ``inherited``.
 
-    ``templates`` has the columns ``licence`` and ``text``. Comment blocks, lines and sentences are
-    matched wherever they stand, if they hold a cue, but never to a template of another version. A
-    licence file is also matched whole and by paragraphs, and its earlier matches count for more. A
+    ``templates`` has the columns ``licence`` and ``text``. Comments, lines, sentences, paragraphs and
+    runs of paragraphs are matched wherever they stand, if they hold a cue, but never to a template
+    of another version. A template that has none of the ``cues`` adds some of its own words to them.
+    A licence file is also matched whole without a cue, and its earlier matches count for more. A
     file's best match wins, and ties go to the first licence by name, but any grant outranks "all
     rights reserved". An unrecognised licence file is ``NOASSERTION``, which is inherited too, since
     it overrides the folders above. The four columns are null where nothing applies.
@@ -87,6 +94,7 @@ def _stated_licences(
 ) -> DataFrame:
     """The best ``finding`` of each file that has one. Findings sort best first."""
     is_licence_file = F.col("id").rlike(_LICENCE_FILE)
+    cues = _reaching_all(templates, cues)
     passages = materialize_as_table(_passages(texts, is_licence_file, cues))
     matches = _best_templates(passages.dropDuplicates(["passage"]), templates)
     matches = lookup_table(matches.where(1 - F.col("distance") >= min_similarity))
@@ -110,6 +118,16 @@ def _stated_licences(
     )
 
 
+def _reaching_all(templates: DataFrame, cues: str) -> str:
+    """The cues, and further ones for each template that they would miss, however it is wrapped."""
+    added = set()
+    for (text,) in templates.where(~F.col("text").rlike(cues)).select("text").collect():
+        words = re.findall(r"[^\W_]+", text)
+        pairs = sorted(pairwise(words), key=lambda pair: -len("".join(pair))) or [words]
+        added.update(r"[^\p{L}\p{N}]++".join(pair) for pair in pairs[:_CUES_PER_TEMPLATE] if pair)
+    return "|".join([f"(?:{cues})", *(f"(?iu:{cue})" for cue in sorted(added))])
+
+
 def _passages(texts: DataFrame, is_licence_file: Column, cues: str) -> DataFrame:
     """The ``text`` of each file's ``passage``s; in a licence file, also its first ``paragraph``."""
 
@@ -123,23 +141,46 @@ def _passages(texts: DataFrame, is_licence_file: Column, cues: str) -> DataFrame
         return F.array_distinct(F.filter(pieces, lambda piece: piece.rlike(cues)))
 
     def beginning_in(paragraph: Column, place: Column) -> Column:
-        section = F.array_join(F.slice("paragraphs", place + 1, _SECTION_PARAGRAPHS), "\n\n")
-        found = notices(paragraph, paragraph, section)
-        return F.when(place == 0, F.array_union(found, F.array("text"))).otherwise(found)
+        section = F.slice("paragraphs", place + 1, _SECTION_PARAGRAPHS)
+        cued = F.slice("cued", place + 1, _SECTION_PARAGRAPHS)
+        shortened = F.when(is_licence_file, paragraph).otherwise(_up_to_last_cue(section, cued))
+        found = notices(paragraph, paragraph, F.array_join(section, "\n\n"), shortened)
+        return F.when(place == 0, F.array_union(found, "as_written")).otherwise(found)
 
-    unwrapped = F.regexp_replace(F.regexp_replace("text", r"\r\n?", "\n"), _WRAP, " ")
-    paragraphs = F.when(is_licence_file, F.split(unwrapped, _PARAGRAPH_BREAK))
-    offered = F.coalesce(F.transform("paragraphs", beginning_in), F.array(notices(F.col("text"))))
+    text = F.col("text")
+    delimited = F.filter(F.split(text, _COMMENT_DELIMITER), lambda piece: piece.rlike(cues))
+    as_written = F.when(is_licence_file, F.array(text)).otherwise(
+        F.concat(notices(text), delimited)
+    )
+    lines = F.regexp_replace(text, r"\r\n?", "\n")
+    # Code often begins with a small letter, which must not join it to the header above it.
+    paragraphs = F.when(is_licence_file, F.split(_unwrapped(lines), _PARAGRAPH_BREAK)).otherwise(
+        F.transform(F.split(lines, _PARAGRAPH_BREAK), _unwrapped)
+    )
+    offered = F.transform("paragraphs", beginning_in)
     return (
-        texts.where(is_licence_file | F.col("text").rlike(cues))
+        texts.where(is_licence_file | text.rlike(cues))
         .fillna({"text": ""})
-        .withColumn("paragraphs", paragraphs)
+        .withColumns({"paragraphs": paragraphs, "as_written": as_written})
+        .withColumn("cued", F.transform("paragraphs", lambda paragraph: paragraph.rlike(cues)))
         .select("id", "version", F.posexplode(offered).alias("paragraph", "text"))
+        .withColumn("paragraph", F.when(is_licence_file, F.col("paragraph")).otherwise(0))
         .withColumn("text", F.explode("text"))
         .withColumn("passage", F.xxhash64("text"))
     )
 
 
+def _up_to_last_cue(section: Column, cued: Column) -> Column:
+    """A section without the other text that follows its notice. A last clause may lack a cue."""
+    end = F.array_max(F.transform(cued, lambda has_cue, place: F.when(has_cue, place + 1)))
+    notice, following = F.array_join(F.slice(section, 1, end), "\n\n"), F.get(section, end)
+    return F.concat_ws("\n\n", notice, F.when(F.length(following) < F.length(notice), following))
+
+
+def _unwrapped(text: Column) -> Column:
+    return F.regexp_replace(text, _WRAP, " ")
+
+
 def _best_templates(passages: DataFrame, templates: DataFrame) -> DataFrame:
     """The nearest ``licence`` and its cosine ``distance``, for passages that share any term.
 
