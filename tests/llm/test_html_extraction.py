@@ -145,6 +145,18 @@ def test_a_wrapper_stays_small_however_its_pages_differ():
     assert len(list(wrapper.walk())) == 50 and str(wrapper).startswith("<h1>#fixed</h1>")
 
 
+def test_a_large_template_keeps_the_evidence_for_its_deepest_parts():
+    names = ["".join(random.Random(n).choices("bcfghk", k=9)) for n in range(500)]
+    menu = "".join(f"<div class={name}>{name}</div>" for name in names)
+    pages = [
+        f"<nav>{menu}</nav><div><div><h1>T{n}</h1><p>Body {n}</p><div class=z>Small print</div>"
+        for n in range(6)
+    ]
+    wrapper = wrapper_of(*pages)
+    wrappers.trim(wrapper)
+    assert main_blocks(wrappers.page_wrapper(tokenize(pages[0]), True), wrapper) == ["T0", "Body 0"]
+
+
 def test_odd_rows_have_defined_results(spark):
     cases = [
         ("http://a.test", None, ""),

@@ -19,6 +19,8 @@ from tillhouse.llm.html_tokens import Start, Text, Token
 
 TEXT = "#text"
 MAX_TERMS = 400
+# A term that this share of a site's pages have is kept, however many such terms there are.
+_COMMON_SHARE = 0.1
 _MAX_LITERALS = 16
 _LOOKAHEAD = 32
 _GROUP_SIZES = (2, 3, 4)
@@ -151,7 +153,12 @@ def align(left: list[Term], right: list[Term]) -> list[tuple[Term | None, Term |
 
 
 def trim(wrapper: Term, limit: int = MAX_TERMS) -> None:
-    """Forget the terms that fewest pages have, beyond ``limit``, so that a wrapper stays small."""
+    """Forget the terms that fewest pages have, beyond ``limit``, but never a common one.
+
+    Half the limit is always left for the others, so that they can still become common.
+    """
+    common = sum(term.pages >= _COMMON_SHARE * wrapper.pages for term in wrapper.walk())
+    limit = max(limit, common + limit // 2)
     kept, arrival = set(), count()
     frontier = [(0, next(arrival), wrapper)]
     while frontier and len(kept) < limit:
