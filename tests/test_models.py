@@ -8,9 +8,16 @@ from itertools import groupby
 import numpy as np
 import pytest
 
-from tests.support import at, columns, record, rows_of, stated, write_archive
+from tests.support import at, columns, measured_work, record, rows_of, stated, write_archive
 from tillhouse.feeds import CAMPAIGNS, ORDER_EVENTS, ORDERS, SALES
-from tillhouse.models import attribution, audiences, forecast, propensity, recommendations
+from tillhouse.models import (
+    attribution,
+    audiences,
+    co_purchases,
+    forecast,
+    propensity,
+    recommendations,
+)
 from tillhouse.models.purchases import read_purchases
 from tillhouse.models.registry import load_model, read_quality
 from tillhouse.models.segments import assign_segments, fit_segments
@@ -210,6 +217,39 @@ def test_recommendations_count_every_pair_of_heavy_buyers_and_keep_every_neighbo
     assert [row[2] for row in found] == pytest.approx([affinity] * len(found))
 
 
+def test_recommendations_shuffle_no_pairs_of_a_wholesaler(spark, lake):
+    everything = list(range(700))
+    owned = columns(spark, customer_id=[-1] * 700 + everything, product_id=everything * 2)
+    with measured_work(spark) as work:
+        recommendations.NeighbourModel.fit(owned).store(lake)
+        assert recommendations.NeighbourModel.load(lake).recommend(owned).count() == 7000
+    assert work["shuffled"] < 700 * 699 / 4
+
+
+def test_recommendations_in_many_blocks_equal_scoring_every_product(spark, monkeypatch):
+    monkeypatch.setattr(co_purchases, "_BLOCK_MEMBERS", 600)
+    monkeypatch.setattr(co_purchases, "_PIECE", 200)
+    rng = np.random.default_rng(0)
+    has_taste = np.arange(300)[:, None] % 15 == np.arange(150) % 15
+    has = rng.random((300, 150)) < 0.5 / np.arange(1, 151) + 0.25 * has_taste
+    has[0, :145] = True
+    has = has[has.any(axis=1)][:, has.any(axis=0)].astype(int)
+    together, shares = has.T @ has, has.sum(axis=0) / has.sum()
+    np.fill_diagonal(together, 0)
+    pairs = together.sum(axis=1, keepdims=True)
+    excess = together - pairs * shares - 2 * np.sqrt(pairs * shares) - 0.75
+    affinities = np.ceil(excess.clip(0) / pairs.clip(1) / 1e-9)
+    worth = has.sum(axis=1, keepdims=True) * shares + has @ affinities * 1e-9
+    expected = [
+        (buyer, rank, product, pytest.approx(-math.expm1(-worth[buyer, product]), rel=1e-12))
+        for buyer, order in enumerate(np.argsort(-worth, kind="stable"))
+        for rank, product in enumerate(order[has[buyer, order] == 0][:10], start=1)
+    ]
+    buyers, products = has.nonzero()
+    owned = columns(spark, customer_id=buyers.tolist(), product_id=products.tolist())
+    assert rows_of(recommendations.NeighbourModel.fit(owned).recommend(owned)) == expected
+
+
 def test_recommendations_find_planted_tastes_that_popularity_misses(spark, lake, tmp_path):
     rng, lines = np.random.default_rng(0), []
     for buyer in range(2000):

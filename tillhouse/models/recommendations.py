@@ -8,42 +8,42 @@ bestsellers, and no customer is scored against every product or every other cust
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import or_zero
+from tillhouse.models.co_purchases import UNIT, contenders, neighbour_lists
 from tillhouse.models.purchases import read_purchases
 from tillhouse.models.registry import report_quality
 from tillhouse.operators.dedupe import top_per_group
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import join_summary
 from tillhouse.operators.ordering import number_rows
-from tillhouse.session import materialize
+from tillhouse.session import materialize, materialize_as_table
 from tillhouse.sources.archive import DEFAULT_CUTOFF, split_at
 from tillhouse.sources.lake import Lake
 
 MODEL_NAME = "product_neighbours"
 RECOMMENDATIONS = 10
 
-# A customer's products are dealt into hands of about this size, and each hand meets all of them. So
-# every pair is counted, and the pairs of a wholesaler are formed by many tasks.
-_HAND_SIZE = 24
-# A pair counts as far as it exceeds chance by this many purchases and standard deviations.
-_DISCOUNT, _DEVIATIONS = 0.75, 2.0
-# Affinities are whole numbers of this unit, so that the order of a sum cannot change a ranking.
-_UNIT = 1e-9
+_PARTS = ("ranking", "neighbours")
 _PURCHASE = ["customer_id", "product_id"]
 
 
 @dataclass(frozen=True)
 class NeighbourModel:
-    """``ranking`` has each product's ``share`` and ``place``; ``neighbours`` their ``affinity``."""
+    """``ranking`` has each product's ``share`` and ``place``; ``neighbours`` their ``affinity``.
+
+    ``lists`` are the same neighbours in the compact form that is stored and scored with. They are
+    derived from ``neighbours`` if left out.
+    """
 
     ranking: DataFrame
     neighbours: DataFrame
+    lists: DataFrame | None = None
 
     @classmethod
     def fit(cls, owned: DataFrame) -> NeighbourModel:
@@ -51,44 +51,28 @@ class NeighbourModel:
         share = F.count("*") / max(owned.count(), 1)
         shares = owned.groupBy("product_id").agg(share.alias("share"))
         ranking = number_rows(shares, [F.desc("share"), "product_id"], "place")
-        sized, hands = _with_sizes(owned), F.ceil(F.col("products") / _HAND_SIZE)
-        dealt = sized.select(*_PURCHASE, F.pmod(F.xxhash64(*_PURCHASE), hands).alias("hand"))
-        partners = sized.select(
-            "customer_id",
-            F.col("product_id").alias("neighbour"),
-            F.explode(F.sequence(F.lit(0), hands - 1)).alias("hand"),
-        )
-        # Spark would size these tasks by the few rows that they read, not by the pairs they form.
-        tasks = int(owned.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        pairs = materialize(
-            dealt.repartition(tasks, "customer_id", "hand")
-            .join(partners, ["customer_id", "hand"])
-            .where(F.col("product_id") != F.col("neighbour"))
-            .groupBy("product_id", "neighbour")
-            .agg(F.count("*").alias("together"))
+        buyers = number_rows(_sizes(owned), ["customer_id"], "buyer")
+        products = (
+            owned.join(buyers, "customer_id")
+            .groupBy("product_id")
+            .agg(
+                F.sum(F.col("products") - 1).alias("pairs"),
+                F.collect_list(F.col("buyer").cast("int")).alias("members"),
+            )
+            .join(_places(ranking), "product_id")
         )
-        totals = pairs.groupBy("product_id").agg(F.sum("together").alias("pairs"))
-        by_chance = F.col("pairs") * F.col("share")
-        excess = F.col("together") - by_chance - _DEVIATIONS * F.sqrt(by_chance) - _DISCOUNT
-        affinities = (
-            join_summary(pairs, totals, ["product_id"])
-            .join(ranking.withColumnRenamed("product_id", "neighbour"), "neighbour")
-            .where(excess > 0)
-            .withColumn("affinity", F.ceil(excess / F.col("pairs") / _UNIT))
-            .select("product_id", "neighbour", "affinity")
-        )
-        return cls(ranking, affinities)
+        return cls._of_lists(ranking, neighbour_lists(products.drop("product_id")))
 
     @classmethod
     def load(cls, lake: Lake) -> NeighbourModel:
-        """The model that was stored last."""
-        tables = (lake.table("models", f"{MODEL_NAME}/{part.name}") for part in fields(cls))
-        return cls(*(table.read() for table in tables))
+        """The model that was stored last, whether as lists or with a row per neighbour."""
+        ranking, stored = (lake.table("models", f"{MODEL_NAME}/{part}").read() for part in _PARTS)
+        return (cls._of_lists if "members" in stored.columns else cls)(ranking, stored)
 
     def store(self, lake: Lake) -> None:
         """Replace the lake's model."""
-        for name, rows in vars(self).items():
-            lake.table("models", f"{MODEL_NAME}/{name}").replace(rows)
+        for part, rows in zip(_PARTS, (self.ranking, self._listed()), strict=True):
+            lake.table("models", f"{MODEL_NAME}/{part}").replace(rows)
 
     def bestsellers(self, owned: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
         """For each customer, the ``count`` most bought products that they don't own.
@@ -115,16 +99,22 @@ class NeighbourModel:
         ``score`` is the chance that the product would be among as many further purchases as the
         customer has made so far.
         """
-        related = owned.join(self.neighbours, "product_id")
-        related = related.withColumn("product_id", F.col("neighbour"))
+        places = _places(self.ranking)
+        popular = materialize_as_table(self.bestsellers(owned, count).join(places, "product_id"))
+        customers = (
+            owned.join(places, "product_id", "left")
+            .groupBy("customer_id")
+            .agg(F.count("*").alias("products"), F.collect_list("place").alias("members"))
+            .join(popular.groupBy("customer_id").agg(F.min("share").alias("floor")), "customer_id")
+        )
+        related = contenders(customers, self._listed(), count)
         candidates = (
-            union_all([related.select(*_PURCHASE, "affinity"), self.bestsellers(owned, count)])
-            .groupBy(*_PURCHASE)
+            union_all([related, popular.select("customer_id", "place")])
+            .groupBy("customer_id", "place")
             .agg(or_zero(F.sum("affinity")).alias("affinity"))
-            .join(owned, _PURCHASE, "left_anti")
-            .join(self.ranking, "product_id")
+            .join(places, "place")
         )
-        expected = F.col("products") * F.col("share") + F.col("affinity") * _UNIT
+        expected = F.col("products") * F.col("share") + F.col("affinity") * UNIT
         scored = join_summary(candidates, _sizes(owned), ["customer_id"])
         scored = scored.withColumn("expected", expected)
         best_first = [F.desc("expected"), "product_id"]
@@ -132,6 +122,34 @@ class NeighbourModel:
         score = -F.expm1(-F.col("expected"))
         return best.select("customer_id", "recommendation_rank", "product_id", score.alias("score"))
 
+    @classmethod
+    def _of_lists(cls, ranking: DataFrame, lists: DataFrame) -> NeighbourModel:
+        neighbours = (
+            lists.select("place", F.inline(F.arrays_zip("members", "affinities")))
+            .join(ranking.select("place", F.col("product_id").alias("neighbour")), "place")
+            .join(ranking.select(F.col("place").alias("members"), "product_id"), "members")
+            .select("product_id", "neighbour", F.col("affinities").cast("long").alias("affinity"))
+        )
+        return cls(ranking, neighbours, lists)
+
+    def _listed(self) -> DataFrame:
+        if self.lists is not None:
+            return self.lists
+        places = _places(self.ranking)
+        link = F.struct("members", F.col("affinity").cast("int").alias("affinities"))
+        sources = places.select("product_id", F.col("place").alias("members"))
+        return (
+            self.neighbours.join(sources, "product_id")
+            .join(places.withColumnRenamed("product_id", "neighbour"), "neighbour")
+            .groupBy("place", "share")
+            .agg(F.collect_list(link).alias("links"))
+            .select("place", "share", "links.members", "links.affinities")
+        )
+
+
+def _places(ranking: DataFrame) -> DataFrame:
+    return ranking.select("product_id", F.col("place").cast("int").alias("place"), "share")
+
 
 def _sizes(owned: DataFrame) -> DataFrame:
     return owned.groupBy("customer_id").agg(F.count("*").alias("products"))
