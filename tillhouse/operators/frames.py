@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+_LARGE_BYTES = 1 << 20
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name; a column that a frame lacks is null."""
@@ -30,6 +32,11 @@ def constant_rows(spark: SparkSession, schema: str, rows: Iterable[Sequence[obje
     return spark.range(1, numPartitions=1).select(F.inline(constants))
 
 
+def is_large(rows: DataFrame) -> bool:
+    """Whether rows that are read from files are so many that sparing them a shuffle pays."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() >= _LARGE_BYTES
+
+
 def in_fixed_order(rows: DataFrame, key: str) -> DataFrame:
     """The rows in a layout that depends only on their keys, so that seeded sampling repeats."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

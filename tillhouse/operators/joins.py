@@ -1,7 +1,7 @@
 """Joins that stay parallel when one key holds a large share of the rows.
 
-No join here forces a broadcast of something that grows with the data. Spark broadcasts a side that
-it finds small enough; otherwise adaptive execution splits the partitions of hot keys.
+No join here forces a broadcast of something unbounded. A side is broadcast if Spark finds it small
+enough or if it measures so; otherwise adaptive execution splits the partitions of hot keys.
 """
 
 from __future__ import annotations
@@ -12,10 +12,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_start
+from tillhouse.session import smallest_heap
 
 _FILTER_WORDS = 1 << 21
 # A filter of more keys than this lets so many strangers pass that it is not worth building.
 FILTER_CAPACITY = 30_000_000
+# Several jobs broadcast at once, and building a broadcast takes a few times its size.
+_BROADCAST_SHARE_OF_HEAP = 0.05
+_MAX_BROADCAST_BYTES = 512 << 20
+_HASHED_ROW_BYTES = 64
+
+
+def fits_a_broadcast(rows: DataFrame) -> bool:
+    """Whether stored or cached rows measure small beside the heap, and broadcasts are allowed."""
+    spark = rows.sparkSession
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return False
+    values = F.concat_ws("", *(F.col(name).cast("string") for name in rows.columns))
+    size = rows.agg(F.sum(F.octet_length(values) + _HASHED_ROW_BYTES)).first()[0] or 0
+    return size <= min(smallest_heap(spark) * _BROADCAST_SHARE_OF_HEAP, _MAX_BROADCAST_BYTES)
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str, columns: Sequence[str]) -> DataFrame:

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import any_of, or_zero
 from tillhouse.functions.money import sum_money
-from tillhouse.operators.frames import union_all
+from tillhouse.operators.frames import is_large, union_all
+from tillhouse.operators.joins import fits_a_broadcast
 from tillhouse.plans import facts
 from tillhouse.plans.facts import Fact
 from tillhouse.plans.silver import read_silver
@@ -28,8 +29,8 @@ from tillhouse.sources.location import Location
 
 def rebuild_fact(lake: Lake, fact: Fact, silver: DataFrame) -> int:
     """Replace a fact table, using the lake's dimensions, and return its size."""
-    rows = fact.build(silver, *fact.stored_dimensions(lake))
-    stored = fact.table(lake).replace(lake.stamped(rows))
+    target, rows = _planned(lake, fact, silver)
+    stored = target.replace(rows)
     _freshness_note(lake, fact).write_note([lake.run_at.isoformat(), stored])
     return stored
 
@@ -49,12 +50,32 @@ def refresh_fact(lake: Lake, fact: Fact, silver: DataFrame) -> int:
         is_stale = (year * 12 + month - 1).isin(months) | (year.isNull() & F.lit(None in months))
         size -= table.read().where(is_stale).count()
         note.write_note([fresh_as_of, None])
-        stale = silver.where(_in_months(fact.time, months))
-        size += table.replace_partitions(lake.stamped(fact.build(stale, *dimensions)))
+        target, rows = _planned(lake, fact, silver.where(_in_months(fact.time, months)))
+        size += target.replace_partitions(rows)
     note.write_note([lake.run_at.isoformat(), size])
     return size
 
 
+def _planned(lake: Lake, fact: Fact, silver: DataFrame) -> tuple[Table, DataFrame]:
+    """The table to write and its stamped rows, which stay in place if all lookups can come to them.
+
+    A day of silver falls in few months, so they need no gathering either.
+    """
+    table, lookups = fact.table(lake), fact.stored_dimensions(lake)
+    if is_large(silver):
+        lookups = [
+            members.select(dimension.id, dimension.key, *dimension.measures)
+            for dimension, members in zip(fact.dimensions, lookups, strict=True)
+        ]
+        fitting = list(map(fits_a_broadcast, lookups))
+        lookups = [
+            F.broadcast(keys) if fits else keys for keys, fits in zip(lookups, fitting, strict=True)
+        ]
+        if all(fitting):
+            table = table.fed_by(silver)
+    return table, lake.stamped(fact.build(silver, *lookups))
+
+
 def _freshness_note(lake: Lake, fact: Fact) -> Location:
     """The time of the run that last finished the table, and its size unless it is being changed."""
     return fact.table(lake).location / "_freshness.json"
@@ -73,6 +94,8 @@ def _stale_months(
     for dimension, members in zip(fact.dimensions, dimensions, strict=True):
         newcomers = members.where(is_new).select(dimension.id)
         if not newcomers.isEmpty():
+            if is_large(silver) and fits_a_broadcast(newcomers):
+                newcomers = F.broadcast(newcomers)
             touched.append(silver.join(newcomers, dimension.id, "left_semi"))
     months = union_all(rows.select(_month_number(fact.time).alias("month")) for rows in touched)
     return [row.month for row in months.distinct().collect()]

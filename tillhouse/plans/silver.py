@@ -47,7 +47,8 @@ def read_silvers(spark: SparkSession, data_dir: str, *sources: Feed) -> list[Dat
 
 def rebuild_silver(lake: Lake, feed: Feed) -> int:
     """Replace the feed's silver table from its bronze table, and return its size."""
-    return lake.silver(feed).replace(lake.stamped(clean(lake.bronze(feed).read(), feed)))
+    bronze = lake.bronze(feed).read()
+    return lake.silver(feed).fed_by(bronze).replace(lake.stamped(clean(bronze, feed)))
 
 
 def refresh_silver(lake: Lake, feed: Feed) -> int:
@@ -61,11 +62,11 @@ def refresh_silver(lake: Lake, feed: Feed) -> int:
     note = silver.location / _BRONZE_ROWS_NOTE
     known_sizes = note.read_note()
     if known_sizes is None:
-        stored = silver.replace(lake.stamped(clean(bronze, feed)))
+        stored = silver.fed_by(bronze).replace(lake.stamped(clean(bronze, feed)))
     else:
         grown = [day for day, size in sizes.items() if known_sizes.get(day) != size]
         changed = bronze.where(F.col(INGESTION_DATE).cast("string").isin(grown))
-        silver.replace_partitions(lake.stamped(clean(changed, feed)))
+        silver.fed_by(changed).replace_partitions(lake.stamped(clean(changed, feed)))
         stored = silver.read().count()
     note.write_note(sizes)
     return stored

@@ -73,6 +73,14 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def smallest_heap(spark: SparkSession) -> int:
+    """The bytes of heap that every JVM of the session has at least."""
+    own = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    if _is_single_machine(spark):
+        return own
+    return min(own, spark._jsc.getConf().getSizeAsMb("spark.executor.memory", "1g") << 20)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import secrets
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.frames import no_rows
+from tillhouse.operators.frames import is_large, no_rows
 from tillhouse.operators.joins import new_rows
 from tillhouse.sources.location import Location
 
@@ -34,6 +34,14 @@ class Table:
     location: Location
     partition_by: tuple[str, ...] = ()
     file_format: str = "parquet"
+    gathers_partitions: bool = True
+
+    def fed_by(self, days: DataFrame) -> Table:
+        """This table, for writing rows that derive without a shuffle from files of one day each.
+
+        Such rows lie together already, so if they are many, each task writes those that it read.
+        """
+        return replace(self, gathers_partitions=not is_large(days))
 
     def exists(self) -> bool:
         """Whether the table has been created."""
@@ -141,11 +149,13 @@ class Table:
         return StructType.fromJson(noted) if noted else None
 
     def _write(self, rows: DataFrame, target: Location, mode: str, **options: str) -> int:
-        if self.partition_by:
+        if self.partition_by and self.gathers_partitions:
             # Gathers small partitions into one file each and splits large ones over many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
         counter = Observation()
         writer = rows.observe(counter, F.count("*").alias("rows")).write
+        codec = rows.sparkSession.conf.get(f"spark.sql.{self.file_format}.compression.codec", None)
+        writer = writer.option("compression", codec or "zstd")
         writer.save(str(target), self.file_format, mode, list(self.partition_by) or None, **options)
         written = counter.get["rows"]
         log.info("Wrote %d rows to %s", written, self.location)
