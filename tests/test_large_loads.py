@@ -7,7 +7,8 @@ import pytest
 from tests.support import cleaned, frame, measured_work, record, rows_of, settings
 from tillhouse.feeds import CUSTOMERS, ORDERS
 from tillhouse.operators import frames, joins
-from tillhouse.plans import bronze, dimensions, facts, refresh, silver
+from tillhouse.plans import bronze, dimensions, facts, lakehouse, refresh, silver
+from tillhouse.sources.lake import Lake
 
 ROWS = 3000
 
@@ -39,3 +40,28 @@ def test_silver_and_facts_are_replaced_without_shuffling_their_rows(spark, lake,
     with measured_work(spark) as work:
         assert rebuilt_fact() == in_place
     assert work["shuffled"] >= ROWS
+
+
+def test_a_load_shuffles_only_the_rows_that_share_a_key(spark, lake):
+    keyless = record(ORDERS, "2026-01-02", order_id=None)
+    first = [*orders(1, range(ROWS), currency="b"), *orders(1, [0], currency="a"), keyless, keyless]
+    second = orders(3, range(ROWS - 5, 2 * ROWS), currency="c")
+    lake.raw.land(ORDERS, frame(spark, ORDERS, first + second))
+    with measured_work(spark) as work:
+        for days in ({"last_day": date(2026, 1, 2)}, {"first_day": date(2026, 1, 2)}):
+            lakehouse.build_lake(Lake(spark, str(lake.root)), only=["bronze_orders"], **days)
+    assert work["shuffled"] < 1.75 * 2 * ROWS
+    stored = rows_of(lake.bronze(ORDERS).read(), "order_id", "currency")
+    firsts = [("0", "a"), *((f"{n}", "b" if n < ROWS else "c") for n in range(1, 2 * ROWS))]
+    assert stored == [(None, None)] * 4 + sorted(firsts)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_a_repeated_load_of_raw_files_adds_nothing(spark, lake, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "_MAX_BROADCAST_BYTES", broadcast_bytes)
+    lake.raw.land(ORDERS, frame(spark, ORDERS, [*orders(1, "aab"), record(ORDERS, order_id=None)]))
+    for _ in range(2):
+        records = lake.raw.read_with_faults(ORDERS)
+        load = bronze.merge_deliveries(lake, ORDERS, records, "once", from_raw_zone=True)
+        assert (load.offered_rows, load.inserted_rows, load.stored_rows) == (4, 3, 3)
+    assert rows_of(lake.bronze(ORDERS).read(), "order_id") == [(None,), ("a",), ("b",)]

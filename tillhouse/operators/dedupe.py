@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+DIGEST = "_digest"
+
 
 def first_per_key(
     rows: DataFrame, key: Sequence[Column | str], order: Sequence[Column | str]
@@ -37,6 +39,15 @@ def first_per_key_except(
     )
 
 
+def repeated_digests(rows: DataFrame, key: Sequence[Column | str]) -> DataFrame:
+    """As ``DIGEST``, the ``xxhash64`` of every key that has several rows; only hashes are shuffled.
+
+    A row whose hash is not among them is alone with its key. The others must still be compared.
+    """
+    counts = rows.groupBy(F.xxhash64(*key).alias(DIGEST)).count()
+    return counts.where(F.col("count") > 1).select(DIGEST)
+
+
 def top_per_group(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int, rank: str
 ) -> DataFrame:

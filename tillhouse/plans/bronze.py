@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import logging
 import uuid
-from dataclasses import asdict, dataclass
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -20,8 +22,9 @@ from tillhouse import feeds
 from tillhouse.feeds import LANDED_AT, Feed, Kind
 from tillhouse.functions.columns import all_present
 from tillhouse.functions.parsing import read_date
-from tillhouse.operators.dedupe import first_per_key, first_per_key_except
-from tillhouse.operators.joins import FILTER_CAPACITY, new_rows
+from tillhouse.operators.dedupe import DIGEST, first_per_key, first_per_key_except, repeated_digests
+from tillhouse.operators.frames import is_large
+from tillhouse.operators.joins import FILTER_CAPACITY, fits_a_broadcast, new_rows, possibly_among
 from tillhouse.sources.archive import read_deliveries
 from tillhouse.sources.foreign_files import FAULT, FAULT_TYPE, is_loadable
 from tillhouse.sources.lake import INGESTED_AT, INGESTION_DATE, Lake
@@ -114,6 +117,7 @@ def merge_deliveries(
     load_id: str | None = None,
     dedupe: bool = True,
     new_keys: DataFrame | None = None,
+    from_raw_zone: bool = False,
 ) -> Load:
     """Insert the deliveries' new keys and keyless rows into bronze, creating it if need be.
 
@@ -123,12 +127,15 @@ def merge_deliveries(
 
     Records with a ``fault`` go to ``damaged_records``, once. A caller that knows the ``new_keys``,
     as ``key_columns``, and makes its first attempt at this load, spares it reading bronze at all.
+
+    Deliveries ``from_raw_zone`` lie by day and can be read again. If they are many, their keys are
+    read first, and only the rows that share a key are shuffled.
     """
     load_id, table = load_id or uuid.uuid4().hex, lake.bronze(feed)
     table.declare(bronze_schema(feed))
     if FAULT not in deliveries.columns:
         deliveries = deliveries.withColumn(FAULT, F.lit(None).cast(FAULT_TYPE))
-    merge = _Merge(lake, feed, load_id, dedupe)
+    merge = _Merge(lake, feed, load_id, dedupe, from_raw_zone and new_keys is None)
     if table.has_files():
         # Parsing raw files is the costly part, and a merge reads its batch several times.
         try:
@@ -150,17 +157,61 @@ class _Merge:
     feed: Feed
     load_id: str
     dedupe: bool
+    sifts: bool
 
     def into_empty(self, records: DataFrame) -> Load:
-        """A table's first load can be its whole history, so it takes one pass and no cache."""
+        """A table's first load can be its whole history, so its records are not cached."""
         seen = Observation()
-        written, size = self._append(self._rows(records.observe(seen, *_batch_figures())))
+        observed = records.observe(seen, *_batch_figures())
+        with self._sifted(records, observed) as (contested, alone):
+            written, size = self._append(self._rows(contested), alone)
         # Spark drops the observation along with a stage that turns out to be empty.
         figures = seen.get if written else records.agg(*_batch_figures()).first().asDict()
         return self._finish(records, figures, written, size)
 
     def into_stored(self, records: DataFrame, new_keys: DataFrame | None) -> Load:
         figures = records.agg(*_batch_figures()).first().asDict()
+        with self._sifted(records, records) as (contested, alone):
+            rows, inserted_before = self._missing(contested, new_keys, figures)
+            written, size = self._append(rows, alone)
+        return self._finish(records, figures, inserted_before + written, size)
+
+    @contextmanager
+    def _sifted(
+        self, records: DataFrame, observed: DataFrame
+    ) -> Iterator[tuple[DataFrame, DataFrame | None]]:
+        """The records that have to be compared, and the bronze rows of those with a key to
+        themselves, or None if they are not set apart. Together they scan ``observed`` once."""
+        if not (self.sifts and is_large(records)):
+            yield observed, None
+            return
+        table = self.lake.bronze(self.feed)
+        key, has_key = key_columns(self.feed), all_present(*self.feed.key)
+        keys = records.where(is_loadable() & has_key).withColumns(key).select(*key)
+        if table.has_files():
+            stored = table.read().withColumns(key).select(*key)
+            keys = keys.unionByName(possibly_among(stored, keys, list(key)))
+        repeated = repeated_digests(keys, list(key)).persist()
+
+        def chosen(rows: DataFrame, condition: Column) -> DataFrame:
+            is_repeated = F.xxhash64(*key.values()) == F.col(DIGEST)
+            marked = rows.where(is_loadable()).join(F.broadcast(repeated), is_repeated, "left")
+            return marked.where(condition).drop(DIGEST)
+
+        try:
+            if fits_a_broadcast(repeated):
+                is_alone = has_key & F.col(DIGEST).isNull()
+                alone = with_audit_columns(chosen(observed, is_alone), self.feed)
+                yield chosen(records, ~is_alone), alone
+            else:
+                yield observed, None
+        finally:
+            repeated.unpersist()
+
+    def _missing(
+        self, records: DataFrame, new_keys: DataFrame | None, figures: dict
+    ) -> tuple[DataFrame, int]:
+        """The rows that bronze lacks, and the number that an earlier attempt has inserted."""
         key, has_key = key_columns(self.feed), all_present(*self.feed.key)
         keyed = self._rows(records.where(has_key)).withColumns(key)
         keyless = with_audit_columns(records.where(is_loadable() & ~has_key), self.feed)
@@ -177,8 +228,7 @@ class _Merge:
             earlier_attempt = stored.where(is_recent & (F.col(LOAD_ID) == self.load_id))
             if inserted_before := earlier_attempt.count():
                 keyless = keyless.exceptAll(earlier_attempt.where(~has_key).select(keyless.columns))
-        written, size = self._append(keyed.select(keyless.columns).unionByName(keyless))
-        return self._finish(records, figures, inserted_before + written, size)
+        return keyed.select(keyless.columns).unionByName(keyless), inserted_before
 
     def _rows(self, records: DataFrame) -> DataFrame:
         """The first copy of each key and every keyless row, from a single scan of the records."""
@@ -188,9 +238,12 @@ class _Merge:
             rows = first_per_key_except(rows, key, order, exempt=~all_present(*feed.key))
         return with_audit_columns(rows, feed)
 
-    def _append(self, rows: DataFrame) -> tuple[int, int]:
+    def _append(self, rows: DataFrame, alone: DataFrame | None) -> tuple[int, int]:
         """The number of rows written, and the table's size."""
         table = self.lake.bronze(self.feed)
+        if alone is not None:
+            rows = alone.unionByName(rows.hint("rebalance", INGESTION_DATE))
+            table = replace(table, gathers_partitions=False)
         note, size = table.location / _LAST_LOAD_NOTE, last_load(table)[1]
         if size is None:
             size = table.read().count() if table.has_files() else 0

@@ -134,7 +134,8 @@ class _Run:
         if not self.raw.root.exists():
             raise FileNotFoundError(f"There is no raw zone at {self.raw.root}")
         deliveries = self.raw.read_with_faults(feed, self.first_day, self.last_day)
-        load = merge_deliveries(self.lake, feed, deliveries, f"run-{self.lake.run_name}")
+        load_id = f"run-{self.lake.run_name}"
+        load = merge_deliveries(self.lake, feed, deliveries, load_id, from_raw_zone=True)
         return {
             "offered_rows": load.offered_rows,
             "inserted_rows": load.inserted_rows,
