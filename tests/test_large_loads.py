@@ -4,11 +4,22 @@ from datetime import date
 
 import pytest
 
-from tests.support import cleaned, frame, measured_work, record, rows_of, settings
-from tillhouse.feeds import CUSTOMERS, ORDERS
+from tests.support import (
+    assert_same_rows,
+    cleaned,
+    data_files,
+    frame,
+    measured_work,
+    record,
+    rows_of,
+    settings,
+    stated,
+    write_archive,
+)
+from tillhouse.feeds import CUSTOMERS, FEEDS, ORDERS
 from tillhouse.operators import frames, joins
 from tillhouse.plans import bronze, dimensions, facts, lakehouse, refresh, silver
-from tillhouse.sources.lake import Lake
+from tillhouse.sources.lake import UPDATED_AT, Lake
 
 ROWS = 3000
 
@@ -65,3 +76,26 @@ def test_a_repeated_load_of_raw_files_adds_nothing(spark, lake, monkeypatch, bro
         load = bronze.merge_deliveries(lake, ORDERS, records, "once", from_raw_zone=True)
         assert (load.offered_rows, load.inserted_rows, load.stored_rows) == (4, 3, 3)
     assert rows_of(lake.bronze(ORDERS).read(), "order_id") == [(None,), ("a",), ("b",)]
+
+
+def test_an_archive_in_order_of_days_lands_compressed_and_unshuffled(spark, lake, tmp_path):
+    rows = [row for day in (1, 2, 3) for row in orders(day, range(ROWS // 3))]
+    with measured_work(spark) as work:
+        lakehouse.land_archive(spark, write_archive(tmp_path, ecommerce_orders=rows), lake.raw)
+    assert work["shuffled"] < 100
+    assert [name[-8:] for name in data_files(lake.raw.folder(ORDERS))] == [".json.gz"] * 3
+    assert rows_of(lake.raw.read(ORDERS)) == rows_of(frame(spark, ORDERS, rows))
+
+
+def test_a_scattered_history_still_lands_as_one_file_a_day(spark, lake):
+    rows = [row for day in range(1, 21) for row in orders(day, range(100))]
+    lake.raw.land_history(ORDERS, frame(spark, ORDERS, rows).repartition(8, "order_id"))
+    assert len(data_files(lake.raw.folder(ORDERS))) == 20
+
+
+def test_a_large_build_of_awkward_rows_stores_what_the_sql_states(spark, lake, archives):
+    lakehouse.land_archive(spark, archives["awkward"], lake.raw)
+    lakehouse.build_lake(lake)
+    tables = {f"silver_{feed.table}": lake.silver(feed) for feed in FEEDS}
+    for name, table in (tables | {fact.name: fact.table(lake) for fact in facts.FACTS}).items():
+        assert_same_rows(table.read().drop(UPDATED_AT), stated(name, archives["awkward"]))

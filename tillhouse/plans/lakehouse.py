@@ -19,7 +19,7 @@ from tillhouse.plans.dimensions import DATE_DIMENSION, DIMENSIONS, Dimension, ca
 from tillhouse.plans.facts import FACTS, Fact
 from tillhouse.plans.refresh import rebuild_fact, refresh_fact
 from tillhouse.plans.silver import rebuild_silver, refresh_silver
-from tillhouse.session import as_they_get_ready, in_parallel
+from tillhouse.session import as_they_get_ready, in_parallel, with_defaults
 from tillhouse.sources.archive import DEFAULT_CUTOFF, read_deliveries
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.location import Location
@@ -31,6 +31,9 @@ log = logging.getLogger(__name__)
 # "inserted_rows", "ragged_records" and "rejected_records".
 Counts = dict[str, int]
 
+# A task sorts its rows by day, and archived text takes some ten times its stored size in memory.
+_LANDING_DEFAULTS = {"spark.sql.files.maxPartitionBytes": "32m"}
+
 
 class BuildError(RuntimeError):
     """Some tables of a run failed. All that did not depend on them were built."""
@@ -204,7 +207,12 @@ def _silver_name(feed: Feed) -> str:
 
 def land_archive(spark: SparkSession, data_dir: str, raw: RawZone) -> None:
     """Write all nine feeds of an archive into a raw zone."""
-    in_parallel(spark, lambda feed: raw.land(feed, read_deliveries(spark, data_dir, feed)), FEEDS)
+
+    def land(feed: Feed) -> None:
+        raw.land_history(feed, read_deliveries(spark, data_dir, feed))
+
+    with with_defaults(spark, _LANDING_DEFAULTS):
+        in_parallel(spark, land, FEEDS)
 
 
 def table_counts(spark: SparkSession, finished: dict[str, Counts]) -> DataFrame:

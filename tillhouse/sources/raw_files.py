@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tillhouse.feeds import LANDED_AT, Feed, Route
+from tillhouse.operators.frames import is_large
 
 # The kinds of mark: records in the declared layout, unchanged uploads, and unchanged messages.
 LANDING, UPLOADED, CAPTURED = "landing", "uploaded", "captured"
@@ -32,6 +33,8 @@ _CSV_FORMAT = {
 }
 # With a null marker that no feed sends, a bare empty field is null and a quoted one stays empty.
 _CSV_READING = {**_CSV_FORMAT, "multiLine": "true", "nullValue": "\0null\0"}
+# Records sorted by day make a file per day and one more per task; this many times that is few.
+_SCATTER_ALLOWED = 3
 
 
 def landing_mark(feed: Feed) -> str:
@@ -47,10 +50,22 @@ def is_landed_file(feed: Feed) -> Column:
     return F.col("_metadata.file_path").contains(f"/{landing_mark(feed)}")
 
 
-def write_by_day(records: DataFrame, feed: Feed, path: str) -> None:
+def lies_by_day(records: DataFrame) -> bool:
+    """Whether the records are many, and writing them as they are read would make few files."""
+    if not is_large(records):
+        return False
+    files = records.select(F.spark_partition_id().alias("task"), F.to_date(LANDED_AT).alias("day"))
+    if_sorted = F.count_distinct("task") + F.count_distinct("day")
+    return files.distinct().agg(F.count("*") <= _SCATTER_ALLOWED * if_sorted).first()[0]
+
+
+def write_by_day(
+    records: DataFrame, feed: Feed, path: str, codec: str = "none", gather: bool = True
+) -> None:
     """Write the feed's fields and ``landed_at``: header CSV for a batch feed, and else JSON."""
     columns = [*map(F.col, feed.columns), _as_text(LANDED_AT).alias(LANDED_AT)]
-    writer = _by_day(records, columns, LANDED_AT, LANDING, F.lit(_layout(feed)))
+    writer = _by_day(records, columns, LANDED_AT, LANDING, F.lit(_layout(feed)), gather)
+    writer = writer.option("compression", codec)
     if feed.route is Route.BATCH:
         writer.options(**_CSV_FORMAT).csv(path)
     else:
@@ -95,8 +110,13 @@ def _as_text(moment: str) -> Column:
 
 
 def _by_day(
-    rows: DataFrame, columns: list[Column], time: str, kind: str, detail: Column
+    rows: DataFrame,
+    columns: list[Column],
+    time: str,
+    kind: str,
+    detail: Column,
+    gather: bool = True,
 ) -> DataFrameWriter:
     mark = F.concat_ws("-", detail, F.lit(uuid.uuid4().hex))
     marked = rows.select(*columns, F.to_date(time).alias("day"), mark.alias(kind))
-    return marked.hint("rebalance", "day").write.partitionBy("day", kind)
+    return (marked.hint("rebalance", "day") if gather else marked).write.partitionBy("day", kind)

@@ -93,6 +93,12 @@ class RawZone:
         """Add records to the folders of the days on which they landed."""
         self._add(feed, partial(raw_files.write_by_day, records, feed))
 
+    def land_history(self, feed: Feed, records: DataFrame) -> None:
+        """Like ``land``, for many days of a stored table. The files are compressed, and records
+        that prove to lie together by day are not shuffled."""
+        gather = not raw_files.lies_by_day(records)
+        self._add(feed, partial(raw_files.write_by_day, records, feed, codec="gzip", gather=gather))
+
     def keep_uploads(self, feed: Feed, uploads: DataFrame) -> None:
         """Add a batch feed's uploaded files as they are, leaving all checks to the load."""
         self._add(feed, partial(raw_files.write_uploads, uploads))
