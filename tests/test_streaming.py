@@ -8,6 +8,7 @@ import pytest
 from tests.support import (
     assert_same_rows,
     at,
+    data_files,
     frame,
     local_path,
     measured_work,
@@ -88,6 +89,20 @@ def test_ingest_carries_on_past_a_cut_off_file(lake):
     assert rows_of(damaged_records(lake, FOOTFALL).read(), "reason") == [("unreadable_file",)]
 
 
+def test_a_batch_adds_one_file_a_day_however_many_tasks_it_has(spark, lake):
+    with settings(spark, {"spark.sql.shuffle.partitions": "6"}):
+        for batch, days in enumerate(("123", "345"), start=1):
+            rows = [
+                record(CLICKS, f"2026-01-0{day}", event_id=f"{batch}-{day}-{n}")
+                for day in days
+                for n in range(50)
+            ]
+            lake.raw.land(CLICKS, frame(spark, CLICKS, rows))
+            catch_up(lake, "ingest_clickstream")
+            assert len(data_files(lake.bronze(CLICKS).location)) == 3 * batch
+    assert lake.bronze(CLICKS).read().count() == 300
+
+
 def test_a_batch_reads_no_more_rows_when_bronze_is_ten_times_larger(spark, lake):
     rows_read = []
     for size in (1_000, 10_000):

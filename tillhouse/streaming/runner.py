@@ -36,6 +36,7 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 _MAX_BATCH_PARTITIONS = 100_000
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 _settings_lock = threading.Lock()
 
 
@@ -67,15 +68,23 @@ def start_batches(
 
     The batch is computed once, in full: that commits its state whatever ``apply`` reads of it, and
     tells Spark its size, so that a small batch is broadcast to the tables it is joined with.
+
+    Spark turns adaptive execution off for a stream with state, and then ignores the hint by which a
+    table gathers its partitions, so that every task would write a file into every day. It is back
+    on while ``apply`` runs, which is after the stateful part has been planned.
     """
 
     def run(batch: DataFrame, number: int) -> None:
         # Coalescing discards the sort order of an aggregation, which Spark fails to cache.
         rows = batch.coalesce(_MAX_BATCH_PARTITIONS).persist()
+        settings = batch.sparkSession.conf
+        for_stream = settings.get(_ADAPTIVE)
         try:
             if rows.count():
+                settings.set(_ADAPTIVE, table.spark.conf.get(_ADAPTIVE))
                 apply(rows, number)
         finally:
+            settings.set(_ADAPTIVE, for_stream)
             rows.unpersist()
 
     return start(stream.writeStream.outputMode("update").foreachBatch(run), table, interval)
