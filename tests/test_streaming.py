@@ -2,6 +2,7 @@
 
 import json
 from datetime import timedelta
+from unittest.mock import patch
 
 import pytest
 
@@ -16,6 +17,7 @@ from tests.support import (
     rows_of,
     settings,
     stated,
+    write_archive,
 )
 from tillhouse.feeds import CLICKS, FOOTFALL, ORDER_EVENTS
 from tillhouse.jobs import JOBS
@@ -103,6 +105,15 @@ def test_a_batch_adds_one_file_a_day_however_many_tasks_it_has(spark, lake):
     assert lake.bronze(CLICKS).read().count() == 300
 
 
+def test_an_archive_is_streamed_through_few_and_compressed_files(spark, lake, tmp_path):
+    rows = [record(CLICKS, f"2026-01-0{1 + n // 50}", event_id=f"{n % 180}") for n in range(200)]
+    with patch("tillhouse.streaming.ingest.Lake", return_value=lake):
+        events = JOBS["stream_ingest_events"](spark, write_archive(tmp_path, clickstream=rows))
+    assert events.count() == 180
+    assert [name[-8:] for name in data_files(lake.raw.folder(CLICKS))] == [".json.gz"] * 4
+    assert len(data_files(lake.bronze(CLICKS).location)) == 4
+
+
 def test_a_batch_reads_no_more_rows_when_bronze_is_ten_times_larger(spark, lake):
     rows_read = []
     for size in (1_000, 10_000):
