@@ -114,6 +114,17 @@ def test_an_archive_is_streamed_through_few_and_compressed_files(spark, lake, tm
     assert len(data_files(lake.bronze(CLICKS).location)) == 4
 
 
+def test_occupancy_follows_from_one_bronze_file_a_day(spark, lake, tmp_path):
+    rows = [
+        record(FOOTFALL, f"2026-01-0{1 + n // 50}", event_id=f"{n}", event_type="STORE_ENTRY")
+        for n in range(200)
+    ]
+    with patch.object(stores, "Lake", return_value=lake):
+        windows = stores.stream_store_occupancy(spark, write_archive(tmp_path, footfall=rows))
+    assert rows_of(windows) == [("x", at("2026-01-01"), 200, 0, 200)]
+    assert len(data_files(lake.bronze(FOOTFALL).location)) == 4
+
+
 def test_a_batch_reads_no_more_rows_when_bronze_is_ten_times_larger(spark, lake):
     rows_read = []
     for size in (1_000, 10_000):
