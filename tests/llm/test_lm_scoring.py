@@ -2,6 +2,8 @@
 
 import math
 import random
+import time
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -71,6 +73,23 @@ def test_uncommon_words_with_one_ending_are_told_apart(spark, monkeypatch, head_
     assert scores() == pytest.approx(found)
 
 
+def test_an_update_leaves_no_weight_changes_on_disk(spark):
+    folders = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files():
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    def examples(texts):
+        return arrays.mix(np.ones((1, len(texts)))), np.zeros(len(texts), np.int64)
+
+    texts, before = documents(spark, ["a"] * 100).select("text"), shuffle_files()
+    model = MaxEnt.untrained(np.ones(2), 1, 10).trained_on(texts, examples)
+    deadline = time.monotonic() + 5
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert model.visits.any() and not shuffle_files() - before
+
+
 def test_the_weights_grow_with_the_corpus(spark):
     small, large = (
         LanguageModel.fit(documents(spark, ["a " * tokens]), updates=0).maxent

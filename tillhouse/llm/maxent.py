@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.llm import arrays
 from tillhouse.llm.batches import Columns, map_batches, text_slices
+from tillhouse.session import with_defaults
 
 WIDTH = 32
 # As many outcomes as two softmaxes can tell apart.
@@ -31,6 +32,8 @@ _LEARNING_RATE = 1.0
 _WEIGHT_LIMIT = 10.0
 _CHUNK_ROWS = 1024
 _UPDATE_SCHEMA = "chunk int, visits binary, change binary"
+# An update shuffles a model's worth per task, which would stay on disk until a garbage collection.
+_FREE_SHUFFLE = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @dataclass(frozen=True)
@@ -97,7 +100,8 @@ class MaxEnt:
             texts, _UPDATE_SCHEMA, lambda batches: _train_copy(shared.value, batches, examples)
         )
         by_chunk = changes.repartition("chunk").sortWithinPartitions("chunk")
-        averaged = map_batches(by_chunk, _UPDATE_SCHEMA, _average).toArrow()
+        with with_defaults(texts.sparkSession, _FREE_SHUFFLE):
+            averaged = map_batches(by_chunk, _UPDATE_SCHEMA, _average).toArrow()
         shared.destroy()
         model = self.copy()
         for chunk, visits, change in _unpacked(averaged.to_batches()):
