@@ -1,8 +1,8 @@
 """What the quality checks store, opt-in type inference, and missed deliveries."""
 
-from tests.support import at, columns, frame, record, rows_of
+from tests.support import at, columns, frame, measured_work, record, rows_of
 from tillhouse.feeds import INVENTORY, SALES
-from tillhouse.quality import deliveries, outages, profiles, validation
+from tillhouse.quality import deliveries, keys, outages, profiles, validation
 
 
 def test_every_row_is_stored_unchanged_as_valid_or_quarantined(spark, lake):
@@ -18,6 +18,16 @@ def test_every_row_is_stored_unchanged_as_valid_or_quarantined(spark, lake):
     assert rows_of(valid) == rows_of(frame(spark, INVENTORY, [sound, sound]))
 
 
+def test_the_duplicate_audit_compares_only_the_rows_of_repeated_keys(spark):
+    rows = [record(SALES, transaction_id=f"{n}") for n in range(3000)]
+    rows += [rows[0], record(SALES, "2026-01-05", transaction_id="0", store_id="")]
+    rows += [record(SALES, transaction_id=None)] * 2
+    with measured_work(spark) as work:
+        found = rows_of(keys.duplicate_keys(keys.keyed_copies(frame(spark, SALES, rows), SALES)))
+    assert found == [(SALES.name, "0", None, None, 3, 2, 2, at("2026-01-02"), at("2026-01-05"))]
+    assert work["shuffled"] < len(rows) + 100
+
+
 def test_inferred_types_are_applied_unless_a_value_strays(spark):
     text = columns(
         spark,

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from tillhouse import feeds
 from tillhouse.feeds import LANDED_AT, Feed
 from tillhouse.functions.columns import all_present
+from tillhouse.operators.dedupe import DIGEST, repeated_digests
 from tillhouse.operators.frames import constant_rows, union_all
+from tillhouse.operators.joins import fits_a_broadcast
 from tillhouse.plans.bronze import key_parts
 from tillhouse.plans.silver import read_silver
-from tillhouse.session import materialize
+from tillhouse.session import in_parallel, materialize, materialize_as_table
 from tillhouse.sources.archive import read_deliveries
 
 # The feed that decides whether an id is known.
@@ -51,9 +53,16 @@ def keyed_copies(deliveries: DataFrame, feed: Feed) -> DataFrame:
 
 
 def duplicate_keys(copies: DataFrame) -> DataFrame:
-    """The keys with two or more rows. One ``version`` means that all copies were identical."""
+    """The keys with two or more rows. One ``version`` means that all copies were identical.
+
+    Most keys come once, so hashes are counted first and only the other rows are compared.
+    """
+    keyed = copies.where(F.col("key").isNotNull())
+    repeated = materialize_as_table(repeated_digests(keyed, ["feed", "key"]))
+    if fits_a_broadcast(repeated):
+        repeated = F.broadcast(repeated)
     return (
-        copies.where(F.col("key").isNotNull())
+        keyed.join(repeated, F.xxhash64("feed", "key") == F.col(DIGEST), "left_semi")
         .groupBy("feed", "key")
         .agg(
             F.count("*").alias("copies"),
@@ -150,7 +159,11 @@ def _all_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that any feed delivered more than once, telling resends from conflicts."""
-    return duplicate_keys(_all_copies(spark, data_dir))
+
+    def audited(feed: Feed) -> DataFrame:
+        return duplicate_keys(keyed_copies(read_deliveries(spark, data_dir, feed), feed))
+
+    return union_all(in_parallel(spark, audited, feeds.FEEDS))
 
 
 def merge_outcomes_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
