@@ -1,9 +1,11 @@
 """The maximum-entropy model's normalisation and learning, and its base score against SQL."""
 
 import math
+import pickle
 import random
 import time
 from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +15,7 @@ from tests.llm.support import by_sql, corpus_table, documents, remainder, with_c
 from tests.support import rows_of
 from tillhouse.llm import arrays, lm_scoring, rare_tokens
 from tillhouse.llm.lm_scoring import LanguageModel
-from tillhouse.llm.maxent import OUTCOMES, MaxEnt
+from tillhouse.llm.maxent import OUTCOMES, WIDTH, MaxEnt
 
 
 def test_probabilities_add_up_to_one_before_and_after_learning():
@@ -30,6 +32,43 @@ def test_probabilities_add_up_to_one_before_and_after_learning():
     assert chances.sum() == pytest.approx(1, rel=1e-4) and chances[100] > 0.8
 
 
+@pytest.mark.parametrize("contexts", [1, 300, 1 << 40])
+def test_a_step_adds_every_change_however_often_a_row_recurs(contexts):
+    rng = np.random.default_rng(0)
+    model = MaxEnt.untrained(np.ones(WIDTH), templates=2, bucket_bits=14)
+    model.weights[:] = rng.normal(size=model.weights.shape)
+    features, outcomes = rng.integers(contexts, size=(2, 4000)), rng.integers(WIDTH, size=4000)
+    rows = features % model.buckets + [[0], [model.buckets]]
+    expected = model.weights.copy()
+    odds = np.exp(expected[rows].sum(axis=0))
+    gradient = odds / odds.sum(axis=1, keepdims=True) - np.eye(WIDTH)[outcomes]
+    visits = np.bincount(rows.ravel())[rows, None]
+    np.subtract.at(expected, rows, np.float32(gradient / (np.sqrt(visits) + visits)))
+    model.learn(features, outcomes)
+    np.testing.assert_allclose(model.weights, expected, atol=1e-4)
+
+
+def test_a_shipped_model_scatters_only_the_changes_of_recurring_rows():
+    model = pickle.loads(pickle.dumps(MaxEnt.untrained(np.ones(WIDTH), 1, 14))).copy()
+    contexts = np.arange(4000) % 3990
+    with patch.object(np, "add", wraps=np.add) as add:
+        model.learn(contexts[None], contexts % WIDTH)
+    scatters = [call.args for call in add.at.call_args_list]
+    assert sum(len(places) for _, places, _ in scatters) <= len(contexts) + 10 * WIDTH
+    assert all(target.dtype is values.dtype for target, _, values in scatters)
+    assert model.weights.any(axis=1).sum() == 3990
+
+
+@pytest.mark.parametrize("size", [0, 1, 5, 3000])
+def test_a_hash_index_finds_its_keys_and_nothing_else(size):
+    edges = np.array([1, 0, 2, 2**64 - 2, 3, 2**64 - 1], np.uint64)
+    wanted = np.append(edges, arrays.mix(np.arange(5000)))
+    keys = np.sort(wanted[:size])
+    places = {key: place for place, key in enumerate(keys.tolist())}
+    found = arrays.HashIndex(keys).positions(wanted)
+    assert found.tolist() == [places.get(value, -1) for value in wanted.tolist()]
+
+
 def test_order_and_skipped_context_are_learned_across_tasks(spark):
     rng = random.Random(0)
 

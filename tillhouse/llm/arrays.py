@@ -14,6 +14,7 @@ import pyarrow as pa
 
 GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 _CODE_POINTS = 0x110000
+_ALIGNMENT = 128
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -75,6 +76,30 @@ def row_sums(values: np.ndarray, bounds: np.ndarray, dtype: type = np.float64) -
     return sums
 
 
+def aligned_copy(matrix: np.ndarray) -> np.ndarray:
+    """A copy that starts on a cache line, so that fetching a row takes as few as it can."""
+    space = np.empty(matrix.nbytes + _ALIGNMENT, np.uint8)
+    copy = np.ndarray(matrix.shape, matrix.dtype.type, space, -space.ctypes.data % _ALIGNMENT)
+    copy[:] = matrix
+    return copy
+
+
+def last_places(values: np.ndarray, limit: int) -> np.ndarray:
+    """For a matrix of whole numbers below ``limit``, where in its row each one occurs last."""
+    places = np.arange(values.shape[1], dtype=np.min_scalar_type(values.shape[1]))
+    by_value, lasts = np.empty(limit, places.dtype), np.empty(values.shape, places.dtype)
+    for row, last in zip(values, lasts, strict=True):
+        by_value[row] = places
+        by_value.take(row, out=last, mode="clip")
+    return lasts
+
+
+def put_rows(matrix: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """``matrix[rows] = values`` for contiguous arrays, a row at a time. The last value stays."""
+    whole_row = f"V{matrix.strides[0]}"
+    matrix.view(whole_row).put(rows, values.view(whole_row))
+
+
 def factorize(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A position of each distinct value, and for each position the number of its value."""
     encoded = pa.array(values).dictionary_encode()
@@ -150,6 +175,27 @@ def gathered(parts: Iterable[tuple[np.ndarray, np.ndarray]], row_count: int) ->
     return lists(in_order, bounds_of(np.bincount(rows, minlength=row_count)))
 
 
+class HashIndex:
+    """Finds well-spread 64-bit hashes among sorted ones by their leading bits, without a search."""
+
+    def __init__(self, keys: np.ndarray) -> None:
+        bits = len(keys).bit_length() + 1
+        self._keys, self._shift = keys, 64 - bits
+        lowest = np.arange(1 << bits, dtype=np.uint64) << self._shift
+        self._starts = np.minimum(keys.searchsorted(lowest), len(keys) - 1).astype(np.int32)
+
+    def positions(self, wanted: np.ndarray) -> np.ndarray:
+        """The position of each wanted hash among the keys, or -1."""
+        if not len(self._keys):
+            return np.full(len(wanted), -1)
+        positions = self._starts.take((wanted >> self._shift).view(np.int64)).astype(np.intp)
+        short = np.flatnonzero(self._keys.take(positions) < wanted)
+        while len(short := short[positions[short] < len(self._keys) - 1]):
+            positions[short] += 1
+            short = short[self._keys.take(positions[short]) < wanted[short]]
+        return np.where(self._keys.take(positions) == wanted, positions, -1)
+
+
 class CharacterTable:
     """A function from characters to whole numbers, asked once for each code point that occurs."""
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -142,13 +143,17 @@ class _Head:
 
     def describe(self, tokens: _Tokens) -> tuple[np.ndarray, np.ndarray]:
         """The tokens' outcomes, and their counts, which are 0 outside the head."""
-        examples, numbers = arrays.factorize(tokens.hashes)
-        hashes, endings = tokens.hashes[examples], tokens.ending_classes[examples]
-        shares = hashes.view(np.int64) % np.diff(self.shared_bounds)[endings]
-        outcomes, counts = self.shared_bounds[endings] + shares, np.zeros(len(examples), np.int64)
-        listed, rows = arrays.find(self.hashes, hashes)
-        outcomes[listed], counts[listed] = rows, self.counts[rows]
-        return outcomes[numbers], counts[numbers]
+        outcomes = self._index.positions(tokens.hashes)
+        counts = self.counts.take(outcomes) if len(self.counts) else np.zeros_like(outcomes)
+        rare = np.flatnonzero(outcomes < 0)
+        endings = tokens.ending_classes[rare]
+        shares = tokens.hashes[rare].view(np.int64) % np.diff(self.shared_bounds)[endings]
+        outcomes[rare], counts[rare] = self.shared_bounds[endings] + shares, 0
+        return outcomes, counts
+
+    @cached_property
+    def _index(self) -> arrays.HashIndex:
+        return arrays.HashIndex(self.hashes)
 
 
 @dataclass(frozen=True)

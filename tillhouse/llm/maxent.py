@@ -28,6 +28,7 @@ OUTCOMES = WIDTH * WIDTH
 Examples = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 _MINI_BATCH = 4096
+_PAIR_PLACES = np.arange(_MINI_BATCH * WIDTH // 2).reshape(_MINI_BATCH, -1)
 _LEARNING_RATE = 1.0
 _WEIGHT_LIMIT = 10.0
 _CHUNK_ROWS = 1024
@@ -69,25 +70,31 @@ class MaxEnt:
     def log10_probabilities(self, features: np.ndarray, outcomes: np.ndarray) -> np.ndarray:
         """The log10 probability of each outcome, given the features in its column."""
         result = np.zeros(len(outcomes))
-        for part, _, odds, totals, chosen in self._softmaxes(features, outcomes):
+        for part, _, _, odds, totals, chosen in self._softmaxes(features, outcomes):
             result[part] += np.log10(odds.ravel()[chosen] / totals)
         return result
 
     def learn(self, features: np.ndarray, outcomes: np.ndarray) -> None:
         """Take a gradient step per mini-batch, in place. A row's steps shrink with its visits."""
-        # Adding two floats at a time, as one complex number, halves the cost of the scatter.
-        pairs = self.weights.view(np.complex64).ravel()
-        columns = np.arange(WIDTH // 2)
-        for _, rows, gradient, totals, chosen in self._softmaxes(features, outcomes):
+        # An unpickled array has a dtype object of its own, which makes ``add.at`` far slower.
+        visits = self.visits.view(np.float32)
+        for _, rows, fetched, gradient, totals, chosen in self._softmaxes(features, outcomes):
             gradient /= totals[:, None]
             gradient.ravel()[chosen] -= 1
-            before = self.visits[rows]
-            np.add.at(self.visits, rows.ravel(), np.ones(rows.size, np.float32))
-            after = self.visits[rows]
+            before = visits.take(rows)
+            np.add.at(visits, rows.ravel(), np.ones(rows.size, np.float32))
+            after = visits.take(rows)
             steps = -1 / (np.sqrt(after) / _LEARNING_RATE + (after - before))
-            for row, step in zip(rows, steps, strict=True):
-                change = (gradient * step[:, None]).view(np.complex64)
-                np.add.at(pairs, (row[:, None] * len(columns) + columns).ravel(), change.ravel())
+            lasts = arrays.last_places(rows & (self.buckets - 1), self.buckets)
+            recurs = lasts != np.arange(len(gradient), dtype=lasts.dtype)
+            for template, weights in enumerate(fetched):
+                # A row's changes add up, in order, in its last fetched copy, which is put back.
+                change = gradient * steps[template, :, None]
+                (earlier,) = recurs[template].nonzero()
+                places = _PAIR_PLACES.take(lasts[template].take(earlier), axis=0).ravel()
+                np.add.at(_pairs(weights), places, _pairs(change.take(earlier, axis=0)))
+                weights += change
+                arrays.put_rows(self.weights, rows[template], weights)
 
     def trained_on(self, texts: DataFrame, examples: Examples) -> MaxEnt:
         """The model after a distributed update from every row's ``text``.
@@ -113,13 +120,14 @@ class MaxEnt:
 
     def copy(self) -> MaxEnt:
         """A model that can learn without changing this one."""
-        return replace(self, weights=self.weights.copy(), visits=self.visits.copy())
+        return replace(self, weights=arrays.aligned_copy(self.weights), visits=self.visits.copy())
 
     def _softmaxes(self, features: np.ndarray, outcomes: np.ndarray) -> Iterator[tuple]:
-        """For each mini-batch, from the outcomes' own classes upwards: the columns, the weight
-        rows used, the unnormalised odds, their totals, and the flat position of each outcome."""
+        """For each mini-batch, from the outcomes' own classes upwards: the columns, the rows used,
+        their weights, the unnormalised odds, their totals, and each outcome's flat position."""
         regions = np.arange(len(features))[:, None] * self.buckets
         ones = np.ones(WIDTH, np.float32)
+        space = np.empty((len(features), _MINI_BATCH, WIDTH), np.float32)
         for start in range(0, len(outcomes), _MINI_BATCH):
             part = np.arange(start, min(start + _MINI_BATCH, len(outcomes)))
             seats = self.seats[outcomes[part]]
@@ -127,14 +135,19 @@ class MaxEnt:
                 softmax, choice = np.divmod(seats[seats >= 0], WIDTH)
                 hashes = features.take(part, axis=1).astype(np.int64)
                 rows = regions + ((hashes + softmax) & (self.buckets - 1))
-                odds = self.priors.take(softmax, axis=0)
-                for row in rows:
-                    odds += self.weights.take(row, axis=0)
+                odds, fetched = self.priors.take(softmax, axis=0), space[:, : len(part)]
+                for row, weights in zip(rows, fetched, strict=True):
+                    odds += self.weights.take(row, axis=0, out=weights, mode="clip")
                 np.exp(odds, out=odds)
-                yield part, rows, odds, odds @ ones, np.arange(len(choice)) * WIDTH + choice
+                yield part, rows, fetched, odds, odds @ ones, np.arange(len(part)) * WIDTH + choice
                 seats = self.class_seats[softmax]
 
 
+def _pairs(rows: np.ndarray) -> np.ndarray:
+    """Adding two floats at a time, as one complex number, halves the cost of a scatter."""
+    return rows.view(np.complex64).ravel()
+
+
 def _classes(masses: np.ndarray, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The priors and seats of a Huffman tree, in which heavy outcomes take the fewest softmaxes."""
     seats, priors = np.full(2 * len(masses), -1), []
