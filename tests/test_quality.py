@@ -1,7 +1,8 @@
 """What the quality checks store, opt-in type inference, and missed deliveries."""
 
-from tests.support import at, columns, frame, measured_work, record, rows_of
+from tests.support import at, columns, frame, measured_work, record, rows_of, settings
 from tillhouse.feeds import INVENTORY, SALES
+from tillhouse.operators import joins
 from tillhouse.quality import deliveries, keys, outages, profiles, validation
 
 
@@ -28,6 +29,19 @@ def test_the_duplicate_audit_compares_only_the_rows_of_repeated_keys(spark):
     assert work["shuffled"] < len(rows) + 100
 
 
+def test_many_repeated_keys_do_not_make_the_audit_shuffle_every_row(spark, monkeypatch):
+    monkeypatch.setattr(joins, "_MAX_BROADCAST_BYTES", 5000)
+    rows = [record(SALES, transaction_id=f"{n % 10_000}") for n in range(10_500)]
+    copies = keys.keyed_copies(frame(spark, SALES, rows), SALES)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        with measured_work(spark) as work:
+            found = rows_of(keys.duplicate_keys(copies), "record_id", "copies")
+        assert found == sorted((f"{n}", 2) for n in range(500))
+        assert work["shuffled"] < 1.5 * len(rows)
+        monkeypatch.setattr(joins, "_MAX_BROADCAST_BYTES", 0)
+        assert rows_of(keys.duplicate_keys(copies), "record_id", "copies") == found
+
+
 def test_inferred_types_are_applied_unless_a_value_strays(spark):
     text = columns(
         spark,

@@ -7,8 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import fits_a_broadcast
+from tillhouse.session import materialize_as_table
+
 DIGEST = "_digest"
 
+_DIGESTS_PER_BUCKET = 64
+
 
 def first_per_key(
     rows: DataFrame, key: Sequence[Column | str], order: Sequence[Column | str]
@@ -48,6 +53,28 @@ def repeated_digests(rows: DataFrame, key: Sequence[Column | str]) -> DataFrame:
     return counts.where(F.col("count") > 1).select(DIGEST)
 
 
+def possibly_repeated(rows: DataFrame, key: Sequence[Column | str]) -> DataFrame:
+    """All rows that share their key with another, and about one in a thousand of the rest.
+
+    The repeated hashes are listed in buckets, two bytes of each. A row per hash would outgrow a
+    broadcast ten times sooner, and without a broadcast every row is shuffled with all its fields.
+    """
+    repeated = materialize_as_table(repeated_digests(rows, key))
+    buckets = F.lit(repeated.count() // _DIGESTS_PER_BUCKET + 1)
+
+    def split(digest: Column) -> tuple[Column, Column]:
+        return F.pmod(digest, buckets), F.shiftright(digest, 48).cast("short")
+
+    bucket, mark = split(F.col(DIGEST))
+    lists = repeated.groupBy(bucket.alias("_bucket")).agg(F.collect_list(mark).alias("_marks"))
+    lists = materialize_as_table(lists)
+    if fits_a_broadcast(lists):
+        lists = F.broadcast(lists)
+    bucket, mark = split(F.xxhash64(*key))
+    is_listed = (bucket == F.col("_bucket")) & F.array_contains("_marks", mark)
+    return rows.join(lists, is_listed, "left_semi")
+
+
 def top_per_group(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int, rank: str
 ) -> DataFrame:

@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 from tillhouse import feeds
 from tillhouse.feeds import LANDED_AT, Feed
 from tillhouse.functions.columns import all_present
-from tillhouse.operators.dedupe import DIGEST, repeated_digests
+from tillhouse.operators.dedupe import possibly_repeated
 from tillhouse.operators.frames import constant_rows, union_all
-from tillhouse.operators.joins import fits_a_broadcast
 from tillhouse.plans.bronze import key_parts
 from tillhouse.plans.silver import read_silver
-from tillhouse.session import in_parallel, materialize, materialize_as_table
+from tillhouse.session import in_parallel, materialize
 from tillhouse.sources.archive import read_deliveries
 
 # The feed that decides whether an id is known.
@@ -57,12 +56,8 @@ def duplicate_keys(copies: DataFrame) -> DataFrame:
 
     Most keys come once, so hashes are counted first and only the other rows are compared.
     """
-    keyed = copies.where(F.col("key").isNotNull())
-    repeated = materialize_as_table(repeated_digests(keyed, ["feed", "key"]))
-    if fits_a_broadcast(repeated):
-        repeated = F.broadcast(repeated)
     return (
-        keyed.join(repeated, F.xxhash64("feed", "key") == F.col(DIGEST), "left_semi")
+        possibly_repeated(copies.where(F.col("key").isNotNull()), ["feed", "key"])
         .groupBy("feed", "key")
         .agg(
             F.count("*").alias("copies"),
